@@ -13,6 +13,7 @@ from tricorn.jobs import stages
 from tricorn.operators.edges import ascending_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangle_count
+from tricorn.plans.scratch import temporary_tables
 from tricorn.sources.folders import claim
 from tricorn.sources.formats import read_total, write_counts
 
@@ -31,8 +32,9 @@ def count_exact(
     """
     claim(spark, [output, quarantine], replace=replace, source=source)
     cleaned = stages.clean_edges(spark, source, f"{output}/edges", quarantine=quarantine)
-    with Graph(ascending_edges(cleaned.rows)) as graph:
-        write_counts(triangle_count(graph).where("triangles > 0"), "triangles", f"{output}/result")
+    with temporary_tables():
+        count = triangle_count(Graph(ascending_edges(cleaned.rows)))
+        write_counts(count.where("triangles > 0"), "triangles", f"{output}/result")
     return {
         "stored_edges": cleaned.counters["stored_edges"],
         "self_loops": cleaned.counters["self_loops"],

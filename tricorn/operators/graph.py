@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.operators.edges import ascending_edges, canonical_edges
-from tricorn.plans.scratch import Stored, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import HotKeys, lookup
 
 
@@ -17,7 +17,7 @@ class Graph:
     """Distinct edges ``(u, v)`` with ``u < v``, and the tables derived from them.
 
     Edges, degrees and adjacency lists are each computed on first use and stored, so several
-    analyses of one ``Graph`` share them. Used in a ``with`` block, it frees them at the end.
+    analyses of one ``Graph`` share them.
 
     An optional ``label`` column travels with its edge into the triangles. With ``scope`` columns
     the edges form many separate graphs, one per value, which are all processed together.
@@ -28,7 +28,6 @@ class Graph:
         self.scope = list(scope)
         self.labelled = "label" in edges.columns
         self._source = edges
-        self._stored: list[Stored] = []
 
     @classmethod
     def from_rows(
@@ -50,6 +49,10 @@ class Graph:
             return cls(edges.distinct(), scope)
         return cls(edges.groupBy(*scope, "u", "v").agg(label.alias("label")), scope)
 
+    def with_edge_ids(self) -> Graph:
+        """The same graph with a unique number as each edge's label. Storing the edges fixes it."""
+        return Graph(self._source.withColumn("label", F.monotonically_increasing_id()), self.scope)
+
     @property
     def edges(self) -> DataFrame:
         return self._edges.rows
@@ -115,24 +118,13 @@ class Graph:
             .groupBy(*self.scope, "low")
             .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked"))
         )
-        return self._keep(ranked.selectExpr(*self.scope, "low AS vertex", *lists)).rows
-
-    def __enter__(self) -> Graph:
-        return self
-
-    def __exit__(self, *_) -> None:
-        while self._stored:
-            self._stored.pop().release()
+        return materialize(ranked.selectExpr(*self.scope, "low AS vertex", *lists))
 
     @cached_property
     def _edges(self) -> Stored:
-        return self._keep(self._source)
+        return store(self._source)
 
     @cached_property
     def _degrees(self) -> Stored:
         ends = self.edges.selectExpr(*self.scope, "explode(array(u, v)) AS vertex")
-        return self._keep(ends.groupBy(*self.scope, "vertex").agg(F.count("*").alias("degree")))
-
-    def _keep(self, rows: DataFrame) -> Stored:
-        self._stored.append(store(rows))
-        return self._stored[-1]
+        return store(ends.groupBy(*self.scope, "vertex").agg(F.count("*").alias("degree")))

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -20,6 +23,8 @@ from tricorn.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[Stored] | None] = ContextVar("temporary tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -61,7 +66,10 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     folder = scratch_path(spark, "table")
     watched, seen = observed(rows, **metrics)
     watched.write.parquet(folder)
-    return Stored(spark.read.schema(rows.schema).parquet(folder), seen.get, folder)
+    stored = Stored(spark.read.schema(rows.schema).parquet(folder), seen.get, folder)
+    if (tables := _temporary.get()) is not None:
+        tables.append(stored)
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,6 +77,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows).rows
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free every table stored within the block at its end, for jobs that run on and on."""
+    tables: list[Stored] = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for table in tables:
+            table.release()
+
+
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/tricorn-{uuid.uuid4().hex}"

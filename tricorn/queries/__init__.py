@@ -12,11 +12,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.queries import counting, edges_and_wedges, structure, text_files
+from tricorn.queries import (
+    changing,
+    cohesion,
+    counting,
+    edges_and_wedges,
+    estimating,
+    scoring,
+    streams,
+    structure,
+    text_files,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (counting, text_files, edges_and_wedges, structure)
+_MODULES = (
+    counting,
+    text_files,
+    edges_and_wedges,
+    structure,
+    cohesion,
+    changing,
+    streams,
+    estimating,
+    scoring,
+)
 
 
 def catalog() -> dict[str, Query]:

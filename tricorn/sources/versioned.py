@@ -1,0 +1,126 @@
+"""A Parquet table that takes changes in numbered versions."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tricorn.sources.folders import MARK_WHEN_FINISHED, finished_children, locate
+
+
+class _Commit(NamedTuple):
+    version: int
+    is_snapshot: bool
+    folder: str
+
+
+class VersionedTable:
+    """State for incremental and streaming jobs, with one writer at a time.
+
+    Each version is a folder of its own that counts only once it is completely written, so a stop
+    leaves the last complete state readable. Writing a version that exists does nothing, which makes
+    a replayed batch harmless. A version holds just its changed rows; after ``snapshot_every`` of
+    them the whole state is written once, so that reads stay short.
+
+    With ``keys``, a row replaces the earlier row of its key. Without, rows are only added.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        snapshot_every: int = 16,
+    ):
+        self._spark = spark
+        self._path = path
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+        self._written: list[_Commit] = []
+
+    @property
+    def version(self) -> int:
+        """The latest complete version, or -1 for a table that has none."""
+        return max((commit.version for commit in self._commits()), default=-1)
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or those just ``before`` a version.
+
+        ``narrow`` may filter by key columns ahead of the shuffle that picks each key's latest row.
+        """
+        commits = self._needed(before)
+        rows = self._scan(commits)
+        if narrow is not None:
+            rows = narrow(rows)
+        if self._keys and len(commits) > 1:
+            values = [name for name in (*self._columns, "_deleted") if name not in self._keys]
+            latest = [F.max_by(name, "_version").alias(name) for name in values]
+            rows = rows.groupBy(*self._keys).agg(*latest)
+        return rows.where("NOT _deleted").select(*self._columns)
+
+    def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``."""
+        keys = wanted.select(*self._keys)
+        return self.read(before, lambda rows: rows.join(keys, self._keys, "left_semi"))
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were merged as ``version``, including those that delete their key."""
+        commits = [commit for commit in self._commits() if commit.version == version]
+        return self._scan(commits[:1]).select(*self._columns)
+
+    def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
+        """Insert, update or delete ``rows`` as ``version``."""
+        if version <= self.version:
+            return
+        self._write(version, rows, delete_where, is_snapshot=False)
+        if len(self._needed()) > self._snapshot_every:
+            self._snapshot(version, self.read())
+
+    def replace(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content as of ``version``."""
+        if version > self.version:
+            self._snapshot(version, rows)
+
+    def _snapshot(self, version: int, rows: DataFrame) -> None:
+        """Write a snapshot, then drop what this object wrote before the snapshot it follows."""
+        previous = self._needed()[:1]
+        self._write(version, rows, "false", is_snapshot=True)
+        while previous and self._written[0] < previous[0]:
+            file_system, location = locate(self._spark, self._written.pop(0).folder)
+            file_system.delete(location, True)
+
+    def _write(self, version: int, rows: DataFrame, deleted: str, *, is_snapshot: bool) -> None:
+        kind = "snapshot" if is_snapshot else "changes"
+        folder = f"{self._path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        marked = rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted")
+        marked.to(self._stored_schema).write.options(**MARK_WHEN_FINISHED).parquet(folder)
+        self._written.append(_Commit(version, is_snapshot, folder))
+
+    def _commits(self) -> list[_Commit]:
+        found = {}
+        for name in finished_children(self._spark, self._path):
+            version, kind, _ = name.split("-")
+            found.setdefault((int(version), kind == "snapshot"), f"{self._path}/{name}")
+        return sorted(_Commit(*key, folder) for key, folder in found.items())
+
+    def _needed(self, before: int | None = None) -> list[_Commit]:
+        """The last snapshot and the changes after it."""
+        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
+        return commits[max(snapshots, default=0) :]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return self._spark.range(0).select().to(self._stored_schema)
+        folders = [commit.folder for commit in commits]
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
