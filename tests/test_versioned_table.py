@@ -1,0 +1,65 @@
+"""The table that holds the state of incremental and streaming jobs."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.support import frame, rows_of
+from tricorn.sources.versioned import VersionedTable
+
+SCHEMA = "key string, value bigint"
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+
+
+def test_a_new_table_is_empty(table):
+    assert table.version == -1
+    assert table.read().dtypes == [("key", "string"), ("value", "bigint")]
+    assert rows_of(table.read()) == []
+
+
+def test_merges_insert_update_and_delete(spark, table):
+    table.merge(0, frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA))
+    changes = frame(spark, [("a", None), ("b", 0), ("d", 4)], SCHEMA)
+    table.merge(1, changes, delete_where="value = 0")
+    assert rows_of(table.read()) == [("a", None), ("c", 3), ("d", 4)]
+    assert rows_of(table.fetch(changes, before=1)) == [("a", 1), ("b", 2)]
+    assert rows_of(table.changes(1)) == rows_of(changes)
+
+
+def test_writing_a_version_again_does_nothing(spark, table):
+    table.merge(0, frame(spark, [("a", 1)], SCHEMA))
+    table.merge(0, frame(spark, [("a", 2)], SCHEMA))
+    table.replace(0, frame(spark, [("b", 2)], SCHEMA))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
+def test_a_half_written_version_does_not_count(spark, table, tmp_path):
+    table.merge(0, frame(spark, [("a", 1)], SCHEMA))
+    table.merge(1, frame(spark, [("a", 2), ("lost", 9)], SCHEMA))
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    assert (table.version, rows_of(table.read())) == (0, [("a", 1)])
+    table.merge(1, frame(spark, [("a", 3)], SCHEMA))
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_snapshots_keep_reads_short_and_drop_only_this_run_s_folders(spark, tmp_path, keys):
+    rows = [(f"k{version}", version) for version in range(9)]
+    VersionedTable(spark, str(tmp_path), SCHEMA, keys).merge(0, frame(spark, rows[:1], SCHEMA))
+    [of_earlier_run] = tmp_path.iterdir()
+
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys, snapshot_every=2)
+    for version in range(1, 9):
+        table.merge(version, frame(spark, [rows[version]], SCHEMA))
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(before=8)) == rows[:8]
+    assert rows_of(table.changes(8)) == rows[8:]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
+    assert of_earlier_run.exists()
+    assert len(list(tmp_path.iterdir())) <= 5
+    with pytest.raises(LookupError):
+        table.read(before=4)

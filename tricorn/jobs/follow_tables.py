@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tricorn.operators.changes import latest_events, touching, vertex_changes
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import vertex_triangles
-from tricorn.plans.scratch import materialize
+from tricorn.plans.scratch import materialize, store, temporary_tables
 from tricorn.sources.versioned import VersionedTable
 
 _PAIR = ["src", "dst"]
@@ -32,13 +32,17 @@ class FollowTable:
         self.table.replace(0, rows)
 
     def merge(self, events: DataFrame) -> None:
-        """Apply the events that are newer than what is stored, all of them or none."""
-        latest = materialize(latest_events(events))
-        stored = self.table.fetch(latest).where("event_id IS NOT NULL")
-        newer = latest.join(
-            stored.selectExpr(*_PAIR, "(updated_at, event_id) AS stored"), _PAIR, "left"
-        ).where("stored IS NULL OR (updated_at, event_id) > stored")
-        self.table.merge(self.table.version + 1, newer)
+        """Apply the events that are newer than what is stored, if any, as one new version."""
+        latest = latest_events(events)
+        stored = self.table.fetch(events).where("event_id IS NOT NULL")
+        newer = store(
+            latest.join(stored.selectExpr(*_PAIR, "(updated_at, event_id) AS stored"), _PAIR, "left")
+            .where("stored IS NULL OR (updated_at, event_id) > stored")
+            .drop("stored")
+        )
+        if newer.count:
+            self.table.merge(self.table.version + 1, newer.rows)
+        newer.release()
 
     def live(self) -> DataFrame:
         """``(src, dst, updated_at)`` for every live pair."""
@@ -72,10 +76,11 @@ class VertexTriangleTable:
     def apply(self, events: DataFrame) -> DataFrame:
         """Merge ``events``, and report the vertices that gained or lost triangles by them."""
         self._catch_up()
+        version = self._vertices.version + 1
         self._follows.merge(events)
         self._catch_up()
         return (
-            self._vertices.changes(self._vertices.version)
+            self._vertices.changes(version)
             .where("gained + lost > 0")
             .selectExpr(
                 "vertex",
@@ -93,7 +98,8 @@ class VertexTriangleTable:
     def _catch_up(self) -> None:
         follows = self._follows.table
         for version in range(self._in_triangles.version + 1, follows.version + 1):
-            self._vertices.merge(version, self._recounted(version), delete_where="degree = 0")
+            with temporary_tables():
+                self._vertices.merge(version, self._recounted(version), delete_where="degree = 0")
             changed = self._vertices.changes(version)
             self._in_triangles.merge(version, changed, delete_where="triangles = 0")
 

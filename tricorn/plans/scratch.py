@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
@@ -19,11 +19,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tricorn.plans.summaries import observed
-from tricorn.sources.folders import locate
+from tricorn.sources.folders import MARKER_OPTION, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_temporary: ContextVar[list[Stored] | None] = ContextVar("temporary tables", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("temporary tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,46 +48,47 @@ class Stored:
 
     rows: DataFrame
     metrics: dict[str, Any]
-    _folder: str
+    release: Callable[[], None]
+    """Frees the table's files early. Nothing may read ``rows`` afterwards."""
 
     @property
     def count(self) -> int:
         return self.metrics["rows"]
 
-    def release(self) -> None:
-        """Free the table's files early. Nothing may read ``rows`` afterwards."""
-        file_system, location = locate(self.rows.sparkSession, self._folder)
-        file_system.delete(location, True)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as a stored table."""
+    return _write(rows)[0]
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
-    """Compute ``rows`` now and keep them, gathering the aggregate ``metrics`` on the way."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "table")
+    """Like ``materialize``, but count the rows and gather the aggregate ``metrics`` on the way."""
     watched, seen = observed(rows, **metrics)
-    watched.write.parquet(folder)
-    stored = Stored(spark.read.schema(rows.schema).parquet(folder), seen.get, folder)
-    if (tables := _temporary.get()) is not None:
-        tables.append(stored)
-    return stored
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a stored table."""
-    return store(rows).rows
+    table, release = _write(watched)
+    return Stored(table, seen.get, release)
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Free every table stored within the block at its end, for jobs that run on and on."""
-    tables: list[Stored] = []
-    token = _temporary.set(tables)
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        _temporary.reset(token)
-        for table in tables:
-            table.release()
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """Write ``rows`` to a new folder; return the table and a function that removes that folder."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "table")
+    rows.write.option(MARKER_OPTION, False).parquet(folder)
+
+    def release() -> None:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(release)
+    return spark.read.schema(rows.schema).parquet(folder), release
 
 
 @cache

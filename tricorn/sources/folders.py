@@ -8,9 +8,9 @@ from collections.abc import Iterable
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Spark adds this file to a folder once every task of the write has committed.
+# With this writer option, Spark adds the marker file once every task of a write has committed.
 FINISHED_MARKER = "_SUCCESS"
-MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -20,7 +20,7 @@ from tricorn.functions.numbers import total
 from tricorn.functions.text import pair_key, tab_line
 from tricorn.operators.parsing import bad_lines, parse_edges, parse_keyed_values
 from tricorn.plans.summaries import observed
-from tricorn.sources.folders import MARK_WHEN_FINISHED
+from tricorn.sources.folders import MARKER_OPTION
 from tricorn.sources.lines import read_lines
 
 
@@ -68,11 +68,11 @@ def write_counts(counts: DataFrame, column: str, folder: str) -> int:
 def write_quarantine(classified: DataFrame, folder: str) -> int:
     """Keep the bad ones among classified lines as a Parquet table of ``(file_name, line)``."""
     rejected, seen = observed(bad_lines(classified).select("file_name", "line"))
-    rejected.write.options(**MARK_WHEN_FINISHED).parquet(folder)
+    rejected.write.option(MARKER_OPTION, True).parquet(folder)
     return seen.get["rows"]
 
 
 def _write_lines(rows: DataFrame, line: Column, folder: str) -> int:
     lines, seen = observed(rows.select(line.alias("line")))
-    lines.write.options(**MARK_WHEN_FINISHED).text(folder)
+    lines.write.option(MARKER_OPTION, True).text(folder)
     return seen.get["rows"]

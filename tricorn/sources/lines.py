@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tricorn.functions.text import percent_decoded, percent_encoded
 
@@ -14,7 +15,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``position`` sorts the lines of a file into their stored order, however Spark splits the file.
     A folder named ``file_name=<name>`` counts as one file kept in ordered parts.
     """
-    text = spark.read.text(path)
+    text = _text(spark.read, path)
     position = F.struct(
         F.length("_metadata.file_path").alias("path_length"),
         "_metadata.file_path",
@@ -26,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files that land in ``folder`` as a stream of ``(file_name, line)``."""
-    text = spark.readStream.text(folder)
+    text = _text(spark.readStream, folder)
     return text.select(_file_name(text), F.col("value").alias("line"))
 
 
@@ -45,6 +46,14 @@ def export_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
+def _text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    text = reader.text(path)
+    if dict(text.dtypes).get("file_name", "string") == "string":
+        return text
+    # Spark took names such as 007 for numbers.
+    return reader.schema("value string, file_name string").text(path)
+
+
 def _file_name(text: DataFrame) -> Column:
     stored = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    return percent_decoded(F.col(stored).cast("string")).alias("file_name")
+    return percent_decoded(F.coalesce(stored, F.lit(""))).alias("file_name")

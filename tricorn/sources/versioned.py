@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tricorn.sources.folders import MARK_WHEN_FINISHED, finished_children, locate
+from tricorn.sources.folders import MARKER_OPTION, finished_children, locate
 
 
 class _Commit(NamedTuple):
@@ -79,9 +79,12 @@ class VersionedTable:
         return self._scan(commits[:1]).select(*self._columns)
 
     def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
-        """Insert, update or delete ``rows`` as ``version``."""
-        if version <= self.version:
+        """Insert, update or delete ``rows`` as ``version``. Versions count up from 0."""
+        latest = self.version
+        if version <= latest:
             return
+        if version > latest + 1:
+            raise ValueError(f"{self._path} is at version {latest} and cannot take {version}")
         self._write(version, rows, delete_where, is_snapshot=False)
         if len(self._needed()) > self._snapshot_every:
             self._snapshot(version, self.read())
@@ -102,8 +105,10 @@ class VersionedTable:
     def _write(self, version: int, rows: DataFrame, deleted: str, *, is_snapshot: bool) -> None:
         kind = "snapshot" if is_snapshot else "changes"
         folder = f"{self._path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        marked = rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted")
-        marked.to(self._stored_schema).write.options(**MARK_WHEN_FINISHED).parquet(folder)
+        marked = rows.selectExpr(
+            *self._columns, f"{version}L AS _version", f"({deleted}) IS TRUE AS _deleted"
+        )
+        marked.to(self._stored_schema).write.option(MARKER_OPTION, True).parquet(folder)
         self._written.append(_Commit(version, is_snapshot, folder))
 
     def _commits(self) -> list[_Commit]:
@@ -115,9 +120,15 @@ class VersionedTable:
 
     def _needed(self, before: int | None = None) -> list[_Commit]:
         """The last snapshot and the changes after it."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[max(snapshots, default=0) :]
+        commits = self._commits()
+        end = commits[-1].version + 1 if commits else 0
+        end = end if before is None else min(end, before)
+        commits = [commit for commit in commits if commit.version < end]
+        start = max((commit for commit in commits if commit.is_snapshot), default=None)
+        needed = commits[commits.index(start) :] if start else commits
+        if len(needed) != end - (start.version if start else 0):
+            raise LookupError(f"{self._path} no longer has all it needs for version {end - 1}")
+        return needed
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
