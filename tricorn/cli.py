@@ -35,6 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(argv))
     run = options.pop("run")
+    if run is _list_queries:
+        return _list_queries()
     try:
         result = run(spark or build_session(), **options)
     except (FileExistsError, ValueError) as error:
@@ -79,13 +81,23 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, re
         write_table(rows, output, replace=replace)
 
 
+def _list_queries() -> int:
+    """List the ready-made queries."""
+    for name, query in catalog().items():
+        print(f"{name:31}{_summary(query)}")
+    return 0
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tricorn", description="Triangle analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        summary = run.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
@@ -113,8 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("update", _update, "source", "state")
     command.add_argument("--quarantine", action="store_true", help="keep bad lines with the state")
 
+    add("queries", _list_queries)
     command = add("query", _query)
-    command.add_argument("name", choices=sorted(catalog()), metavar="name", help="%(choices)s")
+    command.add_argument("name", choices=sorted(catalog()), metavar="name")
     command.add_argument("data_dir")
     command.add_argument("--output", metavar="FOLDER", help="store the whole result as Parquet")
     command.add_argument("--replace", **replace)

@@ -15,7 +15,7 @@ from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangle_count
 from tricorn.plans.scratch import temporary_tables
 from tricorn.sources.folders import claim
-from tricorn.sources.formats import read_total, write_counts
+from tricorn.sources.formats import write_counts
 
 
 def count_exact(
@@ -33,12 +33,12 @@ def count_exact(
     claim(spark, [output, quarantine], replace=replace, source=source)
     cleaned = stages.clean_edges(spark, source, f"{output}/edges", quarantine=quarantine)
     with temporary_tables():
-        count = triangle_count(Graph(ascending_edges(cleaned.rows)))
-        write_counts(count.where("triangles > 0"), "triangles", f"{output}/result")
+        count = triangle_count(Graph(ascending_edges(cleaned.rows))).where("triangles > 0")
+        triangles = write_counts(count, "triangles", f"{output}/result")
     return {
         "stored_edges": cleaned.counters["stored_edges"],
         "self_loops": cleaned.counters["self_loops"],
-        "triangles": read_total(spark, f"{output}/result"),
+        "triangles": triangles,
         "bad_lines": cleaned.counters["bad_lines"],
     }
 
@@ -112,5 +112,4 @@ def count_stored_pairs(
 
 
 def _finish(spark: SparkSession, folder: str) -> int:
-    stages.store_totals(spark, f"{folder}/subtotals", f"{folder}/result")
-    return read_total(spark, f"{folder}/result")
+    return stages.store_totals(spark, f"{folder}/subtotals", f"{folder}/result").counters["total"]

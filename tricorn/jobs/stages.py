@@ -155,8 +155,8 @@ def store_totals(
     claim(spark, [output, quarantine], replace=replace, source=source)
     records, bad = _screened_records(spark, source, quarantine)
     totals = sum_by_key(records)
-    formats.write_counts(totals, "total", output)
-    return Outcome(totals, {"bad_lines": bad})
+    overall = formats.write_counts(totals, "total", output)
+    return Outcome(totals, {"total": overall, "bad_lines": bad})
 
 
 def _screened_edges(

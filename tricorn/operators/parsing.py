@@ -15,6 +15,10 @@ from tricorn.functions.text import integer, tokens
 
 RECORD, BLANK, SKIPPED, BAD = "record", "blank", "skipped", "bad"
 
+# Nearly all lines have one of these plain forms, which need no general tokenizing.
+_PLAIN_EDGE = r"\A-?[0-9]+[ \t]-?[0-9]+\r?\z"
+_PLAIN_KEYED = r"\A[-,0-9]+\t[0-9]+\r?\z"
+
 
 def classify_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind``, ``src`` and ``dst``.
@@ -22,15 +26,14 @@ def classify_edge_lines(lines: DataFrame) -> DataFrame:
     Only a line of exactly two tokens can be an edge, and it is bad unless both are integers.
     There is no syntax for comments, headers or weights.
     """
-    kind = f"""CASE WHEN size(tokens) = 0 THEN '{BLANK}'
-                    WHEN size(tokens) <> 2 THEN '{SKIPPED}'
+    kind = f"""CASE WHEN _count = 0 THEN '{BLANK}'
+                    WHEN _count <> 2 THEN '{SKIPPED}'
                     WHEN src IS NULL OR dst IS NULL THEN '{BAD}'
-                    ELSE '{RECORD}' END"""
+                    ELSE '{RECORD}' END AS kind"""
     return (
-        lines.withColumn("tokens", tokens("line"))
-        .withColumns({"src": integer(F.get("tokens", 0)), "dst": integer(F.get("tokens", 1))})
-        .withColumn("kind", F.expr(kind))
-        .drop("tokens")
+        _leading_tokens(lines, _PLAIN_EDGE)
+        .withColumns({"src": _number("_first"), "dst": _number("_second")})
+        .selectExpr(*lines.columns, "src", "dst", kind)
     )
 
 
@@ -39,14 +42,13 @@ def classify_keyed_lines(lines: DataFrame) -> DataFrame:
 
     The first token is the key and the second must be an integer. Later tokens are ignored.
     """
-    kind = f"""CASE WHEN key IS NULL THEN '{BLANK}'
+    kind = f"""CASE WHEN _count = 0 THEN '{BLANK}'
                     WHEN value IS NULL THEN '{BAD}'
-                    ELSE '{RECORD}' END"""
+                    ELSE '{RECORD}' END AS kind"""
     return (
-        lines.withColumn("tokens", tokens("line"))
-        .withColumns({"key": F.get("tokens", 0), "value": integer(F.get("tokens", 1))})
-        .withColumn("kind", F.expr(kind))
-        .drop("tokens")
+        _leading_tokens(lines, _PLAIN_KEYED)
+        .withColumn("value", _number("_second"))
+        .selectExpr(*lines.columns, "_first AS key", "value", kind)
     )
 
 
@@ -65,6 +67,29 @@ def bad_lines(classified: DataFrame) -> DataFrame:
     return _keep(classified, F.col("kind") == BAD, ["kind"])
 
 
+def _leading_tokens(lines: DataFrame, plain: str) -> DataFrame:
+    """Add the token ``_count`` and the ``_first`` and ``_second`` token.
+
+    A ``plain`` line is cut at its one separator, which takes a third of the time.
+    """
+    unusual = F.when(~F.col("line").rlike(plain), tokens("line"))
+    return lines.withColumns(
+        {"_tokens": unusual, "_spaced": F.expr(r"replace(line, '\t', ' ')")}
+    ).selectExpr(
+        *lines.columns,
+        "_tokens IS NULL AS _plain",
+        "nvl(array_size(_tokens), 2) AS _count",
+        "nvl2(_tokens, get(_tokens, 0), substring_index(_spaced, ' ', 1)) AS _first",
+        "nvl2(_tokens, get(_tokens, 1), substring_index(_spaced, ' ', -1)) AS _second",
+    )
+
+
+def _number(token: str) -> Column:
+    """A token's integer. On a plain line its form is known, and the cast drops a closing CR."""
+    text = F.col(token)
+    return F.when(F.col("_plain"), text.try_cast("bigint")).otherwise(integer(text))
+
+
 def _records(classified: DataFrame, fields: Sequence[str], strict: bool) -> DataFrame:
     wanted = F.col("kind") == RECORD
     if strict:

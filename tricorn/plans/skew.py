@@ -20,6 +20,9 @@ _HOT_KEYS_PER_PARTITION = 4
 # How many rows of a barely hot key the search for hot keys expects to see.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
+# Up to this many stored bytes per partition a table is hashed, which spares sorting the other side.
+_HASHED_PARTITION_BYTES = 16 << 20
+
 
 class HotKeys:
     """The few keys that are too large for one task. They are looked for on first use.
@@ -77,8 +80,7 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -116,6 +118,8 @@ def _balanced_join(
         return rows.join(F.broadcast(table), on, how)
     if hot is None:
         hot = HotKeys.of(rows, on)
+    partition_bytes = _stored_bytes(table) // SHUFFLE_PARTITIONS.get(table.sparkSession)
+    method = "shuffle_hash" if partition_bytes <= _HASHED_PARTITION_BYTES else "merge"
     salts = []
     if hot:
         rows, table = hot.spread(rows, on, "_left"), hot.replicate(table, on, "_left")
@@ -123,6 +127,11 @@ def _balanced_join(
     if table_hot:
         rows, table = table_hot.replicate(rows, on, "_right"), table_hot.spread(table, on, "_right")
         salts.append("_right")
-    # Without the hint Spark may broadcast ``rows``: it takes exploded rows to be as small as
+    # Without a hint Spark may broadcast ``rows``: it takes exploded rows to be as small as
     # the arrays they came from.
-    return rows.join(table.hint("merge"), on + salts, how).drop(*salts)
+    return rows.join(table.hint(method), on + salts, how).drop(*salts)
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files. For a table that is still a join, a far too high bound."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

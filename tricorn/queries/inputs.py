@@ -65,11 +65,17 @@ bad AS (SELECT count(*) AS bad_lines FROM parsed WHERE value IS NULL)"""
 
 
 def triangles_cte(name: str, edges: str) -> str:
-    """SQL for the triangles ``(a, b, c)`` of a relation of distinct edges ``u < v``."""
+    """SQL for the triangles ``a < b < c`` of distinct edges ``u < v``, found along rising degree."""
     return f"""
 {name} AS (
-  SELECT x.u AS a, x.v AS b, y.v AS c
-  FROM {edges} x JOIN {edges} y ON y.u = x.v SEMI JOIN {edges} z ON z.u = x.u AND z.v = y.v)"""
+  WITH arcs AS (SELECT unnest([u, v]) AS s, unnest([v, u]) AS t FROM {edges}),
+  sizes AS (SELECT s AS id, count(*) AS n FROM arcs GROUP BY s),
+  rising AS (
+    SELECT s, t FROM arcs JOIN sizes p ON p.id = s JOIN sizes q ON q.id = t
+    WHERE (p.n, s) < (q.n, t))
+  SELECT ids[1] AS a, ids[2] AS b, ids[3] AS c
+  FROM (SELECT list_sort([x.s, x.t, y.t]) AS ids
+        FROM rising x JOIN rising y ON y.s = x.t SEMI JOIN rising z ON z.s = x.s AND z.t = y.t))"""
 
 
 TOKENS_SQL = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"

@@ -7,8 +7,7 @@ keyed values   ``key<TAB>n``     subtotals; tagged pairs read this way
 counts         ``n``             one bare number per line
 =============  ================  ======================================
 
-Readers fail on a bad line unless ``strict`` is false. Writers refuse an existing folder and return
-the number of lines written.
+Readers fail on a bad line unless ``strict`` is false. Writers refuse an existing folder.
 """
 
 from __future__ import annotations
@@ -39,34 +38,31 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").cast("bigint"))
 
 
-def read_total(spark: SparkSession, path: str) -> int:
-    """The count stored at ``path``. A result without lines stands for 0."""
-    return read_counts(spark, path).agg(total("value")).first()[0]
-
-
 def write_edge_list(edges: DataFrame, folder: str) -> int:
-    """Write ``(u, v)`` rows as an edge list."""
+    """Write ``(u, v)`` rows as an edge list, and return their number."""
     return _write_lines(edges, tab_line("u", "v"), folder)
 
 
 def write_tagged_pairs(pairs: DataFrame, folder: str) -> int:
-    """Write ``(u, v, tag)`` rows as tagged pairs."""
+    """Write ``(u, v, tag)`` rows as tagged pairs, and return their number."""
     return _write_lines(pairs, tab_line(pair_key("u", "v"), "tag"), folder)
 
 
 def write_keyed_values(records: DataFrame, folder: str) -> int:
-    """Write ``(key, value)`` rows as keyed values."""
+    """Write ``(key, value)`` rows as keyed values, and return their number."""
     return _write_lines(records, tab_line("key", "value"), folder)
 
 
 def write_counts(counts: DataFrame, column: str, folder: str) -> int:
-    """Write each non-null value of ``column`` as a bare number."""
+    """Write each non-null value of ``column`` as a bare number, and return their sum."""
     count = F.col(column)
-    return _write_lines(counts.where(count.isNotNull()), count.cast("string"), folder)
+    present, seen = observed(counts.dropna(subset=column), sum=total(count.cast("decimal(38, 0)")))
+    _write_lines(present, count.cast("string"), folder)
+    return int(seen.get["sum"])
 
 
 def write_quarantine(classified: DataFrame, folder: str) -> int:
-    """Keep the bad ones among classified lines as a Parquet table of ``(file_name, line)``."""
+    """Keep the bad lines as a Parquet table of ``(file_name, line)``, and return their number."""
     rejected, seen = observed(bad_lines(classified).select("file_name", "line"))
     rejected.write.option(MARKER_OPTION, True).parquet(folder)
     return seen.get["rows"]
