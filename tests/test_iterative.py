@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import SmallGraph
 from tests.support import frame, graph_of, rows_of
+from tricorn.operators import peeling
 from tricorn.operators.components import connected_components
 from tricorn.operators.peeling import core_numbers, k_truss, truss_decomposition
 from tricorn.operators.sharding import balanced_shards
@@ -28,6 +30,18 @@ def test_a_long_strip_of_triangles_unravels_down_to_its_clique(spark):
     assert rows_of(k_truss(graph_of(spark, clique + strip), 4)) == [(*edge, 2) for edge in clique]
 
 
+def test_passes_around_the_last_falls_give_the_exact_levels(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS.key, "100")
+    around_falls = Mock(wraps=peeling._around_falls)
+    monkeypatch.setattr(peeling, "_around_falls", around_falls)
+    ring = [(v, (v + step) % 600) for v in range(600) for step in (1, 2)]
+    fan = [*pairwise(range(1000, 1012)), *[(0, v) for v in range(1000, 1012)]]
+    edges = ring + fan + list(pairwise([1, *range(2000, 2007)]))
+    assert dict(rows_of(core_numbers(graph_of(session, edges)))) == SmallGraph(edges).core_numbers()
+    assert around_falls.called
+
+
 def test_levels_have_no_upper_limit(spark):
     edges = list(combinations(range(40), 2))
     graph = graph_of(spark, [*edges, (0, 99)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import middle, ordered_triple
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import among_neighbors, fans, triangles
+from tricorn.operators.triangles import closed_fans, triangles
 from tricorn.plans.ordering import top
 from tricorn.plans.scratch import materialize
 from tricorn.plans.summaries import stacked, tally
@@ -56,11 +56,10 @@ def triangles_by_region(graph: Graph, accounts: DataFrame) -> DataFrame:
             "region <> ''"
         )
     )
-    # Two regions are looked up per edge and the third per group, so no triangle is shuffled.
-    placed = graph.attach(fans(graph), regions, "a", "b")
+    # Two regions are looked up per edge and the third per group, rather than three per triangle.
     grouped = (
-        graph.attach(placed, graph.adjacency, "b")
-        .select("region_a", "region_b", F.explode(among_neighbors("rest", "b")).alias("c"))
+        graph.attach(closed_fans(graph), regions, "a", "b")
+        .selectExpr("region_a", "region_b", "explode(thirds) AS c")
         .groupBy("region_a", "region_b", "c")
         .count()
     )

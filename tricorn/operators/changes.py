@@ -17,7 +17,7 @@ from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import corners, triangles
 from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import lookup_each
 from tricorn.plans.summaries import stacked
 
 # Bits of an edge label: the edge is in the graph before a change, and after it.
@@ -47,10 +47,7 @@ def touching(
     """
     vertices = changed.select(*scope, F.explode(F.array(*ends)).alias("vertex")).distinct()
     marks = materialize(vertices.withColumn("near", F.lit(True)))
-    marked = rows
-    for end in ends:
-        keys = [*scope, end]
-        marked = lookup(marked, marks.toDF(*keys, f"near_{end}"), keys, HotKeys.of(rows, keys))
+    marked = lookup_each(rows, marks, "vertex", ends, scope)
     return marked.where(" OR ".join(f"near_{end}" for end in ends)).select(*rows.columns)
 
 

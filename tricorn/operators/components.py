@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import ordered_pair
 from tricorn.plans.scratch import materialize, store
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import lookup, lookup_each
 from tricorn.session import BLOCK_ROWS
 
 # Tasks get this module's functions by value, so executors do not need the package installed.
@@ -45,10 +45,8 @@ def _groups(links: DataFrame, depth: int) -> DataFrame:
         .groupBy("vertex")
         .agg(F.min_by("root", "priority").alias("parent"))
     )
-    renamed = links
-    for end in ("u", "v"):
-        renamed = lookup(renamed, parents.toDF(end, f"new_{end}"), [end], HotKeys.of(links, [end]))
-    between = renamed.where("new_u <> new_v").select(*ordered_pair("new_u", "new_v"))
+    renamed = lookup_each(links, parents, "vertex", ["u", "v"])
+    between = renamed.where("parent_u <> parent_v").select(*ordered_pair("parent_u", "parent_v"))
     contracted = store(between.distinct())
     if not contracted.count:
         return parents.toDF("vertex", "group")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair
 from tricorn.plans.ordering import numbered
 
+# An aggregate over the ``(src, dst)`` rows of one edge: the end that follows, or null if both do.
+SOLE_FOLLOWER = "if(min(src) = max(src), min(src), NULL)"
+
 
 def canonical_edges(
     rows: DataFrame, src: str = "src", dst: str = "dst", keep: Sequence[Column | str] = ()
@@ -54,8 +57,7 @@ def merged_follows(follows: DataFrame) -> DataFrame:
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as seen from either end: ``vertex`` and ``neighbor`` replace ``u`` and ``v``."""
-    forward = edges.withColumnsRenamed({"u": "vertex", "v": "neighbor"})
-    return forward.unionByName(edges.withColumnsRenamed({"v": "vertex", "u": "neighbor"}))
+    return edges.selectExpr("stack(2, u, v, v, u) AS (vertex, neighbor)", "* EXCEPT (u, v)")
 
 
 def forward_adjacency(edges: DataFrame, page_size: int = 4096) -> DataFrame:

@@ -151,13 +151,14 @@ def sample_edges(edges: DataFrame, probability: float, seed: int = 0) -> DataFra
 def estimate_graph_size(edges: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """One row of ``(edge_records, vertices, edges)`` from one scan of canonical edge rows.
 
-    The distinct counts are HyperLogLog++ estimates, which repeats and row order do not affect.
+    The distinct counts come from theta sketches, which keep a fixed number of the smallest hashes.
+    Repeats and row order do not affect them, and small counts are exact.
     """
-    error = tolerance / _STANDARD_ERRORS
+    bits = math.ceil(2 * math.log2(_STANDARD_ERRORS / tolerance))
     return edges.selectExpr("xxhash64(u, v) AS edge", "explode(array(u, v)) AS vertex").agg(
         F.expr("count(*) div 2 AS edge_records"),
-        F.approx_count_distinct("vertex", error).alias("vertices"),
-        F.approx_count_distinct("edge", error).alias("edges"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("vertex", bits)).alias("vertices"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("edge", bits)).alias("edges"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.plans.scratch import Stored, materialize, store
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import HotKeys, lookup_each
 
 
 class Graph:
@@ -80,11 +80,7 @@ class Graph:
 
         Column ``x`` of the table arrives as ``x_<end>``, null for a vertex that is not in it.
         """
-        values = [name for name in table.columns if name not in (*self.scope, "vertex")]
-        for end in ends:
-            names = {"vertex": end, **{name: f"{name}_{end}" for name in values}}
-            rows = lookup(rows, table.withColumnsRenamed(names), [*self.scope, end], self.hubs)
-        return rows
+        return lookup_each(rows, table, "vertex", ends, self.scope, self.hubs)
 
     def oriented(self) -> DataFrame:
         """Edges as ``low`` and ``high`` ends by rank, with the degree of each.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import clustering_coefficient
+from tricorn.operators.edges import SOLE_FOLLOWER
 from tricorn.operators.graph import Graph
 from tricorn.operators.overlaps import pair_similarity
 from tricorn.operators.triangles import corners, triangles
@@ -41,8 +42,7 @@ OFFER_FEATURES = {
 
 def account_features(follows: DataFrame) -> DataFrame:
     """For each vertex of ``(src, dst)`` rows: its links by direction, and its triangles."""
-    # An edge's label is the end that follows, or null if both do.
-    graph = Graph.from_rows(follows, label=F.expr("if(min(src) = max(src), min(src), NULL)"))
+    graph = Graph.from_rows(follows, label=F.expr(SOLE_FOLLOWER))
     links = graph.oriented().selectExpr(
         "stack(2, low, high, degree_high, high, low, degree_low) AS (vertex, neighbor, popularity)",
         "label",

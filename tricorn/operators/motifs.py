@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count, total
+from tricorn.operators.edges import SOLE_FOLLOWER
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import among_neighbors, fans, triangles
+from tricorn.operators.triangles import among_neighbors, closed_fans, fans, triangles
 from tricorn.plans.summaries import tally
 
 # The closed triads in the usual notation, which counts mutual, one-way and absent pairs and then
@@ -17,9 +18,7 @@ CLOSED_TRIADS = ("030C", "030T", "120C", "120D", "120U", "210", "300")
 
 def directed_census(follows: DataFrame) -> DataFrame:
     """``(pattern, triangles)`` for each closed triad among ``(src, dst)`` rows."""
-    # An edge's label is the end that follows, or null if both do.
-    follower = F.expr("if(min(src) = max(src), min(src), NULL)")
-    found = triangles(Graph.from_rows(follows, label=follower)).selectExpr(
+    found = triangles(Graph.from_rows(follows, label=F.expr(SOLE_FOLLOWER))).selectExpr(
         "array_compact(array(ab, ac, bc)) AS followers",
         "CASE WHEN ab IS NULL THEN c WHEN ac IS NULL THEN b ELSE a END AS outsider",
     )
@@ -42,9 +41,7 @@ def four_cliques(graph: Graph) -> DataFrame:
     lists, so a four-clique is counted at its two lowest-ranked vertices.
     """
     found = (
-        graph.attach(fans(graph), graph.adjacency, "b")
-        # Generating the array keeps Catalyst from recomputing it inside inferred filters.
-        .select("a", "b", F.explode(F.array(among_neighbors("rest", "b"))).alias("thirds"))
+        closed_fans(graph)
         .selectExpr("*", "posexplode(thirds) AS (i, c)")
         .selectExpr("a", "b", "c", "slice(thirds, i + 2, size(thirds)) AS rest")
     )

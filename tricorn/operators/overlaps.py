@@ -10,7 +10,7 @@ from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import vertex_triangles
 from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import HotKeys, expand, lookup
+from tricorn.plans.skew import HotKeys, expand, lookup, lookup_each
 from tricorn.plans.summaries import stacked
 
 
@@ -38,10 +38,8 @@ def pair_similarity(graph: Graph, proposals: DataFrame) -> DataFrame:
     ``adamic_adar``. A pair that is proposed many times is measured once.
     """
     proposals = proposals.where("src <> dst").select("*", *ordered_pair("src", "dst"))
-    pairs = proposals.select("u", "v").distinct()
-    for end in ("u", "v"):
-        sizes = graph.degrees.toDF(end, f"size_{end}")
-        pairs = lookup(pairs, sizes, [end], HotKeys.of(proposals, [end]))
+    sizes = graph.degrees.withColumnRenamed("degree", "size")
+    pairs = lookup_each(proposals.select("u", "v").distinct(), sizes, "vertex", ["u", "v"])
     pairs = materialize(pairs.fillna(0))
 
     links = both_directions(graph.edges.select("u", "v"))

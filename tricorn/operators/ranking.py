@@ -13,6 +13,9 @@ from tricorn.plans.scratch import materialize, store
 # Iterations within one job share the shuffle of the links; a stored result then cuts the lineage.
 _ITERATIONS_PER_JOB = 5
 
+# About how many links of a vertex share one row.
+_PAGE_SIZE = 1024
+
 
 def triangle_weighted_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(vertex, score)``: PageRank with each edge weighted by the triangles it lies in.
@@ -20,19 +23,35 @@ def triangle_weighted_rank(graph: Graph, iterations: int = 20, damping: float =
     Only vertices in a triangle are ranked, so none is a dead end and the scores add up to 1.
     """
     links = both_directions(materialize(supported_edges(graph)))
-    state = store(links.groupBy("vertex").agg(F.sum("support").alias("strength")))
+    state = store(
+        links.groupBy("vertex").agg(F.sum("support").alias("strength"), F.count("*").alias("links"))
+    )
+    # With the links packed into pages, an iteration joins a row per vertex rather than per edge.
+    pages = materialize(
+        graph.attach(links, state.rows, "vertex")
+        .selectExpr(
+            "vertex",
+            f"pmod(xxhash64(neighbor), ceil(links_vertex / {_PAGE_SIZE})) AS page",
+            "(neighbor, support / strength_vertex AS share) AS link",
+        )
+        .repartition("vertex", "page")
+        .groupBy("vertex", "page")
+        .agg(F.collect_list("link").alias("links"))
+        .selectExpr("vertex", "links.neighbor AS neighbors", "links.share AS shares")
+    )
     even_share = 1 / max(state.count, 1)
-    scores = state.rows.withColumn("score", F.lit(even_share))
-    received = F.sum(F.col("support") * F.col("share_neighbor"))
-    update = [
-        F.sum("support").alias("strength"),
-        ((1 - damping) * even_share + damping * received).alias("score"),
-    ]
+    scores = state.rows.select("vertex", F.lit(even_share).alias("score"))
+    new_score = ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")
     for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("vertex", "score / strength AS share")
-        scores = graph.attach(links, shares, "neighbor").groupBy("vertex").agg(*update)
+        scores = (
+            graph.attach(pages, scores, "vertex")
+            .selectExpr("score_vertex", "shares", "posexplode(neighbors) AS (i, neighbor)")
+            .selectExpr("neighbor AS vertex", "score_vertex * shares[i] AS gift")
+            .groupBy("vertex")
+            .agg(new_score)
+        )
         if iteration % _ITERATIONS_PER_JOB == 0:
             previous, state = state, store(scores)
             previous.release()
             scores = state.rows
-    return scores.select("vertex", "score")
+    return scores

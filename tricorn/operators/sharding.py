@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import corners, triangles
+from tricorn.operators.triangles import corners, sides, triangles
 from tricorn.plans.ordering import numbered
 from tricorn.plans.scratch import materialize, store
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import lookup, lookup_each
 
 # How far a chain of strongest ties is followed. Nearly all end in a mutual pair before that.
 _HOPS = 4
@@ -55,24 +55,21 @@ def balanced_shards(
 
 def _lineage(found: DataFrame, volumes: DataFrame, levels: int) -> DataFrame:
     """``(vertex, group_1, group_2, …)``: ever larger groups, each within the next."""
-    sides = found.selectExpr("stack(3, a, b, a, c, b, c) AS (x, y)", "1 AS weight")
+    ties = sides(found).withColumn("weight", F.lit(1))
     lineage = volumes.select("vertex")
     for level in range(1, levels + 1):
-        ties = materialize(
-            sides.where("x <> y")
-            .groupBy(*ordered_pair("x", "y"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+        ties = materialize(ties.where("u < v").groupBy("u", "v").agg(F.sum("weight").alias("weight")))
         groups = materialize(_strongest_groups(ties, volumes))
-        member = lineage.columns[-1]
-        lineage = lookup(lineage, groups.toDF(member, f"group_{level}"), [member]).select(
-            *lineage.columns, F.coalesce(f"group_{level}", member).alias(f"group_{level}")
+        member, group = lineage.columns[-1], f"group_{level}"
+        lineage = lookup(lineage, groups.toDF(member, group), [member]).select(
+            *lineage.columns, F.coalesce(group, member).alias(group)
         )
         if level < levels:
-            sides = _at_both_ends(ties, groups, "x", "y")
-            volumes = materialize(
-                volumes.join(groups, "vertex").groupBy("group").sum("volume").toDF("vertex", "volume")
+            ties = lookup_each(ties, groups, "vertex", ["u", "v"]).select(
+                *ordered_pair("group_u", "group_v"), "weight"
             )
+            merged = volumes.join(groups, "vertex").groupBy("group").sum("volume")
+            volumes = materialize(merged.toDF("vertex", "volume"))
     return lineage
 
 
@@ -81,8 +78,8 @@ def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
 
     A tie's weight is set against its ends' volumes, or every vertex would follow a hub.
     """
-    scored = _at_both_ends(ties, volumes, "x", "y").selectExpr(
-        "u", "v", "weight / sqrt(double(x) * y) AS affinity"
+    scored = lookup_each(ties, volumes, "vertex", ["u", "v"]).selectExpr(
+        "u", "v", "weight / sqrt(double(volume_u) * volume_v) AS affinity"
     )
     strongest = materialize(
         both_directions(scored)
@@ -96,11 +93,6 @@ def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
     return walk.selectExpr("vertex", "least(reached, ahead) AS group")
 
 
-def _at_both_ends(ties: DataFrame, table: DataFrame, at_u: str, at_v: str) -> DataFrame:
-    from_u = lookup(ties, table.toDF("u", at_u), ["u"])
-    return lookup(from_u, table.toDF("v", at_v), ["v"], HotKeys.of(ties, ["v"]))
-
-
 def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]) -> DataFrame:
     """Move vertices to the shard where they complete most triangles, best first, while it has room."""
     pulls = (

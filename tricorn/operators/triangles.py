@@ -37,6 +37,14 @@ def among_neighbors(candidates: str, end: str) -> Column:
     return F.array_intersect(candidates, f"above_{end}")
 
 
+def closed_fans(graph: Graph) -> DataFrame:
+    """``(scope…, a, b, thirds)``: the triangles in compact form, with ``thirds`` in rank order."""
+    # Generating the array keeps Catalyst from computing it a second time for the filter.
+    thirds = F.explode(F.array(among_neighbors("rest", "b"))).alias("thirds")
+    found = graph.attach(fans(graph), graph.adjacency, "b").select(*graph.scope, "a", "b", thirds)
+    return found.where("size(thirds) > 0")
+
+
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``(scope…, a, b, c)`` in rank order.
 
@@ -65,6 +73,12 @@ def corners(found: DataFrame) -> DataFrame:
     return found.selectExpr("explode(array(a, b, c)) AS vertex", "* EXCEPT (a, b, c)")
 
 
+def sides(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Three rows per triangle: its edges, as ``(scope…, u, v)``."""
+    ends = found.selectExpr(*scope, "stack(3, a, b, a, c, b, c) AS (x, y)")
+    return ends.select(*scope, *ordered_pair("x", "y"))
+
+
 def triangle_count(graph: Graph) -> DataFrame:
     """``(scope…, triangles)``. Without a scope there is always exactly one row."""
     return triangles(graph).groupBy(*graph.scope).agg(F.count("*").alias("triangles"))
@@ -91,14 +105,16 @@ def vertex_triangles(graph: Graph) -> DataFrame:
 
 def supported_edges(graph: Graph) -> DataFrame:
     """``(scope…, u, v, support)`` for the edges in a triangle: how many triangles hold each."""
-    return _sides(graph).groupBy(*graph.scope, "u", "v").agg(F.count("*").alias("support"))
+    found = sides(triangles(graph), graph.scope)
+    return found.groupBy(*graph.scope, "u", "v").agg(F.count("*").alias("support"))
 
 
 def edge_support(graph: Graph) -> DataFrame:
     """``(scope…, u, v, support)`` for every edge, with 0 for one that is in no triangle."""
     every_edge = graph.edges.selectExpr(*graph.scope, "u", "v", "0 AS hit")
+    hits = sides(triangles(graph), graph.scope).selectExpr("*", "1 AS hit")
     return (
-        every_edge.unionByName(_sides(graph).selectExpr("*", "1 AS hit"))
+        every_edge.unionByName(hits)
         .groupBy(*graph.scope, "u", "v")
         .agg(F.sum("hit").alias("support"))
     )
@@ -126,8 +142,3 @@ def count_triangles(
     edges = materialize(distinct_edges(rows, src, dst))
     size = graph_size(Graph(ascending_edges(edges)))
     return size.withColumn("triangles", F.col("triangles") + loop_wedges(edges).count())
-
-
-def _sides(graph: Graph) -> DataFrame:
-    ends = triangles(graph).selectExpr(*graph.scope, "stack(3, a, b, a, c, b, c) AS (x, y)")
-    return ends.select(*graph.scope, *ordered_pair("x", "y"))

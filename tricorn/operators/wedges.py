@@ -40,9 +40,8 @@ def consecutive_wedges(edges: DataFrame, order: Sequence[str] = ()) -> DataFrame
 
 def keep_closed(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``candidates`` whose ``(u, v)`` is an edge. Repeated edges do not multiply them."""
-    return candidates.join(edges.select("u", "v"), ["u", "v"], "left_semi").select(
-        *candidates.columns
-    )
+    closed = candidates.join(edges.select("u", "v").distinct(), ["u", "v"], "left_semi")
+    return closed.select(*candidates.columns)
 
 
 def closed_wedges(graph: Graph) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
@@ -23,7 +23,7 @@ from tricorn.sources.folders import MARKER_OPTION, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("temporary tables", default=None)
+_releases: ContextVar[list[Callable[[], None]] | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,11 +69,26 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Free every table stored within the block at its end, for jobs that run on and on."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+def temporary_tables() -> Iterator[Callable[[Stored], Stored]]:
+    """Free every table stored within the block at its end, for jobs that run on and on.
+
+    The block is given a function that lets a table outlive it.
+    """
+    outer, releases = _releases.get(), []
+
+    def keep(table: Stored) -> Stored:
+        releases.remove(table.release)
+        if outer is not None:
+            outer.append(table.release)
+        return table
+
+    token = _releases.set(releases)
+    try:
+        yield keep
+    finally:
+        _releases.reset(token)
+        for release in releases:
+            release()
 
 
 def _write(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
@@ -86,8 +101,8 @@ def _write(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
 
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(release)
+    if (releases := _releases.get()) is not None:
+        releases.append(release)
     return spark.read.schema(rows.schema).parquet(folder), release
 
 

@@ -93,6 +93,28 @@ def lookup(
     return _balanced_join(rows, table, list(on), "left", hot, None)
 
 
+def lookup_each(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Look up each of ``columns`` as the ``key`` of a stored ``table``, within the same ``scope``.
+
+    The table's column ``x`` arrives as ``x_<column>``, null where the key is missing.
+    """
+    values = [name for name in table.columns if name not in (*scope, key)]
+    joined = rows
+    for column in columns:
+        on = [*scope, column]
+        names = {key: column, **{name: f"{name}_{column}" for name in values}}
+        hot_here = HotKeys.of(rows, on) if hot is None else hot
+        joined = lookup(joined, table.withColumnsRenamed(names), on, hot_here)
+    return joined
+
+
 def expand(
     rows: DataFrame,
     table: DataFrame,

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricorn.jobs.derived_graphs import store_relabelled
 from tricorn.operators import edges as edge_ops
 from tricorn.operators import pairs, relabelling
 from tricorn.operators import wedges as wedge_ops
 from tricorn.plans.scratch import materialize, scratch_path
 from tricorn.queries.inputs import EDGE_LINES_CTE, FOLLOWER_GRAPH_CTE, follower_graph, listed_edges
-from tricorn.sources.formats import write_edge_list
 from tricorn.sources.tables import read_table, write_table
 
 
@@ -155,12 +155,7 @@ GROUP BY ordering"""
 
 def relabel_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renumber the accounts compactly, busiest last, storing the id table and the new edge list."""
-    folder = scratch_path(spark, "relabelled")
-    graph = follower_graph(spark, data_dir)
-    ids = write_table(relabelling.degree_ranks(graph), f"{folder}/ids")
-    edges = materialize(relabelling.relabel(graph, ids))
-    write_edge_list(edges, f"{folder}/edges")
-    return edges
+    return store_relabelled(follower_graph(spark, data_dir), scratch_path(spark, "relabelled"))
 
 
 RELABEL_BY_DEGREE_SQL = f"WITH {_RELABELLED_CTE} SELECT * FROM relabelled"

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricorn.jobs.derived_graphs import store_edge_sample
 from tricorn.operators import estimates
-from tricorn.operators.edges import ascending_edges, canonical_edges
-from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import graph_size
+from tricorn.operators.edges import canonical_edges
 from tricorn.plans.scratch import scratch_path
 from tricorn.plans.summaries import one_row
 from tricorn.queries.inputs import follower_graph, listed_edges
-from tricorn.sources.formats import write_edge_list
 from tricorn.sources.tables import read_table
 
 
@@ -22,15 +20,8 @@ def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a random quarter of the follower edges, and scale its triangles up to the whole."""
-    edges = ascending_edges(canonical_edges(read_table(spark, data_dir, "follow_edges")))
-    one_in = 4
-    sample = Graph(estimates.sample_edges(edges, 1 / one_in).distinct())
-    write_edge_list(sample.edges, scratch_path(spark, "edge-sample"))
-    return graph_size(sample).selectExpr(
-        "edges AS sampled_edges",
-        "triangles AS sampled_triangles",
-        f"triangles * {one_in**3} AS estimate",
-    )
+    follows = read_table(spark, data_dir, "follow_edges")
+    return store_edge_sample(follows, scratch_path(spark, "edge-sample"), one_in=4)
 
 
 def approx_clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tricorn.jobs.derived_graphs import store_backbone
 from tricorn.operators import breakdowns, clustering, motifs, overlaps, suggestions, ties
 from tricorn.operators.graph import Graph
-from tricorn.plans.scratch import materialize, scratch_path
+from tricorn.plans.scratch import scratch_path
 from tricorn.queries.inputs import FOLLOWER_GRAPH_CTE, follower_graph
-from tricorn.sources.formats import write_edge_list
 from tricorn.sources.tables import read_table
 
 
@@ -109,9 +109,7 @@ FROM supports JOIN degrees x ON x.vertex = u JOIN degrees y ON y.vertex = v"""
 
 def triangle_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the graph to each account's most embedded ties, and store them as an edge list."""
-    kept = materialize(ties.backbone(follower_graph(spark, data_dir)))
-    write_edge_list(kept, scratch_path(spark, "backbone"))
-    return kept
+    return store_backbone(follower_graph(spark, data_dir), scratch_path(spark, "backbone"))
 
 
 TRIANGLE_BACKBONE_SQL = f"""

@@ -69,7 +69,7 @@ class VersionedTable:
         return rows.where("NOT _deleted").select(*self._columns)
 
     def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``."""
+        """The rows whose keys occur in ``wanted``, which should list each key once."""
         keys = wanted.select(*self._keys)
         return self.read(before, lambda rows: rows.join(keys, self._keys, "left_semi"))
 
