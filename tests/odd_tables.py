@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All of it, the corrupted lines included, is made up for the tests."""
+"""Small tables full of odd rows. Everything, corrupted lines included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -27,9 +27,9 @@ ODD_EDGE_LINES = [
 ]
 
 ODD_KEYED_LINES = [
-    "", "\t ", "1,2", "1,2 x", "1,2\t1.0", "1,2\t+0", "1,2 2 extra", "1,2\t-1\r", "2,1\t0", "2,1\t1",
-    "01,2\t0", "01,2\t1", "1;2\t0", "1;2\t1", "5,\t0", "5,\t1", "21\t0", "21\t1", "1,2,3\t0",
-    "1,2,3\t1", "-3,4\t0", "-3,4\t1", "6,6\t0", "6,6\t1", f"1,2\t{LARGEST_ID + 1}",
+    "", "\t ", "1,2", "1,2 x", "1,2\t1.0", "1,2\t+0", "1,2 2 extra", "1,2\t-1\r", "2,1\t0",
+    "2,1\t1", "01,2\t0", "01,2\t1", "1;2\t0", "1;2\t1", "5,\t0", "5,\t1", "21\t0", "21\t1",
+    "1,2,3\t0", "1,2,3\t1", "-3,4\t0", "-3,4\t1", "6,6\t0", "6,6\t1", f"1,2\t{LARGEST_ID + 1}",
 ]
 
 SUBTOTAL_LINES = [
@@ -70,8 +70,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     ages = [timedelta(days=days) for days in (0, 0, 0, 7, 30, 400)]
     regions = ["North", " north ", "NORTH", "\tnorth", "Ödland", "ソル", "Unknown", "", "  ", None]
     pairs = [f"{min(e)},{max(e)}\t{rng.choice([0, 1, 1])}" for e in rng.choices(edges, k=200)]
+    listed = [f"{u}\t{v}" for u, v in edges]
     return {
-        "edge_lines": in_files([f"{u}\t{v}" for u, v in edges] + ODD_EDGE_LINES) + [("blank", 0, "")],
+        "edge_lines": in_files(listed + ODD_EDGE_LINES) + [("blank", 0, "")],
         "pair_lines": in_files(pairs + ODD_KEYED_LINES),
         "subtotal_lines": in_files(SUBTOTAL_LINES + ODD_KEYED_LINES),
         "graph_files": [

@@ -48,7 +48,7 @@ def lines(spark, *texts):
 def deliver(tmp_path, monkeypatch):
     """Feed a batch to a job that is built anew each time, as after a restart.
 
-    With ``crashing``, the job dies right after every table write, and is restarted until it is done.
+    With ``crashing``, the job dies after every table write and is restarted until it is done.
     """
     write = VersionedTable._write
 
@@ -108,7 +108,8 @@ def test_a_triangle_can_come_and_go_from_day_to_day(spark):
         event(5, 3, 1, 4 * DAY, "unfollow"),
     )
     counts = rows_of(daily_counts(follows(spark, (1, 2), (2, 3), (3, 1)), events))
-    assert [(day.day, *rest) for day, *rest in counts] == [(1, 2, 0), (2, 3, 1), (4, 3, 1), (5, 2, 0)]
+    by_day = {day.day: (edges, triangles) for day, edges, triangles in counts}
+    assert by_day == {1: (2, 0), 2: (3, 1), 4: (3, 1), 5: (2, 0)} and len(counts) == 4
 
 
 def test_each_run_counts_only_the_files_that_are_new(spark, tmp_path):

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.support import stored_lines, write_text
+from tests.support import edge_text, rows_of, stored_lines, write_text
 from tricorn.cli import main
 
 
@@ -39,6 +39,25 @@ def test_resume_reports_what_it_reused(run, tmp_path):
     assert run(*arguments, "--stop-after", "edges") == {"reused": ["edges"]}
 
 
+def test_validate_names_the_first_bad_line_of_each_file(run, spark, tmp_path):
+    # The bad lines are made up for the test.
+    write_text(tmp_path / "in/bad.txt", "1 2\nz z\n7\na a\n")
+    write_text(tmp_path / "in/good.txt", "1 1\n\n")
+    assert run("validate", tmp_path / "in", tmp_path / "out") == {"files": 2, "failing": 1}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [
+        ("bad.txt", 4, 1, 0, 0, 1, 2, "z z", False),
+        ("good.txt", 2, 1, 1, 1, 0, 0, None, True),
+    ]
+
+
+def test_relabelling_delivers_the_forecast_number_of_wedges(run, tmp_path):
+    star = write_text(tmp_path / "star.txt", edge_text([(1, 2), *[(0, v) for v in range(1, 11)]]))
+    forecast = {row["ordering"]: row["wedges"] for row in run("forecast", star)}
+    assert forecast == {"id": 45, "degree": 1}
+    assert run("relabel", star, tmp_path / "new") == {"vertices": 11, "edges": 11}
+    assert run("pairs", tmp_path / "new/edges", tmp_path / "pairs")["wedges"] == 1
+
+
 def test_count_table_reads_any_format(run, tmp_path):
     rows = [{"a": 1, "b": 2}, {"a": 2, "b": 3}, {"a": 1, "b": 3}, {"a": 2, "b": 2}]
     path = write_text(tmp_path / "edges.json", "\n".join(map(json.dumps, rows)))

@@ -73,7 +73,8 @@ def test_spam_scores_separate_held_out_accounts_without_seeing_them(table):
     assert area_under_curve(rows_of(judged)) >= 0.75
 
     flipped = accounts.withColumn("is_spam", F.col("is_spam") != held_out)
-    assert_same_rows(rows_of(spam_scores(table("follow_edges"), flipped, held_out)), rows_of(scores))
+    rescored = spam_scores(table("follow_edges"), flipped, held_out)
+    assert_same_rows(rows_of(rescored), rows_of(scores))
 
 
 def test_acceptance_scores_separate_held_out_offers(graph, table):

@@ -114,10 +114,11 @@ def test_a_folder_that_holds_the_input_is_never_replaced(spark, source, tmp_path
 def test_quarantine_keeps_the_file_name_and_text_of_each_bad_line(spark, tmp_path, output):
     write_text(tmp_path / "in/a b+c%41.txt", "1 2\n # note\n")
     (tmp_path / "in/z.txt.gz").write_bytes(gzip.compress(b"1.0 2\n2 1\n"))
-    loaded = stages.load_edge_table(spark, f"{tmp_path}/in", str(output), quarantine=f"{tmp_path}/bad")
+    quarantine = f"{tmp_path}/bad"
+    loaded = stages.load_edge_table(spark, f"{tmp_path}/in", str(output), quarantine=quarantine)
     assert loaded.counters == {"bad_lines": 2}
     assert rows_of(loaded.rows) == [("a b+c%41.txt", 1, 2), ("z.txt.gz", 2, 1)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/bad")) == [
+    assert rows_of(spark.read.parquet(quarantine)) == [
         ("a b+c%41.txt", " # note"),
         ("z.txt.gz", "1.0 2"),
     ]

@@ -102,7 +102,7 @@ def test_tiles_give_each_pair_once_and_share_out_a_large_group(wide):
     groups = {0: range(300), 1: range(3), 2: [7]}
     rows = frame(wide, [(group, x) for group, members in groups.items() for x in members])
     pairs = tiled_pairs(rows, "src", "dst")
-    assert rows_of(pairs) == [(g, *p) for g, members in groups.items() for p in combinations(members, 2)]
+    assert rows_of(pairs) == [(g, *pair) for g in groups for pair in combinations(groups[g], 2)]
     assert largest_task_share(pairs) < 0.2
 
 

@@ -141,8 +141,9 @@ def test_sampled_triangles_are_distinct_triangles(tables):
 
 def test_every_account_is_scored(tables):
     accounts = tables.sql("SELECT account_id FROM accounts ORDER BY 1").fetchall()
+    expected = [(i, tables.graph.corners[i], i % 5 == 0) for (i,) in accounts]
     rows = tables.rows("spam_account_scores")
-    assert [row[:3] for row in rows] == [(i, tables.graph.corners[i], i % 5 == 0) for i, in accounts]
+    assert [row[:3] for row in rows] == expected
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
@@ -155,7 +156,8 @@ def test_every_usable_offer_is_scored(tables):
 
 def test_roles_are_settled_and_beat_equal_groups_by_degree(tables):
     graph, rows = tables.graph, tables.rows("structural_roles")
-    assert [row[:3] for row in rows] == [(v, d, graph.corners[v]) for v, d in sorted(graph.degree.items())]
+    expected = [(v, degree, graph.corners[v]) for v, degree in sorted(graph.degree.items())]
+    assert [row[:3] for row in rows] == expected
     if not rows:
         return
     rows = sorted(rows, key=lambda row: (row[1], row[0]))
@@ -167,11 +169,11 @@ def test_roles_are_settled_and_beat_equal_groups_by_degree(tables):
         means = np.array([points[groups == group].mean(axis=0) for group in range(5)])
         return ((points[:, None] - means) ** 2).sum(axis=2)
 
-    equal_groups = index * 5 // len(rows)
+    fifths = index * 5 // len(rows)
     assert set(roles) == set(range(5))
     assert len({row[1:] for row in rows}) == len({row[1:3] for row in rows})
     assert (distances(roles).argmin(axis=1) == roles).mean() >= 0.95
-    assert distances(roles)[index, roles].sum() <= distances(equal_groups)[index, equal_groups].sum()
+    assert distances(roles)[index, roles].sum() <= distances(fifths)[index, fifths].sum()
 
 
 def _overlaps(graph: SmallGraph) -> int:

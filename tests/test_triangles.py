@@ -50,7 +50,8 @@ def test_the_search_finds_what_closing_every_wedge_finds(spark, rows):
     graph = graph_of(spark, rows)
     expected = sorted(SmallGraph(rows).triangles)
     assert rows_of(closed_wedges(graph)) == expected
-    assert rows_of(keep_closed(wedges(graph.edges), canonical_edges(frame(spark, rows)))) == expected
+    with_repeats = canonical_edges(frame(spark, rows))
+    assert rows_of(keep_closed(wedges(graph.edges), with_repeats)) == expected
 
 
 def test_a_null_end_does_not_become_a_self_loop(spark):
@@ -79,8 +80,8 @@ def test_labels_follow_their_edges_into_the_triangles(spark):
 
 def test_scoped_graphs_do_not_mix(spark):
     rows = [("x", 1, 2), ("x", 2, 3), ("y", 3, 1), ("z", 1, 2), ("z", 2, 3), ("z", 3, 1)]
-    graph = Graph.from_rows(frame(spark, rows, "name string, src bigint, dst bigint"), scope=["name"])
-    assert rows_of(triangle_count(graph)) == [("z", 1)]
+    table = frame(spark, rows, "name string, src bigint, dst bigint")
+    assert rows_of(triangle_count(Graph.from_rows(table, scope=["name"]))) == [("z", 1)]
 
 
 def test_motifs_of_a_complete_graph(spark):

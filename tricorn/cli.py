@@ -10,10 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tricorn.jobs import counts, resumable, stages
+from tricorn.jobs.derived_graphs import store_relabelled
+from tricorn.operators.audits import validate_edge_files
+from tricorn.operators.graph import Graph
+from tricorn.operators.relabelling import wedge_load_forecast
 from tricorn.operators.triangles import count_triangles
 from tricorn.queries import catalog
 from tricorn.session import build_session
-from tricorn.sources.lines import stream_lines
+from tricorn.sources.folders import claim
+from tricorn.sources.formats import read_edge_list
+from tricorn.sources.lines import read_lines, stream_lines
 from tricorn.sources.tables import write_table
 from tricorn.streaming.growing import CountByFile
 
@@ -52,6 +58,29 @@ def _resume(spark: SparkSession, **options: str) -> dict[str, Sequence[str]]:
     return {"reused": resumable.run_stages(spark, **options)}
 
 
+def _validate(spark: SparkSession, source: str, output: str, replace: bool) -> dict[str, int]:
+    """Store a table that tells for each edge file what a count would use, skip and fail on."""
+    claim(spark, [output], replace=replace, source=source)
+    report = validate_edge_files(read_lines(spark, source), position="position")
+    stored = write_table(report.drop("first_bad_offset"), output)
+    summary = stored.selectExpr("count(*) AS files", "count_if(NOT passes) AS failing")
+    return summary.first().asDict()
+
+
+def _forecast(spark: SparkSession, source: str) -> list[dict[str, object]]:
+    """Forecast the pair lines that an edge list gives as it is and after relabelling."""
+    forecast = wedge_load_forecast(Graph.from_rows(read_edge_list(spark, source)))
+    return [row.asDict() for row in forecast.collect()]
+
+
+def _relabel(spark: SparkSession, source: str, output: str, replace: bool) -> dict[str, int]:
+    """Renumber an edge list's vertices by degree, which keeps its pair files small."""
+    claim(spark, [output], replace=replace, source=source)
+    graph = Graph.from_rows(read_edge_list(spark, source))
+    store_relabelled(graph, output)
+    return {"vertices": graph.vertex_count, "edges": graph.edge_count}
+
+
 def _count_table(
     spark: SparkSession, table: str, file_format: str | None, src: str, dst: str, keep_loops: bool
 ) -> dict[str, int]:
@@ -72,7 +101,9 @@ def _update(spark: SparkSession, source: str, state: str, quarantine: bool) -> d
     return summary.first().asDict()
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, replace: bool) -> None:
+def _query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, replace: bool
+) -> None:
     """Run a ready-made query on a folder of tables, and show or store its result."""
     rows = catalog()[name](spark, data_dir)
     if output is None:
@@ -116,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--quarantine", **quarantine)
     command.add_argument("--stop-after", choices=resumable.STAGES, default="result")
 
+    add("validate", _validate, "source", "output").add_argument("--replace", **replace)
+    add("forecast", _forecast, "source")
+    add("relabel", _relabel, "source", "output").add_argument("--replace", **replace)
+
     command = add("count-table", _count_table, "table")
     command.add_argument("--format", dest="file_format", help="read TABLE as a path in this format")
     command.add_argument("--src", default="src", help="the column with one end of each edge")

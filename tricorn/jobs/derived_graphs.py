@@ -43,7 +43,7 @@ def store_backbone(graph: Graph, output: str, *, replace: bool = False) -> DataF
 def store_edge_sample(
     rows: DataFrame, output: str, one_in: int, *, seed: int = 0, replace: bool = False
 ) -> DataFrame:
-    """Store one edge in ``one_in`` of ``(src, dst)`` rows, and scale its triangles up to the whole."""
+    """Store one edge in ``one_in`` of ``(src, dst)`` rows, and scale up their triangles."""
     claim(rows.sparkSession, [output], replace=replace)
     edges = ascending_edges(canonical_edges(rows))
     sample = Graph(sample_edges(edges, 1 / one_in, seed).distinct())

@@ -34,9 +34,10 @@ class FollowTable:
     def merge(self, events: DataFrame) -> None:
         """Apply the events that are newer than what is stored, if any, as one new version."""
         latest = latest_events(events)
-        stored = self.table.fetch(latest).where("event_id IS NOT NULL")
+        decided = self.table.fetch(latest).where("event_id IS NOT NULL")
+        stored = decided.selectExpr(*_PAIR, "(updated_at, event_id) AS stored")
         newer = store(
-            latest.join(stored.selectExpr(*_PAIR, "(updated_at, event_id) AS stored"), _PAIR, "left")
+            latest.join(stored, _PAIR, "left")
             .where("stored IS NULL OR (updated_at, event_id) > stored")
             .drop("stored")
         )

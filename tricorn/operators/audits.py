@@ -35,7 +35,7 @@ from tricorn.plans.summaries import side_by_side
 
 
 def validate_edge_files(lines: DataFrame, position: str = "byte_offset") -> DataFrame:
-    """For each file: the lines a count would use, skip silently or fail on, and the first bad one."""
+    """Per file: the lines a count would use, skip silently or fail on, and the first bad one."""
     # Text in an aggregate makes Spark sort its input, so the lines are first counted by kind.
     kinds = (
         classify_edge_lines(lines)
@@ -145,7 +145,7 @@ def stage_counters(lines: DataFrame) -> DataFrame:
 def compare_variants(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """One row with the results of all four ways of counting the same ``(src, dst)`` rows.
 
-    Only ``triangles`` is the true count. ``order`` sorts the neighbours for the consecutive variant.
+    Only ``triangles`` is the true count. ``order`` sorts neighbours for the consecutive variant.
     """
     listed = canonical_edges(rows, keep=order)
     edges = materialize(listed.select("u", "v").distinct())

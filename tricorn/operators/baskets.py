@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_triple
+from tricorn.functions.numbers import ordered_pair, ordered_triple
+from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangles
 from tricorn.plans.ordering import top
-from tricorn.plans.scratch import materialize
+from tricorn.plans.scratch import materialize, store
+from tricorn.plans.skew import expand
 from tricorn.plans.tiles import tiled_pairs
 
 
@@ -38,10 +40,39 @@ def copurchase_graph(
 
 
 def heaviest_triangles(graph: Graph, limit: int = 100) -> DataFrame:
-    """The triangles whose edge labels add up to most, ties by ascending ids."""
-    weighed = triangles(graph).select(
+    """The triangles whose edge labels add up to most, ties by ascending ids.
+
+    The triangles on the heaviest hundredth of the edges are tried first. Any other weighs at most
+    three times the cut-off, so if enough of these weigh more, they are the exact answer and the
+    full search is spared (Kumar et al., "Retrieving Top Weighted Triangles in Graphs", 2020).
+    """
+
+    def heaviest(found: DataFrame) -> DataFrame:
+        return top(found, [F.desc("total_weight"), "a", "b", "c"], limit)
+
+    [cutoff] = graph.edges.approxQuantile("label", [0.99], 0.002) or [0]
+    likely = _weighed(_triangles_over(graph, cutoff)).distinct()
+    best = store(heaviest(likely), certain=F.count_if(F.col("total_weight") > 3 * cutoff))
+    if best.metrics["certain"] == limit:
+        return best.rows
+    return heaviest(_weighed(triangles(graph)))
+
+
+def _triangles_over(graph: Graph, cutoff: float) -> DataFrame:
+    """Each triangle once per edge heavier than ``cutoff``, found from that edge's smaller end."""
+    heavy = graph.oriented().where(F.col("label") > cutoff)
+    heavy = materialize(heavy.selectExpr("low AS vertex", "high AS b", "label AS ab"))
+    return (
+        expand(heavy, both_directions(graph.edges), ["vertex"], graph.hubs)
+        .withColumnsRenamed({"vertex": "a", "neighbor": "c", "label": "ac"})
+        .select("*", *ordered_pair("b", "c"))
+        .join(graph.edges.withColumnRenamed("label", "bc"), ["u", "v"])
+    )
+
+
+def _weighed(found: DataFrame) -> DataFrame:
+    return found.select(
         *ordered_triple("a", "b", "c"),
         F.expr("ab + ac + bc AS total_weight"),
         F.expr("least(ab, ac, bc) AS min_weight"),
     )
-    return top(weighed, [F.desc("total_weight"), "a", "b", "c"], limit)

@@ -25,7 +25,7 @@ _BEFORE, _AFTER = 1, 2
 
 
 def latest_events(events: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
-    """``(src, dst, per…, updated_at, event_id, live)``: each directed pair's last counting event."""
+    """``(src, dst, per…, updated_at, event_id, live)``: each pair's last counting event."""
     counting = events.where("src <> dst AND event_at IS NOT NULL AND op IN ('follow', 'unfollow')")
     last = F.expr("max((event_at AS updated_at, event_id, op = 'follow' AS live)) AS last")
     return counting.groupBy("src", "dst", *per).agg(last).select("*", "last.*").drop("last")
@@ -68,7 +68,9 @@ def vertex_changes(earlier: DataFrame, changed: DataFrame) -> DataFrame:
     graph = Graph(states.groupBy("u", "v").agg(F.expr(label)).where("label > 0"))
 
     ends = graph.edges.selectExpr("explode(array(u, v)) AS vertex", "label", "true AS is_edge")
-    hits = corners(triangles(graph)).selectExpr("vertex", "ab & ac & bc AS label", "false AS is_edge")
+    hits = corners(triangles(graph)).selectExpr(
+        "vertex", "ab & ac & bc AS label", "false AS is_edge"
+    )
     return (
         ends.unionByName(hits)
         .where(F.col("label").isin(_BEFORE, _AFTER))
@@ -91,14 +93,10 @@ def daily_counts(follows: DataFrame, events: DataFrame) -> DataFrame:
     daily = materialize(latest_events(events, [F.to_date("event_at").alias("day")]))
     graph = Graph(_lifetimes(stacked(follows.selectExpr("src", "dst", "true AS live"), daily)))
     spans = triangles(graph).selectExpr("inline(ab)", "ac", "bc")
+    overlap = {"since": F.greatest("since", "span.since"), "until": F.least("until", "span.until")}
     for side in ("ac", "bc"):
-        spans = (
-            spans.withColumn("span", F.explode(side))
-            .withColumns(
-                {"since": F.greatest("since", "span.since"), "until": F.least("until", "span.until")}
-            )
-            .where("(since < until) IS NOT FALSE")
-        )
+        narrowed = spans.withColumn("span", F.explode(side)).withColumns(overlap)
+        spans = narrowed.where("(since < until) IS NOT FALSE")
 
     def steps(rows: DataFrame, name: str) -> DataFrame:
         both = rows.selectExpr(f"stack(2, since, 1, until, -1) AS (day, {name})")
@@ -119,7 +117,7 @@ def daily_counts(follows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _lifetimes(states: DataFrame) -> DataFrame:
-    """``(u, v, label)`` with each edge's ``(since, until)`` spans, from ``(src, dst, day, live)``."""
+    """Turn ``(src, dst, day, live)`` into edges labelled with their ``(since, until)`` spans."""
     in_time = Window.partitionBy("u", "v").orderBy("day")
     up, down = (F.last(side, ignorenulls=True).over(in_time) for side in ("up", "down"))
     return (

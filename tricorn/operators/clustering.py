@@ -19,7 +19,7 @@ def local_clustering(graph: Graph) -> DataFrame:
 
 
 def global_clustering(graph: Graph) -> DataFrame:
-    """One row with transitivity, the share of neighbour pairs that are joined, and mean clustering."""
+    """One row with mean clustering and transitivity, the joined share of all neighbour pairs."""
     sums = local_clustering(graph).agg(
         F.count("*").alias("vertices"),
         total("triangles").alias("corners"),

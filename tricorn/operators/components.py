@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(vertex, component)`` for stored ``(u, v)`` links; a component is named by its smallest id."""
+    """``(vertex, component)`` for stored ``(u, v)`` links, named by their smallest ids."""
     groups = materialize(_groups(links, 0))
     names = materialize(groups.groupBy("group").agg(F.min("vertex").alias("component")))
     return lookup(groups, names, ["group"]).select("vertex", "component")
@@ -68,7 +68,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
 
 
 def _link_block(block: pa.Table) -> pa.RecordBatch:
-    """For each vertex of a block of links, the vertex of smallest hash that the block joins it to."""
+    """Give each vertex of a block of links the vertex of smallest hash that they join it to."""
     u, v, hash_u, hash_v = (column.to_numpy() for column in block.columns)
     hashes, ends = np.unique(np.concatenate([hash_u, hash_v]), return_inverse=True)
     ids = np.empty_like(hashes)

@@ -99,7 +99,7 @@ def estimate_vertex_triangles(graph: Graph, tolerance: float = 0.2, seed: int =
 def estimate_clustering_by_degree(
     graph: Graph, tolerance: float = 0.02, seed: int = 0
 ) -> DataFrame:
-    """``(min_degree, vertices, clustering)`` per band of degrees, within the absolute ``tolerance``.
+    """``(min_degree, vertices, clustering)`` per band of degrees, within ``tolerance``.
 
     Mean clustering is the chance that two random neighbours of a random vertex are joined, so a
     fixed number of such draws per band is enough for a graph of any size (Seshadhri, Pinar and

@@ -90,7 +90,7 @@ def fit_and_score(examples: DataFrame, features: Mapping[str, str]) -> DataFrame
     labelled = table.rows.where("label IS NOT NULL")
     training = labelled.select("label", array_to_vector(F.array(*values)).alias("features"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-    # As plain arithmetic the model is compiled into the plan, and no model object goes to the tasks.
+    # As plain arithmetic the model is compiled into the plan, and tasks need no model object.
     margin = sum(value * float(weight) for value, weight in zip(values, model.coefficients))
     return table.rows.withColumn("score", 1 / (1 + F.exp(-margin - model.intercept)))
 

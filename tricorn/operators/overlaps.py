@@ -25,7 +25,7 @@ def shared_items(pairs: DataFrame, items: DataFrame, item: str, hot: HotKeys) ->
     sides = pairs.where("size_u > 0 AND size_v > 0").selectExpr(
         "if(size_u <= size_v, u, v) AS vertex", "if(size_u <= size_v, v, u) AS larger"
     )
-    candidates = expand(sides, items, ["vertex"], table_hot=hot)
+    candidates = expand(sides, items, ["vertex"], hot)
     probed = items.withColumnRenamed("vertex", "larger")
     shared = candidates.join(probed, ["larger", item], "left_semi")
     return shared.select(*ordered_pair("vertex", "larger"), item)

@@ -58,7 +58,8 @@ def _lineage(found: DataFrame, volumes: DataFrame, levels: int) -> DataFrame:
     ties = sides(found).withColumn("weight", F.lit(1))
     lineage = volumes.select("vertex")
     for level in range(1, levels + 1):
-        ties = materialize(ties.where("u < v").groupBy("u", "v").agg(F.sum("weight").alias("weight")))
+        between = ties.where("u < v").groupBy("u", "v")
+        ties = materialize(between.agg(F.sum("weight").alias("weight")))
         groups = materialize(_strongest_groups(ties, volumes))
         member, group = lineage.columns[-1], f"group_{level}"
         lineage = lookup(lineage, groups.toDF(member, group), [member]).select(
@@ -94,7 +95,7 @@ def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
 
 
 def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]) -> DataFrame:
-    """Move vertices to the shard where they complete most triangles, best first, while it has room."""
+    """Move vertices to where they complete most triangles, best first, while there is room."""
     pulls = (
         graph.attach(found, placed, "a", "b", "c")
         .selectExpr(

@@ -54,7 +54,7 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
 
 
 def _paths(first: DataFrame, second: DataFrame, hot: HotKeys) -> DataFrame:
-    steps = expand(first, second, ["via"], table_hot=hot)
+    steps = expand(first, second, ["via"], hot)
     return steps.selectExpr("account_id", "candidate_id", "1 AS paths")
 
 
@@ -73,13 +73,13 @@ def _candidates(first: DataFrame, paths: DataFrame) -> DataFrame:
 
 def _circle_rankings(circles: DataFrame, second: DataFrame, hot: HotKeys) -> DataFrame:
     """``(circle, candidate_id, shared_paths, rank)`` for all whom a circle's accounts follow."""
-    members = (
+    members = materialize(
         circles.select("circle")
         .distinct()
         .selectExpr("circle", "explode(cast(split(circle, ',') AS array<bigint>)) AS via")
     )
     counted = materialize(
-        expand(members, second, ["via"], table_hot=hot)
+        expand(members, second, ["via"], hot)
         .groupBy("circle", "candidate_id")
         .agg(F.count("*").alias("shared_paths"))
     )
@@ -102,7 +102,7 @@ def _circle_leaders(
         f"explode(sequence(0, floor(log2(following + 1 + {limit})))) AS band",
     )
     banded = shared.withColumn("band", F.floor(F.log2("rank")))
-    leaders = expand(wanted, banded, ["circle", "band"])
+    leaders = expand(materialize(wanted), banded, ["circle", "band"])
     return leaders.selectExpr("account_id", "candidate_id", "0 AS paths")
 
 

@@ -49,7 +49,8 @@ class HotKeys:
         *keys, size = self._sizes.columns
         least = HOT_KEY_ROWS.get(spark)
         limit = _HOT_KEYS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
-        largest = self._sizes.where(F.col(size) > least).orderBy(F.desc(size)).limit(limit).toArrow()
+        candidates = self._sizes.where(F.col(size) > least)
+        largest = candidates.orderBy(F.desc(size)).limit(limit).toArrow()
         if not largest.num_rows:
             return None
         shard_rows = max(least, sum(largest[size].to_pylist()) / limit)
@@ -64,15 +65,21 @@ class HotKeys:
         ordinary, hot = tagged.where("_shards IS NULL"), tagged.where("_shards IS NOT NULL")
         return ordinary.select(*rows.columns), hot.select(*rows.columns)
 
-    def spread(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-        """Send each row to one shard of its key. A hash decides, so a retried task agrees."""
-        shard = F.when(F.col("_shards") > 1, F.pmod(F.xxhash64(*rows.columns), "_shards"))
-        return self._with_shards(rows, keys).select(*rows.columns, shard.otherwise(0).alias(salt))
-
-    def replicate(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-        """Copy each row to every shard of its key."""
-        shards = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
-        return self._with_shards(rows, keys).select(*rows.columns, shards.alias(salt))
+    def salt(
+        self, rows: DataFrame, partner: DataFrame, keys: Sequence[str], name: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Prepare a join: deal ``rows`` to their key's shards and copy ``partner`` to all of them.
+
+        Returns both sides and the extra columns to join on, none if no key is hot. A hash deals the
+        rows, so a retried task agrees.
+        """
+        if not self:
+            return rows, partner, []
+        one = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_shards"))
+        every = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+        dealt = self._with_shards(rows, keys).select(*rows.columns, one.alias(name))
+        copied = self._with_shards(partner, keys).select(*partner.columns, every.alias(name))
+        return dealt, copied, [name]
 
     def _with_shards(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.join(F.broadcast(self._shards.toDF(*keys, "_shards")), list(keys), "left")
@@ -90,7 +97,11 @@ def lookup(
 
     ``hot`` names the hot keys of ``rows``; without it they are found in an extra pass if needed.
     """
-    return _balanced_join(rows, table, list(on), "left", hot, None)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+    method = _shuffle_method(table)
+    rows, table, salt = _hot_keys(rows, on, hot).salt(rows, table, on, "_salt")
+    return rows.join(table.hint(method), [*on, *salt], "left").drop(*salt)
 
 
 def lookup_each(
@@ -110,50 +121,39 @@ def lookup_each(
     for column in columns:
         on = [*scope, column]
         names = {key: column, **{name: f"{name}_{column}" for name in values}}
-        hot_here = HotKeys.of(rows, on) if hot is None else hot
-        joined = lookup(joined, table.withColumnsRenamed(names), on, hot_here)
+        joined = lookup(joined, table.withColumnsRenamed(names), on, _hot_keys(rows, on, hot))
     return joined
 
 
 def expand(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    hot: HotKeys | None = None,
-    table_hot: HotKeys | None = None,
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_hot: HotKeys | None = None
 ) -> DataFrame:
-    """Inner-join ``rows`` to a stored ``table`` when a key may be hot on either side or on both."""
-    if table_hot is None:
-        table_hot = HotKeys.of(table, on)
-    return _balanced_join(rows, table, list(on), "inner", hot, table_hot)
+    """Inner-join two stored tables in which a key may be hot on either side, or on both."""
+    columns = [*on, *[name for name in left.columns + right.columns if name not in on]]
+    sides = [(left, HotKeys.of(left, on)), (right, _hot_keys(right, on, right_hot))]
+    (small, small_hot), (large, large_hot) = sorted(sides, key=lambda side: _stored_bytes(side[0]))
+    if fits_broadcast(small):
+        return large.join(F.broadcast(small), list(on)).select(*columns)
+    method = _shuffle_method(small)
+    large, small, first = large_hot.salt(large, small, on, "_large_salt")
+    small, large, second = small_hot.salt(small, large, on, "_small_salt")
+    return large.join(small.hint(method), [*on, *first, *second]).select(*columns)
 
 
-def _balanced_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: list[str],
-    how: str,
-    hot: HotKeys | None,
-    table_hot: HotKeys | None,
-) -> DataFrame:
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    if hot is None:
-        hot = HotKeys.of(rows, on)
+def _hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None) -> HotKeys:
+    return HotKeys.of(rows, keys) if known is None else known
+
+
+def _shuffle_method(table: DataFrame) -> str:
+    """The join hint for a table that is too large to broadcast.
+
+    Left to itself, Spark might broadcast the other side instead, because it takes exploded rows to
+    be as small as the arrays they came from.
+    """
     partition_bytes = _stored_bytes(table) // SHUFFLE_PARTITIONS.get(table.sparkSession)
-    method = "shuffle_hash" if partition_bytes <= _HASHED_PARTITION_BYTES else "merge"
-    salts = []
-    if hot:
-        rows, table = hot.spread(rows, on, "_left"), hot.replicate(table, on, "_left")
-        salts.append("_left")
-    if table_hot:
-        rows, table = table_hot.replicate(rows, on, "_right"), table_hot.spread(table, on, "_right")
-        salts.append("_right")
-    # Without a hint Spark may broadcast ``rows``: it takes exploded rows to be as small as
-    # the arrays they came from.
-    return rows.join(table.hint(method), on + salts, how).drop(*salts)
+    return "shuffle_hash" if partition_bytes <= _HASHED_PARTITION_BYTES else "merge"
 
 
 def _stored_bytes(table: DataFrame) -> int:
-    """The size of a stored table's files. For a table that is still a join, a far too high bound."""
+    """The size of a stored table's files. For one that is still a join, far too high a bound."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -65,7 +65,7 @@ bad AS (SELECT count(*) AS bad_lines FROM parsed WHERE value IS NULL)"""
 
 
 def triangles_cte(name: str, edges: str) -> str:
-    """SQL for the triangles ``a < b < c`` of distinct edges ``u < v``, found along rising degree."""
+    """SQL for the triangles ``a < b < c`` of distinct edges ``u < v``, found by rising degree."""
     return f"""
 {name} AS (
   WITH arcs AS (SELECT unnest([u, v]) AS s, unnest([v, u]) AS t FROM {edges}),

@@ -104,7 +104,7 @@ WRITE_KEYED_VALUES_SQL = READ_KEYED_VALUES_SQL
 
 
 def write_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the edge lines' count with self-loops kept, skipping the pair files, and read it back."""
+    """Store the edge lines' count with self-loops kept, without pair files, and read it back."""
     folder = scratch_path(spark, "result")
     count = count_triangles(listed_edges(spark, data_dir), keep_loops=True)
     formats.write_counts(count.where("triangles > 0"), "triangles", folder)

@@ -13,6 +13,8 @@ from tricorn.plans.scratch import materialize
 from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
+_LINKS = "slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_ALERTS = "a bigint, b bigint, c bigint, closed_at timestamp_ntz"
 _TRIPLE = ["a", "b", "c"]
 _SIDES = ("ab", "ac", "bc")
 
@@ -29,14 +31,8 @@ class BurstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 60):
         super().__init__(spark, folder)
         self._span = f"INTERVAL {minutes:d} MINUTES"
-        self._links = VersionedTable(
-            spark,
-            f"{folder}/links",
-            "slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz",
-        )
-        self._alerts = VersionedTable(
-            spark, f"{folder}/alerts", "a bigint, b bigint, c bigint, closed_at timestamp_ntz", _TRIPLE
-        )
+        self._links = VersionedTable(spark, f"{folder}/links", _LINKS)
+        self._alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, _TRIPLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = f"(event_at - TIMESTAMP_NTZ '0001-01-01') div {self._span} AS slot"
@@ -56,7 +52,7 @@ class BurstAlerts(StreamJob):
             .agg(F.min(self._closing_time()).alias("closed_at"))
             .where("closed_at IS NOT NULL")
         )
-        known = self._alerts.fetch(bursts, before=version).withColumnRenamed("closed_at", "known_at")
+        known = self._alerts.fetch(bursts, before=version).toDF(*_TRIPLE, "known_at")
         news = bursts.join(known, _TRIPLE, "left").where("known_at IS NULL OR closed_at < known_at")
         self._alerts.merge(version, news)
 
@@ -78,6 +74,5 @@ class BurstAlerts(StreamJob):
 
 def _by_closing_slot(links: DataFrame) -> DataFrame:
     """Offer each link to the bursts that end in its own slot and to those that end in the next."""
-    return links.selectExpr(
-        "u", "v", "stack(2, slot, first_at, NULL, slot + 1, NULL, last_at) AS (slot, within, earlier)"
-    )
+    offers = "stack(2, slot, first_at, NULL, slot + 1, NULL, last_at) AS (slot, within, earlier)"
+    return links.selectExpr("u", "v", offers)

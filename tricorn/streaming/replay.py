@@ -27,7 +27,7 @@ def batches_by_time(rows: DataFrame, column: str, count: int = 3) -> list[DataFr
 
 
 def replay(job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:
-    """Land each batch in a folder, let the job restart and catch up on it, and return its result."""
+    """Land each batch in a folder, restart the job to catch up on it, and return its result."""
     landing = scratch_path(job.spark, "landing")
     for batch in batches:
         batch.write.mode("append").parquet(landing)
