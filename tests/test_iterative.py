@@ -35,9 +35,11 @@ def test_passes_around_the_last_falls_give_the_exact_levels(spark, monkeypatch):
     session.conf.set(BLOCK_ROWS.key, "100")
     around_falls = Mock(wraps=peeling._around_falls)
     monkeypatch.setattr(peeling, "_around_falls", around_falls)
-    ring = [(v, (v + step) % 600) for v in range(600) for step in (1, 2)]
+    # The ring has the same level as the tail, so the tail is scattered over many blocks.
+    ring = [(v, (v + 1) % 600) for v in range(600)]
     fan = [*pairwise(range(1000, 1012)), *[(0, v) for v in range(1000, 1012)]]
-    edges = ring + fan + list(pairwise([1, *range(2000, 2007)]))
+    tail = list(pairwise([1, *range(2000, 2007)]))
+    edges = ring + fan + tail
     assert dict(rows_of(core_numbers(graph_of(session, edges)))) == SmallGraph(edges).core_numbers()
     assert around_falls.called
 

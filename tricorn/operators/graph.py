@@ -20,7 +20,8 @@ class Graph:
     analyses of one ``Graph`` share them.
 
     An optional ``label`` column travels with its edge into the triangles. With ``scope`` columns
-    the edges form many separate graphs, one per value, which are all processed together.
+    the edges form many separate graphs, one per value, which ``tricorn.operators.triangles``
+    searches together. The other operators expect a single graph.
     """
 
     def __init__(self, edges: DataFrame, scope: Sequence[str] = ()):
@@ -51,7 +52,8 @@ class Graph:
 
     def with_edge_ids(self) -> Graph:
         """The same graph with a unique number as each edge's label. Storing the edges fixes it."""
-        return Graph(self._source.withColumn("label", F.monotonically_increasing_id()), self.scope)
+        edges = self.edges if "_edges" in vars(self) else self._source
+        return Graph(edges.withColumn("label", F.monotonically_increasing_id()), self.scope)
 
     @property
     def edges(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,19 +81,22 @@ def acceptance_scores(graph: Graph, offers: DataFrame, held_out: Column) -> Data
 def fit_and_score(examples: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add ``score``: the probability of label 1, by logistic regression on the labelled rows.
 
-    ``features`` maps descriptions to SQL expressions. Without both labels every score is the same.
+    ``features`` maps descriptions to SQL expressions. Their pairwise products are used too, since
+    both very few and very many triangles can be telling. Without both labels all scores are equal.
     """
     table = store(examples, share=F.avg("label"))
     share = table.metrics["share"]
     if share in (None, 0, 1):
         return table.rows.withColumn("score", F.lit(0.5 if share is None else share))
-    values = [F.expr(f"double({expression})") for expression in features.values()]
-    labelled = table.rows.where("label IS NOT NULL")
-    training = labelled.select("label", array_to_vector(F.array(*values)).alias("features"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+    terms = [f"double({expression})" for expression in features.values()]
+    terms += [f"{x} * {y}" for x, y in combinations_with_replacement(terms, 2)]
+    vector = array_to_vector(F.expr(f"array({', '.join(terms)})"))
+    training = table.rows.where("label IS NOT NULL").select("label", vector.alias("features"))
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(training)
     # As plain arithmetic the model is compiled into the plan, and tasks need no model object.
-    margin = sum(value * float(weight) for value, weight in zip(values, model.coefficients))
-    return table.rows.withColumn("score", 1 / (1 + F.exp(-margin - model.intercept)))
+    weighted = map("{} * {:.17e}".format, terms, model.coefficients.toArray())
+    margin = F.expr(" + ".join(weighted)) + model.intercept
+    return table.rows.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
 def _examples(rows: DataFrame, outcome: str, held_out: Column) -> DataFrame:

@@ -72,7 +72,8 @@ def _leading_tokens(lines: DataFrame, plain: str) -> DataFrame:
 
     A ``plain`` line is cut at its one separator, which takes a third of the time.
     """
-    unusual = F.when(~F.col("line").rlike(plain), tokens("line"))
+    line = F.coalesce("line", F.lit(""))
+    unusual = F.when(~line.rlike(plain), tokens(line))
     return lines.withColumns(
         {"_tokens": unusual, "_spaced": F.expr(r"replace(line, '\t', ' ')")}
     ).selectExpr(

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,8 @@ from tricorn.sources.folders import MARKER_OPTION, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_NAME = f"tricorn-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 _releases: ContextVar[list[Callable[[], None]] | None] = ContextVar("releases", default=None)
 
 
@@ -39,7 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet and lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    if folder not in _own_folders:
+        file_system, location = locate(spark, folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _own_folders.add(folder)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -72,7 +79,8 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
 def temporary_tables() -> Iterator[Callable[[Stored], Stored]]:
     """Free every table stored within the block at its end, for jobs that run on and on.
 
-    The block is given a function that lets a table outlive it.
+    That includes the tables of a ``Graph`` that is first used there. The block is given a function
+    that lets a table outlive it.
     """
     outer, releases = _releases.get(), []
 
@@ -104,12 +112,3 @@ def _write(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     if (releases := _releases.get()) is not None:
         releases.append(release)
     return spark.read.schema(rows.schema).parquet(folder), release
-
-
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/tricorn-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
