@@ -40,6 +40,7 @@ def cramped(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.conf.set(HOT_KEY_ROWS.key, "6")
     session.conf.set(TILE_WIDTH.key, "3")

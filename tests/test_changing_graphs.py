@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import combinations, count
 
@@ -125,6 +126,7 @@ def test_each_run_counts_only_the_files_that_are_new(spark, tmp_path):
     # Made-up damage to a file that was read already, which would fail a second reading.
     write_text(tmp_path / "in/a", "not numbers\n")
     write_text(tmp_path / "in/c", edge_text([(4, 1), (4, 2), (4, 3)]))
+    os.utime(tmp_path / "in/c", (0, 0))
     write_text(tmp_path / "in/d", "5 5\n")
     expected = [("a", 2, 0, 0), ("b", 1, 1, 1), ("c", 3, 3, 4), ("d", 0, 0, 4)]
     assert run() == expected

@@ -33,6 +33,12 @@ def test_a_refused_output_gives_a_message_and_a_failure_status(spark, tmp_path,
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_bad_line_gives_a_message_and_a_failure_status(spark, tmp_path, capsys):
+    source = write_text(tmp_path / "edges.txt", "src dst\n")
+    assert main(["clean", source, str(tmp_path / "out")], spark) == 1
+    assert "bad line in edges.txt: 'src dst'" in capsys.readouterr().err
+
+
 def test_resume_reports_what_it_reused(run, tmp_path):
     arguments = ("resume", write_text(tmp_path / "e.txt", "1 2\n"), tmp_path / "out")
     assert run(*arguments, "--stop-after", "edges") == {"reused": []}

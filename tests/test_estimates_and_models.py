@@ -50,6 +50,11 @@ def test_a_few_triangles_among_many_open_wedges_are_counted_exactly(spark):
     assert estimates.estimate_triangles(graph_of(spark, [*bipartite, (0, 1)])) == 80
 
 
+def test_a_short_stride_on_long_lists_gives_way_to_the_exact_search(spark):
+    sample = estimates.sample_by_stride(graph_of(spark, combinations(range(60), 2)), 2)
+    assert (sample.stride, sample.count) == (1, 34_220)
+
+
 def test_vertex_estimates_sample_and_still_keep_their_error_bound(graph, exact):
     rows = rows_of(estimates.estimate_vertex_triangles(graph))
     error = sum(abs(estimate - exact.corners[vertex]) for vertex, _, estimate in rows)

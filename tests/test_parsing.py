@@ -37,7 +37,9 @@ def test_two_integers_are_an_edge(spark, line, edge):
     assert rows_of(parse_edges(lines_of(spark, line))) == [edge]
 
 
-@pytest.mark.parametrize("line", [None, "", " \t", "7", "8,9", "1\xa02", "4 5 6", "1 2 3 4", "# a b"])
+@pytest.mark.parametrize(
+    "line", [None, "", " \t", "7", "8,9", "1\xa02", "4 5 6", "1 2 3 4", "# a b"]
+)
 def test_other_token_counts_are_skipped_even_when_strict(spark, line):
     assert rows_of(parse_edges(lines_of(spark, line))) == []
 

@@ -7,6 +7,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tricorn.jobs import counts, resumable, stages
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _list_queries()
     try:
         result = run(spark or build_session(), **options)
-    except (FileExistsError, ValueError) as error:
+    except (FileExistsError, ValueError, PySparkException) as error:
         print(f"tricorn: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -114,8 +115,7 @@ def _query(
 
 def _list_queries() -> int:
     """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name:31}{_summary(query)}")
+    print("\n".join(f"{name:31}{_summary(query)}" for name, query in catalog().items()))
     return 0
 
 

@@ -121,20 +121,19 @@ def densest_subgraph(graph: Graph, factor: Fraction = Fraction(33, 10)) -> DataF
     """
     if factor <= 3:
         raise ValueError(f"factor must exceed 3, not {factor}")
-    members, size = graph.degrees, graph.vertex_count
+    members = graph.degrees
     found = store(triangles(graph).select("a", "b", "c"))
-    best, best_density = graph.degrees.selectExpr("vertex", "0L AS triangles").limit(0), Fraction()
+    best, best_density = members.selectExpr("vertex", "0L AS triangles").where("false"), Fraction()
     while found.count:
-        counts = materialize(
+        counts = store(
             stacked(members.select("vertex"), corners(found.rows).withColumn("hit", F.lit(1)))
             .groupBy("vertex")
             .agg(total("hit").alias("triangles"))
         )
-        density = Fraction(found.count, size)
+        density = Fraction(found.count, counts.count)
         if density > best_density:
-            best, best_density = counts, density
-        members = counts.where(F.col("triangles") > math.floor(factor * density))
-        size = members.count()
+            best, best_density = counts.rows, density
+        members = counts.rows.where(F.col("triangles") > math.floor(factor * density))
         inside = graph.attach(found.rows, members, "a", "b", "c").dropna()
         previous, found = found, store(inside.select("a", "b", "c"))
         previous.release()

@@ -28,13 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(vertex, component)`` for stored ``(u, v)`` links, named by their smallest ids."""
-    groups = materialize(_groups(links, 0))
+    groups = _groups(links, 0)
     names = materialize(groups.groupBy("group").agg(F.min("vertex").alias("component")))
     return lookup(groups, names, ["group"]).select("vertex", "component")
 
 
 def _groups(links: DataFrame, depth: int) -> DataFrame:
-    """``(vertex, group)`` with one group per component, named by any of its vertices."""
+    """Stored ``(vertex, group)`` with one group per component, named by any of its vertices."""
     block_rows = BLOCK_ROWS.get(links.sparkSession)
     parents = materialize(
         links.selectExpr("bigint(u)", "bigint(v)", f"xxhash64({depth}, u)", f"xxhash64({depth}, v)")
@@ -50,9 +50,10 @@ def _groups(links: DataFrame, depth: int) -> DataFrame:
     contracted = store(between.distinct())
     if not contracted.count:
         return parents.toDF("vertex", "group")
-    merged = materialize(_groups(contracted.rows, depth + 1)).toDF("parent", "group")
+    merged = _groups(contracted.rows, depth + 1).toDF("parent", "group")
     contracted.release()
-    return lookup(parents, merged, ["parent"]).selectExpr("vertex", "nvl(group, parent) AS group")
+    traced = lookup(parents, merged, ["parent"])
+    return materialize(traced.selectExpr("vertex", "nvl(group, parent) AS group"))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_pair, ordered_triple, pair_count, total, uniform
+from tricorn.functions.numbers import ordered_pair, ordered_triple, total, uniform
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import corners, triangles
@@ -25,6 +25,9 @@ _DEGREE_BAND = "shiftleft(1L, length(bin(degree)) - 1)"
 # A tolerance is met if it is this many standard errors wide: a miss in under a million runs.
 _STANDARD_ERRORS = 5
 
+# Joining one row costs about as much as intersecting this many entries of an adjacency list.
+_LIST_ENTRIES_PER_ROW = 10
+
 
 @dataclass(frozen=True)
 class TriangleSample:
@@ -39,28 +42,30 @@ def sample_by_stride(graph: Graph, stride: int, seed: int = 0) -> TriangleSample
     """Check one random wedge in every ``stride`` of the graph's adjacency lists.
 
     Each triangle is exactly one such wedge, so the error does not grow when many triangles share a
-    vertex or an edge. The wedges that are passed over cost nothing. Stride 1 is the exact search.
+    vertex or an edge. The wedges that are passed over cost nothing. Where the stride is so short
+    that sampling would cost far more than the exact search, that is run instead, as stride 1.
     """
-    if stride == 1:
+    exact_cost = graph.edge_count + graph.wedge_count / _LIST_ENTRIES_PER_ROW
+    if stride == 1 or graph.wedge_count / stride > 2 * exact_cost:
         found = store(triangles(graph).select("a", "b", "c"))
         return TriangleSample(found.rows, found.count, 1)
-    probes = materialize(
+    probes = (
         graph.adjacency.selectExpr("vertex AS a", "above", "posexplode(above) AS (i, b)")
         .where("i + 1 < size(above)")
         .selectExpr("*", f"explode(sequence(i + 1, size(above) - 1, {stride}L)) AS start")
         .selectExpr("*", f"start + pmod(xxhash64({seed}, {stride}, a, b, start), {stride}) AS j")
         .where("j < size(above)")
-        .select("a", *ordered_pair("b", F.expr("above[j]")))
+        .selectExpr("a", "b", "above[j] AS c")
     )
-    found = store(probes.join(graph.edges, ["u", "v"]).selectExpr("a", "u AS b", "v AS c"))
+    closed = graph.attach(probes, graph.adjacency, "b").where("array_contains(above_b, c)")
+    found = store(closed.select("a", "b", "c"))
     return TriangleSample(found.rows, found.count, stride)
 
 
 def sample_at_least(graph: Graph, wanted: int, seed: int = 0) -> TriangleSample:
     """Sample ever more densely until ``wanted`` triangles turn up, or all have been found."""
-    wedges = graph.adjacency.agg(total(pair_count("size(above)"))).first()[0]
-    stride = max(1, wedges // (4 * wanted))
-    while (sample := sample_by_stride(graph, stride, seed)).count < wanted and stride > 1:
+    stride = max(1, graph.wedge_count // (4 * wanted))
+    while (sample := sample_by_stride(graph, stride, seed)).count < wanted and sample.stride > 1:
         stride = max(1, stride * max(sample.count, 1) // (2 * wanted))
     return sample
 

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tricorn.functions.numbers import pair_count, total
 from tricorn.operators.edges import ascending_edges, canonical_edges
-from tricorn.plans.scratch import Stored, materialize, store
+from tricorn.plans.scratch import Stored, store
 from tricorn.plans.skew import HotKeys, lookup_each
 
 
@@ -98,7 +99,7 @@ class Graph:
             *(["label"] if self.labelled else []),
         )
 
-    @cached_property
+    @property
     def adjacency(self) -> DataFrame:
         """``(scope…, vertex, above[, labels])``: the higher-ranked neighbours, in rank order.
 
@@ -106,6 +107,15 @@ class Graph:
         among ``m`` edges no list is longer than ``sqrt(2m)``, and those of hubs are the shortest.
         Vertices of degree 1 are on no cycle and have no row.
         """
+        return self._adjacency.rows
+
+    @property
+    def wedge_count(self) -> int:
+        """The pairs within the adjacency lists: the candidates that a triangle search checks."""
+        return self._adjacency.metrics["wedges"]
+
+    @cached_property
+    def _adjacency(self) -> Stored:
         fields = ["degree_high", "high", *(["label"] if self.labelled else [])]
         lists = ["ranked.high AS above", *(["ranked.label AS labels"] if self.labelled else [])]
         ranked = (
@@ -116,7 +126,8 @@ class Graph:
             .groupBy(*self.scope, "low")
             .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked"))
         )
-        return materialize(ranked.selectExpr(*self.scope, "low AS vertex", *lists))
+        rows = ranked.selectExpr(*self.scope, "low AS vertex", *lists)
+        return store(rows, wedges=total(pair_count("size(above)")))
 
     @cached_property
     def _edges(self) -> Stored:

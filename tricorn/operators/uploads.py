@@ -14,7 +14,6 @@ from tricorn.operators.triangles import loop_wedges, triangles
 from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import lookup
 from tricorn.plans.summaries import stacked
-from tricorn.session import SHUFFLE_PARTITIONS
 
 
 def count_per_file(files: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def count_per_file(files: DataFrame) -> DataFrame:
     """
     lines = files.select(
         "file_name", F.posexplode(F.split("content", LINE_BREAK)).alias("index", "line")
-    ).repartition(SHUFFLE_PARTITIONS.get(files.sparkSession), "file_name", "index")
+    ).repartition("file_name", "index")
     # One row per edge, and one with null ends that stands for all of a file's other lines.
     parsed = materialize(
         classify_edge_lines(lines)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import HotKeys
-from tricorn.session import SHUFFLE_PARTITIONS
 
 Order = Sequence[Column | str]
 
@@ -104,7 +103,7 @@ def transitions(
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice``, which grows with the order. Range bounds are sampled, so they are stored."""
-    ranged = rows.repartitionByRange(SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 

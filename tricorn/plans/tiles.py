@@ -39,12 +39,12 @@ def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
         .groupBy(group, "low", "high")
         .agg(
             F.expr(f"collect_list({member}) FILTER (WHERE block = low) AS across"),
-            F.expr(f"collect_list({member}) FILTER (WHERE block = high) AS down"),
+            F.expr(f"collect_list({member}) FILTER (WHERE block > low) AS down"),
         )
     )
+    partners = "if(low < high, down, slice(across, i + 2, size(across)))"
     return (
-        tiles.withColumn("x", F.explode("across"))
-        .withColumn("y", F.explode("down"))
-        .where("low < high OR x < y")
+        tiles.selectExpr("*", "posexplode(across) AS (i, x)")
+        .selectExpr(group, "x", f"explode({partners}) AS y")
         .select(group, *ordered_pair("x", "y"))
     )

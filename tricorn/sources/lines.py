@@ -27,7 +27,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files that land in ``folder`` as a stream of ``(file_name, line)``."""
-    text = _text(spark.readStream, folder)
+    # By default Spark would skip a file that lands with a modification time over a week old.
+    text = _text(spark.readStream.option("maxFileAge", "36500d"), folder)
     return text.select(_file_name(text), F.col("value").alias("line"))
 
 
