@@ -194,10 +194,14 @@ def test_bounded_estimate_keeps_its_budget_in_any_order(spark, deliver, tmp_path
     def make_job(spark, folder):
         return BoundedEstimate(spark, folder, budgets=[1500, 3000])
 
+    def fills_its_budgets(job):
+        sizes = dict(rows_of(job.samples().groupBy("edge_budget").count()))
+        return all(0.9 * budget < sizes[budget] <= budget for budget in (1500, 3000))
+
     edges = list(combinations(range(120), 2))
-    assert deliver(make_job, frame(spark, edges[:5000])).sample().count() <= 3000
+    assert fills_its_budgets(deliver(make_job, frame(spark, edges[:5000])))
     job = deliver(make_job, frame(spark, [(v, u) for u, v in edges[2000:]]), crashing=True)
-    assert 2700 < job.sample().count() <= 3000
+    assert fills_its_budgets(job)
     exact = pytest.approx(280_840, rel=0.25)
     assert rows_of(job.result()) == [(1500, exact), (3000, exact)]
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import uniform
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import triangles
+from tricorn.operators.triangles import triangle_count
 from tricorn.plans.scratch import materialize
+from tricorn.plans.summaries import stacked
 from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
@@ -24,17 +25,19 @@ class BoundedEstimate(StreamJob):
 
     A hash gives every edge a level. A budget's sample is all edges from the lowest level up at
     which they fit, and its triangles are scaled by the chance of reaching that level. So a graph
-    within the budget is counted exactly, and neither order nor repeats matter. The samples are
-    nested, so only that of the largest budget is stored.
+    within the budget is counted exactly, and neither order nor repeats matter. A restarted job
+    keeps the budgets it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, budgets: Sequence[int], seed: int = 0):
         super().__init__(spark, folder)
-        self._budgets = sorted(budgets)
+        self._first_levels = dict.fromkeys(budgets, 0)
         self._seed = seed
-        self._sample = VersionedTable(spark, f"{folder}/sample", "u bigint, v bigint, level bigint")
+        self._samples = VersionedTable(
+            spark, f"{folder}/samples", "edge_budget bigint, u bigint, v bigint, level bigint"
+        )
         self._estimates = VersionedTable(
-            spark, f"{folder}/estimates", "edge_budget bigint, estimate bigint, level bigint"
+            spark, f"{folder}/estimates", "edge_budget bigint, lowest bigint, estimate bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,33 +45,42 @@ class BoundedEstimate(StreamJob):
         return ascending_edges(canonical_edges(stream)).withColumn("level", level)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        lowest = min((row.level for row in self._estimates.read(version).collect()), default=0)
-        eligible = batch.where(F.col("level") >= lowest)
-        seen = materialize(self._sample.read(before=version).unionByName(eligible).distinct())
-        sizes = dict(seen.groupBy("level").count().collect())
-        levels = {budget: _fitting_level(sizes, budget, lowest) for budget in self._budgets}
-        self._sample.replace(version, seen.where(F.col("level") >= min(levels.values())))
-
-        found = triangles(Graph(self.sample().withColumnRenamed("level", "label")))
-        estimates = [
-            F.expr(
-                f"""({budget}L AS edge_budget, {level} AS level,
-                     bigint(round(count_if(least(ab, ac, bc) >= {level})
-                                  * pow(8, {level} / {_LEVELS_PER_HALVING}))) AS estimate)"""
-            )
-            for budget, level in levels.items()
-        ]
-        rows = found.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
-        self._estimates.replace(version, rows)
+        reached = self._estimates.read(before=version).select("edge_budget", "lowest").collect()
+        levels = dict(reached) or dict(self._first_levels)
+        offered = batch.select("*", _per_budget(levels)).where("level >= lowest").drop("lowest")
+        seen = materialize(self._samples.read(before=version).unionByName(offered).distinct())
+
+        counts = seen.groupBy("edge_budget", "level").count().collect()
+        for budget, lowest in levels.items():
+            sizes = {level: size for owner, level, size in counts if owner == budget}
+            levels[budget] = _fitting_level(sizes, budget, lowest)
+        fits = [f"edge_budget = {budget} AND level >= {level}" for budget, level in levels.items()]
+        self._samples.replace(version, seen.where(" OR ".join(fits)))
+
+        found = triangle_count(Graph(self.samples(), ["edge_budget"]))
+        scaled = F.sum("triangles") * F.pow(8.0, F.max("lowest") / _LEVELS_PER_HALVING)
+        estimates = (
+            stacked(self.spark.range(1).select(_per_budget(levels)), found)
+            .groupBy("edge_budget")
+            .agg(F.max("lowest").alias("lowest"), F.zeroifnull(F.floor(scaled)).alias("estimate"))
+        )
+        self._estimates.replace(version, estimates)
 
     def result(self) -> DataFrame:
-        unseen = self.spark.range(1).select(F.explode(F.lit(self._budgets)).alias("edge_budget"))
-        rows = self._estimates.read().unionByName(unseen, allowMissingColumns=True)
-        return rows.groupBy("edge_budget").agg(F.zeroifnull(F.max("estimate")).alias("estimate"))
+        if self._estimates.version >= 0:
+            return self._estimates.read().drop("lowest")
+        budgets = self.spark.range(1).select(_per_budget(self._first_levels))
+        return budgets.selectExpr("edge_budget", "0L AS estimate")
+
+    def samples(self) -> DataFrame:
+        """``(edge_budget, u, v, level)``: the edges that each budget remembers."""
+        return self._samples.read()
+
 
-    def sample(self) -> DataFrame:
-        """``(u, v, level)``: the edges that are remembered."""
-        return self._sample.read()
+def _per_budget(levels: Mapping[int, int]) -> Column:
+    """Generates one ``(edge_budget, lowest)`` row per budget."""
+    values = ", ".join(f"{budget}L, {level}L" for budget, level in levels.items())
+    return F.expr(f"stack({len(levels)}, {values}) AS (edge_budget, lowest)")
 
 
 def _fitting_level(sizes: Mapping[int, int], budget: int, lowest: int) -> int:
