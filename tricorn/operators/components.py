@@ -28,12 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(vertex, component)`` for stored ``(u, v)`` links, named by their smallest ids."""
-    groups = _groups(links, 0)
+    groups = component_groups(links)
     names = materialize(groups.groupBy("group").agg(F.min("vertex").alias("component")))
     return lookup(groups, names, ["group"]).select("vertex", "component")
 
 
-def _groups(links: DataFrame, depth: int) -> DataFrame:
+def component_groups(links: DataFrame, depth: int = 0) -> DataFrame:
     """Stored ``(vertex, group)`` with one group per component, named by any of its vertices."""
     block_rows = BLOCK_ROWS.get(links.sparkSession)
     parents = materialize(
@@ -50,12 +50,27 @@ def _groups(links: DataFrame, depth: int) -> DataFrame:
     contracted = store(between.distinct())
     if not contracted.count:
         return parents.toDF("vertex", "group")
-    merged = _groups(contracted.rows, depth + 1).toDF("parent", "group")
+    merged = component_groups(contracted.rows, depth + 1).toDF("parent", "group")
     contracted.release()
     traced = lookup(parents, merged, ["parent"])
     return materialize(traced.selectExpr("vertex", "nvl(group, parent) AS group"))
 
 
+def merged_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within one task: each vertex's smallest connected vertex, once the two rows of ``ends`` link.
+
+    Vertices are places in ``root``, which holds the same answer for the earlier links.
+    """
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
     pending, rows = [], 0
     for batch in batches:
@@ -74,11 +89,5 @@ def _link_block(block: pa.Table) -> pa.RecordBatch:
     hashes, ends = np.unique(np.concatenate([hash_u, hash_v]), return_inverse=True)
     ids = np.empty_like(hashes)
     ids[ends] = np.concatenate([u, v])
-    ends, root = ends.reshape(2, -1), np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    root = merged_roots(np.arange(len(ids)), ends.reshape(2, -1))
     return pa.record_batch({"vertex": ids, "root": ids[root], "priority": hashes[root]})

@@ -6,6 +6,8 @@ listing triangles never comes through here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,25 +17,32 @@ from tricorn.plans.skew import HotKeys, lookup
 from tricorn.session import SHUFFLE_PARTITIONS, TILE_WIDTH
 
 
-def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """``(group, u, v)`` with ``u < v`` for every two members of a group.
+def tiled(rows: DataFrame, group: Sequence[str], member: str, width: int) -> DataFrame:
+    """Copy ``rows`` into tiles ``(low, high)``, so that every two members of a group share one.
 
-    ``rows`` must be distinct and is read twice. A large group is hashed into blocks, and every two
-    blocks make a tile that can go to any task, so no task holds or pairs up a whole large group.
+    ``rows`` is read twice. A group of more than ``width`` rows is hashed into blocks of about that
+    size, named in the column ``block``. Every block, and every two blocks, make a tile that can go
+    to any task, so no task holds a whole large group.
     """
-    spark = rows.sparkSession
-    width = TILE_WIDTH.get(spark)
-    large = materialize(rows.groupBy(group).count().where(F.col("count") > width))
-    tiles = (
-        lookup(rows.select(group, member), large, [group], HotKeys(large))
-        .selectExpr(group, member, f"coalesce(ceil(count / {width}), 1) AS blocks")
+    large = materialize(rows.groupBy(*group).count().where(F.col("count") > width))
+    return (
+        lookup(rows, large, group, HotKeys(large))
+        .selectExpr(*rows.columns, f"coalesce(ceil(count / {width}), 1) AS blocks")
         .selectExpr(
-            group,
-            member,
+            *rows.columns,
             f"pmod(xxhash64({member}), blocks) AS block",
             "explode(sequence(0, blocks - 1)) AS other",
         )
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .drop("other")
+    )
+
+
+def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """``(group, u, v)`` with ``u < v`` for every two members of a group of distinct ``rows``."""
+    spark = rows.sparkSession
+    tiles = (
+        tiled(rows.select(group, member), [group], member, TILE_WIDTH.get(spark))
         # A fixed partition count keeps Spark from merging these small inputs with large outputs.
         .repartition(SHUFFLE_PARTITIONS.get(spark), group, "low", "high")
         .groupBy(group, "low", "high")
