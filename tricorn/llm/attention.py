@@ -3,7 +3,7 @@
 One attention head with a learned bias per distance feeds a tanh layer, and a hierarchical softmax
 predicts the next subword. Texts are cut into *blocks* of ``STRIDE`` tokens. A block attends to
 itself and the block before, so context windows overlap by half and each token is scored in exactly
-one. All logarithms here are to base 2.
+one. Logarithms of probabilities are to base 2.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _BATCH_BLOCKS = 1536
 _FIRST_BATCH_BLOCKS = 128
 _LEARNING_RATE = 0.25
 # Exponents stay within this bound, so that sums of their powers fit single precision.
-_LARGEST_EXPONENT = 50.0
+_LARGEST_EXPONENT = 40.0
 
 # How far each place of a window lies behind each token of its block; negative is the future.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
@@ -107,7 +107,7 @@ class AttentionModel:
         """Start close to the model that knows only how frequent each subword is."""
         random = np.random.default_rng(0)
         self._weights[:] = 0.1 * random.standard_normal(self._weights.shape, dtype=np.float32)
-        self._bias[:] = -2 * np.log2(1 + np.abs(np.arange(len(self._bias)) - 1))
+        self._bias[:] = -2 * np.log(1 + np.abs(np.arange(len(self._bias)) - 1))
         self._output[:, :, -1] = np.log2(self.tree.shares)
 
     def log_probabilities(self, blocks: Blocks) -> np.ndarray:
@@ -155,9 +155,9 @@ class AttentionModel:
         inputs = self._embeddings.take(ids, axis=0)
         queries = inputs[STRIDE:].reshape(-1, STRIDE, self.width)
 
-        weights = _powers(queries @ _window_columns(self._key, inputs))
+        weights = _powers(queries @ _window_columns(self._key, inputs), np.exp)
         visible = (_DISTANCE >= 0) & (np.arange(WINDOW) > 0)
-        weights *= _powers(self._bias[_DISTANCE]) * visible
+        weights *= _powers(self._bias[_DISTANCE], np.exp) * visible
         weights[blocks.opens[start:stop], :, :STRIDE] = 0
         weights *= (1 / _row_sums(weights))[..., None]
         mixed = (weights @ _windows(inputs)).reshape(-1, self.width)
@@ -189,7 +189,7 @@ class AttentionModel:
         branch = np.repeat(np.tile(np.arange(_BRANCHES), len(nodes)), per_branch)
         choice = np.arange(bounds[-1])
         rows = choice + np.repeat(low - bounds[:-1], high - low)
-        powers = _powers(logits)
+        powers = _powers(logits, np.exp2)
         taken = _BRANCHES * choice + branch
         return _Choices(places, hidden, nodes, parts, rows, powers, _row_sums(powers), taken)
 
@@ -278,9 +278,9 @@ def _window_columns(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return _windows((matrix @ vectors.T).T).swapaxes(1, 2)
 
 
-def _powers(exponents: np.ndarray) -> np.ndarray:
+def _powers(exponents: np.ndarray, power: np.ufunc) -> np.ndarray:
     np.clip(exponents, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents)
-    return np.exp2(exponents, out=exponents)
+    return power(exponents, out=exponents)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
