@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +13,9 @@ from tests.support import edge_text, file_states, frame, rows_of, stored_lines,
 from tricorn.jobs import counts, stages
 from tricorn.jobs.resumable import STAGES, run_stages, stage_report
 from tricorn.operators.audits import reconcile_pairs, stage_counters
-from tricorn.sources.formats import read_edge_list, read_keyed_values
-from tricorn.sources.lines import read_lines, restore_files
+from tricorn.plans.scratch import scratch_path
+from tricorn.sources.formats import read_edge_list, read_keyed_values, write_keyed_values
+from tricorn.sources.lines import export_lines, read_lines, restore_files
 
 # Two triangles that share the edge 9-10, a self-loop, and lines that are skipped.
 EDGES = "2 10\n10\t9\r\n+9 002\r9 2\n\n-1 9\n10 -1\n2 2\n4 5 6\n"
@@ -154,7 +156,7 @@ def test_line_order_holds_however_files_are_split(spark, tmp_path, output):
     assert stored_lines(output) == sorted(expected + [f"0,{v}\t0\n" for v in neighbors])
 
 
-@pytest.mark.parametrize("names", [("é %.txt", "_b"), ("007", "1e3"), ("", "null")])
+@pytest.mark.parametrize("names", [("é %.txt", "_b"), ("007", "1e3"), ("", "null"), ("ж" * 100, "ж" * 99 + "я.txt")])
 def test_restored_files_read_back_under_their_names_and_in_order(spark, output, names):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -191,3 +193,36 @@ def test_a_finished_stage_after_an_unfinished_one_is_not_trusted(spark, source,
     run_stages(spark, source, str(output), stop_after="edges")
     assert run_stages(spark, source, str(output)) == ("edges",)
     assert stored_lines(output / "result") == ["2\n"]
+
+
+@pytest.mark.parametrize("parts", [1, 2, 5])
+@pytest.mark.parametrize("unpack", [export_lines, restore_files])
+def test_a_byte_order_mark_stays_part_of_its_line_wherever_that_lies(spark, tmp_path, unpack, parts):
+    texts = ["\ufeff1 2", "2 3", "\ufeff3 1", "\ufeff3 4", "4 2"]
+    schema = "file_name string, byte_offset bigint, line string"
+    lines = frame(spark, [("f", offset, text) for offset, text in enumerate(texts)], schema)
+    source, bad = f"{tmp_path}/in", f"{tmp_path}/bad"
+    unpack(lines.repartitionByRange(parts, "byte_offset"), source)
+    loaded = stages.load_edge_table(spark, source, f"{tmp_path}/out", quarantine=bad).rows
+    assert rows_of(loaded.drop("file_name")) == [(2, 3), (4, 2)]
+    assert [row[1] for row in rows_of(spark.read.parquet(bad))] == [texts[0], *texts[2:4]]
+
+
+def test_a_key_that_starts_with_a_byte_order_mark_reads_back(spark, output):
+    write_keyed_values(frame(spark, [("\ufeffa", 1)], "key string, value bigint"), str(output))
+    assert rows_of(read_keyed_values(spark, str(output))) == [("\ufeffa", 1)]
+
+
+@pytest.mark.parametrize("job", JOBS[:-1])
+def test_a_job_scans_its_source_once_and_leaves_no_intermediate_table(spark, tmp_path, output, job):
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return counters.get("file").getLong("bytesRead")
+
+    padding = 4_000_000
+    source = write_text(tmp_path / "edges.txt", "1 2\nx y\n" + (" " * 999 + "\n") * (padding // 1000))
+    scratch = Path(scratch_path(spark, "unused")).parent
+    tables, before = set(scratch.iterdir()), bytes_read()
+    job(spark, source, str(output), quarantine=f"{tmp_path}/bad")
+    assert padding < bytes_read() - before < 1.5 * padding
+    assert set(scratch.iterdir()) == tables

@@ -12,6 +12,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 LINE_BREAK = r"\r\n|\n|\r"
 FIELD_SEPARATOR = "\t"
 PAIR_SEPARATOR = ","
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def tokens(line: Column | str) -> Column:
@@ -32,6 +33,15 @@ def tab_line(*fields: Column | str) -> Column:
     return F.concat_ws(FIELD_SEPARATOR, *fields)
 
 
+def storable_line(line: Column | str) -> Column:
+    """The text to write so that a line reads back unchanged, wherever in a file it comes to lie.
+
+    Readers drop a byte-order mark at a file's start, so a blank line goes before a line with one.
+    """
+    marked = F.startswith(line, F.lit(BYTE_ORDER_MARK))
+    return F.concat(F.when(marked, "\n").otherwise(""), line).alias("line")
+
+
 def pair_key(u: Column | str, v: Column | str) -> Column:
     """Two vertex ids as the text key ``u,v``."""
     return F.concat_ws(PAIR_SEPARATOR, u, v)

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from tricorn.jobs import stages
 from tricorn.operators.edges import ascending_edges
 from tricorn.operators.graph import Graph
+from tricorn.operators.pairs import sum_by_key
 from tricorn.operators.triangles import triangle_count
 from tricorn.plans.scratch import temporary_tables
 from tricorn.sources.folders import claim
-from tricorn.sources.formats import write_counts
+from tricorn.sources.formats import read_keyed_values, write_counts
 
 
 def count_exact(
@@ -28,7 +29,7 @@ def count_exact(
 ) -> dict[str, int]:
     """Clean an edge list into ``edges`` and count its triangles into ``result``.
 
-    No wedge is stored or shuffled, so this is the job to use on large or skewed graphs.
+    Wedges are formed in degree order and never stored, so this is the job for large or skewed graphs.
     """
     claim(spark, [output, quarantine], replace=replace, source=source)
     cleaned = stages.clean_edges(spark, source, f"{output}/edges", quarantine=quarantine)
@@ -112,4 +113,5 @@ def count_stored_pairs(
 
 
 def _finish(spark: SparkSession, folder: str) -> int:
-    return stages.store_totals(spark, f"{folder}/subtotals", f"{folder}/result").counters["total"]
+    totals = sum_by_key(read_keyed_values(spark, f"{folder}/subtotals"))
+    return write_counts(totals, "total", f"{folder}/result")

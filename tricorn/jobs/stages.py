@@ -1,6 +1,6 @@
 """The single stages of a count. Each reads text at ``source`` and writes the folder ``output``.
 
-All stages take two options:
+A stage parses its source once and frees its intermediate tables. All stages take two options:
 
 ``quarantine``
     A folder for bad lines. Without it, the first bad line fails the stage and is named.
@@ -10,7 +10,7 @@ All stages take two options:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,9 @@ from tricorn.operators.pairs import (
     sum_by_key,
     tagged_pairs,
 )
-from tricorn.operators.parsing import classify_edge_lines, classify_keyed_lines
+from tricorn.operators.parsing import BAD, RECORD, classify_edge_lines, classify_keyed_lines
 from tricorn.operators.wedges import consecutive_wedges, wedges
-from tricorn.plans.scratch import materialize
+from tricorn.plans.scratch import materialize, store, temporary_tables
 from tricorn.plans.summaries import observed
 from tricorn.sources import formats
 from tricorn.sources.folders import claim
@@ -43,6 +43,7 @@ class Outcome:
     counters: dict[str, int]
 
 
+@temporary_tables()
 def load_edge_table(
     spark: SparkSession,
     source: str,
@@ -53,11 +54,12 @@ def load_edge_table(
 ) -> Outcome:
     """Load edge lines into a Parquet table of ``(file_name, src, dst)``, exactly as listed."""
     claim(spark, [output, quarantine], replace=replace, source=source)
-    listed, bad = _screened_edges(spark, source, quarantine)
+    listed, bad = _screened_edges(spark, source, quarantine, keep=["file_name"])
     table = write_table(listed.select("file_name", "src", "dst"), output)
     return Outcome(table, {"bad_lines": bad})
 
 
+@temporary_tables()
 def clean_edges(
     spark: SparkSession,
     source: str,
@@ -77,6 +79,7 @@ def clean_edges(
     )
 
 
+@temporary_tables()
 def store_pairs(
     spark: SparkSession,
     source: str,
@@ -94,6 +97,7 @@ def store_pairs(
     return _write_pairs(edges, wedges(edges), output, bad)
 
 
+@temporary_tables()
 def store_consecutive_pairs(
     spark: SparkSession,
     source: str,
@@ -107,12 +111,13 @@ def store_consecutive_pairs(
     Neighbours follow each other in the order of file names, and of the lines within a file.
     """
     claim(spark, [output, quarantine], replace=replace, source=source)
-    listed, bad = _screened_edges(spark, source, quarantine)
     order = ["file_name", "position"]
+    listed, bad = _screened_edges(spark, source, quarantine, keep=order)
     edges = materialize(canonical_edges(listed, keep=order))
     return _write_pairs(edges, consecutive_wedges(edges, order), output, bad)
 
 
+@temporary_tables()
 def store_subtotals(
     spark: SparkSession,
     source: str,
@@ -153,20 +158,21 @@ def store_totals(
     The files do not keep the keys, but the outcome's ``(key, total)`` rows do.
     """
     claim(spark, [output, quarantine], replace=replace, source=source)
-    records, bad = _screened_records(spark, source, quarantine)
-    totals = sum_by_key(records)
+    with temporary_tables() as keep:
+        records, bad = _screened_records(spark, source, quarantine)
+        totals = keep(store(sum_by_key(records))).rows
     overall = formats.write_counts(totals, "total", output)
     return Outcome(totals, {"total": overall, "bad_lines": bad})
 
 
 def _screened_edges(
-    spark: SparkSession, source: str, quarantine: str | None
+    spark: SparkSession, source: str, quarantine: str | None, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, int]:
     """The edges at ``source``, and how many bad lines were set aside."""
     if quarantine is None:
         return formats.read_edge_list(spark, source), 0
-    bad = formats.write_quarantine(classify_edge_lines(read_lines(spark, source)), quarantine)
-    return formats.read_edge_list(spark, source, strict=False), bad
+    classified = classify_edge_lines(read_lines(spark, source))
+    return _sorted_out(classified, [*keep, "src", "dst"], quarantine)
 
 
 def _screened_records(
@@ -175,8 +181,19 @@ def _screened_records(
     """The keyed values at ``source``, and how many bad lines were set aside."""
     if quarantine is None:
         return formats.read_keyed_values(spark, source), 0
-    bad = formats.write_quarantine(classify_keyed_lines(read_lines(spark, source)), quarantine)
-    return formats.read_keyed_values(spark, source, strict=False), bad
+    classified = classify_keyed_lines(read_lines(spark, source))
+    return _sorted_out(classified, ["key", "value"], quarantine)
+
+
+def _sorted_out(
+    classified: DataFrame, columns: Sequence[str], quarantine: str
+) -> tuple[DataFrame, int]:
+    """Store the parsed lines once, with the text of only the bad ones, and feed both outputs."""
+    rejected = F.when(F.col("kind") == BAD, F.struct("file_name", "line")).alias("rejected")
+    parsed = materialize(classified.select(*columns, "kind", rejected))
+    bad = parsed.where(F.col("kind") == BAD).select("rejected.*")
+    records = parsed.where(F.col("kind") == RECORD).select(*columns)
+    return records, formats.write_quarantine(bad, quarantine)
 
 
 def _write_pairs(edges: DataFrame, candidates: DataFrame, output: str, bad: int) -> Outcome:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import total
@@ -36,32 +36,24 @@ from tricorn.plans.summaries import side_by_side
 
 def validate_edge_files(lines: DataFrame, position: str = "byte_offset") -> DataFrame:
     """Per file: the lines a count would use, skip silently or fail on, and the first bad one."""
-    # Text in an aggregate makes Spark sort its input, so the lines are first counted by kind.
-    kinds = (
-        classify_edge_lines(lines)
-        .selectExpr(
-            "file_name",
-            "kind",
-            f"kind = '{RECORD}' AND src = dst AS is_loop",
-            f"if(kind = '{BAD}', {position}, NULL) AS bad_at",
-            f"if(kind = '{BAD}', line, NULL) AS bad_line",
-        )
-        .groupBy("file_name", "kind", "is_loop", "bad_at", "bad_line")
-        .count()
+    kind, bad_at = F.col("kind"), F.when(F.col("kind") == BAD, F.col(position))
+    # Text in an aggregate makes each task sort its rows, so only the bad lines keep theirs.
+    kinds = classify_edge_lines(lines).select(
+        "file_name",
+        "kind",
+        F.expr("src = dst").alias("is_loop"),
+        bad_at.alias("bad_at"),
+        F.when(kind == BAD, F.col("line")).alias("bad_line"),
     )
-
-    def lines_where(condition: str, name: str) -> Column:
-        return total(F.expr(f"if({condition}, count, 0)")).alias(name)
-
     return (
         kinds.groupBy("file_name")
         .agg(
-            total("count").alias("line_count"),
-            lines_where(f"kind = '{RECORD}'", "edge_count"),
-            lines_where("is_loop", "self_loops"),
-            lines_where(f"kind = '{BLANK}'", "blank_lines"),
-            lines_where(f"kind = '{SKIPPED}'", "other_skipped"),
-            lines_where(f"kind = '{BAD}'", "bad_lines"),
+            F.count("*").alias("line_count"),
+            F.count_if(kind == RECORD).alias("edge_count"),
+            F.count_if((kind == RECORD) & F.col("is_loop")).alias("self_loops"),
+            F.count_if(kind == BLANK).alias("blank_lines"),
+            F.count_if(kind == SKIPPED).alias("other_skipped"),
+            F.count_if(kind == BAD).alias("bad_lines"),
             F.min("bad_at").alias("first_bad_offset"),
             F.min_by("bad_line", "bad_at").alias("first_bad_line"),
         )

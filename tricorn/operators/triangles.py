@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_pair, ordered_triple
+from tricorn.functions.numbers import ordered_pair, ordered_triple, total
 from tricorn.operators.edges import ascending_edges, distinct_edges
 from tricorn.operators.graph import Graph
 from tricorn.plans.scratch import materialize
@@ -81,7 +81,9 @@ def sides(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``(scope…, triangles)``. Without a scope there is always exactly one row."""
-    return triangles(graph).groupBy(*graph.scope).agg(F.count("*").alias("triangles"))
+    found = graph.attach(fans(graph), graph.adjacency, "b").groupBy(*graph.scope)
+    counts = found.agg(total(F.array_size(among_neighbors("rest", "b"))).alias("triangles"))
+    return counts.where("triangles > 0") if graph.scope else counts
 
 
 def graph_size(graph: Graph) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import total
-from tricorn.functions.text import pair_key, tab_line
-from tricorn.operators.parsing import bad_lines, parse_edges, parse_keyed_values
+from tricorn.functions.text import pair_key, storable_line, tab_line
+from tricorn.operators.parsing import parse_edges, parse_keyed_values
 from tricorn.plans.summaries import observed
 from tricorn.sources.folders import MARKER_OPTION
 from tricorn.sources.lines import read_lines
@@ -50,7 +50,7 @@ def write_tagged_pairs(pairs: DataFrame, folder: str) -> int:
 
 def write_keyed_values(records: DataFrame, folder: str) -> int:
     """Write ``(key, value)`` rows as keyed values, and return their number."""
-    return _write_lines(records, tab_line("key", "value"), folder)
+    return _write_lines(records, storable_line(tab_line("key", "value")), folder)
 
 
 def write_counts(counts: DataFrame, column: str, folder: str) -> int:
@@ -61,10 +61,10 @@ def write_counts(counts: DataFrame, column: str, folder: str) -> int:
     return int(seen.get["sum"])
 
 
-def write_quarantine(classified: DataFrame, folder: str) -> int:
-    """Keep the bad lines as a Parquet table of ``(file_name, line)``, and return their number."""
-    rejected, seen = observed(bad_lines(classified).select("file_name", "line"))
-    rejected.write.option(MARKER_OPTION, True).parquet(folder)
+def write_quarantine(rejected: DataFrame, folder: str) -> int:
+    """Keep bad lines as a Parquet table of ``(file_name, line)``, and return their number."""
+    lines, seen = observed(rejected.select("file_name", "line"))
+    lines.write.option(MARKER_OPTION, True).parquet(folder)
     return seen.get["rows"]
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tricorn.functions.text import percent_decoded, percent_encoded
+from tricorn.functions.text import percent_decoded, percent_encoded, storable_line
+from tricorn.sources.folders import exists
+
+# Spark may write three characters for each of a name's, and a folder's name has 255 bytes at most.
+# A longer name is stored under its digest, and listed in this table beside the files.
+_LONGEST_ENCODED_NAME = 80
+_LONG_NAMES = "_long_names/table"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,14 +28,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return text.select(_file_name(text), position.alias("position"), F.col("value").alias("line"))
+    lines = text.select(_file_name(text), position.alias("position"), F.col("value").alias("line"))
+    return _with_long_names(lines, path)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files that land in ``folder`` as a stream of ``(file_name, line)``."""
     # By default Spark would skip a file that lands with a modification time over a week old.
     text = _text(spark.readStream.option("maxFileAge", "36500d"), folder)
-    return text.select(_file_name(text), F.col("value").alias("line"))
+    return _with_long_names(text.select(_file_name(text), F.col("value").alias("line")), folder)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -37,14 +44,20 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder of ordered parts, so a huge file is written by many tasks.
     """
-    named = lines.withColumn("file_name", percent_encoded("file_name"))
-    ordered = named.orderBy("file_name", "byte_offset").select("line", "file_name")
+    encoded = percent_encoded("file_name")
+    is_long = F.length(encoded) > _LONGEST_ENCODED_NAME
+    digest = F.concat(F.lit("sha256-"), F.sha2("file_name", 256))
+    long_names = lines.where(is_long).select(digest.alias("digest"), "file_name")
+    if not long_names.isEmpty():
+        long_names.distinct().write.mode("append").parquet(f"{folder}/{_LONG_NAMES}")
+    named = lines.withColumn("file_name", F.when(is_long, digest).otherwise(encoded))
+    ordered = named.orderBy("file_name", "byte_offset").select(storable_line("line"), "file_name")
     ordered.write.partitionBy("file_name").mode("append").text(folder)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column as text, without a shuffle. File names and order are not kept."""
-    lines.select("line").write.text(folder)
+    lines.select(storable_line("line")).write.text(folder)
 
 
 def _text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -58,3 +71,12 @@ def _text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
 def _file_name(text: DataFrame) -> Column:
     stored = "file_name" if "file_name" in text.columns else "_metadata.file_name"
     return percent_decoded(F.coalesce(stored, F.lit(""))).alias("file_name")
+
+
+def _with_long_names(lines: DataFrame, folder: str) -> DataFrame:
+    spark, table = lines.sparkSession, f"{folder}/{_LONG_NAMES}"
+    if not exists(spark, table):
+        return lines
+    names = spark.read.parquet(table).distinct().toDF("file_name", "long_name")
+    restored = F.coalesce("long_name", "file_name")
+    return lines.join(names, "file_name", "left").withColumn("file_name", restored).drop("long_name")
