@@ -5,16 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise
-from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import SmallGraph
 from tests.support import frame, graph_of, rows_of
-from tricorn.operators import peeling
+from tricorn.operators import peeling, sharding
 from tricorn.operators.components import connected_components
 from tricorn.operators.peeling import core_numbers, k_truss, truss_decomposition
 from tricorn.operators.sharding import balanced_shards
+from tricorn.plans.scratch import materialize
 from tricorn.session import BLOCK_ROWS
 
 
@@ -30,18 +30,54 @@ def test_a_long_strip_of_triangles_unravels_down_to_its_clique(spark):
     assert rows_of(k_truss(graph_of(spark, clique + strip), 4)) == [(*edge, 2) for edge in clique]
 
 
-def test_passes_around_the_last_falls_give_the_exact_levels(spark, monkeypatch):
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of blocks in each peeling pass."""
+    placed, blocks = peeling._placed, []
+
+    def recording(*arguments):
+        members, count = placed(*arguments)
+        blocks.append(count)
+        return members, count
+
+    monkeypatch.setattr(peeling, "_placed", recording)
+    return blocks
+
+
+def scrambled(edges):
+    """The same graph under ids that say nothing about which vertices are neighbours."""
+    return [(u * 7919 % 10_007, v * 7919 % 10_007) for u, v in edges]
+
+
+def with_block_rows(spark, rows):
     session = spark.newSession()
-    session.conf.set(BLOCK_ROWS.key, "100")
-    around_falls = Mock(wraps=peeling._around_falls)
-    monkeypatch.setattr(peeling, "_around_falls", around_falls)
-    # The ring has the same level as the tail, so the tail is scattered over many blocks.
+    session.conf.set(BLOCK_ROWS.key, str(rows))
+    return session
+
+
+def test_a_chain_through_many_blocks_costs_passes_by_the_block_and_not_by_the_link(spark, passes):
+    edges = scrambled([*combinations(range(4), 2), *pairwise(range(3, 5000))])
+    levels = dict(rows_of(core_numbers(graph_of(with_block_rows(spark, 620), edges))))
+    assert levels == {v * 7919 % 10_007: 3 if v < 4 else 1 for v in range(5000)}
+    assert passes[0] >= 16 and len(passes) <= 50
+
+
+def test_a_strip_of_triangles_in_many_blocks_takes_few_passes(spark, passes):
+    clique = scrambled(combinations(range(4), 2))
+    strip = scrambled((v - step, v) for v in range(4, 3000) for step in (1, 2))
+    truss = k_truss(graph_of(with_block_rows(spark, 360), clique + strip), 4)
+    assert rows_of(truss) == sorted((*sorted(edge), 2) for edge in clique)
+    assert passes[0] >= 16 and len(passes) <= 50
+
+
+def test_members_that_stay_and_members_that_fall_may_share_a_split_band(spark, passes):
     ring = [(v, (v + 1) % 600) for v in range(600)]
     fan = [*pairwise(range(1000, 1012)), *[(0, v) for v in range(1000, 1012)]]
-    tail = list(pairwise([1, *range(2000, 2007)]))
+    tail = list(pairwise([1, *range(2000, 2030)]))
     edges = ring + fan + tail
-    assert dict(rows_of(core_numbers(graph_of(session, edges)))) == SmallGraph(edges).core_numbers()
-    assert around_falls.called
+    levels = dict(rows_of(core_numbers(graph_of(with_block_rows(spark, 100), edges))))
+    assert levels == SmallGraph(edges).core_numbers()
+    assert len(passes) <= 6
 
 
 def test_levels_have_no_upper_limit(spark):
@@ -67,6 +103,12 @@ def test_long_paths_scattered_over_many_blocks_are_one_component_each(spark):
     assert rows_of(components) == [(-1, -1), *[(v, v % 2) for v in range(1502)]]
 
 
+def test_a_chain_of_ever_stronger_ties_is_followed_to_its_end(spark):
+    ties = frame(spark, [(v, v + 1, v + 1) for v in range(40)], "u bigint, v bigint, weight bigint")
+    volumes = materialize(spark.range(41).selectExpr("id AS vertex", "1 AS volume"))
+    assert rows_of(sharding._strongest_groups(ties, volumes)) == [(v, 0) for v in range(41)]
+
+
 def test_shards_recover_planted_communities_despite_a_hub(spark):
     rng = random.Random(0)
     ids = rng.sample(range(1, 10**6), 480)

@@ -9,7 +9,8 @@ logarithmically many (Bögeholz, Brand and Todor, "In-database Connected Compone
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import ordered_pair
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import lookup, lookup_each
 from tricorn.session import BLOCK_ROWS
 
 # Tasks get this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_GROUPED = ["vertex", "parent", "priority", "place"]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(vertex, component)`` for stored ``(u, v)`` links, named by their smallest ids."""
@@ -35,27 +38,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def component_groups(links: DataFrame, depth: int = 0) -> DataFrame:
     """Stored ``(vertex, group)`` with one group per component, named by any of its vertices."""
-    block_rows = BLOCK_ROWS.get(links.sparkSession)
-    parents = materialize(
-        links.selectExpr("bigint(u)", "bigint(v)", f"xxhash64({depth}, u)", f"xxhash64({depth}, v)")
-        .mapInArrow(
-            lambda batches: map(_link_block, _blocks(batches, block_rows)),
-            "vertex bigint, root bigint, priority bigint",
-        )
-        .groupBy("vertex")
-        .agg(F.min_by("root", "priority").alias("parent"))
-    )
-    renamed = lookup_each(links, parents, "vertex", ["u", "v"])
-    between = renamed.where("parent_u <> parent_v").select(*ordered_pair("parent_u", "parent_v"))
-    contracted = store(between.distinct())
+    parents, contracted = _contract(links, depth, _link_block)
     if not contracted.count:
-        return parents.toDF("vertex", "group")
+        return parents.selectExpr("vertex", "parent AS group")
     merged = component_groups(contracted.rows, depth + 1).toDF("parent", "group")
     contracted.release()
     traced = lookup(parents, merged, ["parent"])
     return materialize(traced.selectExpr("vertex", "nvl(group, parent) AS group"))
 
 
+def locality_order(links: DataFrame, depth: int = 0) -> DataFrame:
+    """Stored ``(vertex, position)``. Sorted by these arrays, most links join nearby vertices.
+
+    Each task numbers the vertices of its groups along a walk, and the groups are ordered likewise.
+    """
+    parents, contracted = _contract(links, depth, _walk_block)
+    if not contracted.count:
+        return parents.selectExpr("vertex", "array(parent, place) AS position")
+    outer = locality_order(contracted.rows, depth + 1).toDF("parent", "outer")
+    position = "array_append(nvl(outer, array(parent)), place) AS position"
+    return materialize(lookup(parents, outer, ["parent"]).selectExpr("vertex", position))
+
+
 def merged_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Within one task: each vertex's smallest connected vertex, once the two rows of ``ends`` link.
 
@@ -83,11 +87,57 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(pending)
 
 
-def _link_block(block: pa.Table) -> pa.RecordBatch:
-    """Give each vertex of a block of links the vertex of smallest hash that they join it to."""
-    u, v, hash_u, hash_v = (column.to_numpy() for column in block.columns)
-    hashes, ends = np.unique(np.concatenate([hash_u, hash_v]), return_inverse=True)
-    ids = np.empty_like(hashes)
-    ids[ends] = np.concatenate([u, v])
-    root = merged_roots(np.arange(len(ids)), ends.reshape(2, -1))
-    return pa.record_batch({"vertex": ids, "root": ids[root], "priority": hashes[root]})
+def _contract(
+    links: DataFrame, depth: int, kernel: Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+) -> tuple[DataFrame, Stored]:
+    """One pass: stored ``(vertex, parent, place)``, and the links that remain between parents."""
+    block_rows = BLOCK_ROWS.get(links.sparkSession)
+
+    def group_block(block: pa.Table) -> pa.RecordBatch:
+        u, v, hash_u, hash_v = (column.to_numpy() for column in block.columns)
+        hashes, ends = np.unique(np.concatenate([hash_u, hash_v]), return_inverse=True)
+        ids = np.empty_like(hashes)
+        ids[ends] = np.concatenate([u, v])
+        root, place = kernel(ends.reshape(2, -1), len(ids))
+        return pa.record_batch([ids, ids[root], hashes[root], place], _GROUPED)
+
+    best = [F.min_by(name, "priority").alias(name) for name in ("parent", "place")]
+    parents = materialize(
+        links.selectExpr("bigint(u)", "bigint(v)", f"xxhash64({depth}, u)", f"xxhash64({depth}, v)")
+        .mapInArrow(
+            lambda batches: map(group_block, _blocks(batches, block_rows)),
+            ", ".join(f"{name} bigint" for name in _GROUPED),
+        )
+        .groupBy("vertex")
+        .agg(*best)
+    )
+    renamed = lookup_each(links, parents.drop("place"), "vertex", ["u", "v"])
+    between = renamed.where("parent_u <> parent_v").select(*ordered_pair("parent_u", "parent_v"))
+    return parents, store(between.distinct())
+
+
+def _link_block(ends: np.ndarray, vertices: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vertex, in hash order, the first one that the block's links join it to."""
+    return merged_roots(np.arange(vertices), ends), np.zeros(vertices, dtype=np.int64)
+
+
+def _walk_block(ends: np.ndarray, vertices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_link_block``, with each vertex's place along a walk from that first one.
+
+    The walk goes depth first but numbers all neighbours at once, so it leaves no gaps behind it.
+    """
+    order = np.argsort(ends.ravel())
+    neighbors = ends[::-1].ravel()[order]
+    bounds = np.searchsorted(ends.ravel()[order], np.arange(vertices + 1))
+    root, place, places = np.full(vertices, -1), np.zeros(vertices, dtype=np.int64), count()
+    for start in range(vertices):
+        if root[start] >= 0:
+            continue
+        root[start], place[start], pending = start, next(places), [start]
+        while pending:
+            vertex = pending.pop()
+            for other in neighbors[bounds[vertex] : bounds[vertex + 1]].tolist():
+                if root[other] < 0:
+                    root[other], place[other] = start, next(places)
+                    pending.append(other)
+    return root, place

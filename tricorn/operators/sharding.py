@@ -8,43 +8,48 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_pair
+from tricorn.functions.numbers import ordered_pair, total
+from tricorn.operators.components import connected_components
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import corners, sides, triangles
 from tricorn.plans.ordering import numbered
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import lookup, lookup_each
 
-# How far a chain of strongest ties is followed. Nearly all end in a mutual pair before that.
-_HOPS = 4
-
 
 def balanced_shards(
-    graph: Graph, shards: int = 8, slack: float = 0.05, levels: int = 3, passes: int = 2
+    graph: Graph, shards: int = 8, slack: float = 0.05, min_gain: float = 0.01
 ) -> DataFrame:
     """``(vertex, cluster_id)``, with no shard more than ``slack`` above an equal share.
 
-    1. Vertices are grouped along their strongest ties, then the groups, for ``levels`` levels.
+    1. Vertices are grouped along their strongest ties, then the groups, level by level.
     2. Listing them group by group and cutting the list evenly gives the first shards (Aydin,
        Bateni and Mirrokni, "Distributed Balanced Partitioning via Linear Embedding", 2016).
-    3. In each of ``passes`` passes, vertices move to where they complete more triangles.
+    3. Pass by pass, vertices move to where they complete more triangles.
     4. The vertices in no triangle, which cost nothing anywhere, even out the sizes.
+
+    Steps 1 and 3 go on while the last level or pass won more than the share ``min_gain`` of all there is to
+    keep together.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
-    found = materialize(triangles(graph).select("a", "b", "c"))
+    listed = store(triangles(graph).select("a", "b", "c"))
+    found, worthwhile = listed.rows, min_gain * listed.count
     volumes = store(corners(found).groupBy("vertex").agg(F.count("*").alias("volume")))
-    lineage = _lineage(found, volumes.rows, levels)
+    lineage = _lineage(found, volumes.rows, 3 * worthwhile)
     placed = materialize(
         numbered(lineage, lineage.columns[::-1], "place").selectExpr(
             "vertex", f"int((place - 1) * {shards} div {max(volumes.count, 1)}) AS shard"
         )
     )
     equal_share = math.ceil(graph.vertex_count / shards)
-    for _ in range(passes):
+    whole, gain = _whole(graph, found, placed), math.inf
+    while gain > worthwhile:
         room = [math.floor(equal_share * (1 + slack)) - size for size in _sizes(placed, shards)]
-        placed = materialize(_improved(graph, found, placed, room))
+        moved = materialize(_improved(graph, found, placed, room))
+        if (gain := _whole(graph, found, moved) - whole) > 0:
+            placed, whole = moved, whole + gain
 
     loose = graph.degrees.select("vertex").join(placed, "vertex", "left_anti")
     bounds = list(accumulate(_top_ups(_sizes(placed, shards), graph.vertex_count)))
@@ -53,29 +58,31 @@ def balanced_shards(
     return placed.unionByName(filled).withColumnRenamed("shard", "cluster_id")
 
 
-def _lineage(found: DataFrame, volumes: DataFrame, levels: int) -> DataFrame:
+def _lineage(found: DataFrame, volumes: DataFrame, worthwhile: float) -> DataFrame:
     """``(vertex, group_1, group_2, …)``: ever larger groups, each within the next."""
-    ties = sides(found).withColumn("weight", F.lit(1))
+
+    def summed(rows: DataFrame) -> Stored:
+        between = rows.where("u < v").groupBy("u", "v").agg(F.sum("weight").alias("weight"))
+        return store(between, weight=total("weight"))
+
+    ties, gain = summed(sides(found).withColumn("weight", F.lit(1))), math.inf
     lineage = volumes.select("vertex")
-    for level in range(1, levels + 1):
-        between = ties.where("u < v").groupBy("u", "v")
-        ties = materialize(between.agg(F.sum("weight").alias("weight")))
-        groups = materialize(_strongest_groups(ties, volumes))
-        member, group = lineage.columns[-1], f"group_{level}"
+    while ties.count and gain > worthwhile:
+        groups = materialize(_strongest_groups(ties.rows, volumes))
+        member, group = lineage.columns[-1], f"group_{len(lineage.columns)}"
         lineage = lookup(lineage, groups.toDF(member, group), [member]).select(
             *lineage.columns, F.coalesce(group, member).alias(group)
         )
-        if level < levels:
-            ties = lookup_each(ties, groups, "vertex", ["u", "v"]).select(
-                *ordered_pair("group_u", "group_v"), "weight"
-            )
-            merged = volumes.join(groups, "vertex").groupBy("group").sum("volume")
-            volumes = materialize(merged.toDF("vertex", "volume"))
-    return lineage
+        renamed = lookup_each(ties.rows, groups, "vertex", ["u", "v"])
+        finer, ties = ties, summed(renamed.select(*ordered_pair("group_u", "group_v"), "weight"))
+        gain = finer.metrics["weight"] - ties.metrics["weight"]
+        merged = volumes.join(groups, "vertex").groupBy("group").sum("volume")
+        volumes = materialize(merged.toDF("vertex", "volume"))
+    return materialize(lineage)
 
 
 def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
-    """``(vertex, group)``: each vertex follows its strongest tie, and so does the one it reaches.
+    """``(vertex, group)``: the components that arise when each vertex keeps its strongest tie.
 
     A tie's weight is set against its ends' volumes, or every vertex would follow a hub.
     """
@@ -87,11 +94,7 @@ def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
         .groupBy("vertex")
         .agg(F.max(F.struct("affinity", "neighbor"))["neighbor"].alias("ahead"))
     )
-    walk = strongest
-    for _ in range(_HOPS):
-        walk = walk.selectExpr("vertex", "ahead AS reached")
-        walk = lookup(walk, strongest.toDF("reached", "ahead"), ["reached"])
-    return walk.selectExpr("vertex", "least(reached, ahead) AS group")
+    return connected_components(strongest.toDF("u", "v")).toDF("vertex", "group")
 
 
 def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]) -> DataFrame:
@@ -120,6 +123,11 @@ def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]
     return placed.join(moves, "vertex", "left").selectExpr("vertex", "nvl(target, shard) AS shard")
 
 
+def _whole(graph: Graph, found: DataFrame, placed: DataFrame) -> int:
+    homes = graph.attach(found, placed, "a", "b", "c")
+    return homes.where("shard_a = shard_b AND shard_b = shard_c").count()
+
+
 def _sizes(placed: DataFrame, shards: int) -> list[int]:
     sizes = dict(placed.groupBy("shard").count().collect())
     return [sizes.get(shard, 0) for shard in range(shards)]
