@@ -9,10 +9,13 @@ import pytest
 
 from tests.support import frame, rows_of
 from tricorn.operators.suggestions import follow_suggestions
+from tricorn.plans import scratch
 
 
 def brute_force(rows):
-    following = {src: {d for s, d in rows if s == src != d} for src, _ in rows}
+    following = {src: set() for src, _ in rows}
+    for src, dst in rows:
+        following[src] |= {dst} - {src}
     for account, followed in sorted(following.items()):
         paths = Counter(c for via in followed for c in following.get(via, ()))
         candidates = sorted(paths.keys() - followed - {account}, key=lambda c: (-paths[c], c))
@@ -32,3 +35,27 @@ def test_an_account_that_follows_back_everyone_is_not_quadratic(spark):
     rows = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     suggested = follow_suggestions(rows).groupBy("candidate_id").count()
     assert rows_of(suggested) == [*[(c, 49_999) for c in range(1, 6)], (6, 5)]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows in each intermediate table."""
+    write, sizes = scratch._write, []
+
+    def counting(rows):
+        table, release = write(rows)
+        sizes.append(table.count())
+        return table, release
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    return sizes
+
+
+@pytest.mark.parametrize(("hubs", "threshold"), [(20, 1000), (400, 50)])
+def test_any_number_of_prolific_accounts_in_any_mix_stays_linear(spark, stored_rows, hubs, threshold):
+    rng = random.Random(0)
+    rows = [(hub, c) for hub in range(hubs) for c in rng.sample(range(10**3, 10**5), threshold + 1)]
+    rows += [(-fan, hub) for fan in range(1, 301) for hub in rng.sample(range(hubs), 5)]
+    suggested = follow_suggestions(frame(spark, rows), prolific_above=threshold)
+    assert rows_of(suggested) == list(brute_force(rows))
+    assert max(stored_rows) <= 3 * len(rows)

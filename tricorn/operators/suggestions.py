@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tricorn.operators.edges import directed_edges
 from tricorn.plans.ordering import numbered
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import HotKeys, expand, lookup
 
-# The most accounts that are treated as prolific, which bounds the size of a circle.
-_MOST_PROLIFIC = 256
-
 
 def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 1000) -> DataFrame:
     """``(account_id, place, candidate_id, paths)``: each account's best candidates, exactly.
@@ -20,42 +17,79 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     ``paths`` counts the account's followees that follow the candidate; ties go to the smaller id.
 
     Listing every two-step path is quadratic at an account that has many followers and follows many.
-    So the paths through *prolific* accounts, which follow more than ``prolific_above`` others, are
-    counted once per *circle*, the set of prolific accounts that someone follows, and shared by all
-    with that circle. The threshold changes the cost, never the result.
+    So paths through *prolific* accounts, which follow more than ``prolific_above`` others, are
+    counted between groups. An account's *circle* is the set of prolific accounts that it follows,
+    and a candidate's *audience* the set of those that follow it. Candidates of one audience tie, so
+    only the first few are ever listed. The threshold changes the cost, never the result.
     """
     follows = materialize(directed_edges(rows))
-    following = store(
-        follows.groupBy("src").agg(F.count("*").alias("following")), most=F.max("following")
-    )
-    hot = HotKeys(following.rows)
+    following = materialize(follows.groupBy("src").agg(F.count("*").alias("following")))
+    hot = HotKeys(following)
+    prolific = materialize(following.where(F.col("following") > prolific_above))
     first, second = follows.toDF("account_id", "via"), follows.toDF("via", "candidate_id")
-
-    if (following.metrics["most"] or 0) <= prolific_above:
-        return _best(_candidates(first, _paths(first, second, hot)), limit)
-
-    prolific = following.rows.where(F.col("following") > prolific_above).toDF("via", "following")
-    prolific = materialize(prolific.orderBy(F.desc("following"), "via").limit(_MOST_PROLIFIC))
-    circles = materialize(
-        first.join(F.broadcast(prolific), "via", "left_semi")
-        .groupBy("account_id")
-        .agg(F.expr("array_join(sort_array(collect_list(via)), ',') AS circle"))
-    )
-    shared = _circle_rankings(circles, second, hot)
-    own = _paths(first.join(F.broadcast(prolific), "via", "left_anti"), second, hot)
-    leaders = _circle_leaders(circles, following.rows, shared, limit)
-    candidates = materialize(
-        lookup(_candidates(first, own.unionByName(leaders)), circles, ["account_id"], hot)
+    steps = materialize(lookup(first, prolific.toDF("via", "following"), ["via"]))
+    onward = lookup(second, prolific.toDF("via", "following"), ["via"], hot).dropna()
+
+    circles, circle_vias = _by_prolific_set(steps.dropna(), "account_id", "circle")
+    audiences, audience_vias = _by_prolific_set(onward, "candidate_id", "audience")
+    shared = materialize(
+        expand(circle_vias.drop("least"), audience_vias, ["via"])
+        .groupBy("circle", "audience", "least")
+        .agg(F.count("*").alias("shared_paths"))
     )
-    completed = lookup(candidates, shared, ["circle", "candidate_id"]).selectExpr(
+    # Only an account itself and its followees can be ruled out. A candidate further down than those
+    # plus the limit is beaten unless it has a path of its own, and then it is listed anyway.
+    needs = circles.join(following.toDF("account_id", "following"), "account_id")
+    needs = materialize(needs.selectExpr("account_id", "circle", f"following + 1 + {limit} AS wanted"))
+    leaders = _heads(needs, _circle_rankings(needs, shared, audiences), "circle")
+
+    own = expand(steps.where("following IS NULL"), second, ["via"], hot)
+    paths = own.selectExpr("account_id", "candidate_id", "1 AS paths")
+    paths = paths.union(leaders.selectExpr("account_id", "candidate_id", "0 AS paths"))
+    candidates = materialize(lookup(_candidates(first, paths), circles, ["account_id"], hot))
+    in_circles = lookup(candidates.dropna(), audiences, ["candidate_id"])
+    completed = lookup(in_circles, shared, ["circle", "audience"]).selectExpr(
         "account_id", "candidate_id", "paths + zeroifnull(shared_paths) AS paths"
     )
-    return _best(completed, limit)
+    return _best(completed.unionByName(candidates.where("circle IS NULL").drop("circle")), limit)
 
 
-def _paths(first: DataFrame, second: DataFrame, hot: HotKeys) -> DataFrame:
-    steps = expand(first, second, ["via"], hot)
-    return steps.selectExpr("account_id", "candidate_id", "1 AS paths")
+def _by_prolific_set(links: DataFrame, member: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Stored ``(member, name)``, and ``(name, least, via)`` with each set's least member.
+
+    A set of ``via`` accounts is named by a 128-bit hash, so that none is gathered into one row.
+    """
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "via"))) for seed in (0, 1)]
+    named = materialize(links.groupBy(member).agg(F.concat_ws("-", *halves).alias(name)))
+    examples = named.groupBy(name).agg(F.min(member).alias(member)).join(links, member)
+    return named, materialize(examples.select(name, F.col(member).alias("least"), "via"))
+
+
+def _circle_rankings(needs: DataFrame, shared: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(circle, candidate_id, rank)`` by shared paths, as far down as any of its accounts needs."""
+    depths = materialize(needs.groupBy("circle").agg(F.max("wanted").alias("depth")))
+    places = numbered(shared, [F.desc("shared_paths"), "least"], "place", keys=["circle"])
+    # Each audience further up has a candidate that beats all of this one's.
+    wanted = materialize(
+        lookup(places, depths, ["circle"], HotKeys.of(shared, ["circle"]))
+        .selectExpr("circle", "audience", "shared_paths", "depth - place + 1 AS wanted")
+        .where("wanted > 0")
+    )
+    members = numbered(audiences, ["candidate_id"], "rank", keys=["audience"])
+    listed = materialize(_heads(wanted, members, "audience"))
+    order = [F.desc("shared_paths"), "candidate_id"]
+    return numbered(listed, order, "rank", keys=["circle"]).select("circle", "candidate_id", "rank")
+
+
+def _heads(askers: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
+    """Join each stored asker with its key's rows up to the ``rank`` that it has ``wanted``.
+
+    Ranks are matched by their power of two, which touches at most twice what is needed.
+    """
+    bands = askers.selectExpr("*", "explode(sequence(1, length(bin(wanted)))) AS band")
+    banded = ranked.selectExpr("*", "length(bin(rank)) AS band")
+    joined = expand(materialize(bands), materialize(banded), [key, "band"])
+    return joined.where("rank <= wanted").drop("band", "rank", "wanted")
 
 
 def _candidates(first: DataFrame, paths: DataFrame) -> DataFrame:
@@ -71,41 +105,6 @@ def _candidates(first: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
-def _circle_rankings(circles: DataFrame, second: DataFrame, hot: HotKeys) -> DataFrame:
-    """``(circle, candidate_id, shared_paths, rank)`` for all whom a circle's accounts follow."""
-    members = materialize(
-        circles.select("circle")
-        .distinct()
-        .selectExpr("circle", "explode(cast(split(circle, ',') AS array<bigint>)) AS via")
-    )
-    counted = materialize(
-        expand(members, second, ["via"], hot)
-        .groupBy("circle", "candidate_id")
-        .agg(F.count("*").alias("shared_paths"))
-    )
-    order = [F.desc("shared_paths"), "candidate_id"]
-    return materialize(numbered(counted, order, "rank", keys=["circle"]))
-
-
-def _circle_leaders(
-    circles: DataFrame, following: DataFrame, shared: DataFrame, limit: int
-) -> DataFrame:
-    """For each account, enough of its circle's ranking to hold every possible winner.
-
-    Only the account itself and its followees can be ruled out, so a candidate further down than
-    those plus ``limit`` is beaten unless it has a path of its own, and then it is listed anyway.
-    Ranks are matched by their power of two, which fetches at most twice what is needed.
-    """
-    wanted = circles.join(following.toDF("account_id", "following"), "account_id").selectExpr(
-        "account_id",
-        "circle",
-        f"explode(sequence(0, floor(log2(following + 1 + {limit})))) AS band",
-    )
-    banded = shared.withColumn("band", F.floor(F.log2("rank")))
-    leaders = expand(materialize(wanted), banded, ["circle", "band"])
-    return leaders.selectExpr("account_id", "candidate_id", "0 AS paths")
-
-
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
     # Spark keeps only the first rows of each account per task before this window's shuffle.
     order = Window.partitionBy("account_id").orderBy(F.desc("paths"), "candidate_id")
