@@ -50,9 +50,17 @@ def test_a_few_triangles_among_many_open_wedges_are_counted_exactly(spark):
     assert estimates.estimate_triangles(graph_of(spark, [*bipartite, (0, 1)])) == 80
 
 
-def test_a_short_stride_on_long_lists_gives_way_to_the_exact_search(spark):
-    sample = estimates.sample_by_stride(graph_of(spark, combinations(range(60), 2)), 2)
-    assert (sample.stride, sample.count) == (1, 34_220)
+def test_a_short_stride_still_samples_and_stride_one_finds_everything(spark):
+    graph = graph_of(spark, [*combinations(range(60), 2), *[(1, 0)] * 50])
+    half, whole = (estimates.sample_by_stride(graph, stride) for stride in (2, 1))
+    assert (half.stride, half.count) == (2, pytest.approx(34_220 / 2, rel=0.01))
+    assert (whole.stride, whole.count) == (1, 34_220)
+
+
+def test_an_estimate_never_builds_the_graph(table, exact):
+    graph = Graph.from_rows(table("follow_edges"))
+    assert estimates.estimate_triangles(graph) == pytest.approx(len(exact.triangles), rel=0.05)
+    assert not vars(graph).keys() & {"_edges", "adjacency"}
 
 
 def test_vertex_estimates_sample_and_still_keep_their_error_bound(graph, exact):

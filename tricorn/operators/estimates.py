@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_pair, ordered_triple, total, uniform
+from tricorn.functions.numbers import ordered_pair, ordered_triple, pair_count, total, uniform
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import corners, triangles
+from tricorn.operators.triangles import corners
 from tricorn.plans.ordering import top
 from tricorn.plans.scratch import materialize, store
+from tricorn.plans.skew import HotKeys, lookup, lookup_each
 from tricorn.plans.summaries import stacked
 
 # The largest power of two that is not above the degree. There are at most 63 such bands.
@@ -25,9 +26,6 @@ _DEGREE_BAND = "shiftleft(1L, length(bin(degree)) - 1)"
 # A tolerance is met if it is this many standard errors wide: a miss in under a million runs.
 _STANDARD_ERRORS = 5
 
-# Joining one row costs about as much as intersecting this many entries of an adjacency list.
-_LIST_ENTRIES_PER_ROW = 10
-
 
 @dataclass(frozen=True)
 class TriangleSample:
@@ -39,34 +37,38 @@ class TriangleSample:
 
 
 def sample_by_stride(graph: Graph, stride: int, seed: int = 0) -> TriangleSample:
-    """Check one random wedge in every ``stride`` of the graph's adjacency lists.
+    """Check each wedge at its lowest-ranked vertex with probability ``1 / stride``.
 
     Each triangle is exactly one such wedge, so the error does not grow when many triangles share a
-    vertex or an edge. The wedges that are passed over cost nothing. Where the stride is so short
-    that sampling would cost far more than the exact search, that is run instead, as stride 1.
+    vertex or an edge. Centres are drawn from the degree table and only their neighbours gathered;
+    all other edges are just scanned. Stride 1 finds every triangle.
     """
-    exact_cost = graph.edge_count + graph.wedge_count / _LIST_ENTRIES_PER_ROW
-    if stride == 1 or graph.wedge_count / stride > 2 * exact_cost:
-        found = store(triangles(graph).select("a", "b", "c"))
-        return TriangleSample(found.rows, found.count, 1)
-    probes = (
-        graph.adjacency.selectExpr("vertex AS a", "above", "posexplode(above) AS (i, b)")
+    edges, degrees = graph.listing
+    # A centre with fewer wedges than the stride is drawn in proportion, and then has one checked.
+    step = F.least(pair_count("degree"), F.lit(stride)).alias("step")
+    drawn = degrees.select("*", step).where(uniform(seed, "vertex") * stride < F.col("step"))
+    probes = materialize(
+        _higher_neighbors(edges, degrees, materialize(drawn), stride)
+        .selectExpr("*", "posexplode(above) AS (i, u)")
         .where("i + 1 < size(above)")
-        .selectExpr("*", f"explode(sequence(i + 1, size(above) - 1, {stride}L)) AS start")
-        .selectExpr("*", f"start + pmod(xxhash64({seed}, {stride}, a, b, start), {stride}) AS j")
+        .selectExpr("*", "explode(sequence(i + 1, size(above) - 1, step)) AS start")
+        .selectExpr("*", f"start + pmod(xxhash64({seed}, step, a, u, start), step) AS j")
         .where("j < size(above)")
-        .selectExpr("a", "b", "above[j] AS c")
+        .selectExpr("a", "u", "above[j] AS v")
     )
-    closed = graph.attach(probes, graph.adjacency, "b").where("array_contains(above_b, c)")
-    found = store(closed.select("a", "b", "c"))
+    asked = materialize(probes.groupBy("u", "v").count())
+    joined = materialize(lookup(edges, asked, ["u", "v"]).dropna().distinct())
+    closed = lookup(probes, joined, ["u", "v"], HotKeys(asked)).dropna()
+    found = store(closed.selectExpr("a", "u AS b", "v AS c"))
     return TriangleSample(found.rows, found.count, stride)
 
 
 def sample_at_least(graph: Graph, wanted: int, seed: int = 0) -> TriangleSample:
     """Sample ever more densely until ``wanted`` triangles turn up, or all have been found."""
-    stride = max(1, graph.wedge_count // (4 * wanted))
-    while (sample := sample_by_stride(graph, stride, seed)).count < wanted and sample.stride > 1:
-        stride = max(1, stride * max(sample.count, 1) // (2 * wanted))
+    # The first guess is one triangle for every two edges.
+    stride = max(1, graph.listing[1].agg(total("degree")).first()[0] // (4 * wanted))
+    while (sample := sample_by_stride(graph, stride, seed)).count < wanted and stride > 1:
+        stride = max(1, 3 * stride * max(sample.count, 1) // (4 * wanted))
     return sample
 
 
@@ -89,6 +91,7 @@ def estimate_vertex_triangles(graph: Graph, tolerance: float = 0.2, seed: int =
     ``sqrt(n * t * (s - 1))`` in all. A small pilot sample gives ``t`` for each band of degrees, and
     with it the widest safe stride: the denser the graph, the less of it is searched.
     """
+    graph = graph.without_repeats()
     sample = sample_at_least(graph, 2000, seed)
     if sample.stride > 1:
         bands = _scaled_counts(graph, sample).groupBy(F.expr(_DEGREE_BAND))
@@ -167,6 +170,26 @@ def estimate_graph_size(edges: DataFrame, tolerance: float = 0.05) -> DataFrame:
     )
 
 
+def _higher_neighbors(
+    edges: DataFrame, degrees: DataFrame, centres: DataFrame, stride: int
+) -> DataFrame:
+    """``(a, step, above)``: the neighbours that rank above each centre, in ascending order."""
+    hubs = HotKeys(degrees)
+    views = [f"{a}, degree_{a}, step_{a}, {b}, degree_{b}" for a, b in ("uv", "vu")]
+    around = (
+        lookup_each(edges, centres, "vertex", ["u", "v"], hot=hubs)
+        .selectExpr(f"stack(2, {', '.join(views)}) AS (a, degree_a, step, vertex, known)")
+        # Whatever ranks above a centre that was sure to be drawn is a centre too.
+        .where(f"step IS NOT NULL AND nvl(known >= degree_a, step < {stride})")
+    )
+    return (
+        lookup(around, degrees, ["vertex"], hubs)
+        .where("degree > degree_a OR degree = degree_a AND vertex > a")
+        .groupBy("a", "step")
+        .agg(F.sort_array(F.collect_set("vertex")).alias("above"))
+    )
+
+
 def _scaled_counts(graph: Graph, sample: TriangleSample) -> DataFrame:
     hits = corners(sample.rows).withColumn("weight", F.lit(float(sample.stride)))
     return (

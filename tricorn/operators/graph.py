@@ -8,9 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import pair_count, total
 from tricorn.operators.edges import ascending_edges, canonical_edges
-from tricorn.plans.scratch import Stored, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import HotKeys, lookup_each
 
 
@@ -25,11 +24,12 @@ class Graph:
     searches together. The other operators expect a single graph.
     """
 
-    def __init__(self, edges: DataFrame, scope: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, scope: Sequence[str] = (), listed: DataFrame | None = None):
         self.spark = edges.sparkSession
         self.scope = list(scope)
         self.labelled = "label" in edges.columns
         self._source = edges
+        self._listed = listed
 
     @classmethod
     def from_rows(
@@ -48,7 +48,7 @@ class Graph:
         others = [name for name in rows.columns if name not in ("u", "v")]
         edges = ascending_edges(canonical_edges(rows, src, dst, scope if label is None else others))
         if label is None:
-            return cls(edges.distinct(), scope)
+            return cls(edges.distinct(), scope, listed=edges)
         return cls(edges.groupBy(*scope, "u", "v").agg(label.alias("label")), scope)
 
     def with_edge_ids(self) -> Graph:
@@ -56,6 +56,12 @@ class Graph:
         edges = self.edges if "_edges" in vars(self) else self._source
         return Graph(edges.withColumn("label", F.monotonically_increasing_id()), self.scope)
 
+    def without_repeats(self) -> Graph:
+        """The same graph with its distinct edges as its ``listing``. Stored tables are shared."""
+        plain = Graph(self.edges, self.scope)
+        plain._edges, plain._degrees = self._edges, self._degrees
+        return plain
+
     @property
     def edges(self) -> DataFrame:
         return self._edges.rows
@@ -78,6 +84,16 @@ class Graph:
         """The vertices with too many edges for one task."""
         return HotKeys(self.degrees)
 
+    @cached_property
+    def listing(self) -> tuple[DataFrame, DataFrame]:
+        """Rows ``(u, v)`` that hold each edge at least once, and each vertex's ``degree`` in them.
+
+        For a graph made from raw rows these are those rows, which spares shuffling them.
+        """
+        if self._listed is None:
+            return self.edges.select(*self.scope, "u", "v"), self.degrees
+        return self._listed, self._count_ends(self._listed).rows
+
     def attach(self, rows: DataFrame, table: DataFrame, *ends: str) -> DataFrame:
         """Look up a stored per-vertex ``table`` for each of the vertex columns ``ends``.
 
@@ -99,7 +115,7 @@ class Graph:
             *(["label"] if self.labelled else []),
         )
 
-    @property
+    @cached_property
     def adjacency(self) -> DataFrame:
         """``(scope…, vertex, above[, labels])``: the higher-ranked neighbours, in rank order.
 
@@ -107,15 +123,6 @@ class Graph:
         among ``m`` edges no list is longer than ``sqrt(2m)``, and those of hubs are the shortest.
         Vertices of degree 1 are on no cycle and have no row.
         """
-        return self._adjacency.rows
-
-    @property
-    def wedge_count(self) -> int:
-        """The pairs within the adjacency lists: the candidates that a triangle search checks."""
-        return self._adjacency.metrics["wedges"]
-
-    @cached_property
-    def _adjacency(self) -> Stored:
         fields = ["degree_high", "high", *(["label"] if self.labelled else [])]
         lists = ["ranked.high AS above", *(["ranked.label AS labels"] if self.labelled else [])]
         ranked = (
@@ -126,8 +133,7 @@ class Graph:
             .groupBy(*self.scope, "low")
             .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked"))
         )
-        rows = ranked.selectExpr(*self.scope, "low AS vertex", *lists)
-        return store(rows, wedges=total(pair_count("size(above)")))
+        return materialize(ranked.selectExpr(*self.scope, "low AS vertex", *lists))
 
     @cached_property
     def _edges(self) -> Stored:
@@ -135,5 +141,8 @@ class Graph:
 
     @cached_property
     def _degrees(self) -> Stored:
-        ends = self.edges.selectExpr(*self.scope, "explode(array(u, v)) AS vertex")
+        return self._count_ends(self.edges)
+
+    def _count_ends(self, edges: DataFrame) -> Stored:
+        ends = edges.selectExpr(*self.scope, "explode(array(u, v)) AS vertex")
         return store(ends.groupBy(*self.scope, "vertex").agg(F.count("*").alias("degree")))
