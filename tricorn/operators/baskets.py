@@ -11,7 +11,7 @@ from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangles
 from tricorn.plans.ordering import top
 from tricorn.plans.scratch import materialize, store
-from tricorn.plans.skew import expand
+from tricorn.plans.skew import expand, lookup
 from tricorn.plans.tiles import tiled_pairs
 
 
@@ -62,12 +62,12 @@ def _triangles_over(graph: Graph, cutoff: float) -> DataFrame:
     """Each triangle once per edge heavier than ``cutoff``, found from that edge's smaller end."""
     heavy = graph.oriented().where(F.col("label") > cutoff)
     heavy = materialize(heavy.selectExpr("low AS vertex", "high AS b", "label AS ab"))
-    return (
-        expand(heavy, both_directions(graph.edges), ["vertex"], graph.hubs)
+    open_ends = (
+        expand(heavy, materialize(both_directions(graph.edges)), ["vertex"], graph.hubs)
         .withColumnsRenamed({"vertex": "a", "neighbor": "c", "label": "ac"})
         .select("*", *ordered_pair("b", "c"))
-        .join(graph.edges.withColumnRenamed("label", "bc"), ["u", "v"])
     )
+    return lookup(open_ends, graph.edges.withColumnRenamed("label", "bc"), ["u", "v"]).dropna()
 
 
 def _weighed(found: DataFrame) -> DataFrame:

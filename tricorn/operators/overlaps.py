@@ -18,7 +18,7 @@ def shared_items(pairs: DataFrame, items: DataFrame, item: str, hot: HotKeys) ->
     """``(u, v, item)`` for each item that both ends of a pair have.
 
     ``pairs`` is a stored table of distinct ``(u, v)`` with the ends' item counts ``size_u`` and
-    ``size_v``. ``items`` holds distinct ``(vertex, item)`` rows, and ``hot`` its hot vertices. Only
+    ``size_v``. ``items`` stores distinct ``(vertex, item)`` rows, with the hot vertices ``hot``. Only
     the end with fewer items is expanded and the other is probed, so a pair with a hub costs no
     more than its small end.
     """
@@ -26,8 +26,8 @@ def shared_items(pairs: DataFrame, items: DataFrame, item: str, hot: HotKeys) ->
         "if(size_u <= size_v, u, v) AS vertex", "if(size_u <= size_v, v, u) AS larger"
     )
     candidates = expand(sides, items, ["vertex"], hot)
-    probed = items.withColumnRenamed("vertex", "larger")
-    shared = candidates.join(probed, ["larger", item], "left_semi")
+    probed = items.selectExpr("vertex AS larger", item, "true AS shared")
+    shared = lookup(candidates, probed, ["larger", item]).where("shared")
     return shared.select(*ordered_pair("vertex", "larger"), item)
 
 
@@ -42,7 +42,7 @@ def pair_similarity(graph: Graph, proposals: DataFrame) -> DataFrame:
     pairs = lookup_each(proposals.select("u", "v").distinct(), sizes, "vertex", ["u", "v"])
     pairs = materialize(pairs.fillna(0))
 
-    links = both_directions(graph.edges.select("u", "v"))
+    links = materialize(both_directions(graph.edges.select("u", "v")))
     common = shared_items(pairs, links, "neighbor", graph.hubs)
     weights = graph.attach(common, graph.degrees, "neighbor").selectExpr(
         "u", "v", "1 / ln(degree_neighbor) AS weight"
