@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date, datetime, timedelta
 from itertools import combinations, count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import edge_text, file_states, frame, rows_of, write_text
 from tricorn.jobs.follow_tables import FollowTable, VertexTriangleTable
-from tricorn.operators.changes import daily_counts
-from tricorn.sources.lines import stream_lines
+from tricorn.operators.changes import daily_counts, touching
+from tricorn.sources import versioned
 from tricorn.sources.tables import SCHEMAS
 from tricorn.sources.versioned import VersionedTable
+from tricorn.streaming import bursts, growing
 from tricorn.streaming.bounded import BoundedEstimate
 from tricorn.streaming.bursts import BurstAlerts
 from tricorn.streaming.growing import CountByFile, DailyFollowTriangles, RunningCount
@@ -116,7 +119,7 @@ def test_a_triangle_can_come_and_go_from_day_to_day(spark):
 def test_each_run_counts_only_the_files_that_are_new(spark, tmp_path):
     def run():
         job = CountByFile(spark, f"{tmp_path}/state")
-        job.catch_up(stream_lines(spark, f"{tmp_path}/in"))
+        job.update(f"{tmp_path}/in")
         return rows_of(job.result())
 
     write_text(tmp_path / "in/a", edge_text([(1, 2), (2, 3)]))
@@ -208,3 +211,55 @@ def test_bounded_estimate_keeps_its_budget_in_any_order(spark, deliver, tmp_path
     at_once = make_job(spark, f"{tmp_path}/at-once")
     at_once.apply(at_once.prepare(frame(spark, edges)), 0)
     assert rows_of(at_once.result()) == rows_of(job.result())
+
+
+def test_the_edges_on_disk_stay_within_the_budget_over_restarts(spark, deliver, monkeypatch):
+    def run(number):
+        edges = frame(spark, combinations(range(30 * number, 30 * number + 30), 2))
+        job = deliver(lambda spark, folder: BoundedEstimate(spark, folder, budgets=[100]), edges)
+        return job, spark.read.parquet(f"{job.folder}/samples/*").dropna(subset="u").count()
+
+    for number in range(5):
+        job, stored = run(number)
+        assert 80 < stored <= 100 and not job.leftovers()
+
+    # Another process may not remove this one's last sample, and names it instead.
+    monkeypatch.setattr(versioned, "_written", set())
+    run(5)
+    job, stored = run(6)
+    [leftover] = job.leftovers()
+    assert stored - spark.read.parquet(leftover).dropna(subset="u").count() <= 100
+
+
+def test_each_file_has_one_row_even_if_it_is_empty_or_lands_in_parts(spark, tmp_path):
+    def update(name):
+        job = CountByFile(spark, f"{tmp_path}/{name}-state")
+        job.update(f"{tmp_path}/{name}")
+        return rows_of(job.result())
+
+    write_text(tmp_path / "plain/a", edge_text(combinations(range(3), 2)))
+    for name in ("b", "_SUCCESS"):
+        write_text(tmp_path / "plain" / name, "")
+    assert update("plain") == update("plain") == [("a", 3, 1, 1), ("b", 0, 0, 1)]
+
+    write_text(tmp_path / "parts/file_name=a/part-0", "1 2\n2 3\n")
+    update("parts")
+    write_text(tmp_path / "parts/file_name=a/part-1", "1 3\n")
+    assert update("parts") == [("a", 3, 1, 1)]
+
+
+def test_a_new_follower_of_a_hub_touches_a_handful_of_rows(spark):
+    edges = "u bigint, v bigint"
+    star = spark.range(1, 100_001).selectExpr("0L AS u", "id AS v")
+    stored = star.union(frame(spark, [(-1, 7), (-2, -1), (7, 8)], edges))
+    assert rows_of(touching(stored, frame(spark, [(-1, 0)], edges))) == [(-2, -1), (-1, 7), (0, 7)]
+
+
+@pytest.mark.parametrize(("module", "job"), [(growing, DailyFollowTriangles), (bursts, BurstAlerts)])
+def test_a_batch_reads_only_the_periods_of_its_events(spark, deliver, monkeypatch, module, job):
+    deliver(job, log(spark, event(1, 1, 2, 0), event(2, 5, 6, 30 * DAY)))
+    monkeypatch.setattr(module, "touching", spy := Mock(wraps=touching))
+    deliver(job, log(spark, event(3, 6, 7, 30 * DAY)))
+    stored = spy.call_args.args[0]
+    assert re.search(r"PartitionFilters: \[[^]]", stored._jdf.queryExecution().toString())
+    assert 5 in (smaller_ends := {row.u for row in stored.collect()}) and 1 not in smaller_ends

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import frame, rows_of
+from tricorn.sources import versioned
 from tricorn.sources.versioned import VersionedTable
 
 SCHEMA = "key string, value bigint"
@@ -12,7 +13,7 @@ SCHEMA = "key string, value bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+    return VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=3)
 
 
 def test_a_new_table_is_empty(table):
@@ -47,12 +48,13 @@ def test_a_half_written_version_does_not_count(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_snapshots_keep_reads_short_and_drop_only_this_run_s_folders(spark, tmp_path, keys):
+def test_merges_keep_reads_short_and_drop_only_this_run_s_folders(spark, tmp_path, monkeypatch, keys):
     rows = [(f"k{version}", version) for version in range(9)]
     VersionedTable(spark, str(tmp_path), SCHEMA, keys).merge(0, frame(spark, rows[:1], SCHEMA))
     [of_earlier_run] = tmp_path.iterdir()
+    monkeypatch.setattr(versioned, "_written", set())
 
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys, snapshot_every=2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys, fan_in=2)
     for version in range(1, 9):
         table.merge(version, frame(spark, [rows[version]], SCHEMA))
     assert rows_of(table.read()) == rows
@@ -63,3 +65,14 @@ def test_snapshots_keep_reads_short_and_drop_only_this_run_s_folders(spark, tmp_
     assert len(list(tmp_path.iterdir())) <= 5
     with pytest.raises(LookupError):
         table.read(before=4)
+
+
+def test_merging_recent_versions_keeps_their_deletions_and_leaves_old_rows_alone(spark, table):
+    table.merge(0, frame(spark, [("old", 1), ("gone", 2)], SCHEMA))
+    for version in range(1, 6):
+        row = ("gone", 0) if version == 3 else ("new", version)
+        table.merge(version, frame(spark, [row], SCHEMA), delete_where="value = 0")
+    assert rows_of(table.read()) == [("new", 5), ("old", 1)]
+    older, newer = sorted({file.rpartition("/")[0] for file in table.read().inputFiles()})
+    assert ("old",) in rows_of(spark.read.parquet(older).select("key"))
+    assert ("old",) not in rows_of(spark.read.parquet(newer).select("key"))

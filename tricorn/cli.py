@@ -20,7 +20,7 @@ from tricorn.queries import catalog
 from tricorn.session import build_session
 from tricorn.sources.folders import claim
 from tricorn.sources.formats import read_edge_list
-from tricorn.sources.lines import read_lines, stream_lines
+from tricorn.sources.lines import read_lines
 from tricorn.sources.tables import write_table
 from tricorn.streaming.growing import CountByFile
 
@@ -93,7 +93,7 @@ def _count_table(
 def _update(spark: SparkSession, source: str, state: str, quarantine: bool) -> dict[str, int]:
     """Add the edge files that have landed in a folder since the last update to a stored count."""
     job = CountByFile(spark, state, quarantine=quarantine)
-    job.catch_up(stream_lines(spark, source))
+    job.update(source)
     summary = job.result().selectExpr(
         "count(*) AS files",
         "zeroifnull(sum(new_edges)) AS edges",

@@ -17,7 +17,7 @@ from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import corners, triangles
 from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import lookup_each
+from tricorn.plans.skew import lookup, lookup_each
 from tricorn.plans.summaries import stacked
 
 # Bits of an edge label: the edge is in the graph before a change, and after it.
@@ -37,25 +37,53 @@ def timed_follows(events: DataFrame) -> DataFrame:
     return ascending_edges(canonical_edges(follows, keep=events.columns))
 
 
+def in_periods_of(batch: DataFrame, period: str) -> Column:
+    """A filter for the calendar periods that occur in a batch, by which a scan prunes partitions."""
+    return F.col(period).isin([value for (value,) in batch.select(period).distinct().collect()])
+
+
 def touching(
     rows: DataFrame, changed: DataFrame, ends: Sequence[str] = ("u", "v"), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The edge ``rows`` that share an end with a ``changed`` edge.
+    """The edge ``rows`` that can repeat a ``changed`` edge or form a triangle with one.
 
-    Every triangle with a changed edge lies among these, so the rest of a stored graph is only
-    scanned and, for a batch that is small enough to broadcast, never shuffled.
+    These are the rows at each changed edge's smaller end, and those that lead from its larger end
+    to a neighbour of a smaller one. So a new follower of a hub costs its own few edges. The stored
+    rows are scanned three times and, for a batch that is small enough to broadcast, never shuffled.
     """
-    vertices = changed.select(*scope, F.explode(F.array(*ends)).alias("vertex")).distinct()
-    marks = materialize(vertices.withColumn("near", F.lit(True)))
-    marked = lookup_each(rows, marks, "vertex", ends, scope)
-    return marked.where(" OR ".join(f"near_{end}" for end in ends)).select(*rows.columns)
+    first, second = ends
+    pairs = materialize(changed.select(*scope, *ends).distinct())
+
+    def vertices(edges: DataFrame) -> DataFrame:
+        return edges.select(*scope, F.explode(F.array(*ends)).alias("vertex"))
+
+    def at_either_end(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+        marks = materialize(chosen.distinct().withColumn("chosen", F.lit(True)))
+        marked = lookup_each(edges.select(*scope, *ends), marks, "vertex", ends, scope)
+        return marked.where(f"chosen_{first} OR chosen_{second}")
+
+    involved = materialize(vertices(pairs).distinct().withColumn("involved", F.lit(True)))
+    counted = lookup(vertices(rows), involved, [*scope, "vertex"]).where("involved")
+    degrees = materialize(counted.groupBy(*scope, "vertex").count())
+    in_order = f"zeroifnull(count_{first}) <= zeroifnull(count_{second})"
+    sides = lookup_each(pairs, degrees, "vertex", ends, scope)
+    small = sides.selectExpr(*scope, f"if({in_order}, {first}, {second}) AS vertex")
+    large = sides.selectExpr(*scope, f"if({in_order}, {second}, {first}) AS vertex")
+    near = vertices(at_either_end(stacked(rows, pairs), small))
+
+    parts = {"small": small, "large": large, "near": near}
+    listed = stacked(*[part.withColumn(role, F.lit(True)) for role, part in parts.items()])
+    roles = listed.groupBy(*scope, "vertex").agg(*[F.bool_or(role).alias(role) for role in parts])
+    needed = " OR ".join(f"small_{a} OR large_{a} AND near_{b}" for a, b in (ends, ends[::-1]))
+    marked = lookup_each(rows, materialize(roles), "vertex", ends, scope)
+    return marked.where(needed).select(*rows.columns)
 
 
 def vertex_changes(earlier: DataFrame, changed: DataFrame) -> DataFrame:
     """``(vertex, degree_change, gained, lost)`` for the vertices whose edges or triangles change.
 
-    Both inputs are ``(src, dst, live)``. ``earlier`` must hold at least the pairs that touch a
-    ``changed`` one. The old and the new graph are searched together, in one pass.
+    Both inputs are ``(src, dst, live)``. ``earlier`` must hold at least the pairs ``touching`` the
+    ``changed`` ones. The old and the new graph are searched together, in one pass.
     """
     states = canonical_edges(
         stacked(earlier.withColumnRenamed("live", "was"), changed),

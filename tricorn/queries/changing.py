@@ -9,7 +9,7 @@ from tricorn.jobs.follow_tables import FollowTable, VertexTriangleTable
 from tricorn.operators.changes import daily_counts
 from tricorn.plans.scratch import scratch_path
 from tricorn.queries.inputs import EDGE_LINES_CTE, FOLLOWER_GRAPH_CTE, triangles_cte
-from tricorn.sources.lines import restore_files, stream_lines
+from tricorn.sources.lines import restore_files
 from tricorn.sources.tables import read_table
 from tricorn.streaming.growing import CountByFile
 from tricorn.streaming.replay import batches_by_time
@@ -67,7 +67,7 @@ def incremental_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CountByFile(spark, scratch_path(spark, "count-by-file"), quarantine=True)
     for files in (lines.where(~is_newest), lines.where(is_newest)):
         restore_files(files, landing)
-        job.catch_up(stream_lines(spark, landing))
+        job.update(landing)
     return job.result()
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.plans.scratch import scratch_path
 from tricorn.queries.changing import FOLLOW_LOG_CTE
 from tricorn.queries.inputs import EDGE_LINES_CTE, FOLLOWER_GRAPH_CTE, PAIR_LINES_CTE
 from tricorn.sources.tables import read_table
@@ -18,8 +19,7 @@ from tricorn.streaming.replay import batches_by_hash, batches_by_time, replay
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of raw edge lines into a stored table of distinct undirected edges."""
-    job = EdgeIngest(spark, scratch_path(spark, "edge-ingest"))
-    return replay(job, batches_by_hash(read_table(spark, data_dir, "edge_lines")))
+    return replay(EdgeIngest, batches_by_hash(read_table(spark, data_dir, "edge_lines")))
 
 
 STREAM_EDGE_INGEST_SQL = f"""
@@ -28,8 +28,7 @@ WITH {EDGE_LINES_CTE} SELECT u, v, count(*) AS occurrences FROM listed GROUP BY
 
 def stream_closed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close wedges while pair lines are still arriving."""
-    job = ClosedPairStream(spark, scratch_path(spark, "closed-pairs"))
-    return replay(job, batches_by_hash(read_table(spark, data_dir, "pair_lines")))
+    return replay(ClosedPairStream, batches_by_hash(read_table(spark, data_dir, "pair_lines")))
 
 
 STREAM_CLOSED_PAIRS_SQL = f"WITH {PAIR_LINES_CTE} SELECT key AS pair, wedges FROM closed"
@@ -37,8 +36,7 @@ STREAM_CLOSED_PAIRS_SQL = f"WITH {PAIR_LINES_CTE} SELECT key AS pair, wedges FRO
 
 def stream_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an exact running triangle count while follows stream in."""
-    job = RunningCount(spark, scratch_path(spark, "running-count"))
-    return replay(job, batches_by_hash(read_table(spark, data_dir, "follow_edges")))
+    return replay(RunningCount, batches_by_hash(read_table(spark, data_dir, "follow_edges")))
 
 
 STREAM_TRIANGLE_COUNT_SQL = f"""
@@ -48,14 +46,14 @@ SELECT (SELECT count(*) FROM edges) AS edges, count(*) AS triangles FROM triangl
 
 def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a follow stream's triangles from at most 20,000 and at most 2,000,000 edges."""
-    job = BoundedEstimate(spark, scratch_path(spark, "estimate"), budgets=[20_000, 2_000_000])
+    job = partial(BoundedEstimate, budgets=[20_000, 2_000_000])
     return replay(job, batches_by_hash(read_table(spark, data_dir, "follow_edges")))
 
 
 def stream_live_vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every account's triangle count current under follows and unfollows in any order."""
     follows = read_table(spark, data_dir, "follow_edges")
-    job = LiveVertexTriangles(spark, scratch_path(spark, "live-triangles"), follows)
+    job = partial(LiveVertexTriangles, follows=follows)
     return replay(job, _event_batches(spark, data_dir))
 
 
@@ -71,8 +69,7 @@ USING (vertex)"""
 
 def stream_window_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles among each day's new follows, setting late events aside."""
-    job = DailyFollowTriangles(spark, scratch_path(spark, "daily-follows"))
-    return replay(job, _event_batches(spark, data_dir))
+    return replay(DailyFollowTriangles, _event_batches(spark, data_dir))
 
 
 _TIMED_FOLLOWS_CTE = """
@@ -94,7 +91,7 @@ FROM (SELECT day, count(*) FILTER (is_late) AS late_events FROM timed GROUP BY d
 
 def stream_burst_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when three accounts all link up within one hour."""
-    job = BurstAlerts(spark, scratch_path(spark, "bursts"), minutes=60)
+    job = partial(BurstAlerts, minutes=60)
     return replay(job, _event_batches(spark, data_dir))
 
 

@@ -38,6 +38,13 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the visible files of zero bytes in a folder, which Spark's readers pass over."""
+    file_system, pattern = locate(spark, f"{folder}/[!_.]*")
+    entries = file_system.globStatus(pattern) or []
+    return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
+
+
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Free the name ``folder``, keeping what it holds as a ``_replaced-…`` folder beside it.
 

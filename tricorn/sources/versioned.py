@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,15 @@ from pyspark.sql.types import StructType
 
 from tricorn.sources.folders import MARKER_OPTION, finished_children, locate
 
+# The folders that this run wrote, which are the only ones it may remove.
+_written: set[str] = set()
+
 
 class _Commit(NamedTuple):
+    """A folder that holds the net effect of the versions from ``first`` to ``version``."""
+
     version: int
-    is_snapshot: bool
+    first: int
     folder: str
 
 
@@ -24,10 +30,11 @@ class VersionedTable:
 
     Each version is a folder of its own that counts only once it is completely written, so a stop
     leaves the last complete state readable. Writing a version that exists does nothing, which makes
-    a replayed batch harmless. A version holds just its changed rows; after ``snapshot_every`` of
-    them the whole state is written once, so that reads stay short.
+    a replayed batch harmless. A version holds just its changed rows. Every ``fan_in`` of them are
+    merged, as are every ``fan_in`` such merges, so reads stay short and a row is seldom rewritten.
 
-    With ``keys``, a row replaces the earlier row of its key. Without, rows are only added.
+    With ``keys``, a row replaces the earlier row of its key. Without, rows are only added. A filter
+    on the ``partition`` column reads only that part of the table.
     """
 
     def __init__(
@@ -36,15 +43,17 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        snapshot_every: int = 16,
+        *,
+        partition: str | None = None,
+        fan_in: int = 8,
     ):
         self._spark = spark
         self._path = path
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._written: list[_Commit] = []
+        self._partition = [partition] if partition else []
+        self._fan_in = fan_in
 
     @property
     def version(self) -> int:
@@ -58,14 +67,7 @@ class VersionedTable:
 
         ``narrow`` may filter by key columns ahead of the shuffle that picks each key's latest row.
         """
-        commits = self._needed(before)
-        rows = self._scan(commits)
-        if narrow is not None:
-            rows = narrow(rows)
-        if self._keys and len(commits) > 1:
-            values = [name for name in (*self._columns, "_deleted") if name not in self._keys]
-            latest = [F.max_by(name, "_version").alias(name) for name in values]
-            rows = rows.groupBy(*self._keys).agg(*latest)
+        rows = self._net(self._needed(before), narrow)
         return rows.where("NOT _deleted").select(*self._columns)
 
     def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -75,8 +77,8 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged as ``version``, including those that delete their key."""
-        commits = [commit for commit in self._commits() if commit.version == version]
-        return self._scan(commits[:1]).select(*self._columns)
+        own = [commit for commit in self._commits() if commit.first == commit.version == version]
+        return self._net(own[:1]).select(*self._columns)
 
     def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert, update or delete ``rows`` as ``version``. Versions count up from 0."""
@@ -85,53 +87,76 @@ class VersionedTable:
             return
         if version > latest + 1:
             raise ValueError(f"{self._path} is at version {latest} and cannot take {version}")
-        self._write(version, rows, delete_where, is_snapshot=False)
-        if len(self._needed()) > self._snapshot_every:
-            self._snapshot(version, self.read())
+        self._write(version, version, rows, delete_where)
+        span = 1
+        while (version + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if len(recent := [c for c in self._needed() if c.version > version - span]) > 1:
+            merged = self._net(recent) if recent[0].first else self._net(recent).where("NOT _deleted")
+            self._write(version, recent[0].first, merged, "_deleted")
+        self.expire(version - 1)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content as of ``version``."""
-        if version > self.version:
-            self._snapshot(version, rows)
-
-    def _snapshot(self, version: int, rows: DataFrame) -> None:
-        """Write a snapshot, then drop what this object wrote before the snapshot it follows."""
-        previous = self._needed()[:1]
-        self._write(version, rows, "false", is_snapshot=True)
-        while previous and self._written[0] < previous[0]:
-            file_system, location = locate(self._spark, self._written.pop(0).folder)
+        if version > (previous := self.version):
+            self._write(version, 0, rows, "false")
+            self.expire(previous)
+
+    def expire(self, since: int) -> list[str]:
+        """Remove what this run wrote that no read of version ``since`` or later needs.
+
+        Returns the folders of earlier runs that are just as superseded, for their owner to remove.
+        """
+        needed = self._needed(since + 1)
+        stale = [c.folder for c in self._commits() if c.version < since and c not in needed]
+        foreign = [folder for folder in stale if folder not in _written]
+        for folder in _written.intersection(stale):
+            file_system, location = locate(self._spark, folder)
             file_system.delete(location, True)
+            _written.remove(folder)
+        return foreign
 
-    def _write(self, version: int, rows: DataFrame, deleted: str, *, is_snapshot: bool) -> None:
-        kind = "snapshot" if is_snapshot else "changes"
-        folder = f"{self._path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _write(self, version: int, first: int, rows: DataFrame, deleted: str) -> None:
+        folder = f"{self._path}/{version:012d}-{first:012d}-{uuid.uuid4().hex[:8]}"
         marked = rows.selectExpr(
             *self._columns, f"{version}L AS _version", f"({deleted}) IS TRUE AS _deleted"
-        )
-        marked.to(self._stored_schema).write.option(MARKER_OPTION, True).parquet(folder)
-        self._written.append(_Commit(version, is_snapshot, folder))
+        ).to(self._stored_schema)
+        if self._partition:
+            marked = marked.hint("rebalance", *self._partition)
+        marked.write.partitionBy(self._partition).option(MARKER_OPTION, True).parquet(folder)
+        _written.add(folder)
 
     def _commits(self) -> list[_Commit]:
-        found = {}
-        for name in finished_children(self._spark, self._path):
-            version, kind, _ = name.split("-")
-            found.setdefault((int(version), kind == "snapshot"), f"{self._path}/{name}")
-        return sorted(_Commit(*key, folder) for key, folder in found.items())
+        names = finished_children(self._spark, self._path)
+        return [_Commit(*map(int, name.split("-")[:2]), f"{self._path}/{name}") for name in names]
 
     def _needed(self, before: int | None = None) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        commits = self._commits()
-        end = commits[-1].version + 1 if commits else 0
-        end = end if before is None else min(end, before)
-        commits = [commit for commit in commits if commit.version < end]
-        start = max((commit for commit in commits if commit.is_snapshot), default=None)
-        needed = commits[commits.index(start) :] if start else commits
-        if len(needed) != end - (start.version if start else 0):
-            raise LookupError(f"{self._path} no longer has all it needs for version {end - 1}")
+        """The fewest folders that cover all versions ``before`` one, oldest first."""
+        widest = {commit.version: commit for commit in reversed(self._commits())}
+        version = max(widest, default=-1)
+        version, needed = version if before is None else min(version, before - 1), []
+        while version >= 0:
+            if version not in widest:
+                raise LookupError(f"{self._path} no longer has all it needs for version {version}")
+            needed.insert(0, widest[version])
+            version = widest[version].first - 1
         return needed
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return self._spark.range(0).select().to(self._stored_schema)
+    def _net(
+        self, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows of ``commits``, of each key only the latest, with their ``_deleted`` mark."""
         folders = [commit.folder for commit in commits]
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+        groups = [[folder] for folder in folders] if self._partition else [folders]
+        if commits:
+            reader = self._spark.read.schema(self._stored_schema)
+            rows = reduce(DataFrame.unionByName, [reader.parquet(*group) for group in groups])
+        else:
+            rows = self._spark.range(0).select().to(self._stored_schema)
+        if narrow is not None:
+            rows = narrow(rows)
+        if self._keys and len(commits) > 1:
+            values = [name for name in (*self._columns, "_deleted") if name not in self._keys]
+            latest = [F.max_by(name, "_version").alias(name) for name in values]
+            rows = rows.groupBy(*self._keys).agg(*latest)
+        return rows

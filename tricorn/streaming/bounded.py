@@ -33,11 +33,11 @@ class BoundedEstimate(StreamJob):
         super().__init__(spark, folder)
         self._first_levels = dict.fromkeys(budgets, 0)
         self._seed = seed
-        self._samples = VersionedTable(
-            spark, f"{folder}/samples", "edge_budget bigint, u bigint, v bigint, level bigint"
-        )
+        # Each budget has one row without an edge, which holds its lowest level.
+        samples = "edge_budget bigint, u bigint, v bigint, level bigint, lowest bigint"
+        self._samples = VersionedTable(spark, f"{folder}/samples", samples)
         self._estimates = VersionedTable(
-            spark, f"{folder}/estimates", "edge_budget bigint, lowest bigint, estimate bigint"
+            spark, f"{folder}/estimates", "edge_budget bigint, estimate bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,36 +45,45 @@ class BoundedEstimate(StreamJob):
         return ascending_edges(canonical_edges(stream)).withColumn("level", level)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        reached = self._estimates.read(before=version).select("edge_budget", "lowest").collect()
-        levels = dict(reached) or dict(self._first_levels)
-        offered = batch.select("*", _per_budget(levels)).where("level >= lowest").drop("lowest")
-        seen = materialize(self._samples.read(before=version).unionByName(offered).distinct())
-
-        counts = seen.groupBy("edge_budget", "level").count().collect()
-        for budget, lowest in levels.items():
-            sizes = {level: size for owner, level, size in counts if owner == budget}
-            levels[budget] = _fitting_level(sizes, budget, lowest)
-        fits = [f"edge_budget = {budget} AND level >= {level}" for budget, level in levels.items()]
-        self._samples.replace(version, seen.where(" OR ".join(fits)))
+        if version > self._samples.version:
+            self._samples.replace(version, self._resampled(batch))
+        self._samples.expire(version)
 
         found = triangle_count(Graph(self.samples(), ["edge_budget"]))
         scaled = F.sum("triangles") * F.pow(8.0, F.max("lowest") / _LEVELS_PER_HALVING)
-        estimates = (
-            stacked(self.spark.range(1).select(_per_budget(levels)), found)
-            .groupBy("edge_budget")
-            .agg(F.max("lowest").alias("lowest"), F.zeroifnull(F.floor(scaled)).alias("estimate"))
-        )
-        self._estimates.replace(version, estimates)
+        budgets = stacked(self._levels(), found).groupBy("edge_budget")
+        self._estimates.replace(version, budgets.agg(F.zeroifnull(F.floor(scaled)).alias("estimate")))
 
     def result(self) -> DataFrame:
         if self._estimates.version >= 0:
-            return self._estimates.read().drop("lowest")
+            return self._estimates.read()
         budgets = self.spark.range(1).select(_per_budget(self._first_levels))
         return budgets.selectExpr("edge_budget", "0L AS estimate")
 
     def samples(self) -> DataFrame:
         """``(edge_budget, u, v, level)``: the edges that each budget remembers."""
-        return self._samples.read()
+        return self._samples.read().where("lowest IS NULL").drop("lowest")
+
+    def leftovers(self) -> list[str]:
+        """The superseded sample folders of earlier processes, one each. They are safe to delete.
+
+        A sample is removed as soon as the next is stored, but only by the process that wrote it.
+        """
+        return self._samples.expire(self._samples.version)
+
+    def _levels(self) -> DataFrame:
+        return self._samples.read().select("edge_budget", "lowest").dropna()
+
+    def _resampled(self, batch: DataFrame) -> DataFrame:
+        levels = dict(self._levels().collect()) or dict(self._first_levels)
+        offered = batch.select("*", _per_budget(levels)).where("level >= lowest").drop("lowest")
+        seen = materialize(self.samples().unionByName(offered).distinct())
+        counts = seen.groupBy("edge_budget", "level").count().collect()
+        for budget, lowest in levels.items():
+            sizes = {level: size for owner, level, size in counts if owner == budget}
+            levels[budget] = _fitting_level(sizes, budget, lowest)
+        fits = [f"edge_budget = {budget} AND level >= {level}" for budget, level in levels.items()]
+        return stacked(seen.where(" OR ".join(fits)), self.spark.range(1).select(_per_budget(levels)))
 
 
 def _per_budget(levels: Mapping[int, int]) -> Column:

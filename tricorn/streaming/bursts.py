@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import ordered_triple
-from tricorn.operators.changes import timed_follows, touching
+from tricorn.operators.changes import in_periods_of, timed_follows, touching
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangles
 from tricorn.plans.scratch import materialize
 from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
-_LINKS = "slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_LINKS = "period int, slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 _ALERTS = "a bigint, b bigint, c bigint, closed_at timestamp_ntz"
 _TRIPLE = ["a", "b", "c"]
 _SIDES = ("ab", "ac", "bc")
 
+# Links are stored by period, so that a batch reads only the periods around its own events.
+_SLOTS_PER_PERIOD = 24
+
 
 class BurstAlerts(StreamJob):
     """Keeps ``(a, b, c, closed_at)``: when each triple first linked up within ``minutes``.
@@ -31,7 +34,7 @@ class BurstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 60):
         super().__init__(spark, folder)
         self._span = f"INTERVAL {minutes:d} MINUTES"
-        self._links = VersionedTable(spark, f"{folder}/links", _LINKS)
+        self._links = VersionedTable(spark, f"{folder}/links", _LINKS, partition="period")
         self._alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, _TRIPLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,10 +43,13 @@ class BurstAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         times = [F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at")]
-        self._links.merge(version, batch.groupBy("slot", "u", "v").agg(*times))
+        period = F.expr(f"int(slot div {_SLOTS_PER_PERIOD}) AS period")
+        self._links.merge(version, batch.groupBy(period, "slot", "u", "v").agg(*times))
 
-        arrived = _by_closing_slot(self._links.changes(version))
-        nearby = touching(_by_closing_slot(self._links.read()), arrived, scope=["slot"])
+        arrived = self._links.changes(version)
+        around = arrived.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").select(period)
+        stored = self._links.read().where(in_periods_of(around, "period"))
+        nearby = touching(_by_closing_slot(stored), _by_closing_slot(arrived), scope=["slot"])
         label = F.expr("(min(within) AS within, max(earlier) AS earlier) AS label")
         graph = Graph(nearby.groupBy("slot", "u", "v").agg(label), ["slot"])
         bursts = materialize(

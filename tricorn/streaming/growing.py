@@ -1,18 +1,17 @@
 """Exact counts for graphs that only gain edges.
 
-A batch is searched together with the stored edges that touch it, and only triangles with a new edge
-are added. So each triangle counts once, in the batch that completes it.
+A batch is searched together with the few stored edges that can close a triangle on it, and only
+triangles with a new edge are added. So each counts once, in the batch that completes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import total
-from tricorn.operators.changes import timed_follows, touching
+from tricorn.operators.changes import in_periods_of, timed_follows, touching
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.parsing import bad_lines, classify_edge_lines, parse_edges
@@ -20,22 +19,29 @@ from tricorn.operators.triangles import triangles
 from tricorn.plans.ordering import running_total
 from tricorn.plans.scratch import materialize
 from tricorn.plans.summaries import stacked
+from tricorn.sources.folders import empty_files
+from tricorn.sources.lines import stream_lines
 from tricorn.sources.tables import SCHEMAS
 from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
 
 def add_edges(
-    table: VersionedTable, version: int, arrived: DataFrame, scope: Sequence[str] = ()
+    table: VersionedTable, version: int, arrived: DataFrame, period: str | None = None
 ) -> DataFrame:
-    """Store the unseen ones among ``(scope…, u, v, origin)`` rows with ``u < v``.
+    """Store the unseen ones among ``([period,] u, v, origin)`` rows with ``u < v``.
 
-    Returns ``(scope…, origin, edges, triangles)`` with what each origin added. An edge belongs to
-    the first origin that lists it, and a triangle to the last origin of its new edges.
+    Returns ``([period,] origin, edges, triangles)`` with what each origin added. An edge belongs to
+    the first origin that lists it, and a triangle to the last origin of its new edges. Each value
+    of the ``period`` column is a graph of its own, and only those that arrived are read.
     """
+    scope = [period] if period else []
     rows = arrived.select(*scope, "u", "v", "origin")
     if version > 0:
-        rows = stacked(rows, touching(table.read(before=version), arrived, scope=scope))
+        stored = table.read(before=version)
+        if period:
+            stored = stored.where(in_periods_of(arrived, period))
+        rows = stacked(rows, touching(stored, arrived, scope=scope))
     label = F.expr("if(count(origin) = count(*), min(origin), NULL) AS label")
     graph = Graph(rows.groupBy(*scope, "u", "v").agg(label), scope)
     table.merge(version, graph.edges.where("label IS NOT NULL"))
@@ -80,9 +86,9 @@ class RunningCount(StreamJob):
 
 
 class CountByFile(StreamJob):
-    """Shows what each edge file added, for the ``stream_lines`` of a folder in which files land.
+    """Shows what each edge file added, for a folder in which files land.
 
-    Spark remembers which files it has read, so ``catch_up`` takes only new ones and does nothing
+    Spark remembers which files it has read, so ``update`` takes only new ones and does nothing
     without any. Files of one batch count in name order. A bad line fails the batch unless
     ``quarantine`` is set.
     """
@@ -96,6 +102,17 @@ class CountByFile(StreamJob):
             f"{folder}/files",
             "batch bigint, file_name string, new_edges bigint, new_triangles bigint",
         )
+        self._empty = VersionedTable(spark, f"{folder}/empty", "batch bigint, file_name string")
+
+    def update(self, source: str) -> None:
+        """Catch up on the folder ``source``. A file of zero bytes has no lines, but is noted too."""
+        self.catch_up(stream_lines(self.spark, source))
+        if names := empty_files(self.spark, source):
+            listed = self.spark.createDataFrame(pa.table({"file_name": names}))
+            unseen = listed.join(self._empty.read(), "file_name", "left_anti")
+            if not unseen.isEmpty():
+                noted = unseen.withColumn("batch", F.lit(self._files.version))
+                self._empty.merge(self._empty.version + 1, noted)
 
     def rejects(self, stream: DataFrame) -> DataFrame | None:
         if not self._quarantine:
@@ -114,9 +131,12 @@ class CountByFile(StreamJob):
         self._files.merge(version, files.withColumn("batch", F.lit(version)))
 
     def result(self) -> DataFrame:
+        """One row for each file, also if its parts came in several batches."""
+        sums = [total(name).alias(name) for name in ("new_edges", "new_triangles")]
+        parts = stacked(self._files.read(), self._empty.read())
+        files = parts.groupBy("file_name").agg(*sums, F.max("batch").alias("batch"))
         order = ["batch", "file_name"]
-        files = running_total(self._files.read(), F.col("new_triangles"), order, "total_triangles")
-        return files.drop("batch")
+        return running_total(files, F.col("new_triangles"), order, "total_triangles").drop("batch")
 
 
 class DailyFollowTriangles(StreamJob):
@@ -129,7 +149,9 @@ class DailyFollowTriangles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24):
         super().__init__(spark, folder)
         self._is_late = f"received_at - event_at > INTERVAL {late_after_hours:d} HOURS"
-        self._edges = VersionedTable(spark, f"{folder}/edges", "day date, u bigint, v bigint")
+        self._edges = VersionedTable(
+            spark, f"{folder}/edges", "day date, u bigint, v bigint", partition="day"
+        )
         self._late = VersionedTable(spark, f"{folder}/late", SCHEMAS["follow_events"], ["event_id"])
         self._days = VersionedTable(
             spark, f"{folder}/days", "day date, edges bigint, triangles bigint, late_events bigint"
@@ -146,7 +168,7 @@ class DailyFollowTriangles(StreamJob):
         self._late.merge(version, late.join(known, "event_id", "left_anti"))
         parts = stacked(
             self._days.read(before=version),
-            add_edges(self._edges, version, batch.where("NOT is_late"), ["day"]),
+            add_edges(self._edges, version, batch.where("NOT is_late"), "day"),
             self._late.changes(version).selectExpr("date(event_at) AS day", "1 AS late_events"),
         )
         sums = [total(name).alias(name) for name in ("edges", "triangles", "late_events")]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.plans.scratch import scratch_path
@@ -26,10 +26,11 @@ def batches_by_time(rows: DataFrame, column: str, count: int = 3) -> list[DataFr
     return [rows.where(batch == number) for number in range(count)]
 
 
-def replay(job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:
-    """Land each batch in a folder, restart the job to catch up on it, and return its result."""
-    landing = scratch_path(job.spark, "landing")
+def replay(make_job: Callable[[SparkSession, str], StreamJob], batches: Sequence[DataFrame]) -> DataFrame:
+    """Land each batch in a folder, start a new job on the same state to catch up, and give the result."""
+    spark = batches[0].sparkSession
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
     for batch in batches:
         batch.write.mode("append").parquet(landing)
-        job.catch_up(job.spark.readStream.schema(batch.schema).parquet(landing))
-    return job.result()
+        make_job(spark, state).catch_up(spark.readStream.schema(batch.schema).parquet(landing))
+    return make_job(spark, state).result()
