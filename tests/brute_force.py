@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, count
+from operator import or_
 
 
 class SmallGraph:
@@ -68,6 +70,23 @@ class SmallGraph:
         triangles = Counter(names[a] for a, _, _ in self.triangles)
         return [(n, size, edges[n], triangles[n]) for n, size in Counter(names.values()).items()]
 
+    def maximal_cliques(self) -> list[tuple]:
+        cliques, found = {frozenset(triangle) for triangle in self.triangles}, []
+        while cliques:
+            extensions = {c: set.intersection(*(self.around[v] for v in c)) for c in cliques}
+            found += [sorted(clique) for clique in cliques if not extensions[clique]]
+            cliques = {c | {v} for c in cliques for v in extensions[c] if v > max(c)}
+        return [(",".join(map(str, members)), len(members)) for members in found]
+
+    def pairs_within(self) -> list[int]:
+        """The connected pairs within 1, 2, … hops, up to the largest distance."""
+        reach, totals = {v: 1 << n for n, v in enumerate(self.around)}, [0]
+        while True:
+            reach = {v: reduce(or_, (reach[n] for n in self.around[v]), reach[v]) for v in reach}
+            totals.append(sum(bits.bit_count() - 1 for bits in reach.values()) // 2)
+            if totals[-1] == totals[-2]:
+                return totals[1:-1]
+
     def triangle_communities(self) -> list[tuple]:
         links = (pair for t in self.triangles for pair in combinations(combinations(t, 2), 2))
         names = SmallGraph(links).components()

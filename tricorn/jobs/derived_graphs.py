@@ -1,4 +1,4 @@
-"""Jobs that store a smaller or better-behaved graph as an edge list that the counts can read.
+"""Jobs that store a graph derived from another as an edge list that the counts can read.
 
 An existing ``output`` is refused unless ``replace`` is set.
 """
@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tricorn.functions.numbers import total
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.estimates import sample_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.relabelling import degree_ranks, relabel
+from tricorn.operators.rewiring import rewire
 from tricorn.operators.ties import backbone
-from tricorn.operators.triangles import graph_size
-from tricorn.plans.scratch import materialize
+from tricorn.operators.triangles import edge_support, graph_size, triangle_count
+from tricorn.plans.scratch import materialize, store
 from tricorn.sources.folders import claim
 from tricorn.sources.formats import write_edge_list
 from tricorn.sources.tables import write_table
@@ -40,6 +42,23 @@ def store_backbone(graph: Graph, output: str, *, replace: bool = False) -> DataF
     return kept
 
 
+def store_rewired(graph: Graph, output: str, *, seed: int = 0, replace: bool = False) -> DataFrame:
+    """Store a random graph of the same degrees as ``edges``, and both triangle counts as ``counts``.
+
+    Returns its edges as ``(u, v, in_original, support)``.
+    """
+    claim(graph.spark, [output], replace=replace)
+    drawn = store(edge_support(rewire(graph, seed=seed)), sides=total("support"))
+    write_edge_list(drawn.rows, f"{output}/edges")
+    counts = triangle_count(graph).selectExpr(
+        "triangles AS original_triangles", f"{drawn.metrics['sides'] // 3}L AS rewired_triangles"
+    )
+    write_table(counts, f"{output}/counts")
+    original = graph.edges.selectExpr("u", "v", "true AS known")
+    compared = drawn.rows.join(original, ["u", "v"], "left")
+    return compared.selectExpr("u", "v", "known IS NOT NULL AS in_original", "support")
+
+
 def store_edge_sample(
     rows: DataFrame, output: str, one_in: int, *, seed: int = 0, replace: bool = False
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.jobs.derived_graphs import store_edge_sample
-from tricorn.operators import estimates
+from tricorn.jobs.derived_graphs import store_edge_sample, store_rewired
+from tricorn.operators import distances, estimates
 from tricorn.operators.edges import canonical_edges
 from tricorn.plans.scratch import scratch_path
 from tricorn.plans.summaries import one_row
@@ -39,6 +39,16 @@ def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_graph_size(canonical_edges(listed_edges(spark, data_dir)))
 
 
+def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many pairs of accounts lie within each number of hops."""
+    return distances.degrees_of_separation(follower_graph(spark, data_dir))
+
+
+def rewired_triangle_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewire the follower graph at random, keeping all degrees, and count what triangles remain."""
+    return store_rewired(follower_graph(spark, data_dir), scratch_path(spark, "rewired"))
+
+
 def sample_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 1,000 of the follower graph's triangles uniformly at random."""
     return estimates.sample_triangles(follower_graph(spark, data_dir), size=1000)
