@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from tests.brute_force import SmallGraph
 from tests.odd_tables import odd_tables, write_tables
+from tests.result_schemas import RESULT_SCHEMAS
 from tests.support import assert_same_rows, rows_of, tables_in
 from tricorn.queries import catalog
 from tricorn.queries.edges_and_wedges import PARSE_EDGES_SQL
@@ -30,6 +31,7 @@ BRUTE_FORCE = {
     "k_truss": lambda graph: [(*edge, n) for edge, n in graph.k_truss(4).support.items()],
     "truss_decomposition": lambda graph: [(*edge, k) for edge, k in graph.trussness().items()],
     "core_numbers": lambda graph: graph.core_numbers().items(),
+    "maximal_cliques": SmallGraph.maximal_cliques,
     "component_triangles": SmallGraph.component_sizes,
     "triangle_communities": SmallGraph.triangle_communities,
     "structural_clusters": SmallGraph.structural_clusters,
@@ -42,16 +44,16 @@ class Tables:
     """A folder of tables. Queries on it run side by side, since each leaves most cores idle."""
 
     def __init__(self, spark: SparkSession, folder: Path, pool: ThreadPoolExecutor):
-        def run(name: str) -> tuple[list[str], list[tuple]]:
+        def run(name: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             result = QUERIES[name](spark, str(folder))
-            return result.columns, rows_of(result)
+            return result.dtypes, rows_of(result)
 
         self._results = {name: pool.submit(run, name) for name in reversed(QUERIES)}
         self.sql = tables_in(folder).execute
         self.graph = SmallGraph(self.sql("FROM follow_edges").fetchall())
 
-    def columns(self, name: str) -> list[str]:
-        return self._results[name].result()[0]
+    def columns(self, name: str) -> dict[str, str]:
+        return dict(self._results[name].result()[0])
 
     def rows(self, name: str) -> list[tuple]:
         return self._results[name].result()[1]
@@ -69,10 +71,15 @@ def tables(request, spark, cramped, data_root, tmp_path_factory) -> Iterator[Tab
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("name", RESULT_SCHEMAS)
+def test_query_has_its_promised_columns_and_types(tables, name):
+    assert ", ".join(map(" ".join, tables.columns(name).items())) == RESULT_SCHEMAS[name]
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(tables, name):
     expected = tables.sql(SQL[name])
-    assert tables.columns(name) == [column[0] for column in expected.description]
+    assert list(tables.columns(name)) == [column[0] for column in expected.description]
     assert_same_rows(tables.rows(name), expected.fetchall())
 
 
@@ -139,6 +146,22 @@ def test_sampled_triangles_are_distinct_triangles(tables):
     assert len({row[1:] for row in rows} & tables.graph.triangles) == size
 
 
+def test_separation_is_within_five_percent_of_all_pairs(tables):
+    exact, rows = tables.graph.pairs_within(), tables.rows("degrees_of_separation")
+    assert rows[:1] == list(enumerate(exact[:1], 1)) and len(rows) <= len(exact)
+    assert [pairs for _, pairs in rows] == sorted(pairs for _, pairs in rows)
+    for hops, row in enumerate(rows, 1):
+        assert row == (hops, pytest.approx(exact[hops - 1], abs=0.05 * exact[-1]))
+    assert not rows or exact[len(rows) - 1] >= 0.99 * exact[-1]
+
+
+def test_the_rewired_graph_is_simple_and_keeps_every_degree(tables):
+    rows = tables.rows("rewired_triangle_baseline")
+    drawn = SmallGraph(rows)
+    assert drawn.degree == tables.graph.degree
+    assert rows == sorted((*e, e in tables.graph.edges, n) for e, n in drawn.support.items())
+
+
 def test_every_account_is_scored(tables):
     accounts = tables.sql("SELECT account_id FROM accounts ORDER BY 1").fetchall()
     expected = [(i, tables.graph.corners[i], i % 5 == 0) for (i,) in accounts]

@@ -1,4 +1,4 @@
-"""The sample graph of FIXTURES.md gives the values listed there."""
+"""A small sample graph with four triangles, through all three counting jobs."""
 
 from __future__ import annotations
 
