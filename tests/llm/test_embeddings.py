@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 
 from tests.llm import support
 from tests.llm.support import any_order, frame, least_reachable, records, tuples
-from tricorn.llm import queries
+from tricorn.llm import cells, queries
 from tricorn.llm.embeddings import GraphSettings, embedding_classes
 from tricorn.llm.pruned_graph import PrunedGraph
 
@@ -36,7 +37,7 @@ def plain_classes(vectors):
 
 def test_the_query_matches_brute_force(spark, data_root):
     folder = data_root / "sf0.001"
-    vectors = [row[1] for row in sorted(support.stored(folder, "embeddings", "vec_id", "embedding"))]
+    _, vectors = zip(*sorted(support.stored(folder, "embeddings", "vec_id", "embedding")))
     result = queries.embedding_near_duplicates(spark, str(folder)).drop("audited_recall")
     assert sorted(tuples(result)) == plain_classes(np.array(vectors))
 
@@ -55,6 +56,21 @@ def test_shards_and_a_tiled_crowd_give_no_false_link_and_high_recall(spark):
     assert all(0 < len(row["neighbours"]) <= 3 * 16 for row in records(found.graph))
 
 
+def test_cells_are_divided_level_by_level_but_a_crowd_stays_together(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_FAN_OUT", 8)
+    vectors = planted(seed=3, loners=2000, pairs=0, crowd=1000)
+    rows = [(n, vector, n / len(vectors)) for n, vector in enumerate(vectors.tolist())]
+    nodes = frame(spark, rows, "node bigint, vector array<double>, draw double")
+    members, own = defaultdict(set), {}
+    for row in records(cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)):
+        members[row["cell"]].add(row["node"])
+        own[row["node"]] = row["cells"]
+    crowd = {row[0] for row in plain_classes(vectors) if row[1]}
+    assert all(len(own[n]) == 2 and n in members[own[n][1]] for n in range(len(vectors)))
+    assert len(members) > 8 and any(crowd <= cell for cell in members.values())
+    assert all(len(cell) <= 200 or len(cell & crowd) > len(cell) / 2 for cell in members.values())
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = planted(seed=1, loners=500, pairs=500, crowd=0)
     weak = GraphSettings(shard_size=100, overlap=1, beam=8)

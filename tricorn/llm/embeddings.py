@@ -20,19 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import total, uniform
+from tricorn.functions.numbers import uniform
 from tricorn.llm.batches import bounds_of
+from tricorn.llm.cells import overlapping_cells
 from tricorn.llm.classes import with_class_leaders
-from tricorn.llm.pruned_graph import PrunedGraph, nearest_centres, padded_lists, spherical_means
+from tricorn.llm.pruned_graph import PrunedGraph, padded_lists
 from tricorn.llm.sharing import share
+from tricorn.llm.vectors import by_length, unit_vectors
 from tricorn.operators.components import merged_roots
 from tricorn.plans.scratch import Stored, materialize, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.summaries import stacked
 from tricorn.plans.tiles import tiled
 from tricorn.session import SHUFFLE_PARTITIONS
 
-_TILE = ["length", "cell", "low", "high"]
-_SAMPLED_PER_CELL = 32
+_TILE = ["cell", "low", "high"]
 
 # The search also expands nodes this far below the threshold, which bridges gaps within the range.
 _SLACK = 0.02
@@ -43,14 +45,13 @@ class GraphSettings:
     """How the index is built, searched and audited. No setting limits a vector's links."""
 
     shard_size: int = 2048
-    """The intended number of nodes in a cell. One of over twice that is cut into tiles."""
+    """The intended number of nodes in a cell. A crowd of over twice that is cut into tiles."""
     overlap: int = 3
     degree: int = 16
     beam: int = 16
     alpha: float = 1.2
-    sample_values: int = 1 << 24
-    """Centres are fitted on a sample of vectors with about this many components at most."""
     audit_queries: int = 2000
+    """About how many nodes are broadcast and compared with all others."""
     min_recall: float = 0.95
 
 
@@ -90,18 +91,14 @@ def embedding_classes(
             .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
             .withColumns({"node": F.monotonically_increasing_id(), "draw": uniform(0, "vector")})
         )
-        nodes = store(distinct, values=total(F.size("vector")))
+        nodes = store(distinct)
         graph, found, recall = _audited_search(nodes, threshold, settings)
-        links = found.where("node <> root").selectExpr("node AS u", "root AS v")
-        leaders = with_class_leaders(nodes.rows.select("node", "first"), links)
-        judged = nodes.rows.join(leaders.drop("first"), "node").join(_link_counts(found), "node", "left")
-        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-        judged = keep(store(judged.select("vector", "copies", n_links, "leader"))).rows
+        judged = keep(store(_judged(nodes.rows, found))).rows
         named = nodes.rows.selectExpr("node", "first AS vec_id").join(graph, "node")
         graph = keep(store(named)).rows
     hot = HotKeys(judged.select("vector", "copies"))
     linkable = lookup(rows.dropna(subset="vector"), judged, ["vector"], hot)
-    classes = linkable.unionByName(rows.where("vector IS NULL"), allowMissingColumns=True).selectExpr(
+    classes = stacked(linkable, rows.where("vector IS NULL")).selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
         "nvl(leader, vec_id) AS component_id",
@@ -110,17 +107,27 @@ def embedding_classes(
     return EmbeddingClasses(classes, graph, recall)
 
 
+def _judged(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``(vector, copies, n_links, leader)`` for each node."""
+    links = found.where("node <> root").selectExpr("node AS u", "root AS v")
+    leaders = with_class_leaders(nodes.select("node", "first"), links)
+    return (
+        nodes.join(leaders.drop("first"), "node")
+        .join(_link_counts(found), "node", "left")
+        .selectExpr("vector", "copies", "zeroifnull(links) + copies - 1 AS n_links", "leader")
+    )
+
+
 def _audited_search(
     nodes: Stored, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float]:
     """The graph, the ``(node, root, links)`` found in each tile, and the audited recall."""
-    centres = _fit_centres(nodes, settings)
     truth = materialize(_true_link_counts(nodes, threshold, settings.audit_queries))
     while True:
-        graph, found = _search(nodes.rows, centres, threshold, settings)
+        graph, found = _search(nodes.rows.drop("first"), threshold, settings)
         audited = _link_counts(found.join(F.broadcast(truth), "node", "left_semi"))
-        shares = truth.join(audited, "node", "left").agg(F.expr("avg(zeroifnull(links) / true_links)"))
-        recall = shares.fillna(1.0).first()[0]
+        share = F.expr("nvl(avg(zeroifnull(links) / true_links), 1)")
+        recall = truth.join(audited, "node", "left").agg(share).first()[0]
         if recall >= settings.min_recall:
             return graph, found, recall
         if settings.beam > 4 * settings.shard_size:
@@ -128,32 +135,14 @@ def _audited_search(
         settings = replace(settings, overlap=settings.overlap + 2, beam=2 * settings.beam)
 
 
-def _fit_centres(nodes: Stored, settings: GraphSettings) -> dict[int, np.ndarray]:
-    """Cell centres for each vector length in the sample. Any other length has a single cell."""
-    wanted = _SAMPLED_PER_CELL * settings.overlap / settings.shard_size
-    rate = min(1, wanted, settings.sample_values / max(nodes.metrics["values"], 1))
-    sample = nodes.rows.where(F.col("draw") < rate).select("vector", "draw").toArrow()
-    centres = {}
-    for _, units in _unit_vectors(sample.sort_by("draw")["vector"].combine_chunks()):
-        cells = round(len(units) / rate * settings.overlap / settings.shard_size)
-        if cells > settings.overlap:
-            centres[units.shape[1]] = spherical_means(units.astype(np.float32), cells)
-    return centres
-
-
 def _search(
-    nodes: DataFrame, centres: dict[int, np.ndarray], threshold: float, settings: GraphSettings
+    nodes: DataFrame, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame]:
-    spark = nodes.sparkSession
-    shared, partitions = share(spark, centres), SHUFFLE_PARTITIONS.get(spark)
-
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        return _cells(vectors, shared.value, settings.overlap)
-
-    placed = materialize(nodes.drop("first").withColumn("cells", cells("vector")))
-    members = placed.selectExpr("*", "size(vector) AS length", "explode(cells) AS cell")
-    tiles = tiled(members, ["length", "cell"], "draw", 2 * settings.shard_size)
+    partitions = SHUFFLE_PARTITIONS.get(nodes.sparkSession)
+    # Centres that are at most twice the threshold's angle apart lie in the same crowd.
+    together = math.cos(2 * math.acos(max(threshold, 0)))
+    members = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
+    tiles = tiled(members, ["cell"], "draw", 2 * settings.shard_size)
     graph = materialize(
         tiles.where("low = high")
         .repartition(partitions, *_TILE)
@@ -182,41 +171,20 @@ def _true_link_counts(nodes: Stored, threshold: float, queries: int) -> DataFram
     """``(node, true_links)`` by brute force, for those of about ``queries`` nodes that have any."""
     drawn = nodes.rows.where((1 - F.col("draw")) * nodes.count <= queries)
     sample = drawn.select("node", "vector").toArrow()
-    by_length = {
+    asking = {
         units.shape[1]: (sample["node"].to_numpy()[rows], units)
-        for rows, units in _unit_vectors(sample["vector"].combine_chunks())
+        for rows, units in by_length(sample["vector"])
     }
-    shared = share(nodes.rows.sparkSession, by_length)
+    shared = share(nodes.rows.sparkSession, asking)
     counted = nodes.rows.mapInArrow(
         lambda batches: _compare_all(batches, shared.value, threshold), "node bigint, links bigint"
     )
     return _link_counts(counted).toDF("node", "true_links")
 
 
-def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each vector length, the rows that have it and their unit vectors in double precision."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _cells(vectors: pa.Array, centres: dict[int, np.ndarray], overlap: int) -> pa.Array:
-    cells = [[0]] * len(vectors)
-    for rows, units in _unit_vectors(vectors):
-        if (own := centres.get(units.shape[1])) is not None:
-            nearest = nearest_centres(units.astype(np.float32), own, overlap)
-            for row, chosen in zip(rows.tolist(), nearest.tolist()):
-                cells[row] = chosen
-    return pa.array(cells, pa.list_(pa.int64()))
-
-
 def _build(tile: pa.Table, settings: GraphSettings) -> pa.Table:
     tile = tile.sort_by("draw")
-    [(_, units)] = _unit_vectors(tile["vector"].combine_chunks())
+    units = unit_vectors(tile["vector"])
     graph = PrunedGraph.build(units, settings.degree, settings.beam, settings.alpha)
     nodes, used = tile["node"].to_numpy(), graph.neighbours < graph.none
     bounds = bounds_of(used.sum(axis=1)).astype(np.int32)
@@ -233,8 +201,9 @@ def _link_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     root, links = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
     if indexed:
         close = _verified(tile, indexed, queries, threshold, beam)
-        cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1)
-        cell = tile["cell"][0].as_py()
+        cell, listed = tile["cell"][0].as_py(), tile["cells"].combine_chunks()
+        owner = listed.value_parent_indices().to_numpy()
+        cells = padded_lists(owner, listed.flatten().to_numpy(), len(nodes), cell)
         for row in np.flatnonzero(close.any(axis=1)):
             query, partners = queries[row], np.flatnonzero(close[row])
             # A pair that shares several cells belongs to the first, so that it counts once.
@@ -250,7 +219,7 @@ def _verified(
     tile: pa.Table, indexed: int, queries: np.ndarray, threshold: float, beam: int
 ) -> np.ndarray:
     """Which of the first ``indexed`` rows each query links to. A pair is marked only once."""
-    [(_, units)] = _unit_vectors(tile["vector"].combine_chunks())
+    units = unit_vectors(tile["vector"])
     lists = tile["neighbours"][:indexed].combine_chunks()
     targets = pc.index_in(lists.flatten(), tile["node"][:indexed])
     sources = lists.value_parent_indices().filter(targets.is_valid()).to_numpy()
@@ -260,7 +229,8 @@ def _verified(
     among_themselves = queries.size and queries[0] < indexed
     homes = queries if among_themselves else None
     close = np.zeros((len(queries), indexed), dtype=bool)
-    for row, found in enumerate(graph.range_search(units[queries], threshold - _SLACK, beam, homes)):
+    proposed = graph.range_search(units[queries], threshold - _SLACK, beam, homes)
+    for row, found in enumerate(proposed):
         close[row, found] = units[found] @ units[queries[row]] >= threshold
     return np.tril(close | close.T, -1) if among_themselves else close
 
@@ -272,7 +242,7 @@ def _compare_all(
 ) -> Iterator[pa.RecordBatch]:
     for block in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
         nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-        for rows, units in _unit_vectors(block["vector"]):
+        for rows, units in by_length(block["vector"]):
             asking, vectors = queries.get(units.shape[1], (nodes[:0], units[:0]))
             close = (vectors @ units.T >= threshold) & (asking[:, None] != nodes[rows])
             links = close @ copies[rows]

@@ -11,28 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 
 from tricorn.llm.batches import owners, run_starts
+from tricorn.llm.vectors import nearest_centres, spherical_means
 
 _BATCH = 256
 _MEDOIDS = 8
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector the numbers of its ``count`` nearest centres, or of all, in rising order."""
-    count, step = min(count, len(centres)), max(1, (1 << 20) // len(centres))
-    parts = (vectors[start : start + step] @ -centres.T for start in range(0, len(vectors), step))
-    return np.vstack([np.sort(np.argpartition(part, count - 1)[:, :count]) for part in parts])
-
-
-def spherical_means(vectors: np.ndarray, count: int, passes: int = 5) -> np.ndarray:
-    """Up to ``count`` unit centres by Lloyd's algorithm, starting from the first vectors."""
-    centres = vectors[:count]
-    for _ in range(passes):
-        sums = 1e-3 * centres
-        np.add.at(sums, nearest_centres(vectors, centres, 1)[:, 0], vectors)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
 def padded_lists(sources: np.ndarray, targets: np.ndarray, rows: int, none: int) -> np.ndarray:
     """Edges as a matrix with each source's targets in its row."""
     order = np.argsort(sources, kind="stable")
@@ -80,10 +64,10 @@ class PrunedGraph:
             fresh = self._similarities(offered, queries[rows])
             fresh[seen[rows[:, None], offered]] = -np.inf
             seen[rows[:, None], offered] = True
-            merged = [np.hstack(two) for two in ((nodes, offered), (scores, fresh), (pending, fresh))]
-            own = np.arange(len(rows))
-            best = np.argsort(-merged[1])[:, :beam] + merged[1].shape[1] * own[:, None]
-            nodes, scores, pending = (values.take(best) for values in merged)
+            nodes, own = np.hstack([nodes, offered]), np.arange(len(rows))
+            scores, pending = np.hstack([scores, fresh]), np.hstack([pending, fresh])
+            best = np.argsort(-scores)[:, :beam] + scores.shape[1] * own[:, None]
+            nodes, scores, pending = nodes.take(best), scores.take(best), pending.take(best)
 
             choice = (own, pending.argmax(axis=1))
             going = pending[choice] > -np.inf
@@ -173,5 +157,6 @@ class PrunedGraph:
                     chosen[rows, column] = True
                     room[rows] -= 1
                     to_chosen[rows] = np.minimum(to_chosen[rows], between[rows, column])
+            kept = np.sort(np.where(chosen, offered, self.none))
             self.neighbours[own] = self.none
-            self.neighbours[own, :degree] = np.sort(np.where(chosen, offered, self.none))[:, :degree]
+            self.neighbours[own, :degree] = kept[:, :degree]
