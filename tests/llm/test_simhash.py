@@ -35,7 +35,7 @@ def plain_classes(rows, width=4, distance=4):
 def odd_corpus():
     drifting = [" ".join(prose(1, 600).split()[start : start + 400]) for start in range(0, 120, 3)]
     texts = [*ODD_TEXTS, *drifting, *[prose(2, 30)] * 20, prose(2, 30).upper(), "two words"]
-    return [*enumerate(texts, -3), (None, prose(2, 30)), (None, "alone"), (500, "twice"), (500, "twice")]
+    return [*enumerate(texts, -3), (None, prose(2, 30)), (None, "alone"), *[(500, "twice")] * 2]
 
 
 def walks(seed, starts, steps):
@@ -95,6 +95,14 @@ def test_every_close_pair_meets_in_a_leaf_where_one_of_them_resides(trees):
     assert met.mean() < 0.25
 
 
+def test_overlap_stays_bounded_as_the_shards_grow_in_number():
+    sample = np.random.default_rng(0).integers(0, 2**64, 32 * 1024, dtype=np.uint64)
+    tops = simhash.fit_forest(sample, max_distance=4)
+    shards = [top.route(sample, np.ones(len(sample), bool))[0] for top in tops]
+    assert sum(map(len, shards)) <= 12 * len(sample)
+    assert all(np.bincount(own).max() < len(sample) / 100 for own in shards)
+
+
 def test_many_shards_and_tiles_lose_no_link(spark):
     session = spark.newSession()
     session.conf.set(simhash.SHARD_FINGERPRINTS.key, "600")

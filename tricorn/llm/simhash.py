@@ -32,12 +32,15 @@ from tricorn.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, Setting
 SHARD_FINGERPRINTS = Setting("spark.tricorn.llm.shardFingerprints", 16_384)
 
 _HASH_SEED = 42
-_TREES = 3
 _LEAF_SIZE = 128
 _QUERY_BATCH = 16_384
 _SAMPLED_PER_SHARD = 32
 _MOST_SAMPLED = 1 << 21
 
+# The forest gets more trees, which overlap less, if it would put a fingerprint in more shards.
+_FEWEST_TREES = 3
+_SHARDS_PER_FINGERPRINT = 12
+
 
 def simhash_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row; fingerprints are 16 hex digits.
@@ -97,12 +100,10 @@ def spanning_links(nodes: Stored, max_distance: int) -> DataFrame:
     ``spark.tricorn.blockRows`` all the same is searched in tiles.
     """
     spark = nodes.rows.sparkSession
-    rulers = forest_rulers(_TREES, max_distance)
     wanted = min(_MOST_SAMPLED, _SAMPLED_PER_SHARD * nodes.count / SHARD_FINGERPRINTS.get(spark))
     sample = nodes.rows.where(uniform(0, "node") * nodes.count < wanted).select("node").toArrow()
-    points = np.sort(sample["node"].to_numpy()).view(np.uint64)
-    tops = [VantageTree.fit(points, _SAMPLED_PER_SHARD, own) for own in rulers]
-    shared = share(spark, tops)
+    tops = fit_forest(np.sort(sample["node"].to_numpy()).view(np.uint64), max_distance)
+    shared, rulers = share(spark, tops), forest_rulers(len(tops), max_distance)
     shards = materialize(
         nodes.rows.select("node").mapInArrow(
             lambda batches: _deal(batches, shared.value),
@@ -118,6 +119,18 @@ def spanning_links(nodes: Stored, max_distance: int) -> DataFrame:
     )
 
 
+def fit_forest(sample: np.ndarray, max_distance: int) -> list[VantageTree]:
+    """The tops of the trees, with a leaf for each shard. Any number of trees finds every pair."""
+
+    def forest(trees: int) -> list[VantageTree]:
+        rulers = forest_rulers(trees, max_distance)
+        return [VantageTree.fit(sample, _SAMPLED_PER_SHARD, own) for own in rulers]
+
+    tops, probes = forest(_FEWEST_TREES), sample[:: len(sample) // 1024 + 1]
+    visits = sum(len(top.route(probes, np.ones(len(probes), bool))[0]) for top in tops)
+    return tops if visits <= _SHARDS_PER_FINGERPRINT * len(probes) else forest(max_distance + 1)
+
+
 def _classified(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``(key, node, leader)``: each row's fingerprint and the least key of its class."""
     if not 0 <= max_distance <= 64:
