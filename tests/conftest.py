@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -48,6 +49,35 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def unreliable(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session that forgets all shuffle output, as after a lost executor, once in every stage.
+
+    The loss comes once a stage is partly done, so finished and repeated tasks have to agree.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    status = spark.sparkContext.statusTracker()
+    environment = spark.sparkContext._jsc.sc().env()
+    finished, struck = threading.Event(), set()
+
+    def lose_output() -> None:
+        while not finished.wait(0.005):
+            for stage in set(status.getActiveStageIds()) - struck:
+                progress = status.getStageInfo(stage)
+                if progress and progress.numCompletedTasks:
+                    struck.add(stage)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield session
+    finished.set()
+    saboteur.join()
+    assert any(status.getStageInfo(stage).currentAttemptId for stage in struck)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -255,7 +255,9 @@ def test_a_new_follower_of_a_hub_touches_a_handful_of_rows(spark):
     assert rows_of(touching(stored, frame(spark, [(-1, 0)], edges))) == [(-2, -1), (-1, 7), (0, 7)]
 
 
-@pytest.mark.parametrize(("module", "job"), [(growing, DailyFollowTriangles), (bursts, BurstAlerts)])
+@pytest.mark.parametrize(
+    ("module", "job"), [(growing, DailyFollowTriangles), (bursts, BurstAlerts)]
+)
 def test_a_batch_reads_only_the_periods_of_its_events(spark, deliver, monkeypatch, module, job):
     deliver(job, log(spark, event(1, 1, 2, 0), event(2, 5, 6, 30 * DAY)))
     monkeypatch.setattr(module, "touching", spy := Mock(wraps=touching))

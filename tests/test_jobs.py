@@ -156,7 +156,9 @@ def test_line_order_holds_however_files_are_split(spark, tmp_path, output):
     assert stored_lines(output) == sorted(expected + [f"0,{v}\t0\n" for v in neighbors])
 
 
-@pytest.mark.parametrize("names", [("é %.txt", "_b"), ("007", "1e3"), ("", "null"), ("ж" * 100, "ж" * 99 + "я.txt")])
+@pytest.mark.parametrize(
+    "names", [("é %.txt", "_b"), ("007", "1e3"), ("", "null"), ("ж" * 100, "ж" * 99 + "я.txt")]
+)
 def test_restored_files_read_back_under_their_names_and_in_order(spark, output, names):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -197,7 +199,7 @@ def test_a_finished_stage_after_an_unfinished_one_is_not_trusted(spark, source,
 
 @pytest.mark.parametrize("parts", [1, 2, 5])
 @pytest.mark.parametrize("unpack", [export_lines, restore_files])
-def test_a_byte_order_mark_stays_part_of_its_line_wherever_that_lies(spark, tmp_path, unpack, parts):
+def test_a_byte_order_mark_stays_in_its_line_wherever_that_lies(spark, tmp_path, unpack, parts):
     texts = ["\ufeff1 2", "2 3", "\ufeff3 1", "\ufeff3 4", "4 2"]
     schema = "file_name string, byte_offset bigint, line string"
     lines = frame(spark, [("f", offset, text) for offset, text in enumerate(texts)], schema)
@@ -220,7 +222,8 @@ def test_a_job_scans_its_source_once_and_leaves_no_intermediate_table(spark, tmp
         return counters.get("file").getLong("bytesRead")
 
     padding = 4_000_000
-    source = write_text(tmp_path / "edges.txt", "1 2\nx y\n" + (" " * 999 + "\n") * (padding // 1000))
+    blank_lines = (" " * 999 + "\n") * (padding // 1000)
+    source = write_text(tmp_path / "edges.txt", f"1 2\nx y\n{blank_lines}")
     scratch = Path(scratch_path(spark, "unused")).parent
     tables, before = set(scratch.iterdir()), bytes_read()
     job(spark, source, str(output), quarantine=f"{tmp_path}/bad")

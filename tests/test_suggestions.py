@@ -52,7 +52,7 @@ def stored_rows(monkeypatch):
 
 
 @pytest.mark.parametrize(("hubs", "threshold"), [(20, 1000), (400, 50)])
-def test_any_number_of_prolific_accounts_in_any_mix_stays_linear(spark, stored_rows, hubs, threshold):
+def test_many_prolific_accounts_in_any_mix_stay_linear(spark, stored_rows, hubs, threshold):
     rng = random.Random(0)
     rows = [(hub, c) for hub in range(hubs) for c in rng.sample(range(10**3, 10**5), threshold + 1)]
     rows += [(-fan, hub) for fan in range(1, 301) for hub in rng.sample(range(hubs), 5)]

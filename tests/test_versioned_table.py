@@ -48,7 +48,9 @@ def test_a_half_written_version_does_not_count(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_merges_keep_reads_short_and_drop_only_this_run_s_folders(spark, tmp_path, monkeypatch, keys):
+def test_merges_keep_reads_short_and_drop_only_this_run_s_folders(
+    spark, tmp_path, monkeypatch, keys
+):
     rows = [(f"k{version}", version) for version in range(9)]
     VersionedTable(spark, str(tmp_path), SCHEMA, keys).merge(0, frame(spark, rows[:1], SCHEMA))
     [of_earlier_run] = tmp_path.iterdir()

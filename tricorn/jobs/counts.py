@@ -29,7 +29,7 @@ def count_exact(
 ) -> dict[str, int]:
     """Clean an edge list into ``edges`` and count its triangles into ``result``.
 
-    Wedges are formed in degree order and never stored, so this is the job for large or skewed graphs.
+    Wedges are taken in degree order and never stored, so use this job on large or skewed graphs.
     """
     claim(spark, [output, quarantine], replace=replace, source=source)
     cleaned = stages.clean_edges(spark, source, f"{output}/edges", quarantine=quarantine)

@@ -43,7 +43,7 @@ def store_backbone(graph: Graph, output: str, *, replace: bool = False) -> DataF
 
 
 def store_rewired(graph: Graph, output: str, *, seed: int = 0, replace: bool = False) -> DataFrame:
-    """Store a random graph of the same degrees as ``edges``, and both triangle counts as ``counts``.
+    """Store a random graph of equal degrees in ``edges``, and both triangle counts in ``counts``.
 
     Returns its edges as ``(u, v, in_original, support)``.
     """

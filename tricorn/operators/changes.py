@@ -38,7 +38,7 @@ def timed_follows(events: DataFrame) -> DataFrame:
 
 
 def in_periods_of(batch: DataFrame, period: str) -> Column:
-    """A filter for the calendar periods that occur in a batch, by which a scan prunes partitions."""
+    """A filter for the calendar periods in a batch, by which a scan prunes partitions."""
     return F.col(period).isin([value for (value,) in batch.select(period).distinct().collect()])
 
 

@@ -73,13 +73,13 @@ def _sources(vertices: Stored, words: list[str], seed: int) -> DataFrame:
         place = f"greatest({bound} - {64 * number}, 0)"
         return f"if({place} < 64, shiftleft(-1L, {place}), 0L)"
 
-    own = [f"{bits_from('low', n)} ^ {bits_from('high', n)} AS {word}" for n, word in enumerate(words)]
-    seen = lined_up.selectExpr("vertex", "partners", *own)
+    own = [f"{bits_from('low', n)} ^ {bits_from('high', n)}" for n in range(len(words))]
+    seen = lined_up.selectExpr("vertex", "partners", *own).toDF("vertex", "partners", *words)
     return seen.selectExpr("*", *[f"{word} AS new_{word}" for word in words])
 
 
 def _hop(graph: Graph, state: DataFrame, words: list[str]) -> DataFrame:
-    """Pass on the bits that each vertex has just got. Bits for one vertex merge before the shuffle."""
+    """Pass on the bits that each vertex has just got. They merge before they are shuffled."""
     news = state.selectExpr("vertex", *[f"new_{word} AS {word}" for word in words])
     frontier = news.where(f"({' | '.join(words)}) <> 0")
     offers = (
@@ -88,8 +88,8 @@ def _hop(graph: Graph, state: DataFrame, words: list[str]) -> DataFrame:
         .selectExpr("vertex", *[f"{word}_neighbor AS offered_{word}" for word in words])
     )
     merged = stacked(state.select("vertex", "partners", *words), offers).groupBy("vertex")
-    columns = [F.max("partners").alias("partners")]
+    columns = ["max(partners) AS partners"]
     for word in words:
         known, offered = f"max({word})", f"zeroifnull(bit_or(offered_{word}))"
-        columns += [F.expr(f"{known} | {offered} AS {word}"), F.expr(f"~{known} & {offered} AS new_{word}")]
-    return merged.agg(*columns)
+        columns += [f"{known} | {offered} AS {word}", f"~{known} & {offered} AS new_{word}"]
+    return merged.agg(*map(F.expr, columns))

@@ -24,7 +24,9 @@ class Graph:
     searches together. The other operators expect a single graph.
     """
 
-    def __init__(self, edges: DataFrame, scope: Sequence[str] = (), listed: DataFrame | None = None):
+    def __init__(
+        self, edges: DataFrame, scope: Sequence[str] = (), listed: DataFrame | None = None
+    ):
         self.spark = edges.sparkSession
         self.scope = list(scope)
         self.labelled = "label" in edges.columns

@@ -18,7 +18,7 @@ def shared_items(pairs: DataFrame, items: DataFrame, item: str, hot: HotKeys) ->
     """``(u, v, item)`` for each item that both ends of a pair have.
 
     ``pairs`` is a stored table of distinct ``(u, v)`` with the ends' item counts ``size_u`` and
-    ``size_v``. ``items`` stores distinct ``(vertex, item)`` rows, with the hot vertices ``hot``. Only
+    ``size_v``. ``items`` stores distinct ``(vertex, item)`` rows, and ``hot`` its hot keys. Only
     the end with fewer items is expanded and the other is probed, so a pair with a hub costs no
     more than its small end.
     """

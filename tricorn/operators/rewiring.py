@@ -53,7 +53,7 @@ def rewire(graph: Graph, passes: int = 8, seed: int = 0) -> Graph:
 
 
 def _switched(edges: DataFrame, blocks: int, salt: str) -> DataFrame:
-    """One pass. A pair goes to the block of its end with the lower key, and hubs have the highest."""
+    """One pass. A pair goes to the block of its end with the lower key; hubs have high keys."""
 
     def key(end: str) -> str:
         draw = f"shiftrightunsigned(xxhash64('{salt}', {end}), 2)"

@@ -29,8 +29,8 @@ def balanced_shards(
     3. Pass by pass, vertices move to where they complete more triangles.
     4. The vertices in no triangle, which cost nothing anywhere, even out the sizes.
 
-    Steps 1 and 3 go on while the last level or pass won more than the share ``min_gain`` of all there is to
-    keep together.
+    Steps 1 and 3 end once a level or pass gains no more than the share ``min_gain`` of all ties or
+    triangles.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

@@ -39,8 +39,8 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     )
     # Only an account itself and its followees can be ruled out. A candidate further down than those
     # plus the limit is beaten unless it has a path of its own, and then it is listed anyway.
-    needs = circles.join(following.toDF("account_id", "following"), "account_id")
-    needs = materialize(needs.selectExpr("account_id", "circle", f"following + 1 + {limit} AS wanted"))
+    depths = following.selectExpr("src AS account_id", f"following + 1 + {limit} AS wanted")
+    needs = materialize(circles.join(depths, "account_id"))
     leaders = _heads(needs, _circle_rankings(needs, shared, audiences), "circle")
 
     own = expand(steps.where("following IS NULL"), second, ["via"], hot)
@@ -66,7 +66,7 @@ def _by_prolific_set(links: DataFrame, member: str, name: str) -> tuple[DataFram
 
 
 def _circle_rankings(needs: DataFrame, shared: DataFrame, audiences: DataFrame) -> DataFrame:
-    """``(circle, candidate_id, rank)`` by shared paths, as far down as any of its accounts needs."""
+    """``(circle, candidate_id, rank)`` by shared paths, as far down as any account needs."""
     depths = materialize(needs.groupBy("circle").agg(F.max("wanted").alias("depth")))
     places = numbered(shared, [F.desc("shared_paths"), "least"], "place", keys=["circle"])
     # Each audience further up has a candidate that beats all of this one's.

@@ -78,5 +78,5 @@ def _with_long_names(lines: DataFrame, folder: str) -> DataFrame:
     if not exists(spark, table):
         return lines
     names = spark.read.parquet(table).distinct().toDF("file_name", "long_name")
-    restored = F.coalesce("long_name", "file_name")
-    return lines.join(names, "file_name", "left").withColumn("file_name", restored).drop("long_name")
+    named = lines.join(names, "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("long_name", "file_name")).drop("long_name")

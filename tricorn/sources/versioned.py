@@ -92,8 +92,10 @@ class VersionedTable:
         while (version + 1) % (span * self._fan_in) == 0:
             span *= self._fan_in
         if len(recent := [c for c in self._needed() if c.version > version - span]) > 1:
-            merged = self._net(recent) if recent[0].first else self._net(recent).where("NOT _deleted")
-            self._write(version, recent[0].first, merged, "_deleted")
+            # A deletion has to be remembered for as long as there are older folders.
+            first = recent[0].first
+            merged = self._net(recent).where(f"{first} > 0 OR NOT _deleted")
+            self._write(version, first, merged, "_deleted")
         self.expire(version - 1)
 
     def replace(self, version: int, rows: DataFrame) -> None:

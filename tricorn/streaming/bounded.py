@@ -51,8 +51,9 @@ class BoundedEstimate(StreamJob):
 
         found = triangle_count(Graph(self.samples(), ["edge_budget"]))
         scaled = F.sum("triangles") * F.pow(8.0, F.max("lowest") / _LEVELS_PER_HALVING)
+        estimate = F.zeroifnull(F.floor(scaled)).alias("estimate")
         budgets = stacked(self._levels(), found).groupBy("edge_budget")
-        self._estimates.replace(version, budgets.agg(F.zeroifnull(F.floor(scaled)).alias("estimate")))
+        self._estimates.replace(version, budgets.agg(estimate))
 
     def result(self) -> DataFrame:
         if self._estimates.version >= 0:
@@ -83,7 +84,8 @@ class BoundedEstimate(StreamJob):
             sizes = {level: size for owner, level, size in counts if owner == budget}
             levels[budget] = _fitting_level(sizes, budget, lowest)
         fits = [f"edge_budget = {budget} AND level >= {level}" for budget, level in levels.items()]
-        return stacked(seen.where(" OR ".join(fits)), self.spark.range(1).select(_per_budget(levels)))
+        reached = self.spark.range(1).select(_per_budget(levels))
+        return stacked(seen.where(" OR ".join(fits)), reached)
 
 
 def _per_budget(levels: Mapping[int, int]) -> Column:

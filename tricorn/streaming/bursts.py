@@ -13,7 +13,9 @@ from tricorn.plans.scratch import materialize
 from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
-_LINKS = "period int, slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_LINKS = (
+    "period int, slot bigint, u bigint, v bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+)
 _ALERTS = "a bigint, b bigint, c bigint, closed_at timestamp_ntz"
 _TRIPLE = ["a", "b", "c"]
 _SIDES = ("ab", "ac", "bc")

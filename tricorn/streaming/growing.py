@@ -105,7 +105,7 @@ class CountByFile(StreamJob):
         self._empty = VersionedTable(spark, f"{folder}/empty", "batch bigint, file_name string")
 
     def update(self, source: str) -> None:
-        """Catch up on the folder ``source``. A file of zero bytes has no lines, but is noted too."""
+        """Catch up on the folder ``source``. A file of zero bytes has no lines, but is noted."""
         self.catch_up(stream_lines(self.spark, source))
         if names := empty_files(self.spark, source):
             listed = self.spark.createDataFrame(pa.table({"file_name": names}))

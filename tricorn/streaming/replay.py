@@ -26,8 +26,10 @@ def batches_by_time(rows: DataFrame, column: str, count: int = 3) -> list[DataFr
     return [rows.where(batch == number) for number in range(count)]
 
 
-def replay(make_job: Callable[[SparkSession, str], StreamJob], batches: Sequence[DataFrame]) -> DataFrame:
-    """Land each batch in a folder, start a new job on the same state to catch up, and give the result."""
+def replay(
+    make_job: Callable[[SparkSession, str], StreamJob], batches: Sequence[DataFrame]
+) -> DataFrame:
+    """Land each batch in a folder and let a new job on the same state catch up. Give its result."""
     spark = batches[0].sparkSession
     landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
     for batch in batches:
