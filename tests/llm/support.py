@@ -22,7 +22,8 @@ TEXTS = "doc_id bigint, text string"
 # Names that the operators use for working columns, and two that need quoting.
 CLASHING = (
     "key", "node", "row", "count", "term", "draw", "pattern", "fields", "label", "page", "side",
-    "_key", "_KNOWN", "_terms", "_found", "_fields", "_own", "_stops", "_leads", "_salt", "a.b", "c d",
+    "_key", "_KNOWN", "_terms", "_found", "_fields", "_own", "_stops", "_leads", "_salt",
+    "a.b", "c d",
 )
 
 ODD_TEXTS = [

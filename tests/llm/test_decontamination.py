@@ -20,6 +20,7 @@ from tricorn.llm.fm_index import FMIndex, suffix_array
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id bigint, text string"
+SYMBOLS = st.integers(1, 3)
 
 LONG, OTHER = prose(1, 25), prose(2, 14)
 BENCHMARK = [
@@ -60,7 +61,7 @@ def plain_findings(documents, benchmark):
         yield doc_id, len(words), len(hit), sorted(map(str, items - {None})), starts, ends
 
 
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=5))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=5))
 @settings(deadline=None, database=None)
 def test_the_index_locates_exactly_the_occurrences(symbols, phrase):
     text = [*symbols, 0]

@@ -71,7 +71,8 @@ def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     cycle = "one two three four five six seven".split()
     rows = [(n, " ".join((cycle * 30)[n % 7 :])) for n in range(2, 300)]
     rows += [(0, " ".join(cycle * 5)), (1, " ".join(cycle[::-1] * 5))]
-    scores = {row["doc_id"]: row for row in records(score_texts(frame(spark, rows), F.expr("doc_id < 2")))}
+    result = score_texts(frame(spark, rows), F.expr("doc_id < 2"))
+    scores = {row["doc_id"]: row for row in records(result)}
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"])
     assert scores[0]["score"] > scores[0]["base_score"] / 2 > scores[1]["score"]
 

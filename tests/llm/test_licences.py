@@ -38,7 +38,10 @@ GNU = (
 # One-line statements, with their licence and its category.
 LINES = {
     "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "non-commercial"),
-    "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "copyleft"),
+    "This work is licensed under the GNU General Public License, version 3.": (
+        "GPL-3.0",
+        "copyleft",
+    ),
     "Licensed under the Apache License, Version 2.0.": ("Apache-2.0", "permissive"),
     "Released under the MIT License.": ("MIT", "permissive"),
     "All rights reserved.": ("LicenseRef-All-Rights-Reserved", "proprietary"),
@@ -90,7 +93,8 @@ def test_notices_and_odd_rows(spark):
 def test_own_rules_apply_in_their_order(spark):
     sentences = {"use": "house terms allow use", "pay": "house terms ask a fee"}
     rules = [Rule("Paid", "proprietary", "use pay"), Rule("Free", "permissive", "use")]
-    docs = frame(spark, [(1, "House terms allow use. House terms ask a fee."), (2, "House terms allow use.")])
+    grant = "House terms allow use."
+    docs = frame(spark, [(1, f"{grant} House terms ask a fee."), (2, grant)])
     found = scan_licences(docs, sentences, rules, ["terms"]).select("doc_id", "licences")
     assert support.tuples(found) == [(1, ["Paid"]), (2, ["Free"])]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, frame, prose, records
@@ -14,13 +16,15 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def documents(spark, rows):
     sources = ["a", "b", None]
-    full = [(n, text, None, sources[len(text or "") % 3], text and len(text) or 0, "own") for n, text in rows]
+    sized = [(doc_id, text, len(text or "")) for doc_id, text in rows]
+    full = [(doc_id, text, None, sources[size % 3], size, "own") for doc_id, text, size in sized]
     return frame(spark, full, DOCUMENTS)
 
 
 def write_side_tables(spark, folder, labels, benchmark):
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, benchmark, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, benchmark, "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_path):
@@ -62,7 +66,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
 
 def test_a_whole_run_on_the_sample_and_on_an_empty_table(spark, data_root, tmp_path):
     mix = records(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
-    junk = {n for n, good in support.stored(data_root / "sf0.001", "labels", "doc_id", "quality") if not good}
+    labels = support.stored(data_root / "sf0.001", "labels", "doc_id", "quality")
+    junk = {doc_id for doc_id, quality in labels if quality == 0}
     texts = {row["doc_id"]: row["text"] for row in mix}
     assert len(set(texts.values())) == len(texts) > 100 and not junk & set(texts)
     assert not any("@mail" in text for text in texts.values())
@@ -70,3 +75,14 @@ def test_a_whole_run_on_the_sample_and_on_an_empty_table(spark, data_root, tmp_p
     write_side_tables(spark, tmp_path, [], [])
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert not records(corpus_pipeline.run(spark, str(tmp_path)))
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, data_root):
+    return support.tuples(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
+
+
+def test_lost_shuffle_output_does_not_change_the_mix(undisturbed, unreliable, data_root):
+    unreliable.conf.set("spark.sql.shuffle.partitions", "12")
+    mix = corpus_pipeline.run(unreliable, str(data_root / "sf0.001"))
+    assert support.tuples(mix) == undisturbed

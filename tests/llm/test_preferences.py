@@ -16,7 +16,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def conversation(rows, conv_id):
-    own = {(turn, role or "unknown", text or "") for key, turn, role, text in rows if key == conv_id}
+    own = {(turn, role or "unknown", text or "") for of, turn, role, text in rows if of == conv_id}
     ordered = sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
     return [row[1:] for row in ordered]
 

@@ -41,7 +41,8 @@ def test_the_query_matches_its_sql(spark, data_root, tmp_path):
 
 def test_odd_pages_survive_the_round_trip(cramped, tmp_path):
     large, small, nested = "é" * 500, "é" * 499 + "x", plain_record(b"response", b"in").decode()
-    rows = [(n, "http://a.example/", html) for n, html in enumerate([*ODD_TEXTS, nested, small, small])]
+    payloads = [*ODD_TEXTS, nested, small, small]
+    rows = [(n, "http://a.example/", html) for n, html in enumerate(payloads)]
     rows += [(n, None, large) for n in (*range(20, 40), 39, None)]
     rows += [(50, "http://b.example/é\r\nWARC-Type: revisit", "\r\n\r\nstarts blank")]
     folder = str(tmp_path / "odd name é")
@@ -97,7 +98,8 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
 def test_pushed_filters_agree_with_spark(spark, tmp_path):
     uris = [None, "http://a.example/x", "https://b.example/é"]
     rows = [(kind, uri, b"x" * n) for kind in ("request", None) for n, uri in enumerate(uris)]
-    write_warc(frame(spark, rows, "record_type string, target_uri string, block binary"), str(tmp_path))
+    schema = "record_type string, target_uri string, block binary"
+    write_warc(frame(spark, rows, schema), str(tmp_path))
     columns = ["record_type", "target_uri", "content_length"]
     loaded = read_warc(spark, str(tmp_path), columns)
     everything = spark.createDataFrame(loaded.toArrow())
@@ -109,7 +111,8 @@ def test_pushed_filters_agree_with_spark(spark, tmp_path):
         "content_length < 1 OR record_type = 'request'",
         "true",
     ):
-        assert tuples(loaded.where(condition)) == tuples(everything.where(condition)) != [], condition
+        expected = tuples(everything.where(condition))
+        assert expected and tuples(loaded.where(condition)) == expected, condition
 
 
 def test_files_are_packed_into_partitions_once_each(tmp_path):

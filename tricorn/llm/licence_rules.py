@@ -103,7 +103,7 @@ SENTENCES = {
     "no-liability": "in no event shall .{1,120} be liable",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -124,18 +124,20 @@ SENTENCES = {
 }
 
 _HOLDER = "copyright? reserved?"
+_DISCLAIMER = "as-is no-liability?"
+_APACHE_END = "apache-copy apache-as-is apache-see?"
 _BSD = f"{_HOLDER} bsd-grant bsd-source bsd-binary"
 _GNU_END = "gnu-no-warranty? gnu-see? gnu-copy?"
 
 # Each rule in turn claims the sentences that it matches, so longer texts come before their parts.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement as-is no-liability?"),
-    Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement as-is no-liability?"),
-    Rule("BSD-2-Clause", "permissive", f"{_BSD} as-is no-liability?"),
-    Rule("MIT", "permissive", f"{_HOLDER} mit-grant mit-notice as-is no-liability?"),
-    Rule("ISC", "permissive", f"{_HOLDER} isc-grant as-is no-liability?"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement {_DISCLAIMER}"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement {_DISCLAIMER}"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD} {_DISCLAIMER}"),
+    Rule("MIT", "permissive", f"{_HOLDER} mit-grant mit-notice {_DISCLAIMER}"),
+    Rule("ISC", "permissive", f"{_HOLDER} isc-grant {_DISCLAIMER}"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
-    Rule("Apache-2.0", "permissive", f"{_HOLDER} under-Apache-2.0 apache-copy apache-as-is apache-see?"),
+    Rule("Apache-2.0", "permissive", f"{_HOLDER} under-Apache-2.0 {_APACHE_END}"),
     *(Rule(spdx, kind, f"{_HOLDER} free-under-{spdx} {_GNU_END}") for spdx, kind, _, _ in _GNU),
     *(Rule(spdx, kind, f"under-{spdx}") for spdx, kind, _ in _NAMED),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "reserved"),

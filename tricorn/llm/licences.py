@@ -44,8 +44,9 @@ def scan_licences(
         return reduce(operator.or_, [text.contains(word) for word in legal_words], F.lit(False))
 
     def identifiers(lowered: Column) -> Column:
-        parts = F.transform(F.split(lowered, _SENTENCE_END), lambda part: F.regexp_replace(part, r"\s+", " "))
-        legal = F.transform(F.filter(parts, is_legal), _normalised)
+        parts = F.split(lowered, _SENTENCE_END)
+        unwrapped = F.transform(parts, lambda part: F.regexp_replace(part, r"\s+", " "))
+        legal = F.transform(F.filter(unwrapped, is_legal), _normalised)
         found = F.flatten(F.transform(legal, lambda sentence: _recognised(sentence, sentences)))
         return F.when(is_legal(lowered), found).otherwise(F.array())
 

@@ -76,13 +76,7 @@ def mix_sources(
     a null id is an id. An empty table gives empty results.
     """
     spark = docs.sparkSession
-    pattern = F.sort_array(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
-    own = let(
-        F.greatest(size.cast("bigint"), F.lit(0)),
-        lambda words: F.struct(
-            pattern.alias("pattern"), uniform(seed, "doc_id", words).alias("draw"), words.alias("size")
-        ),
-    )
+    own = _tape_entry(sources, size, seed)
     with temporary_tables():
         draws = materialize(docs.select(own.alias("own")).select("own.*"))
         totals = draws.groupBy("pattern").sum("size").limit(max_patterns + 1).collect()
@@ -170,6 +164,17 @@ def _augmenting_path(
     return []
 
 
+def _tape_entry(sources: Column, size: Column, seed: int) -> Column:
+    """A document's ``(pattern, draw, size)``. The draw is its place in each epoch of the tape."""
+    named = F.coalesce(sources.cast("array<string>"), F.array())
+    pattern = F.sort_array(F.array_distinct(named)).alias("pattern")
+
+    def entry(words: Column) -> Column:
+        return F.struct(pattern, uniform(seed, "doc_id", words).alias("draw"), words.alias("size"))
+
+    return let(F.greatest(size.cast("bigint"), F.lit(0)), entry)
+
+
 def _tape_stops(
     draws: DataFrame, capacities: Mapping[Pattern, int], flows: Mapping[Source, Counter[Pattern]]
 ) -> DataFrame:
@@ -208,10 +213,11 @@ def _with_copies(docs: DataFrame, own: Column, stops: DataFrame, max_repeats: in
 
     def next_stop(epoch: Column) -> Column:
         place = F.struct(epoch.alias("epoch"), document["draw"].alias("draw"))
-        return F.get(F.filter(ends, lambda stop: place <= stop["place"]), 0)
+        ahead = F.filter(ends, lambda stop: place <= stop["place"])
+        return F.when(document["size"] > 0, F.get(ahead, 0))
 
     epochs = F.sequence(F.lit(0), F.lit(max_repeats))
-    reached = F.filter(F.transform(epochs, next_stop), lambda s: s.isNotNull() & (document["size"] > 0))
+    reached = F.filter(F.transform(epochs, next_stop), lambda stop: stop.isNotNull())
     return (
         docs.withColumn(names[0], own)
         .join(F.broadcast(stops.toDF(*names[1:3])), document["pattern"] == pattern, "left")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tricorn.llm.warc import read_warc, write_warc
 from tricorn.plans.scratch import materialize, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.summaries import stacked
 from tricorn.sources.folders import claim
 
 _PAGE_ID = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -32,7 +35,8 @@ def archive_pages(
     """
     claim(pages.sparkSession, [folder])
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256).alias("key")
+    rows = pages.select("page_id", "url", payload.alias("payload"), key)
     size, revisits = F.length("payload"), F.col("page_id") < F.col("original")
     head = F.format_string(_HTTP_HEAD, size).cast("binary")
     with temporary_tables():
@@ -74,7 +78,9 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
             page_id,
             F.length("payload").cast("bigint").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
-            *["record_type", "record_id", "target_uri"],
+            "record_type",
+            "record_id",
+            "target_uri",
         )
     )
     revisits = materialize(
@@ -88,12 +94,12 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     )
     resolved = lookup(revisits, originals, ["record_id"])
-    return responses.unionByName(resolved, allowMissingColumns=True).selectExpr(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri AS url"
-    )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return stacked(responses, resolved).selectExpr(*columns, "target_uri AS url")
 
 
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a retried task and a referring record arrive at the same."""
     digest = F.md5(F.concat_ws(" ", page_id, "key"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

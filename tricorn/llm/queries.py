@@ -123,7 +123,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def standard_mixture(docs: DataFrame, size: Column) -> Mixture:
-    """One and a half times the corpus, with sources weighing 5, 2, 1 in turn and used up to twice."""
+    """150% of the corpus, with sources weighing 5, 2, 1 in turn, and each used up to twice."""
     return mix_sources(docs, F.array("source"), size, (5, 2, 1), budget=1.5, max_repeats=2)
 
 

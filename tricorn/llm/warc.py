@@ -99,7 +99,11 @@ def write_warc(rows: DataFrame, folder: str) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Options: ``partitionBytes`` and ``minPartitions`` to read, ``fileBytes`` and ``level`` to write."""
+    """The source behind ``format("warc")``.
+
+    Reading takes the options ``partitionBytes`` and ``minPartitions``. Writing takes ``fileBytes``,
+    the size at which a task starts its next file, and the gzip ``level``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -197,7 +201,7 @@ class _Written(datasource.WriterCommitMessage):
 
 @dataclass
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Each attempt of a task writes hidden files of its own, and only the accepted ones are renamed."""
+    """Each attempt of a task writes hidden files of its own; only accepted ones are renamed."""
 
     uri: str
     file_bytes: int
