@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` also holds the tabl
 ``benchmark``, and works on everything that the stage before it kept. All but the last return the
 columns of their input, with ``n_chars`` kept true for a text that they change.
 
-Ids, texts and sources may be null or repeated; each stage says what becomes of such rows. Further
-columns pass through untouched, and an empty table stays empty.
+Ids, texts and sources may be null or repeated; each stage says what becomes of such rows. An empty
+table stays empty. Further columns pass through untouched, unless they are named like the ``size``,
+``copies`` and ``copy`` that the last stage adds.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tricorn.plans.scratch import store, temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null is judged as empty; without labels all stay."""
+    """Drop what the classifier rejects. Null is judged as empty; without labels all stay."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
     return _apply(docs, lambda texts: model.score(texts).where("predicted = 1"))
 
@@ -78,5 +79,6 @@ def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataF
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.expr("text <=> row.text"), F.col("row.n_chars")).otherwise(length))
+        unchanged = F.when(F.expr("text <=> row.text"), F.col("row.n_chars"))
+        row = row.withField("n_chars", unchanged.otherwise(length))
     return done.select(row.alias("row")).select("row.*")
