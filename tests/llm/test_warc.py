@@ -86,10 +86,11 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     spoilt = bytearray(compressed_record({"WARC-Type": "resource"}, random.randbytes(90_000), 1))
     spoilt[-100] ^= 1
-    good = compressed_record({"WARC-Type": "metadata"}, b"fine", 1)
+    good = compressed_record({"WARC-Type": "metadata", "WARC-IP-Address": "10.0.0.1"}, b"fine", 1)
     (tmp_path / "a.warc.gz").write_bytes(spoilt + good)
-    wanted = read_warc(spark, str(tmp_path)).where("record_type <> 'resource'")
-    assert tuples(wanted.select("payload")) == [(b"fine",)]
+    loaded = read_warc(spark, str(tmp_path), ["record_type", "warc_ip_address", "payload"])
+    for wanted in ("record_type <> 'resource'", "warc_ip_address LIKE '10.%'"):
+        assert tuples(loaded.where(wanted).select("payload")) == [(b"fine",)]
     assert tuples(read_warc(spark, str(tmp_path), ["content_length"])) == [(4,), (90_000,)]
     with pytest.raises(Exception, match="a.warc.gz is damaged"):
         read_warc(spark, str(tmp_path)).collect()

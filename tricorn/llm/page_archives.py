@@ -11,7 +11,6 @@ from tricorn.plans.skew import HotKeys, lookup
 from tricorn.plans.summaries import stacked
 from tricorn.sources.folders import claim
 
-_PAGE_ID = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -46,7 +45,7 @@ def archive_pages(
         )
         repeated = materialize(groups.where("copies > 1"))
         hot = HotKeys(repeated.select("key", "copies"))
-        extra = {_PAGE_ID: F.col("page_id"), "WARC-Profile": F.when(revisits, _REVISIT_PROFILE)}
+        extra = {"Page-ID": F.col("page_id"), "WARC-Profile": F.when(revisits, _REVISIT_PROFILE)}
         records = lookup(rows, repeated, ["key"], hot).select(
             F.when(revisits, "revisit").otherwise("response").alias("record_type"),
             _record_id("page_id").alias("record_id"),
@@ -69,8 +68,7 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     Size and SHA-1 are taken from the stored payload: for a revisit, from that of the response it
     refers to, whose page is ``refers_to``. They are null if the folder lacks that response.
     """
-    page_id = F.try_element_at("headers", F.lit(_PAGE_ID.lower())).cast("bigint").alias("page_id")
-    own = ["record_type", "target_uri", "headers"]
+    page_id, own = F.col("page_id").cast("bigint"), ["page_id", "record_type", "target_uri"]
     responses = materialize(
         read_warc(spark, folder, [*own, "record_id", "payload"])
         .where("record_type = 'response'")

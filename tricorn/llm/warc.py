@@ -1,8 +1,9 @@
 """Web archives as a Spark data source named ``warc``, for reading and writing.
 
 A row is a record: the ``HEADER_COLUMNS``, all ``headers`` as a map with lower-case names, the
-``payload`` and the ``file``. Filters on the header columns are pushed down and judged before a
-record's block is read, and a schema without ``payload`` never decodes one.
+``payload`` and the ``file``. A schema may name any other header as a string column, with
+underscores for its hyphens. Filters on header columns are pushed down and judged before a record's
+block is read, and a schema without ``payload`` never decodes one.
 
 Paths are those that PyArrow opens: a shared ``file://`` folder, ``hdfs://``, ``s3://``, ``gs://``.
 """
@@ -81,8 +82,8 @@ def read_warc(
     archives twice, such as a union or a self-join, must therefore call this once for each scan.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in dict.fromkeys([*columns, "file"]))
-    reader = spark.read.format("warc").schema(schema)
+    fields = {name: f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in [*columns, "file"]}
+    reader = spark.read.format("warc").schema(", ".join(fields.values()))
     loaded = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
     # This filter drops nothing. It makes every query push its filters, and not inherit the last's.
     return loaded.where("file IS NOT NULL").select(*columns)
@@ -113,8 +114,6 @@ class WarcDataSource(datasource.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        if unknown := set(schema.names) - set(COLUMN_TYPES):
-            raise ValueError(f"archives have no column {', '.join(sorted(unknown))}")
         size = int(self.options.get("partitionBytes", 128 << 20))
         return WarcReader(self._uri(), schema, size, int(self.options.get("minPartitions", 1)))
 
@@ -185,7 +184,7 @@ class WarcReader(datasource.DataSourceReader):
         with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
             try:
                 for headers, block in records(file):
-                    row = _header_row(headers, path)
+                    row = _header_row(headers, path, self.schema.names)
                     if all(_holds(condition, row) for condition in self.filters):
                         if "payload" in self.schema.names:
                             row["payload"] = payload_of(headers, block())
@@ -242,16 +241,18 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return compressed_record(headers, row["block"] or b"", self.level)
 
 
-def _header_row(headers: Headers, path: str) -> dict:
-    row = {column: headers.get(header.lower()) for column, header in HEADER_COLUMNS.items()}
-    return row | {"content_length": int(row["content_length"]), "headers": headers, "file": path}
+def _header_row(headers: Headers, path: str, columns: Sequence[str]) -> dict:
+    row = {"content_length": int(headers["content-length"]), "headers": headers, "file": path}
+    for column in set(columns) - {*row, "payload"}:
+        row[column] = headers.get(HEADER_COLUMNS.get(column, column.replace("_", "-")).lower())
+    return row
 
 
 def _is_on_headers(condition: datasource.Filter) -> bool:
     if isinstance(condition, datasource.Not):
         return _is_on_headers(condition.child)
     known = isinstance(condition, (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull))
-    return known and condition.attribute[0] in (*HEADER_COLUMNS, "file")
+    return known and condition.attribute[0] not in ("headers", "payload")
 
 
 def _holds(condition: datasource.Filter, row: Mapping) -> bool | None:
