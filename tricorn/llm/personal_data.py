@@ -44,6 +44,7 @@ IDENTIFIERS = {
 _TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
 _GENERAL_LETTERS = 3
 _SCREEN_BITS = 1 << 24
+_FIRST_LOOK = 0.02
 
 
 @dataclass(frozen=True)
@@ -114,33 +115,36 @@ def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
     def is_address(value: Column) -> Column:
         return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
-    def of_kind(kind: str, pattern: str, needs: str, entity: Callable[[Column], Column]) -> Column:
+    def of_kind(kind: str, pattern: str, entity: Callable[[Column], Column]) -> Column:
         def named(hit: Column) -> Column:
             return span(hit["start"], hit["end"], kind=F.lit(kind), entity=entity(hit["value"]))
 
-        valid = F.filter(F.transform(matches(text, pattern), named), lambda m: m.entity.isNotNull())
-        return F.when(text.contains(needs), valid).otherwise(F.array())
+        return F.filter(F.transform(matches(text, pattern), named), lambda m: m.entity.isNotNull())
 
     def phone_number(value: Column) -> Column:
         return F.when(F.length(digits(value)).between(9, 15), digits(value))
 
+    addresses = of_kind("email", IDENTIFIERS["email"], F.lower)
+    numbers = F.concat(
+        of_kind("ip", IDENTIFIERS["ip"], lambda value: F.when(is_address(value), value)),
+        of_kind("card", IDENTIFIERS["card"], lambda value: let(digits(value), _card_number)),
+        of_kind("phone", IDENTIFIERS["phone"], phone_number),
+    )
     kinds = [
-        of_kind("email", IDENTIFIERS["email"], "@", F.lower),
-        of_kind("ip", IDENTIFIERS["ip"], ".", lambda value: F.when(is_address(value), value)),
-        of_kind("card", IDENTIFIERS["card"], "", lambda value: let(digits(value), _card_number)),
-        of_kind("phone", IDENTIFIERS["phone"], "+", phone_number),
+        F.when(text.contains("@"), addresses).otherwise(F.array()),
+        F.when(~text.rlike(r"\A[^0-9]*\z"), numbers).otherwise(F.array()),
     ]
     if phrases := "|".join(map(re.escape, sorted(filter(None, protected), key=len, reverse=True))):
         whole = f"(?iu)(?<![{_TERM_CHARACTERS}])(?:{phrases})(?![{_TERM_CHARACTERS}])"
-        kinds.append(of_kind("entity", whole, "", F.lower))
+        kinds.append(of_kind("entity", whole, F.lower))
     return F.concat(*kinds)
 
 
-def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """``(term, documents)`` for the terms and generalised terms that disclose some entity.
+def term_limits(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """``(term, limit)``: a term, plain or generalised, discloses unless more documents hold it.
 
-    With ``n`` documents, of which ``n_c`` mention an entity and ``n_ct`` have the term beside it,
-    the term discloses it if at most ``n_ct * (n / n_c) ** (1 - threshold)`` documents hold the term.
+    With ``n`` documents, of which ``n_c`` mention the entity and ``n_ct`` have the term beside it,
+    that limit is ``n_ct * (n / n_c) ** (1 - threshold)``.
     """
     text, corpus = whole_text(), docs.count()
     contexts = materialize(
@@ -152,45 +156,58 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     )
     entities = materialize(contexts.groupBy("entity").agg(F.count_distinct("row").alias("n_c")))
     rarity = F.pow(corpus / F.col("n_c"), 1 - disclosure.threshold)
-    limits = materialize(
+    return (
         lookup(contexts, entities, ["entity"], HotKeys(entities))
         .where(F.col("n_c").between(disclosure.min_support, corpus - 1))
-        .withColumn("term", F.explode(_terms_and_generalisations(F.col("context"))))
-        .groupBy("entity", "n_c", "term", "digest")
-        .agg(F.count_distinct("row").alias("copies"))
+        .transform(lambda rows: _term_occurrences(rows, "context"))
         .groupBy("entity", "n_c", "term")
-        .agg(F.sum("copies").alias("n_ct"), F.count("*").alias("support"))
+        .agg(F.count_distinct("row").alias("n_ct"), F.count_distinct("digest").alias("support"))
         .where(F.col("support") >= disclosure.min_support)
         .groupBy("term")
         .agg(F.max(F.col("n_ct") * rarity).alias("limit"))
     )
-    held = docs.select(F.explode(_terms_and_generalisations(text)).alias("term"))
-    counted = _screened(held, limits).groupBy("term").agg(F.count("*").alias("documents"))
-    return counted.join(limits, "term").where("documents <= limit").select("term", "documents")
 
 
 def _replacements(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     """``(key, terms)``: for each document with disclosing terms, a map to their replacements."""
-    disclosing = materialize(disclosing_terms(texts, disclosure))
-    words = disclosing.where(~F.col("term").endswith("*"))
-    general = _generalised(F.col("term"))
+    limits = _undecided(texts, materialize(term_limits(texts, disclosure)))
+    postings = materialize(_postings(texts, limits))
+    disclosing = materialize(
+        _document_counts(postings).join(limits, "term").where("documents <= limit")
+    )
+    words = disclosing.where("term NOT LIKE '%*'").withColumn("general", _generalised("term"))
     unsafe = disclosing.selectExpr("term AS general", "true AS unsafe")
     safe = F.when(F.isnull("unsafe") & (F.length("term") > _GENERAL_LETTERS), F.col("general"))
-    judged = materialize(
-        lookup(words.withColumn("general", general), unsafe, ["general"]).select(
-            "term", "documents", F.coalesce(safe, F.lit("<REDACTED>")).alias("replacement")
-        )
-    )
-    held = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
-    hot = HotKeys(judged.select("term", "documents"))
+    replacement = F.coalesce(safe, F.lit("<REDACTED>")).alias("replacement")
+    judged = materialize(lookup(words, unsafe, ["general"]).select("term", replacement))
     return (
-        lookup(_screened(held, judged), judged.drop("documents"), ["term"], hot)
+        lookup(postings, judged, ["term"], HotKeys(disclosing.select("term", "documents")))
         .where("replacement IS NOT NULL")
         .groupBy("key")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))))
     )
 
 
+def _undecided(texts: DataFrame, limits: DataFrame) -> DataFrame:
+    """The limits that a small part of the corpus does not exceed by itself.
+
+    Counts only grow, so this changes no result. It spares listing where the common words occur.
+    """
+    counts = _document_counts(_postings(texts.sample(_FIRST_LOOK, seed=0), limits))
+    within = limits.join(counts, "term", "left").where("zeroifnull(documents) <= limit")
+    return materialize(within.select(*limits.columns))
+
+
+def _postings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(key, row, term)`` for every occurrence of a ``wanted`` term, and for a few others."""
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return _screened(_term_occurrences(numbered, "text"), wanted)
+
+
+def _document_counts(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("term").agg(F.count_distinct("row").alias("documents"))
+
+
 def _card_number(digits: Column) -> Column:
     return F.when(F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), digits)
 
@@ -214,24 +231,19 @@ def _contexts(reach: int) -> Column:
     return F.zip_with("mentions", excerpts(padded, windows), whole_terms)
 
 
-def _terms(text: Column) -> Column:
-    """The distinct runs of letters and digits, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0))
+def _term_occurrences(rows: DataFrame, column: str) -> DataFrame:
+    """In place of a text column, each ``term`` in it in lower case, and each term generalised."""
+    words = F.regexp_extract_all(F.lower(column), F.lit(f"[{_TERM_CHARACTERS}]+"), 0)
+    both = F.stack(F.lit(2), "word", _generalised("word")).alias("term")
+    return rows.withColumn("word", F.explode(words)).drop(column).select("*", both).drop("word")
 
 
-def _generalised(term: Column) -> Column:
+def _generalised(term: str) -> Column:
     return F.concat(F.substring(term, 1, _GENERAL_LETTERS), F.lit("*"))
 
 
-def _terms_and_generalisations(text: Column) -> Column:
-    def both(terms: Column) -> Column:
-        return F.concat(terms, F.array_distinct(F.transform(terms, _generalised)))
-
-    return let(_terms(text), both)
-
-
 def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``term`` is in ``wanted`` and a few more, by a broadcast bitmap of fixed size."""
+    """The rows whose ``term`` is ``wanted`` and a few more, by a broadcast bitmap of fixed size."""
     slot = F.pmod(F.xxhash64("term"), _SCREEN_BITS)
     word, bit = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
     bitmap = wanted.groupBy(word).agg(
