@@ -68,7 +68,8 @@ def test_random_and_odd_texts_match_plain_patterns(cramped):
     pieces += ["4111111111111111", "4111 1111-1111 1111", "99999999999"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(1500)]
-    texts += [*ODD_TEXTS[:-1], "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 30 + "1.2.3.4"]
+    texts += [*ODD_TEXTS[:-1], "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts += ["999.1.2.3.4", "0" * 30 + "1.2.3.4"]
     rows = [*enumerate(texts), (None, "a@b.c"), (1, texts[1])]
     found = records(find_personal_data(support.with_clashing_columns(frame(cramped, rows))))
     assert len(found) == len(rows) and support.keeps_clashing_columns(found)
@@ -100,12 +101,14 @@ def test_copies_and_single_sightings_are_no_evidence(spark):
 def test_protected_phrases_and_overlapping_identifiers(spark):
     rows = [(1, "see Dr. Ébert or brixomab"), (2, "brixomab to DR. éBERT")]
     rows += [(3, "Dr. Éberts"), (4, None), (5, "+4222222222222 or 10.0.0.1@example.org")]
+    rows += [(6, "10.0.0.7 4111111111111111")]
     assert sanitised(spark, rows, Disclosure(protected=("dr. ébert",))) == [
         "see <ENTITY> or <REDACTED>",
         "<REDACTED> to <ENTITY>",
         "Dr. Éberts",
         None,
         "<PHONE> or <IP><EMAIL>",
+        "<IP> <CARD>",
     ]
 
 

@@ -50,7 +50,7 @@ def scan_licences(
         found = F.flatten(F.transform(legal, lambda sentence: _recognised(sentence, sentences)))
         return F.when(is_legal(lowered), found).otherwise(F.array())
 
-    def verdict(ids: Column, licences: Column) -> Column:
+    def summary(ids: Column, licences: Column) -> Column:
         category = F.when(F.size(ids) == 0, "none")
         for name in reversed(CATEGORIES):
             members = sorted({rule.licence for rule in rules if rule.category == name})
@@ -59,7 +59,7 @@ def scan_licences(
         return F.struct(*named, category.otherwise(UNKNOWN).alias("category"))
 
     found = let(F.lower(whole_text()), identifiers)
-    result = let(found, lambda ids: let(_claimed(ids, rules), lambda names: verdict(ids, names)))
+    result = let(found, lambda ids: let(_claimed(ids, rules), lambda names: summary(ids, names)))
     return with_fields(docs, result)
 
 

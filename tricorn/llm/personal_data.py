@@ -78,9 +78,8 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
         texts = docs.select(document_key().alias("key"), text.alias("text"))
         replacements = keep(store(_replacements(texts, disclosure))).rows.toDF(key, terms)
 
-    def masked(mention: Column) -> Column:
-        mask = F.concat(F.lit("<"), F.upper(mention["kind"]), F.lit(">"))
-        return span(mention["start"], mention["end"], kind=mention["kind"], replacement=mask)
+    def masked(found: Column) -> Column:
+        return span(found["start"], found["end"], kind=found["kind"], replacement=_mask(found))
 
     def judged(term: Column) -> Column:
         replacement = F.try_element_at(terms, F.lower(term["value"]))
@@ -98,9 +97,17 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Replace the ``spans`` of ``find_personal_data`` in ``text``. Other texts stay as they are."""
+    """Replace the ``spans`` of ``find_personal_data`` in ``text``. Other texts stay as they are.
+
+    A number that ran into an identifier beside it, and is valid once that is gone, is masked too.
+    """
+
+    def without_uncovered(text: Column) -> Column:
+        return replace_spans(text, mentions(text), _mask)
+
     rewritten = replace_spans(F.col("text"), F.col("spans"), lambda part: part["replacement"])
-    return find_personal_data(docs, disclosure).withColumn("text", rewritten)
+    changed = F.when(F.size("spans") > 0, let(rewritten, without_uncovered))
+    return find_personal_data(docs, disclosure).withColumn("text", changed.otherwise(F.col("text")))
 
 
 def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
@@ -208,6 +215,10 @@ def _document_counts(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count_distinct("row").alias("documents"))
 
 
+def _mask(mention: Column) -> Column:
+    return F.concat(F.lit("<"), F.upper(mention["kind"]), F.lit(">"))
+
+
 def _card_number(digits: Column) -> Column:
     return F.when(F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), digits)
 

@@ -72,11 +72,11 @@ def drop_near_duplicates(
             F.col("key").alias(key), F.expr("key = leader").alias(leads)
         )
         listed = contested.count().where(f"NOT {leads} OR count > 1").drop("count")
-        verdicts = keep(store(listed, repeated=F.count_if(leads)))
+        decided = keep(store(listed, repeated=F.count_if(leads)))
     keyed = docs.withColumn(key, document_key())
-    kept = keyed.join(verdicts.rows, key, "left_anti")
-    if verdicts.metrics["repeated"]:
-        repeated = keyed.join(verdicts.rows.where(leads), key, "left_semi")
+    kept = keyed.join(decided.rows, key, "left_anti")
+    if decided.metrics["repeated"]:
+        repeated = keyed.join(decided.rows.where(leads), key, "left_semi")
         kept = kept.union(repeated.dropDuplicates([key]))
     return kept.drop(key)
 
