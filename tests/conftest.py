@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
