@@ -101,14 +101,15 @@ def test_copies_and_single_sightings_are_no_evidence(spark):
 def test_protected_phrases_and_overlapping_identifiers(spark):
     rows = [(1, "see Dr. Ébert or brixomab"), (2, "brixomab to DR. éBERT")]
     rows += [(3, "Dr. Éberts"), (4, None), (5, "+4222222222222 or 10.0.0.1@example.org")]
-    rows += [(6, "10.0.0.7 4111111111111111")]
+    rows += [(6, "10.0.0.7 4111111111111111"), (7, "+1 (202) 555-0100 4111111111111111")]
     assert sanitised(spark, rows, Disclosure(protected=("dr. ébert",))) == [
         "see <ENTITY> or <REDACTED>",
         "<REDACTED> to <ENTITY>",
         "Dr. Éberts",
         None,
         "<PHONE> or <IP><EMAIL>",
-        "<IP> <CARD>",
+        "<IP><NUMBER>",
+        "+1 (202) <NUMBER>",
     ]
 
 

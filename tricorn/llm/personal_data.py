@@ -64,9 +64,10 @@ class Disclosure:
 def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Add ``spans`` of ``(start, end, kind, replacement)`` to each document.
 
-    They are ordered by kind and then start: the ``IDENTIFIERS``, ``entity`` for protected phrases,
-    and ``term`` for disclosing terms, wherever these occur. A term is generalised to its first
-    letters and a star if that form discloses nothing, and is removed otherwise.
+    They are ordered by kind and then start: the ``IDENTIFIERS``, ``number`` for digits that hide a
+    card number, ``entity`` for protected phrases, and ``term`` for disclosing terms, wherever these
+    occur. A term is generalised to its first letters and a star if that form discloses nothing, and
+    is removed otherwise.
 
     Null and empty texts have no spans, and long ones are searched in full. Ids may be null or
     repeated; a repeated row counts as one more document, but not as support. An entity that every
@@ -97,23 +98,16 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Replace the ``spans`` of ``find_personal_data`` in ``text``. Other texts stay as they are.
-
-    A number that ran into an identifier beside it, and is valid once that is gone, is masked too.
-    """
-
-    def without_uncovered(text: Column) -> Column:
-        return replace_spans(text, mentions(text), _mask)
-
+    """Replace the ``spans`` of ``find_personal_data`` in ``text``. Other texts stay as they are."""
     rewritten = replace_spans(F.col("text"), F.col("spans"), lambda part: part["replacement"])
-    changed = F.when(F.size("spans") > 0, let(rewritten, without_uncovered))
-    return find_personal_data(docs, disclosure).withColumn("text", changed.otherwise(F.col("text")))
+    return find_personal_data(docs, disclosure).withColumn("text", rewritten)
 
 
 def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
     """The valid identifiers and protected phrases in a text, as spans with ``kind`` and ``entity``.
 
-    A match that fails its check is dropped, and nothing within it is tried again.
+    A match that fails its check is no identifier. But digits that hold a valid card number as a
+    word of its own, say right after a phone number, are still reported, as a ``number``.
     """
 
     def digits(value: Column) -> Column:
@@ -131,11 +125,16 @@ def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
     def phone_number(value: Column) -> Column:
         return F.when(F.length(digits(value)).between(9, 15), digits(value))
 
+    def hidden_card(value: Column) -> Column:
+        cards = F.array_compact(F.transform(F.split(value, " "), _card_number))
+        return F.when(let(digits(value), _card_number).isNull(), F.get(cards, 0))
+
     addresses = of_kind("email", IDENTIFIERS["email"], F.lower)
     numbers = F.concat(
         of_kind("ip", IDENTIFIERS["ip"], lambda value: F.when(is_address(value), value)),
         of_kind("card", IDENTIFIERS["card"], lambda value: let(digits(value), _card_number)),
         of_kind("phone", IDENTIFIERS["phone"], phone_number),
+        of_kind("number", IDENTIFIERS["card"], hidden_card),
     )
     kinds = [
         F.when(text.contains("@"), addresses).otherwise(F.array()),
