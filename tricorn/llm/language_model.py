@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,7 @@ class _FrequentWords:
     """Words whose counts and subwords every task has at hand."""
 
     words: pa.Array
-    counts: pa.Array
+    log_counts: pa.Array
     ids: pa.Array
     subwords: Subwords
 
@@ -132,7 +133,8 @@ def _frequent_words(counts: DataFrame, subwords: Subwords) -> _FrequentWords:
     table = short.where(band.isin(bands)).toArrow()
     words, frequencies = (column.combine_chunks() for column in table.columns)
     ids = [subwords.encode(words[part]) for part in [slice(0, 0), *chunks(words, 1 << 20)]]
-    return _FrequentWords(words, frequencies, pa.concat_arrays(ids), subwords)
+    log_counts = pa.array(np.log10(frequencies.to_numpy() + _SMOOTHING))
+    return _FrequentWords(words, log_counts, pa.concat_arrays(ids), subwords)
 
 
 def _encoded(texts: DataFrame, frequent: _FrequentWords) -> DataFrame:
@@ -175,22 +177,24 @@ def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(texts: pa.Array, frequent: _FrequentWords) -> pa.RecordBatch:
-    words = Words.of(texts)
-    place = pc.index_in(words.values, frequent.words)
-    counts = frequent.counts.take(place).fill_null(0).to_numpy()
-    rare = words.values.filter(place.is_null())
-    rare_bounds = np.searchsorted(np.flatnonzero(counts == 0), words.bounds)
+    words, bounds = attrgetter("values", "bounds")(Words.of(texts))
+    place = pc.index_in(words, frequent.words)
+    # That lookup's hash table is the largest thing here, and NumPy cannot reuse Arrow's memory.
+    pa.default_memory_pool().release_unused()
+    rare_places = pc.indices_nonzero(place.is_null()).to_numpy().astype(np.int64)
+    rare, rare_bounds = words.take(rare_places), np.searchsorted(rare_places, bounds)
+    log_counts = part_sums(frequent.log_counts.take(place).fill_null(0).to_numpy(), bounds)
 
     spellings = pa.concat_arrays([frequent.ids, frequent.subwords.encode(rare)])
     spelling = place.fill_null(0).to_numpy().copy()
-    spelling[counts == 0] = np.arange(len(frequent.ids), len(spellings))
+    spelling[rare_places] = np.arange(len(frequent.ids), len(spellings))
     ids, offsets = unpacked(spellings.take(spelling))
     return pa.record_batch(
         {
-            "ids": packed(ids, offsets[words.bounds]),
-            "words": words.counts,
-            "known": words.counts - np.diff(rare_bounds),
-            "log_counts": part_sums(np.log10(counts + _SMOOTHING) * (counts > 0), words.bounds),
+            "ids": packed(ids, offsets[bounds]),
+            "words": np.diff(bounds),
+            "known": np.diff(bounds - rare_bounds),
+            "log_counts": log_counts,
             "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), rare),
         }
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -35,20 +34,18 @@ class Subwords:
         self.dtype = _id_type(self.end)
         self._opens_word = np.zeros(self.end, dtype=bool)
         self._opens_word[[rank for piece, rank in self._ranks.items() if piece[:1] == b" "]] = True
+        self._encoding: tiktoken.Encoding | None = None
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encoding"}
-
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "words", pat_str=_MERGED_TOGETHER, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        return vars(self) | {"_encoding": None}
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word after a space, as a binary value of ``dtype`` numbers."""
+        self._encoding = self._encoding or tiktoken.Encoding(
+            "words", pat_str=_MERGED_TOGETHER, mergeable_ranks=self._ranks, special_tokens={}
+        )
         text = unpacked(affixed(words, before=b" "))[0].decode(errors="replace")
-        ids = np.array(self._encoding.encode_ordinary(text), dtype=self.dtype)
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=()).astype(self.dtype)
         bounds = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
         return packed(ids, bounds * self.dtype.itemsize)
 
