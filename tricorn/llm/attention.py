@@ -12,7 +12,6 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tricorn.llm.batches import bounds_of, part_sums, run_starts
 
@@ -22,9 +21,15 @@ WINDOW = 2 * STRIDE
 _BRANCHES = 32
 _BATCH_BLOCKS = 1536
 _FIRST_BATCH_BLOCKS = 128
+_WORKING_BYTES = 20 << 20
 _LEARNING_RATE = 0.25
-# Exponents stay within this bound, so that sums of their powers fit single precision.
-_LARGEST_EXPONENT = 40.0
+
+# Tall matrices are multiplied this many rows at a time, which stay in the processor's cache.
+_PIECE_ROWS = 1024
+
+# Attention scores and logits stay within these, so that sums of their powers fit single precision.
+_LARGEST_SCORE = 40.0
+_LARGEST_LOGIT = 120.0
 
 # How far each place of a window lies behind each token of its block; negative is the future.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
@@ -92,16 +97,21 @@ class AttentionModel:
     """The model and its optimiser's state. Both lie in ``state``, which tasks can average."""
 
     def __init__(self, tree: OutputTree, width: int, state: np.ndarray | None = None):
+        if width < 2 or width % 2:
+            raise ValueError(f"width must be a positive even number, not {width}")
         self.tree, self.width = tree, width
         sizes = [len(tree.leaf_of), width, width, -(-WINDOW // width), tree.shares.size]
         self._first_row, rows = bounds_of(sizes), sum(sizes)
         self.state = np.zeros(rows * (width + 1), dtype=np.float32) if state is None else state
         self._squares, self._weights = self.state[:rows], self.state[rows:].reshape(rows, width)
         parts = np.split(self._weights, self._first_row[1:-1])
-        self._embeddings, self._key, self._value, bias, output = parts
+        self._embeddings, self._query, self._value, bias, output = parts
         self._bias, self._output = bias.ravel(), output.reshape(-1, _BRANCHES, width)
         if state is None:
             self._initialise()
+        # Once it has freed a block this large, glibc keeps a batch's working memory for the next
+        # batch. Handing it back to the system each time can double the cost of training.
+        np.empty(_WORKING_BYTES, dtype=np.uint8)
 
     def _initialise(self) -> None:
         """Start close to the model that knows only how frequent each subword is."""
@@ -116,7 +126,7 @@ class AttentionModel:
         for start in range(0, len(blocks.opens), _BATCH_BLOCKS):
             context = self._attend(blocks, start, _BATCH_BLOCKS)
             choices = self._choose(context)
-            logs = np.log2(choices.powers.ravel()[choices.taken] / choices.totals)
+            logs = np.log2(choices.powers.take(choices.taken)) - np.log2(choices.totals)
             scores[start * STRIDE + choices.places] = np.bincount(choices.rows, logs)
         return part_sums(scores, blocks.bounds)
 
@@ -128,7 +138,7 @@ class AttentionModel:
             rows, gradient = self.gradient(blocks, start, size)
             self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.width
             gradient *= (_LEARNING_RATE / np.sqrt(1 + self._squares[rows]))[:, None]
-            self._weights[rows] -= gradient
+            self._weights[rows] = self._weights.take(rows, axis=0) - gradient
             start += size
 
     def gradient(self, blocks: Blocks, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +151,9 @@ class AttentionModel:
         order = np.argsort(context.ids, kind="stable")
         ids = context.ids[order]
         starts = run_starts(ids)
-        embeddings = np.add.reduceat(inputs.take(order, axis=0), starts)
+        # ``reduceat`` goes down one column at a time; as complex numbers it takes two.
+        paired = inputs.take(order, axis=0).view(np.complex64)
+        embeddings = np.add.reduceat(paired, starts).view(np.float32)
         branches = _BRANCHES * choices.nodes[:, None] + np.arange(_BRANCHES)
         dense_rows = np.arange(self._first_row[1], self._first_row[4])
         rows = np.concatenate([ids[starts], dense_rows, self._first_row[4] + branches.ravel()])
@@ -153,25 +165,27 @@ class AttentionModel:
         # The input at each place is the token before it. No window reaches the very first place.
         ids = np.concatenate([tokens[:1], tokens[:-1]])
         inputs = self._embeddings.take(ids, axis=0)
-        queries = inputs[STRIDE:].reshape(-1, STRIDE, self.width)
+        queries = _product(inputs[STRIDE:], self._query).reshape(-1, STRIDE, self.width)
+        keys = _windows(_by_columns(inputs)).swapaxes(1, 2)
 
-        weights = _powers(queries @ _window_columns(self._key, inputs), np.exp)
+        weights = _exponentials(queries @ keys)
         visible = (_DISTANCE >= 0) & (np.arange(WINDOW) > 0)
-        weights *= _powers(self._bias[_DISTANCE], np.exp) * visible
+        weights *= _exponentials(self._bias[_DISTANCE]) * visible
         weights[blocks.opens[start:stop], :, :STRIDE] = 0
         weights *= (1 / _row_sums(weights))[..., None]
         mixed = (weights @ _windows(inputs)).reshape(-1, self.width)
 
-        hidden = mixed @ self._value
+        hidden = _product(mixed, self._value)
         hidden += inputs[STRIDE:]
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
         scored = np.flatnonzero(blocks.scored[start * STRIDE : stop * STRIDE])
-        return _Context(ids, inputs, weights, mixed, hidden, scored, tokens[STRIDE:][scored])
+        targets = tokens[STRIDE:][scored]
+        return _Context(ids, inputs, queries, keys, weights, mixed, hidden, scored, targets)
 
     def _choose(self, context: _Context) -> _Choices:
         """Evaluate every node above the targets. Sorted by leaf, a node's targets are a range."""
-        leaves = self.tree.leaf_of[context.targets]
+        leaves = self.tree.leaf_of.take(context.targets)
         order = np.argsort(leaves, kind="stable")
         leaves, places = leaves[order].astype(np.int64), context.scored[order]
         hidden = context.hidden.take(places, axis=0)
@@ -179,17 +193,26 @@ class AttentionModel:
         nodes = np.flatnonzero(low < high)
         low, high = low[nodes], high[nodes]
         bounds = bounds_of(high - low)
-        own = map(slice, low.tolist(), high.tolist())
-        parts = list(zip(own, map(slice, bounds.tolist(), bounds[1:].tolist())))
+        shifts = bounds[:-1] - low
+        ranges = np.column_stack([low, high, shifts]).tolist()
+        parts = [
+            (node, targets, slice(targets.start + shift, targets.stop + shift))
+            for node, (first, stop, shift) in enumerate(ranges)
+            for targets in _pieces(first, stop)
+        ]
 
         logits = np.empty((bounds[-1], _BRANCHES), dtype=np.float32)
-        for weights, (targets, part) in zip(self._output[nodes].swapaxes(1, 2).copy(), parts):
-            np.matmul(hidden[targets], weights, out=logits[part])
+        weights = self._output[nodes].swapaxes(1, 2).copy()
+        for node, targets, part in parts:
+            np.matmul(hidden[targets], weights[node], out=logits[part])
         per_branch = np.diff(np.searchsorted(leaves, self.tree.edges[nodes])).ravel()
         branch = np.repeat(np.tile(np.arange(_BRANCHES), len(nodes)), per_branch)
         choice = np.arange(bounds[-1])
-        rows = choice + np.repeat(low - bounds[:-1], high - low)
-        powers = _powers(logits, np.exp2)
+        rows = choice - np.repeat(shifts, high - low)
+        # No hidden value exceeds 1, so small weights prove that there is nothing to clip.
+        if np.abs(weights).sum(axis=1).max() > _LARGEST_LOGIT:
+            np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        powers = np.exp2(logits, out=logits)
         taken = _BRANCHES * choice + branch
         return _Choices(places, hidden, nodes, parts, rows, powers, _row_sums(powers), taken)
 
@@ -199,10 +222,10 @@ class AttentionModel:
         errors *= (1 / choices.totals)[:, None]
         errors.ravel()[choices.taken] -= 1
         weights = self._output[choices.nodes]
-        output = np.empty_like(weights)
+        output = np.zeros_like(weights)
         by_leaf = np.zeros((len(choices.places) + 1, self.width), dtype=np.float32)
-        for node, (targets, part) in enumerate(choices.parts):
-            np.matmul(errors[part].T, choices.hidden[targets], out=output[node])
+        for node, targets, part in choices.parts:
+            output[node] += errors[part].T @ choices.hidden[targets]
             by_leaf[targets] += errors[part] @ weights[node]
         row_of_place = np.full(places, len(choices.places))
         row_of_place[choices.places] = np.arange(len(choices.places))
@@ -211,30 +234,29 @@ class AttentionModel:
     def _attention_gradients(
         self, context: _Context, hidden: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradients in the input vectors, and in the key, value and distance weights."""
+        """The gradients in the input vectors, and in the query, value and distance weights."""
         inputs, weights, windows = context.inputs, context.weights, _windows(context.inputs)
-        hidden *= 1 - np.square(context.hidden)
-        value = context.mixed.T @ hidden
-        mixed = (hidden @ self._value.T.copy()).reshape(-1, STRIDE, self.width)
+        slopes = np.square(context.hidden, out=context.hidden)
+        hidden *= np.subtract(1, slopes, out=slopes)
+        value = _column_products(context.mixed, hidden)
+        mixed = _product(hidden, self._value.T).reshape(-1, STRIDE, self.width)
 
-        scores = hidden.reshape(mixed.shape) @ _window_columns(self._value.T, inputs)
-        scores -= _row_sums(mixed * context.mixed.reshape(mixed.shape))[..., None]
+        scores = mixed @ context.keys
+        scores -= np.einsum("bpw,bpw->bp", scores, weights)[..., None]
         scores *= weights
         by_distance = scores.sum(axis=0).ravel()
         bias = np.bincount(np.maximum(_DISTANCE, 0).ravel(), by_distance, len(self._bias))
 
-        # A score is query @ key matrix @ input, so the matrix may be applied to either side.
-        attended = (scores @ windows).reshape(-1, self.width)
-        key = inputs[STRIDE:].T @ attended
-        projected = (inputs[STRIDE:] @ self._key).reshape(mixed.shape)
-        spread = scores.swapaxes(1, 2) @ projected
+        queries = (scores @ windows).reshape(-1, self.width)
+        query = _column_products(inputs[STRIDE:], queries)
+        spread = scores.swapaxes(1, 2) @ context.queries
         spread += weights.swapaxes(1, 2) @ mixed
-        hidden += attended @ self._key.T.copy()
+        hidden += _product(queries, self._query.T)
 
         gradient = np.zeros((len(mixed) + 1, STRIDE, self.width), dtype=np.float32)
         np.add(hidden.reshape(mixed.shape), spread[:, STRIDE:], out=gradient[1:])
         gradient[:-1] += spread[:, :STRIDE]
-        dense = np.concatenate([key, value, bias.astype(np.float32).reshape(-1, self.width)])
+        dense = np.concatenate([query, value, bias.astype(np.float32).reshape(-1, self.width)])
         return gradient.reshape(-1, self.width), dense
 
 
@@ -244,6 +266,8 @@ class _Context:
 
     ids: np.ndarray
     inputs: np.ndarray
+    queries: np.ndarray
+    keys: np.ndarray
     weights: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
@@ -258,8 +282,8 @@ class _Choices:
     places: np.ndarray
     hidden: np.ndarray
     nodes: np.ndarray
-    parts: list[tuple[slice, slice]]
-    """For each of ``nodes``, its range of targets and its range of softmaxes."""
+    parts: list[tuple[int, slice, slice]]
+    """A place in ``nodes``, a range of that node's targets, and the range of their softmaxes."""
     rows: np.ndarray
     """The target of each softmax."""
     powers: np.ndarray
@@ -270,17 +294,39 @@ class _Choices:
 
 def _windows(vectors: np.ndarray) -> np.ndarray:
     """A view of one vector per place as overlapping ``(block, place in window, vector)``."""
-    return sliding_window_view(vectors, WINDOW, axis=0)[::STRIDE].swapaxes(1, 2)
+    shape = len(vectors) // STRIDE - 1, WINDOW, vectors.shape[1]
+    strides = STRIDE * vectors.strides[0], *vectors.strides
+    return np.ndarray(shape, vectors.dtype, vectors.ravel("K"), strides=strides)
+
+
+def _pieces(start: int, stop: int) -> list[slice]:
+    return [slice(at, min(at + _PIECE_ROWS, stop)) for at in range(start, stop, _PIECE_ROWS)]
+
+
+def _product(tall: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """``tall @ square``."""
+    result, square = np.empty_like(tall), np.ascontiguousarray(square)
+    for piece in _pieces(0, len(tall)):
+        np.matmul(tall[piece], square, out=result[piece])
+    return result
+
+
+def _by_columns(tall: np.ndarray) -> np.ndarray:
+    """A copy whose columns are contiguous."""
+    result = np.empty_like(tall, order="F")
+    for piece in _pieces(0, len(tall)):
+        result[piece] = tall[piece]
+    return result
 
 
-def _window_columns(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The matrix times each vector, as overlapping ``(block, vector, place in window)``."""
-    return _windows((matrix @ vectors.T).T).swapaxes(1, 2)
+def _column_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return sum(left[piece].T @ right[piece] for piece in _pieces(0, len(left)))
 
 
-def _powers(exponents: np.ndarray, power: np.ufunc) -> np.ndarray:
-    np.clip(exponents, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents)
-    return power(exponents, out=exponents)
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
