@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -28,13 +29,14 @@ def plain_record(kind, block, more=b""):
     return head + block + b"\r\n\r\n"
 
 
-def test_the_query_matches_its_sql(spark, data_root, tmp_path):
+def test_the_query_matches_its_sql_in_any_thread(spark, data_root, tmp_path):
     pages = tmp_path / "pages.parquet"
     sample = f"'{data_root}/sf0.01/pages.parquet'"
     copies = f"SELECT page_id * 7 + 1000, url, html FROM {sample} WHERE page_id < 90"
     duckdb.execute(f"COPY (FROM {sample} UNION ALL {copies}) TO '{pages}'")
     expected = duckdb.read_parquet(str(pages)).query("pages", queries.PAGE_ARCHIVE_ROUND_TRIP_SQL)
-    result = tuples(queries.page_archive_round_trip(spark, str(tmp_path)))
+    with ThreadPoolExecutor(1) as pool:
+        result = tuples(pool.submit(queries.page_archive_round_trip, spark, str(tmp_path)).result())
     assert result == any_order(expected.fetchall())
     assert {row[3] for row in result} == {"response", "revisit"}
 

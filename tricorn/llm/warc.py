@@ -67,6 +67,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in the session, and turn on filter pushdown for it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
