@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 
@@ -61,12 +62,12 @@ def test_cells_are_divided_level_by_level_but_a_crowd_stays_together(spark, monk
     vectors = planted(seed=3, loners=2000, pairs=0, crowd=1000)
     rows = [(n, vector, n / len(vectors)) for n, vector in enumerate(vectors.tolist())]
     nodes = frame(spark, rows, "node bigint, vector array<double>, draw double")
-    members, own = defaultdict(set), {}
+    members = defaultdict(set)
     for row in records(cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)):
-        members[row["cell"]].add(row["node"])
-        own[row["node"]] = row["cells"]
+        for cell in row["cells"]:
+            members[cell].add(row["node"])
     crowd = {row[0] for row in plain_classes(vectors) if row[1]}
-    assert all(len(own[n]) == 2 and n in members[own[n][1]] for n in range(len(vectors)))
+    assert Counter(chain(*members.values())) == dict.fromkeys(range(len(vectors)), 2)
     assert len(members) > 8 and any(crowd <= cell for cell in members.values())
     assert all(len(cell) <= 200 or len(cell & crowd) > len(cell) / 2 for cell in members.values())
 

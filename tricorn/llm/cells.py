@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.llm.vectors import nearest_centres, spherical_means, unit_vectors
@@ -24,43 +24,53 @@ _SAMPLED_PER_CELL = 32
 
 
 def overlapping_cells(nodes: DataFrame, size: int, overlap: int, together: float) -> DataFrame:
-    """Up to ``overlap`` rows for each of the stored ``(node, vector, draw, …)`` rows.
+    """Add up to ``overlap`` ``cells`` to each of the stored ``(node, vector, draw, …)`` rows.
 
-    Each adds one ``cell`` of the node and all its ``cells``. A cell has about ``size`` nodes, and
-    at most twice that unless most of them are so alike that their centres have a cosine of
-    ``together``: dividing such a crowd would part its links. ``draw`` is uniform in [0, 1).
+    A cell has about ``size`` nodes, and at most twice that unless most of them are so alike that
+    their centres have a cosine of ``together``: dividing such a crowd would part its links.
+    ``draw`` is uniform in [0, 1).
     """
-    members = nodes.selectExpr("*", "bigint(size(vector)) AS cell", "0D AS fit")
-    members, level = members.withColumn("cells", F.array("cell")), None
-    while (large := store(members.groupBy("cell").count().where(F.col("count") > 2 * size))).count:
+    start = F.expr("array((0D AS fit, bigint(size(vector)) AS cell))")
+    placed, level = nodes.withColumn("choices", start), None
+    while True:
+        members = placed.select("node", "vector", "draw", F.inline("choices"))
+        large = store(members.groupBy("cell").count().where(F.col("count") > 2 * size))
+        if not large.count:
+            break
         hot = HotKeys(large.rows)
-        parts = F.least(F.ceil(F.col("count") * overlap / size), F.lit(_FAN_OUT))
-        centres = store(
-            lookup(members, large.rows, ["cell"], hot)
-            .withColumn("parts", parts)
-            .where(F.col("draw") * F.col("count") < _SAMPLED_PER_CELL * F.col("parts"))
-            .groupBy("cell")
-            .applyInArrow(
-                lambda sample: _fit_centres(sample, overlap, together),
-                "cell bigint, count bigint, centre array<double>, number bigint",
-            )
-        )
+        counted = lookup(members, large.rows, ["cell"], hot)
+        centres = store(_centres(counted, size, overlap, together))
         if not centres.count:
             break
-        coarser, level = level, store(_divided(members, centres.rows, size, overlap, hot))
+        choices = _choices(members, centres.rows, size, overlap, hot)
+        coarser, level = level, store(nodes.join(choices, "node"))
         if coarser:
             coarser.release()
-        members = level.rows
-    return members.drop("fit")
+        placed = level.rows
+    return placed.withColumn("cells", F.col("choices.cell")).drop("choices")
+
+
+def _centres(members: DataFrame, size: int, overlap: int, together: float) -> DataFrame:
+    """The numbered centres of each cell that has a ``count`` and can be divided."""
+    parts = F.least(F.ceil(F.col("count") * overlap / size), F.lit(_FAN_OUT))
+    return (
+        members.withColumn("parts", parts)
+        .where(F.col("draw") * F.col("count") < _SAMPLED_PER_CELL * F.col("parts"))
+        .groupBy("cell")
+        .applyInArrow(
+            lambda sample: _fit_centres(sample, overlap, together),
+            "cell bigint, count bigint, centre array<double>, number bigint",
+        )
+    )
 
 
-def _divided(
+def _choices(
     members: DataFrame, centres: DataFrame, size: int, overlap: int, hot: HotKeys
 ) -> DataFrame:
-    """The next level. A divided cell meets its centres in batches of bounded size."""
+    """Each node's best cells one level down. A cell meets its centres in batches of ``size``."""
     centres = centres.withColumn("batches", F.ceil(F.col("count") / size))
     batches = materialize(centres.select("cell", "batches").distinct())
-    dealt = lookup(members.drop("cells"), batches, ["cell"], hot)
+    dealt = lookup(members, batches, ["cell"], hot)
     asking = dealt.dropna(subset="batches").withColumn("batch", F.expr("pmod(hash(node), batches)"))
     offering = centres.withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
     offers = (
@@ -73,11 +83,8 @@ def _divided(
         .selectExpr("node", "xxhash64(cell, number) AS cell", "fit")
     )
     undivided = dealt.where("batches IS NULL").select(*offers.columns)
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("fit"), "cell"))
-    cells = F.sort_array(F.collect_list("cell").over(Window.partitionBy("node")))
-    best = offers.union(undivided).withColumn("place", place).where(F.col("place") <= overlap)
-    nodes = members.where("cell = cells[0]").drop("cell", "cells", "fit")
-    return nodes.join(best.drop("place").withColumn("cells", cells), "node")
+    best = f"slice(sort_array(collect_list((fit, cell)), false), 1, {overlap}) AS choices"
+    return offers.union(undivided).groupBy("node").agg(F.expr(best))
 
 
 def _fit_centres(sample: pa.Table, overlap: int, together: float) -> pa.Table:

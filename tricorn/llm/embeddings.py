@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import uniform
@@ -80,6 +80,8 @@ def embedding_classes(
     each other. A row without id links like any other but names no class. An empty table gives no
     rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.when(finite & F.exists(vector, lambda x: x != 0), F.col("embedding"))
@@ -94,8 +96,7 @@ def embedding_classes(
         nodes = store(distinct)
         graph, found, recall = _audited_search(nodes, threshold, settings)
         judged = keep(store(_judged(nodes.rows, found))).rows
-        named = nodes.rows.selectExpr("node", "first AS vec_id").join(graph, "node")
-        graph = keep(store(named)).rows
+        graph = keep(graph).rows.selectExpr("node", "first AS vec_id", "neighbours")
     hot = HotKeys(judged.select("vector", "copies"))
     linkable = lookup(rows.dropna(subset="vector"), judged, ["vector"], hot)
     classes = stacked(linkable, rows.where("vector IS NULL")).selectExpr(
@@ -120,47 +121,48 @@ def _judged(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _audited_search(
     nodes: Stored, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[Stored, DataFrame, float]:
     """The graph, the ``(node, root, links)`` found in each tile, and the audited recall."""
     truth = materialize(_true_link_counts(nodes, threshold, settings.audit_queries))
     while True:
-        graph, found = _search(nodes.rows.drop("first"), threshold, settings)
+        graph = store(_united_graph(nodes.rows, threshold, settings))
+        found = materialize(_links(graph.rows, threshold, settings))
         audited = _link_counts(found.join(F.broadcast(truth), "node", "left_semi"))
-        share = F.expr("nvl(avg(zeroifnull(links) / true_links), 1)")
-        recall = truth.join(audited, "node", "left").agg(share).first()[0]
+        mean = F.expr("nvl(avg(zeroifnull(links) / true_links), 1)")
+        recall = truth.join(audited, "node", "left").agg(mean).first()[0]
         if recall >= settings.min_recall:
             return graph, found, recall
         if settings.beam > 4 * settings.shard_size:
             raise RuntimeError(f"recall stays at {recall:.3f}; use larger shards or more overlap")
+        graph.release()
         settings = replace(settings, overlap=settings.overlap + 2, beam=2 * settings.beam)
 
 
-def _search(
-    nodes: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, DataFrame]:
-    partitions = SHUFFLE_PARTITIONS.get(nodes.sparkSession)
+def _united_graph(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Add each node's ``cells``, and its ``neighbours`` in the graphs built on any of them."""
     # Centres that are at most twice the threshold's angle apart lie in the same crowd.
-    together = math.cos(2 * math.acos(max(threshold, 0)))
-    members = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
-    tiles = tiled(members, ["cell"], "draw", 2 * settings.shard_size)
-    graph = materialize(
-        tiles.where("low = high")
-        .repartition(partitions, *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _build(tile, settings), "node bigint, own array<bigint>")
-        .groupBy("node")
-        .agg(F.expr("array_distinct(flatten(collect_list(own))) AS neighbours"))
+    together = math.cos(2 * math.acos(threshold))
+    placed = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
+    blocks = _in_tiles(placed.select("node", "vector", "draw", "cells"), settings, "low = high")
+    lists = blocks.applyInArrow(
+        lambda tile: _build(tile, settings), "node bigint, own array<bigint>"
     )
-    found = materialize(
-        tiles.join(graph, "node")
-        .repartition(partitions, *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(
-            lambda tile: _link_tile(tile, threshold, settings.beam),
-            "node bigint, root bigint, links bigint",
-        )
+    united = F.expr("array_distinct(flatten(collect_list(own))) AS neighbours")
+    return placed.join(lists.groupBy("node").agg(united), "node")
+
+
+def _links(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    return _in_tiles(graph.drop("first"), settings).applyInArrow(
+        lambda tile: _link_tile(tile, threshold, settings.beam),
+        "node bigint, root bigint, links bigint",
     )
-    return graph, found
+
+
+def _in_tiles(nodes: DataFrame, settings: GraphSettings, wanted: str = "true") -> GroupedData:
+    members = nodes.withColumn("cell", F.explode("cells"))
+    tiles = tiled(members, ["cell"], "draw", 2 * settings.shard_size).where(wanted)
+    # A fixed partition count keeps Spark from merging these small inputs that cause much work.
+    return tiles.repartition(SHUFFLE_PARTITIONS.get(nodes.sparkSession), *_TILE).groupBy(*_TILE)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
