@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair, ordered_triple, pair_count, total, uniform
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import corners
+from tricorn.operators.triangles import among_neighbors, corners, fans
 from tricorn.plans.ordering import top
 from tricorn.plans.scratch import materialize, store
 from tricorn.plans.skew import HotKeys, lookup, lookup_each
@@ -92,16 +92,15 @@ def estimate_vertex_triangles(graph: Graph, tolerance: float = 0.2, seed: int =
     with it the widest safe stride: the denser the graph, the less of it is searched.
     """
     graph = graph.without_repeats()
-    sample = sample_at_least(graph, 2000, seed)
-    if sample.stride > 1:
-        bands = _scaled_counts(graph, sample).groupBy(F.expr(_DEGREE_BAND))
+    pilot = sample_at_least(graph, 2000, seed)
+    counts = _scaled_counts(graph, pilot.rows, pilot.stride)
+    if pilot.stride > 1:
+        bands = counts.groupBy(F.expr(_DEGREE_BAND))
         spreads = bands.agg(F.expr("sqrt(count(*) * sum(estimate)) AS spread"))
-        error = spreads.agg(F.sum("spread")).first()[0] / (3 * sample.count * sample.stride)
-        stride = math.floor(1 + (tolerance / error) ** 2)
-        if stride < sample.stride:
-            sample = sample_by_stride(graph, stride, seed)
-    possible = F.expr("least(estimate, double(degree) * (degree - 1) / 2)")
-    return _scaled_counts(graph, sample).withColumn("estimate", possible)
+        error = spreads.agg(F.sum("spread")).first()[0] / (3 * pilot.count * pilot.stride)
+        if (stride := math.floor(1 + (tolerance / error) ** 2)) < pilot.stride:
+            counts = _scaled_counts(graph, _thinned_search(graph, stride, seed), stride)
+    return counts.withColumn("estimate", F.expr("least(estimate, degree / 2 * (degree - 1))"))
 
 
 def estimate_clustering_by_degree(
@@ -190,8 +189,17 @@ def _higher_neighbors(
     )
 
 
-def _scaled_counts(graph: Graph, sample: TriangleSample) -> DataFrame:
-    hits = corners(sample.rows).withColumn("weight", F.lit(float(sample.stride)))
+def _thinned_search(graph: Graph, stride: int, seed: int) -> DataFrame:
+    """Each triangle with probability ``1 / stride``, for strides too short to list the wedges."""
+    start = f"pmod(xxhash64({seed}, a, b), {stride}) AS start"
+    thinned = f"transform(sequence(start, size(rest) - 1, {stride}L), j -> rest[j]) AS rest"
+    drawn = fans(graph).selectExpr("*", start).where("start < size(rest)")
+    found = graph.attach(drawn.selectExpr("a", "b", thinned), graph.adjacency, "b")
+    return found.select("a", "b", F.explode(among_neighbors("rest", "b")).alias("c"))
+
+
+def _scaled_counts(graph: Graph, found: DataFrame, stride: int) -> DataFrame:
+    hits = corners(found).withColumn("weight", F.lit(float(stride)))
     return (
         stacked(graph.degrees, hits)
         .groupBy("vertex")
