@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair, ordered_triple, total
 from tricorn.operators.edges import ascending_edges, distinct_edges
 from tricorn.operators.graph import Graph
+from tricorn.plans.buckets import Buckets
 from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import lookup
+from tricorn.plans.skew import fits_broadcast, lookup, shuffle_method
+
+# The last vertex of a list has nothing beyond it, so it heads no fan.
+_HEADS = "slice(above, 1, size(above) - 1)"
 
 
 def fans(graph: Graph) -> DataFrame:
@@ -25,11 +29,38 @@ def fans(graph: Graph) -> DataFrame:
 
     Edges with nothing beyond are left out. A labelled graph adds ``ab`` and ``rest_labels``.
     """
-    columns = ["vertex AS a", "b", "slice(above, i + 2, size(above)) AS rest"]
-    if graph.labelled:
-        columns += ["labels[i] AS ab", "slice(labels, i + 2, size(labels)) AS rest_labels"]
-    heads = "posexplode(slice(above, 1, size(above) - 1)) AS (i, b)"
-    return graph.adjacency.selectExpr("*", heads).selectExpr(*graph.scope, *columns)
+    return _fans_of(graph.adjacency, graph.scope)
+
+
+def paired_fans(graph: Graph) -> DataFrame:
+    """The ``fans``, each with the list of its ``b`` as ``above_b`` and its labels as ``labels_b``.
+
+    Lists that are too many to broadcast are cut into fans only after the shuffle. A list travels
+    once to each bucket that holds any of its vertices, so the shuffle has at most one id for each
+    edge and partition, however many wedges there are. Fans whose ``b`` has no list may be missing.
+    """
+    lists, scope = graph.adjacency, graph.scope
+    if fits_broadcast(lists):
+        return graph.attach(fans(graph), lists, "b")
+    buckets = Buckets(graph.degrees)
+    arrays = ["above", "labels"] if graph.labelled else ["above"]
+
+    start = F.array_position("buckets", F.col("bucket")).cast("int")
+    bundles = (
+        lists.withColumn("buckets", F.transform(F.expr(_HEADS), lambda b: buckets.of(*scope, b)))
+        .withColumn("bucket", F.explode(F.array_distinct("buckets")))
+        .withColumns({name: F.slice(name, start, F.size(name)) for name in arrays})
+        .drop("buckets")
+    )
+    asking = _fans_of(buckets.deal(bundles, ["vertex"]), [*scope, "bucket", "task"])
+    held = buckets.copy(lists.withColumn("bucket", buckets.of(*scope, "vertex"))).selectExpr(
+        *scope, "task", "vertex AS b", *[f"{name} AS {name}_b" for name in arrays]
+    )
+    return (
+        asking.where(buckets.of(*scope, "b") == F.col("bucket"))
+        .join(held.hint(shuffle_method(lists)), [*scope, "task", "b"])
+        .drop("bucket", "task")
+    )
 
 
 def among_neighbors(candidates: str, end: str) -> Column:
@@ -41,8 +72,7 @@ def closed_fans(graph: Graph) -> DataFrame:
     """``(scope…, a, b, thirds)``: the triangles in compact form, with ``thirds`` in rank order."""
     # Generating the array keeps Catalyst from computing it a second time for the filter.
     thirds = F.explode(F.array(among_neighbors("rest", "b"))).alias("thirds")
-    found = graph.attach(fans(graph), graph.adjacency, "b").select(*graph.scope, "a", "b", thirds)
-    return found.where("size(thirds) > 0")
+    return paired_fans(graph).select(*graph.scope, "a", "b", thirds).where("size(thirds) > 0")
 
 
 def triangles(graph: Graph) -> DataFrame:
@@ -50,9 +80,7 @@ def triangles(graph: Graph) -> DataFrame:
 
     A labelled graph adds ``ab``, ``ac`` and ``bc``, the labels of the three edges.
     """
-    found = graph.attach(fans(graph), graph.adjacency, "b").withColumn(
-        "c", F.explode(among_neighbors("rest", "b"))
-    )
+    found = paired_fans(graph).withColumn("c", F.explode(among_neighbors("rest", "b")))
     columns = ["a", "b", "c"]
     if graph.labelled:
         columns += [
@@ -81,7 +109,7 @@ def sides(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``(scope…, triangles)``. Without a scope there is always exactly one row."""
-    found = graph.attach(fans(graph), graph.adjacency, "b").groupBy(*graph.scope)
+    found = paired_fans(graph).groupBy(*graph.scope)
     counts = found.agg(total(F.array_size(among_neighbors("rest", "b"))).alias("triangles"))
     return counts.where("triangles > 0") if graph.scope else counts
 
@@ -144,3 +172,10 @@ def count_triangles(
     edges = materialize(distinct_edges(rows, src, dst))
     size = graph_size(Graph(ascending_edges(edges)))
     return size.withColumn("triangles", F.col("triangles") + loop_wedges(edges).count())
+
+
+def _fans_of(lists: DataFrame, kept: Sequence[str]) -> DataFrame:
+    columns = ["vertex AS a", "b", "slice(above, i + 2, size(above)) AS rest"]
+    if "labels" in lists.columns:
+        columns += ["labels[i] AS ab", "slice(labels, i + 2, size(labels)) AS rest_labels"]
+    return lists.selectExpr("*", f"posexplode({_HEADS}) AS (i, b)").selectExpr(*kept, *columns)

@@ -99,7 +99,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
-    method = _shuffle_method(table)
+    method = shuffle_method(table)
     rows, table, salt = _hot_keys(rows, on, hot).salt(rows, table, on, "_salt")
     return rows.join(table.hint(method), [*on, *salt], "left").drop(*salt)
 
@@ -134,17 +134,13 @@ def expand(
     (small, small_hot), (large, large_hot) = sorted(sides, key=lambda side: _stored_bytes(side[0]))
     if fits_broadcast(small):
         return large.join(F.broadcast(small), list(on)).select(*columns)
-    method = _shuffle_method(small)
+    method = shuffle_method(small)
     large, small, first = large_hot.salt(large, small, on, "_large_salt")
     small, large, second = small_hot.salt(small, large, on, "_small_salt")
     return large.join(small.hint(method), [*on, *first, *second]).select(*columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None) -> HotKeys:
-    return HotKeys.of(rows, keys) if known is None else known
-
-
-def _shuffle_method(table: DataFrame) -> str:
+def shuffle_method(table: DataFrame) -> str:
     """The join hint for a table that is too large to broadcast.
 
     Left to itself, Spark might broadcast the other side instead, because it takes exploded rows to
@@ -154,6 +150,10 @@ def _shuffle_method(table: DataFrame) -> str:
     return "shuffle_hash" if partition_bytes <= _HASHED_PARTITION_BYTES else "merge"
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None) -> HotKeys:
+    return HotKeys.of(rows, keys) if known is None else known
+
+
 def _stored_bytes(table: DataFrame) -> int:
     """The size of a stored table's files. For one that is still a join, far too high a bound."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
