@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, graph_of, rows_of
+from tricorn.operators.triangles import paired_fans, triangle_count
 from tricorn.plans.ordering import numbered, running_total, top, transitions
 from tricorn.plans.scratch import materialize, shared_folder, store, temporary_tables
 from tricorn.plans.skew import HotKeys, expand, fits_broadcast, lookup
@@ -43,6 +47,15 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    return written(collected._jdf.queryExecution().executedPlan())
+
+
 def test_lookup_spreads_a_hot_key(wide, skewed):
     table = materialize(wide.range(400).selectExpr("id AS key", "id * 2 AS value"))
     plain = skewed.join(table, "key", "left")
@@ -106,6 +119,20 @@ def test_tiles_give_each_pair_once_and_share_out_a_large_group(wide):
     assert largest_task_share(pairs) < 0.2
 
 
+def test_a_list_is_shuffled_once_for_each_partition_not_for_each_edge(wide):
+    vertices = 200
+    graph = graph_of(wide, combinations(range(vertices), 2))
+    count = triangle_count(graph)
+    assert count.collect() == [(math.comb(vertices, 3),)]
+    assert shuffled_rows(count) < 18 * vertices < graph.edge_count / 5
+
+
+def test_the_fans_that_lead_to_a_hub_are_spread(wide):
+    graph = graph_of(wide, product(range(3), range(3000)))
+    assert rows_of(triangle_count(graph)) == [(3 * 2997 + 1,)]
+    assert largest_task_share(paired_fans(graph)) < 0.3
+
+
 def test_top_numbers_the_first_rows(spark):
     assert rows_of(top(spark.range(100), [F.desc("id")], 2)) == [(1, 99), (2, 98)]
 
@@ -121,6 +148,13 @@ def test_stored_tables_live_in_the_checkpoint_folder_until_their_block_ends(spar
     assert kept.count() == 3
 
 
+def test_storing_a_table_leaves_the_session_fit_for_spark_ml(spark):
+    features = array_to_vector(F.array(F.col("id").cast("double"))).alias("features")
+    examples = store(spark.newSession().range(8).select(features, F.expr("int(id > 3) AS label")))
+    model = LogisticRegression(maxIter=5).fit(examples.rows)
+    assert model.transform(examples.rows).where("prediction = label").count() == examples.count
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

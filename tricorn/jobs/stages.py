@@ -27,8 +27,8 @@ from tricorn.operators.pairs import (
 )
 from tricorn.operators.parsing import BAD, RECORD, classify_edge_lines, classify_keyed_lines
 from tricorn.operators.wedges import consecutive_wedges, wedges
+from tricorn.plans.counters import observed
 from tricorn.plans.scratch import materialize, store, temporary_tables
-from tricorn.plans.summaries import observed
 from tricorn.sources import formats
 from tricorn.sources.folders import claim
 from tricorn.sources.lines import read_lines

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tricorn.plans.summaries import observed
+from tricorn.plans.counters import observed
 from tricorn.sources.folders import MARKER_OPTION, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"

@@ -1,24 +1,14 @@
-"""Small results: counters gathered during a write, one-row reports and fixed-size tallies."""
+"""Small results: one-row reports and fixed-size tallies."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Count ``rows`` and gather ``metrics`` during the next action, sparing a second scan.
-
-    Observe after the last shuffle: Spark counts a retried task once only in a job's final stage.
-    """
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, F.expr("count(*) AS rows"), *named), observation
-
-
 def one_row(spark: SparkSession, **counts: int) -> DataFrame:
     """The given counts as a single row of ``bigint`` columns."""
     columns = [f"bigint({count:d}) AS {name}" for name, count in counts.items()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import total
 from tricorn.functions.text import pair_key, storable_line, tab_line
 from tricorn.operators.parsing import parse_edges, parse_keyed_values
-from tricorn.plans.summaries import observed
+from tricorn.plans.counters import observed
 from tricorn.sources.folders import MARKER_OPTION
 from tricorn.sources.lines import read_lines
 
