@@ -109,9 +109,22 @@ def test_protected_phrases_and_overlapping_identifiers(spark):
         None,
         "<PHONE> or <IP><EMAIL>",
         "<IP><NUMBER>",
-        "+1 (202) <NUMBER>",
+        "<NUMBER><NUMBER>",
     ]
 
 
+def test_numbers_that_run_into_other_digits_are_masked_but_plain_figures_stay(spark):
+    cases = {
+        "card 4111 1111 1111 1111 12/25": "card <NUMBER>/25",
+        "item 7 4111-1111-1111-1111": "item <NUMBER>",
+        "3782 822463 10005 4111 1111 1111 1111": "<NUMBER>",
+        "call +1 (202) 555-0100 192.0.2.17": "call <NUMBER><IP>",
+        "ring +44 20 7946 0958. 20240 more": "ring <NUMBER>. 20240 more",
+    }
+    figures = [" ".join(map(str, range(1950, 2030))), "4111 1111 1111 1112 12", "+" + "7" * 20]
+    cases |= dict(zip(figures, figures))
+    assert sanitised(spark, list(enumerate(cases))) == list(cases.values())
+
+
 def test_an_empty_table_has_no_personal_data(spark):
     assert not records(sanitise(frame(spark, [])))

@@ -41,6 +41,17 @@ IDENTIFIERS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# A card number amid other digits, unbroken or grouped as on the card; candidates may overlap.
+_CARD_AMID_DIGITS = (
+    r"(?<![0-9])(?=([0-9]{13,19}"
+    r"|[3-6][0-9]{3}([\x20-])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?![0-9]))"
+)
+
+# The first groups of a phone number that further digits have made too long to be one.
+_PHONE_BEFORE_DIGITS = (
+    r"\+(?=[0-9](?:[\x20().-]*+[0-9]){15})[0-9](?:[\x20().-]*+[0-9]){8,14}(?![0-9])"
+)
+
 _TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
 _GENERAL_LETTERS = 3
 _SCREEN_BITS = 1 << 24
@@ -65,9 +76,9 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     """Add ``spans`` of ``(start, end, kind, replacement)`` to each document.
 
     They are ordered by kind and then start: the ``IDENTIFIERS``, ``number`` for digits that hide a
-    card number, ``entity`` for protected phrases, and ``term`` for disclosing terms, wherever these
-    occur. A term is generalised to its first letters and a star if that form discloses nothing, and
-    is removed otherwise.
+    card or phone number, ``entity`` for protected phrases, and ``term`` for disclosing terms,
+    wherever these occur. A term is generalised to its first letters and a star if that form
+    discloses nothing, and is removed otherwise.
 
     Null and empty texts have no spans, and long ones are searched in full. Ids may be null or
     repeated; a repeated row counts as one more document, but not as support. An entity that every
@@ -106,8 +117,8 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
     """The valid identifiers and protected phrases in a text, as spans with ``kind`` and ``entity``.
 
-    A match that fails its check is no identifier. But digits that hold a valid card number as a
-    word of its own, say right after a phone number, are still reported, as a ``number``.
+    A match that fails its check is no identifier. But a card or phone number that fails only
+    because it runs into other digits, say an expiry date, is still reported, as a ``number``.
     """
 
     def digits(value: Column) -> Column:
@@ -126,15 +137,22 @@ def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
         return F.when(F.length(digits(value)).between(9, 15), digits(value))
 
     def hidden_card(value: Column) -> Column:
-        cards = F.array_compact(F.transform(F.split(value, " "), _card_number))
-        return F.when(let(digits(value), _card_number).isNull(), F.get(cards, 0))
+        candidates = F.regexp_extract_all(value, F.lit(_CARD_AMID_DIGITS), 1)
+        cards = F.array_compact(F.transform(F.transform(candidates, digits), _card_number))
+        failed = (F.length(value) > 13) & let(digits(value), _card_number).isNull()
+        return F.when(failed, F.get(cards, 0))
 
+    phones = of_kind("number", _PHONE_BEFORE_DIGITS, digits)
+    hidden = F.concat(
+        of_kind("number", IDENTIFIERS["card"], hidden_card),
+        F.when(text.contains("+"), phones).otherwise(F.array()),
+    )
     addresses = of_kind("email", IDENTIFIERS["email"], F.lower)
     numbers = F.concat(
         of_kind("ip", IDENTIFIERS["ip"], lambda value: F.when(is_address(value), value)),
         of_kind("card", IDENTIFIERS["card"], lambda value: let(digits(value), _card_number)),
         of_kind("phone", IDENTIFIERS["phone"], phone_number),
-        of_kind("number", IDENTIFIERS["card"], hidden_card),
+        F.sort_array(hidden),
     )
     kinds = [
         F.when(text.contains("@"), addresses).otherwise(F.array()),
