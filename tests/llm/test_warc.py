@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, any_order, frame, records, tuples
-from tricorn.llm import queries, warc
+from tricorn.llm import queries, warc, warc_records
 from tricorn.llm.page_archives import archive_pages, page_inventory
 from tricorn.llm.warc import read_warc, write_warc
 from tricorn.llm.warc_records import compressed_record
@@ -85,6 +85,18 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert tuples(found.select("content_type", "payload")) == [expected] * 3
 
 
+def test_a_body_that_is_cut_off_or_inflates_without_end_stays_as_stored(monkeypatch):
+    def payload(body):
+        block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + body
+        return warc_records.payload_of({"content-type": "application/http"}, block)
+
+    monkeypatch.setattr(warc_records, "_LARGEST_INFLATED_BODY", 1000)
+    modest, swelling = gzip.compress(b"x" * 900), gzip.compress(b"x" * 90_000)
+    assert payload(modest) == b"x" * 900
+    assert payload(modest[:-5]) == modest[:-5]
+    assert payload(swelling) == swelling
+
+
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     spoilt = bytearray(compressed_record({"WARC-Type": "resource"}, random.randbytes(90_000), 1))
     spoilt[-100] ^= 1

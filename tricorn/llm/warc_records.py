@@ -22,6 +22,7 @@ _SIZED_MEMBER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _MEMBER_HEADER, _MEMBER_TRAILER = len(_SIZED_MEMBER) + 8, 8
 
 _LONGEST_LINE = 1 << 24
+_LARGEST_INFLATED_BODY = 256 << 20
 
 
 def compressed_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -55,7 +56,8 @@ def payload_of(headers: Headers, block: bytes) -> bytes:
     """The body of an HTTP block, de-chunked and inflated; any other block as it is.
 
     Crawlers often store a decoded body under the original headers, so a body that does not decode
-    as these say is left alone.
+    as these say is left alone. So is one that would inflate to over 256 MB, as some servers send to
+    exhaust a crawler's memory.
     """
     if not headers.get("content-type", "").lower().startswith("application/http"):
         return block
@@ -66,7 +68,9 @@ def payload_of(headers: Headers, block: bytes) -> bytes:
         body = _dechunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
     with suppress(zlib.error):
         if http.get("content-encoding", "").lower() in ("gzip", "deflate"):
-            body = zlib.decompress(body, wbits=32 + zlib.MAX_WBITS)
+            inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
+            inflated = inflater.decompress(body, _LARGEST_INFLATED_BODY)
+            body = inflated if inflater.eof else body
     return body
 
 
