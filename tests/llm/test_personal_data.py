@@ -93,6 +93,42 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(cramped):
     assert texts[-1] == "see <REDACTED>"
 
 
+def test_a_name_discloses_however_far_it_stands_from_the_identifier(spark):
+    body = "write to the quarter or see " * 20
+    cases = {
+        f"Zorvath {body}or a@example.org": f"<REDACTED> {body}or <EMAIL>",
+        f"Zorvath {body}to a@example.org": f"<REDACTED> {body}to <EMAIL>",
+        "Xyplim or 10.0.0.2": "<REDACTED> or <IP>",
+        "Xyplim to 10.0.0.2": "<REDACTED> to <IP>",
+        f"Xyplim {body}10.0.0.2": f"<REDACTED> {body}<IP>",
+    }
+    assert sanitised(spark, list(enumerate(cases))) == list(cases.values())
+
+
+def test_term_spans_match_the_formula_on_whole_documents(cramped):
+    draw, texts = random.Random(1), []
+    for _ in range(150):
+        people = draw.sample(range(40), draw.randrange(3))
+        names = [f"name{n}" for n in people if draw.random() < 0.8]
+        words = [f"word{draw.randrange(900)}" for _ in range(15)]
+        addresses = [f"name{n}@{host}.example" for n in people for host in "ab"[: 1 + n % 2]]
+        texts += [" ".join(names + words + addresses)] * draw.choice([1, 1, 1, 3])
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    expected = set()
+    for entity in {word for text in texts for word in text.split() if "@" in word}:
+        own = [n for n, text in enumerate(texts) if entity in text.split()]
+        for term in set().union(*(terms[n] for n in own)):
+            both = [texts[n] for n in own if term in terms[n]]
+            limit = len(both) * (len(texts) / len(own)) ** 0.1
+            if len(set(both)) >= 2 and sum(term in held for held in terms) <= limit:
+                expected.add(term)
+    assert {term[:4] for term in expected} == {"name", "word"}
+    found = find_personal_data(frame(cramped, enumerate(texts)), Disclosure(threshold=0.9))
+    for row in records(found):
+        marked = [row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"]
+        assert marked == [word for word in row["text"].split() if word in expected]
+
+
 def test_copies_and_single_sightings_are_no_evidence(spark):
     rows = [(n, "Zorvath has 10.0.0.1") for n in range(5)] + [(5, "Plimsy has 10.0.0.2")]
     assert sanitised(spark, rows) == ["Zorvath has <IP>"] * 5 + ["Plimsy has <IP>"]

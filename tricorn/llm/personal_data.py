@@ -1,6 +1,6 @@
 """Personal data: identifiers found by pattern, and the terms that would give them away.
 
-Masking an identifier is not enough if a word beside it occurs almost nowhere else. Following
+Masking an identifier is not enough if a word in its text occurs almost nowhere else. Following
 Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization", 2016, a
 term ``t`` *discloses* an entity ``c`` if their pointwise mutual information reaches a share of the
 entity's information content::
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tricorn.llm.columns import (
     document_key,
-    excerpts,
     let,
     matches,
     replace_spans,
@@ -30,7 +29,7 @@ from tricorn.llm.columns import (
     whole_text,
 )
 from tricorn.plans.scratch import materialize, store, temporary_tables
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import HotKeys, expand, lookup
 
 # The identifiers, in the order in which they are reported. Possessive repeats and the look-behinds
 # change no match; they keep the search linear and off the stack in very long runs of characters.
@@ -55,7 +54,6 @@ _PHONE_BEFORE_DIGITS = (
 _TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
 _GENERAL_LETTERS = 3
 _SCREEN_BITS = 1 << 24
-_FIRST_LOOK = 0.02
 
 
 @dataclass(frozen=True)
@@ -65,9 +63,7 @@ class Disclosure:
     threshold: float = 0.98
     """The share of an entity's information that a term must reveal. Lower values remove more."""
     min_support: int = 2
-    """How many different texts must show the term beside the entity; copies prove nothing."""
-    reach: int = 60
-    """How many characters on either side of a mention count as beside it."""
+    """How many different texts must hold both the term and the entity; copies prove nothing."""
     protected: tuple[str, ...] = ()
     """Names or phrases to protect besides the identifiers, matched whole and in any case."""
 
@@ -164,74 +160,103 @@ def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
     return F.concat(*kinds)
 
 
-def term_limits(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """``(term, limit)``: a term, plain or generalised, discloses unless more documents hold it.
+def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """``(term, n_t)``: each term, plain or generalised, that discloses an entity.
 
-    With ``n`` documents, of which ``n_c`` mention the entity and ``n_ct`` have the term beside it,
-    that limit is ``n_ct * (n / n_c) ** (1 - threshold)``.
+    Of ``n`` documents, ``n_t`` hold the term, ``n_c`` mention the entity, and ``n_ct`` have both,
+    anywhere in their text. The term discloses if ``n_t <= n_ct * (n / n_c) ** (1 - threshold)``.
     """
-    text, corpus = whole_text(), docs.count()
-    contexts = materialize(
-        docs.select(text.alias("text"), mentions(text, disclosure.protected).alias("mentions"))
+    text = whole_text()
+    entities = F.array_distinct(mentions(text, disclosure.protected)["entity"])
+    mentioning = materialize(
+        docs.select(text.alias("text"), entities.alias("entities"))
+        .where("size(entities) > 0")
+        .groupBy("text", "entities")
+        .agg(F.count("*").alias("copies"))
         .withColumn("row", F.monotonically_increasing_id())
-        .where("size(mentions) > 0")
-        .select("row", F.xxhash64("text").alias("digest"), _contexts(disclosure.reach).alias("all"))
-        .select("row", "digest", F.inline("all"))
     )
-    entities = materialize(contexts.groupBy("entity").agg(F.count_distinct("row").alias("n_c")))
-    rarity = F.pow(corpus / F.col("n_c"), 1 - disclosure.threshold)
+    sightings = materialize(_sightings(mentioning, docs.count(), disclosure))
+    candidates = materialize(_candidates(docs, mentioning, sightings, disclosure.min_support))
     return (
-        lookup(contexts, entities, ["entity"], HotKeys(entities))
-        .where(F.col("n_c").between(disclosure.min_support, corpus - 1))
-        .transform(lambda rows: _term_occurrences(rows, "context"))
-        .groupBy("entity", "n_c", "term")
-        .agg(F.count_distinct("row").alias("n_ct"), F.count_distinct("digest").alias("support"))
-        .where(F.col("support") >= disclosure.min_support)
-        .groupBy("term")
-        .agg(F.max(F.col("n_ct") * rarity).alias("limit"))
+        expand(candidates, sightings, ["row"])
+        .where("n_t <= n_c * rarity")
+        .groupBy("entity", "rarity", "term", "n_t")
+        .agg(F.sum("copies").alias("n_ct"), F.count("*").alias("support"))
+        .where((F.col("support") >= disclosure.min_support) & F.expr("n_t <= n_ct * rarity"))
+        .select("term", "n_t")
+        .distinct()
+    )
+
+
+def _sightings(mentioning: DataFrame, corpus: int, disclosure: Disclosure) -> DataFrame:
+    """``(entity, row, copies, n_c, rarity)`` for each text of an entity that can be disclosed.
+
+    Entities with the very same texts are disclosed by the same terms, so one stands for them all.
+    That keeps a long address list from pairing each of its addresses with each of its names.
+    """
+    seen = mentioning.select("row", "copies", F.explode("entities").alias("entity"))
+    entities = materialize(
+        seen.groupBy("entity").agg(
+            F.sum("copies").alias("n_c"),
+            F.count("*").alias("texts"),
+            F.struct(*[F.bit_xor(F.xxhash64(F.lit(n), "row")) for n in (0, 1)]).alias("digest"),
+        )
+    )
+    standing = materialize(
+        entities.where((F.col("texts") >= disclosure.min_support) & (F.col("n_c") < corpus))
+        .groupBy("n_c", "digest")
+        .agg(F.min("entity").alias("entity"))
+        .withColumn("rarity", F.pow(corpus / F.col("n_c"), 1 - disclosure.threshold))
+        .drop("digest")
+    )
+    hot = HotKeys(entities.select("entity", "texts"))
+    return lookup(seen, standing, ["entity"], hot).where("n_c IS NOT NULL")
+
+
+def _candidates(
+    docs: DataFrame, mentioning: DataFrame, sightings: DataFrame, min_support: int
+) -> DataFrame:
+    """``(row, term, n_t)``: the terms of each text that are rare enough for one of its entities.
+
+    ``n_ct`` exceeds neither ``n_c`` nor the term's count in the texts of all entities together, so
+    a term that is too common at either bound cannot disclose.
+    """
+    bounds = sightings.groupBy("row").agg(
+        F.max("rarity").alias("rarity"), F.expr("max(n_c * rarity) AS ceiling")
+    )
+    held = mentioning.join(bounds, "row").select(
+        "row", "copies", "rarity", "ceiling", F.explode(_terms(F.col("text"))).alias("term")
     )
+    limits = materialize(
+        held.groupBy("term")
+        .agg(F.expr("sum(copies) * max(rarity) AS limit"), F.count("*").alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+    everywhere = _screened(docs.select(F.explode(_terms(whole_text())).alias("term")), limits)
+    counts = everywhere.groupBy("term").agg(F.count("*").alias("n_t"))
+    rare = materialize(counts.join(limits, "term").where("n_t <= limit").select("term", "n_t"))
+    counted = lookup(_screened(held, rare), rare, ["term"], HotKeys(rare))
+    return counted.where("n_t <= ceiling").select("row", "term", "n_t")
 
 
 def _replacements(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     """``(key, terms)``: for each document with disclosing terms, a map to their replacements."""
-    limits = _undecided(texts, materialize(term_limits(texts, disclosure)))
-    postings = materialize(_postings(texts, limits))
-    disclosing = materialize(
-        _document_counts(postings).join(limits, "term").where("documents <= limit")
-    )
-    words = disclosing.where("term NOT LIKE '%*'").withColumn("general", _generalised("term"))
+    disclosing = materialize(disclosing_terms(texts, disclosure))
+    general = _generalised(F.col("term"))
+    words = disclosing.where("term NOT LIKE '%*'").withColumn("general", general)
     unsafe = disclosing.selectExpr("term AS general", "true AS unsafe")
     safe = F.when(F.isnull("unsafe") & (F.length("term") > _GENERAL_LETTERS), F.col("general"))
     replacement = F.coalesce(safe, F.lit("<REDACTED>")).alias("replacement")
     judged = materialize(lookup(words, unsafe, ["general"]).select("term", replacement))
+    postings = texts.select("key", F.explode(_words(F.col("text"))).alias("term"))
     return (
-        lookup(postings, judged, ["term"], HotKeys(disclosing.select("term", "documents")))
+        lookup(_screened(postings, judged), judged, ["term"], HotKeys(disclosing))
         .where("replacement IS NOT NULL")
         .groupBy("key")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))))
     )
 
 
-def _undecided(texts: DataFrame, limits: DataFrame) -> DataFrame:
-    """The limits that a small part of the corpus does not exceed by itself.
-
-    Counts only grow, so this changes no result. It spares listing where the common words occur.
-    """
-    counts = _document_counts(_postings(texts.sample(_FIRST_LOOK, seed=0), limits))
-    within = limits.join(counts, "term", "left").where("zeroifnull(documents) <= limit")
-    return materialize(within.select(*limits.columns))
-
-
-def _postings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(key, row, term)`` for every occurrence of a ``wanted`` term, and for a few others."""
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return _screened(_term_occurrences(numbered, "text"), wanted)
-
-
-def _document_counts(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("term").agg(F.count_distinct("row").alias("documents"))
-
-
 def _mask(mention: Column) -> Column:
     return F.concat(F.lit("<"), F.upper(mention["kind"]), F.lit(">"))
 
@@ -244,29 +269,17 @@ def _blanked(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
 
 
-def _contexts(reach: int) -> Column:
-    """``(entity, context)`` for each of ``mentions``: the whole terms within ``reach`` of it."""
-    padded = F.concat(F.lit(" "), _blanked(F.col("text"), F.col("mentions")), F.lit(" "))
-    windows = F.transform(
-        "mentions", lambda m: span(F.greatest(m["start"] - reach, F.lit(0)), m["end"] + reach + 2)
-    )
-
-    def whole_terms(mention: Column, window: Column) -> Column:
-        cut = rf"\A[{_TERM_CHARACTERS}]+|[{_TERM_CHARACTERS}]+\z"
-        context = F.regexp_replace(window, cut, "")
-        return F.struct(mention["entity"].alias("entity"), context.alias("context"))
-
-    return F.zip_with("mentions", excerpts(padded, windows), whole_terms)
+def _words(text: Column) -> Column:
+    """The distinct plain terms of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0))
 
 
-def _term_occurrences(rows: DataFrame, column: str) -> DataFrame:
-    """In place of a text column, each ``term`` in it in lower case, and each term generalised."""
-    words = F.regexp_extract_all(F.lower(column), F.lit(f"[{_TERM_CHARACTERS}]+"), 0)
-    both = F.stack(F.lit(2), "word", _generalised("word")).alias("term")
-    return rows.withColumn("word", F.explode(words)).drop(column).select("*", both).drop("word")
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text, plain and generalised."""
+    return let(_words(text), lambda words: F.array_union(words, F.transform(words, _generalised)))
 
 
-def _generalised(term: str) -> Column:
+def _generalised(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _GENERAL_LETTERS), F.lit("*"))
 
 
