@@ -10,7 +10,7 @@ import numpy as np
 
 from tests.llm import support
 from tests.llm.support import any_order, frame, least_reachable, records, tuples
-from tricorn.llm import cells, queries
+from tricorn.llm import cells, embeddings, queries
 from tricorn.llm.embeddings import GraphSettings, embedding_classes
 from tricorn.llm.pruned_graph import PrunedGraph
 
@@ -81,6 +81,25 @@ def test_a_failed_audit_widens_the_search(spark):
     assert any(len(row["neighbours"]) > weak.degree for row in records(found.graph))
 
 
+def test_the_audit_goes_on_until_it_has_seen_rare_links(spark, monkeypatch):
+    vectors = planted(seed=4, loners=400, pairs=0, crowd=1)
+    settings, search = GraphSettings(audit_queries=50), embeddings._links
+
+    def blind_at_first(graph, threshold, used):
+        found = search(graph, threshold, used)
+        return found.limit(0) if used == settings else found
+
+    monkeypatch.setattr(embeddings, "_links", blind_at_first)
+    found = embedding_classes(frame(spark, enumerate(vectors.tolist()), VECTORS), settings=settings)
+    assert sorted(tuples(found.classes)) == plain_classes(vectors) and found.recall == 1
+
+
+def test_no_recall_is_reported_without_a_link_to_measure(spark, data_root):
+    result = queries.embedding_near_duplicates(spark, str(data_root / "sf0.001"))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert set(tuples(result.select("n_links", "audited_recall"))) == {(0, None)}
+
+
 def test_odd_vectors_and_rows(cramped):
     def at(degrees):
         return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
@@ -100,7 +119,7 @@ def test_odd_vectors_and_rows(cramped):
 
 def test_an_empty_table_has_no_classes(spark):
     found = embedding_classes(frame(spark, [], VECTORS))
-    assert not records(found.classes) and found.recall == 1
+    assert not records(found.classes) and found.recall is None
 
 
 def test_a_search_from_the_medoids_finds_outside_queries_after_a_short_walk():

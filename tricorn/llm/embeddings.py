@@ -4,8 +4,8 @@
 2. A task builds a graph on each cell, and each node's adjacency lists are united.
 3. In each cell, a range search over the united graph proposes links, which are verified in double
    precision. Only link counts and a spanning forest leave the task, never all pairs of a group.
-4. Some queries are compared with all nodes. If too many of their links were missed, the search is
-   repeated with more overlap and a wider beam.
+4. Blocks of queries are compared with all nodes until enough of them have links. If too many of
+   those links were missed, the search is repeated with more overlap and a wider beam.
 """
 
 from __future__ import annotations
@@ -51,8 +51,10 @@ class GraphSettings:
     beam: int = 16
     alpha: float = 1.2
     audit_queries: int = 2000
-    """About how many nodes are broadcast and compared with all others."""
+    """About how many nodes are broadcast and compared with all others at a time."""
     min_recall: float = 0.95
+    audit_linked: int = 200
+    """The audit goes on until it has seen this many nodes with links, or else every node."""
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ class EmbeddingClasses:
     """``(vec_id, n_links, component_id, kept)`` for each input row."""
     graph: DataFrame
     """``(node, vec_id, neighbours)``: the united graph, with the smallest id of each node."""
-    recall: float
-    """The mean share of an audited vector's true links that was found; 1 if they have none."""
+    recall: float | None
+    """The mean share of an audited node's true links that was found; ``None`` if no nodes link."""
 
 
 def embedding_classes(
@@ -121,16 +123,16 @@ def _judged(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _audited_search(
     nodes: Stored, threshold: float, settings: GraphSettings
-) -> tuple[Stored, DataFrame, float]:
+) -> tuple[Stored, DataFrame, float | None]:
     """The graph, the ``(node, root, links)`` found in each tile, and the audited recall."""
-    truth = materialize(_true_link_counts(nodes, threshold, settings.audit_queries))
+    truth = materialize(_audit_truth(nodes, threshold, settings))
     while True:
         graph = store(_united_graph(nodes.rows, threshold, settings))
         found = materialize(_links(graph.rows, threshold, settings))
         audited = _link_counts(found.join(F.broadcast(truth), "node", "left_semi"))
-        mean = F.expr("nvl(avg(zeroifnull(links) / true_links), 1)")
+        mean = F.expr("avg(zeroifnull(links) / true_links)")
         recall = truth.join(audited, "node", "left").agg(mean).first()[0]
-        if recall >= settings.min_recall:
+        if recall is None or recall >= settings.min_recall:
             return graph, found, recall
         if settings.beam > 4 * settings.shard_size:
             raise RuntimeError(f"recall stays at {recall:.3f}; use larger shards or more overlap")
@@ -169,9 +171,26 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _true_link_counts(nodes: Stored, threshold: float, queries: int) -> DataFrame:
-    """``(node, true_links)`` by brute force, for those of about ``queries`` nodes that have any."""
-    drawn = nodes.rows.where((1 - F.col("draw")) * nodes.count <= queries)
+def _audit_truth(nodes: Stored, threshold: float, settings: GraphSettings) -> DataFrame:
+    """``(node, true_links)`` for ``audit_linked`` random nodes with links or more, or for all."""
+    blocks = []
+    for skipped in range(0, nodes.count, settings.audit_queries):
+        block = store(_true_link_counts(nodes, threshold, skipped, settings.audit_queries))
+        if block.count:
+            blocks.append(block)
+        if sum(seen.count for seen in blocks) >= settings.audit_linked:
+            break
+    nothing = nodes.rows.selectExpr("node", "0L AS true_links").limit(0)
+    return stacked(nothing, *[block.rows for block in blocks])
+
+
+def _true_link_counts(nodes: Stored, threshold: float, skipped: int, queries: int) -> DataFrame:
+    """``(node, true_links)`` by brute force, for those of about ``queries`` nodes that have any.
+
+    The nodes are taken in the random order of their draws, after about ``skipped`` others.
+    """
+    place = (1 - F.col("draw")) * nodes.count
+    drawn = nodes.rows.where((place > skipped) & (place <= skipped + queries))
     sample = drawn.select("node", "vector").toArrow()
     asking = {
         units.shape[1]: (sample["node"].to_numpy()[rows], units)

@@ -26,7 +26,7 @@ from tricorn.plans.scratch import materialize, scratch_path
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95, its class, and the recall that was audited."""
     found = embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.95)
-    return found.classes.withColumn("audited_recall", F.lit(found.recall))
+    return found.classes.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
