@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, frame, prose, records
 from tricorn.llm import queries
-from tricorn.llm.licence_rules import CATEGORIES, RULES, SENTENCES, Rule
+from tricorn.llm.licence_rules import CATEGORIES, CUE_WORDS, LEGAL_WORDS, RULES, SENTENCES, Rule
 from tricorn.llm.licences import scan_licences
 
 # Shortened sentences of the BSD and MIT licences and of the GNU notice.
@@ -18,6 +19,10 @@ GRANT = (
 )
 SOURCE = "1. Redistributions of source code must retain the above copyright notice."
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice."
+ADVERTISE = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgment: This product includes software developed by Example Works."
+)
 ENDORSE = (
     "3. Neither name may be used to endorse or promote products derived from this software "
     "without specific prior written permission."
@@ -57,6 +62,12 @@ CASES = {
     **dict.fromkeys(ODD_TEXTS, ("", "none")),
     comment(HOLDER, GRANT, SOURCE, BINARY, ENDORSE, AS_IS): ("BSD-3-Clause", "permissive"),
     comment(HOLDER, GRANT, SOURCE, BINARY, AS_IS): ("BSD-2-Clause", "permissive"),
+    comment(GRANT, SOURCE, BINARY, ADVERTISE, ENDORSE, AS_IS): ("BSD-4-Clause", "permissive"),
+    comment(GRANT, SOURCE, BINARY, 'It is provided "as is".'): ("BSD-2-Clause", "permissive"),
+    "Distributed\nunder Apache 2.0": ("Apache-2.0", "permissive"),
+    " * Distributed\r\n * under Apache 2.0": ("Apache-2.0", "permissive"),
+    "Subject to the terms of the MPL 2.0": ("MPL-2.0", "weak-copyleft"),
+    "Lunch is provided. Prices are subject to change.": ("", "none"),
     comment(GRANT, BINARY, SOURCE, AS_IS): ("", "unknown"),
     comment(GRANT, SOURCE, BINARY, "Ask for permission to sell it.", AS_IS): ("", "unknown"),
     f"© 2001 Example Works\n{comment(MIT)}": ("MIT", "permissive"),
@@ -103,3 +114,19 @@ def test_rules_name_only_known_sentences_and_categories():
     for rule in RULES:
         assert rule.category in CATEGORIES
         assert {step.rstrip("?") for step in rule.sentences.split()} <= set(SENTENCES)
+
+
+def wordings(pattern):
+    """The pattern with each choice of its alternatives and optional groups written out."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return {pattern}
+    choices = group[1].split("|") + [""] * len(group[2])
+    before, after = pattern[: group.start()], pattern[group.end() :]
+    return set().union(*(wordings(before + choice + after) for choice in choices))
+
+
+def test_every_wording_of_a_known_sentence_passes_the_screen():
+    for pattern in SENTENCES.values():
+        for wording in wordings(re.sub(r"\(\?<![^()]*\)", "", pattern)):
+            assert any(word in wording for word in LEGAL_WORDS + CUE_WORDS), wording

@@ -24,13 +24,17 @@ CATEGORIES = (
 # The identifier of a sentence that has one of ``LEGAL_WORDS`` but matches no known sentence.
 UNKNOWN = "unknown"
 
-# Parts of words that mark a sentence as legal. Every known sentence has one; others are skipped.
+# Parts of words that mark a sentence as legal, whether it is a known one or not.
 LEGAL_WORDS = (
     "licen", "copyright", "©", "(c)", "rights", "permission", "redistribut", "warrant", "liab",
-    "public domain", "commons", "cc0", "cc by", "cc-by", "gpl", "acknowledgement",
+    "public domain", "commons", "cc0", "cc by", "cc-by", "gpl", "acknowledgement", "acknowledgment",
     "released under", "distributed under", "published under", "available under",
 )
 
+# Everyday words that count only within a known sentence, unlike in "subject to change". Each
+# wording of a known sentence has one of these or of ``LEGAL_WORDS``; other sentences are skipped.
+CUE_WORDS = ("subject to", "provided", "advertising", "endorse", "gnu")
+
 
 @dataclass(frozen=True)
 class Rule:

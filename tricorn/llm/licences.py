@@ -15,17 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.llm.columns import let, whole_text, with_fields
-from tricorn.llm.licence_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, UNKNOWN, Rule
+from tricorn.llm.licence_rules import (
+    CATEGORIES,
+    CUE_WORDS,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+    Rule,
+)
 
 # A sentence ends at a stop before white space, though not in "v. 2", or at a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
+_GAP = r"[^\p{L}\p{N}]+"
+
 
 def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
     legal_words: Sequence[str] = LEGAL_WORDS,
+    cue_words: Sequence[str] = CUE_WORDS,
 ) -> DataFrame:
     """Add ``sentence_ids``, ``licences`` and ``category`` to each document.
 
@@ -34,21 +45,32 @@ def scan_licences(
     identifiers, in their order. An unknown sentence breaks a run, so a licence text with an added
     condition is not mistaken for the original. ``licences`` are distinct and in order of
     appearance. ``category`` is the most restrictive of theirs; ``unknown`` if there are legal
-    sentences but no rule matched; and ``none`` without any.
+    sentences but no rule matched; and ``none`` without any. A sentence that has only ``cue_words``
+    is matched too, but is passed over if it is not known.
 
     Each row is judged alone and by its whole text, so ids may be null or repeated. Null and empty
     texts have the category ``none``. An empty table gives no rows.
     """
 
-    def is_legal(text: Column) -> Column:
-        return reduce(operator.or_, [text.contains(word) for word in legal_words], F.lit(False))
+    def is_legal(sentence: Column) -> Column:
+        def has_word(text: Column) -> Column:
+            return reduce(operator.or_, [text.contains(word) for word in legal_words], F.lit(False))
+
+        return let(F.regexp_replace(sentence, r"\s+", " "), has_word)
+
+    def may_count(text: Column) -> Column:
+        found = [_has_phrase(text, phrase) for phrase in (*legal_words, *cue_words)]
+        return reduce(operator.or_, found, F.lit(False))
+
+    def judged(sentence: Column) -> Column:
+        known = let(_normalised(sentence), lambda plain: _recognised(plain, sentences))
+        unknown = F.when(is_legal(sentence), F.lit([UNKNOWN])).otherwise(F.array())
+        return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
 
     def identifiers(lowered: Column) -> Column:
-        parts = F.split(lowered, _SENTENCE_END)
-        unwrapped = F.transform(parts, lambda part: F.regexp_replace(part, r"\s+", " "))
-        legal = F.transform(F.filter(unwrapped, is_legal), _normalised)
-        found = F.flatten(F.transform(legal, lambda sentence: _recognised(sentence, sentences)))
-        return F.when(is_legal(lowered), found).otherwise(F.array())
+        parts = F.filter(F.split(lowered, _SENTENCE_END), may_count)
+        found = F.flatten(F.transform(parts, judged))
+        return F.when(may_count(lowered), found).otherwise(F.array())
 
     def summary(ids: Column, licences: Column) -> Column:
         category = F.when(F.size(ids) == 0, "none")
@@ -63,10 +85,18 @@ def scan_licences(
     return with_fields(docs, result)
 
 
+def _has_phrase(text: Column, phrase: str) -> Column:
+    """Whether a text has the phrase, also with line breaks or comment marks between its words."""
+    first, *others = words = phrase.split(" ")
+    if not others:
+        return text.contains(first)
+    return text.contains(first) & text.rlike(_GAP.join(map(re.escape, words)))
+
+
 def _normalised(sentence: Column) -> Column:
     sentence = F.regexp_replace(sentence, r"©|\(c\)", " copyright ")
     sentence = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")
+    return F.regexp_replace(sentence, _GAP, " ")
 
 
 def _recognised(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -77,8 +107,7 @@ def _recognised(sentence: Column, sentences: Mapping[str, str]) -> Column:
         return F.struct(at.alias("at"), F.lit(name).alias("id"))
 
     places = F.array(*[place(*known) for known in sentences.items()])
-    ids = F.sort_array(F.filter(places, lambda found: found["at"] > 0))["id"]
-    return let(ids, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN])))
+    return F.sort_array(F.filter(places, lambda found: found["at"] > 0))["id"]
 
 
 def _claimed(ids: Column, rules: Sequence[Rule]) -> Column:
