@@ -62,12 +62,13 @@ def stored(folder: Path, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING if name not in rows.columns})
+def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
+    names = [name for name in (*CLASHING, *more) if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("mine")))
 
 
-def keeps_clashing_columns(rows: Iterable[dict]) -> bool:
-    return all(row[name] == "mine" for row in rows for name in CLASHING)
+def keeps_clashing_columns(rows: Iterable[dict], *more: str) -> bool:
+    return all(row[name] == "mine" for row in rows for name in (*CLASHING, *more))
 
 
 def plan_of(result: DataFrame) -> str:

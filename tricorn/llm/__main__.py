@@ -14,6 +14,7 @@ QUERIES = (
     queries.quality_scores,
     queries.simhash_near_duplicates,
     queries.embedding_near_duplicates,
+    queries.repeated_passages,
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.licence_scan,

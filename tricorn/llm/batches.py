@@ -68,6 +68,29 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
+def merged_ranges(
+    starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in order of their starts, joined where they overlap or touch within one part."""
+    reach, part = np.maximum.accumulate(ends), np.searchsorted(bounds, starts, side="right")
+    opens = np.ones(len(starts), dtype=bool)
+    opens[1:] = (starts[1:] > reach[:-1]) | (part[1:] != part[:-1])
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
+def uncovered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it lies in none of the ranges."""
+    order = np.argsort(starts, kind="stable")
+    edges = np.column_stack(merged_ranges(starts[order], ends[order], starts[:0])).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=size))
+
+
 def part_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each part of ``values`` in double precision; 0 for an empty part."""
     sums, filled = np.zeros(len(bounds) - 1), np.diff(bounds) > 0

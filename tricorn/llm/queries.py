@@ -18,6 +18,7 @@ from tricorn.llm.mixing import Mixture, mix_sources
 from tricorn.llm.page_archives import archive_pages, page_inventory
 from tricorn.llm.personal_data import IDENTIFIERS, find_personal_data
 from tricorn.llm.quality import QualityModel, fit_quality_model
+from tricorn.llm.repeats import find_repeats
 from tricorn.llm.simhash import simhash_classes
 from tricorn.llm.tables import read_table
 from tricorn.plans.scratch import materialize, scratch_path
@@ -116,6 +117,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100 bytes that occur earlier, and a digest of the rest."""
+    found = find_repeats(read_table(spark, data_dir, "documents"), min_bytes=100)
+    size = F.octet_length(whole_text()).cast("bigint")
+    return found.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The classifier for ``labels.quality``, fitted without the held-out third of the labels."""
     training = labels.where(~_in_fold(1, of=3)).select("doc_id", F.col("quality").alias("label"))
