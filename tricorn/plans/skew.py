@@ -65,6 +65,13 @@ class HotKeys:
         ordinary, hot = tagged.where("_shards IS NULL"), tagged.where("_shards IS NOT NULL")
         return ordinary.select(*rows.columns), hot.select(*rows.columns)
 
+    def marked(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the column ``name``, which tells whether a row's key is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(False))
+        tagged = self._with_shards(rows, keys)
+        return tagged.select(*rows.columns, F.isnotnull("_shards").alias(name))
+
     def salt(
         self, rows: DataFrame, partner: DataFrame, keys: Sequence[str], name: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -24,9 +24,18 @@ def tiled(rows: DataFrame, group: Sequence[str], member: str, width: int) -> Dat
     size, named in the column ``block``. Every block, and every two blocks, make a tile that can go
     to any task, so no task holds a whole large group.
     """
-    large = materialize(rows.groupBy(*group).count().where(F.col("count") > width))
+    return in_tiles(rows, large_groups(rows, group, width), member, width)
+
+
+def large_groups(rows: DataFrame, group: Sequence[str], width: int) -> DataFrame:
+    """Stored ``(group…, count)`` for the groups of more than ``width`` rows."""
+    return materialize(rows.groupBy(*group).count().where(F.col("count") > width))
+
+
+def in_tiles(rows: DataFrame, large: DataFrame, member: str, width: int) -> DataFrame:
+    """Like ``tiled``, for tables that are to be cut alike, by the same ``large_groups``."""
     return (
-        lookup(rows, large, group, HotKeys(large))
+        lookup(rows, large, large.columns[:-1], HotKeys(large))
         .selectExpr(*rows.columns, f"coalesce(ceil(count / {width}), 1) AS blocks")
         .selectExpr(
             *rows.columns,
