@@ -52,6 +52,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def with_new_text(
+    docs: DataFrame, find: Callable[[DataFrame], DataFrame], text: Column
+) -> DataFrame:
+    """Replace ``text`` by an expression over the columns that ``find`` adds, and nothing else."""
+    found = find(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
