@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tricorn.llm.batches import ranges, run_starts
+from tricorn.llm.suffix_array import substrings
 
 # An odd number with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +52,26 @@ class Pieces:
         """Where each window begins, and the number of its piece."""
         return ranges(self.first, self.count), np.repeat(np.arange(len(self.count)), self.count)
 
+    def ends(self, width: int) -> np.ndarray:
+        return self.first + self.count + width - 1
+
+    def telling_windows(
+        self, data: np.ndarray, width: int, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``windows`` whose suffixes have to be sorted to find all that these pieces repeat.
+
+        The first suffix of a later copy of a piece covers all of it. So the others are needed only
+        of the copy with the least place, and only if a different piece has the same anchor.
+        """
+        coded = substrings(data, self.first, self.ends(width)).dictionary_encode()
+        keys = np.stack([places, coded.indices.to_numpy(), self.anchor])
+        order = np.lexsort(keys)
+        originals = order[np.diff(keys[1:, order], prepend=-1).any(axis=0)]
+        variants = np.diff(run_starts(self.anchor[originals]), append=len(originals))
+        in_full, count = originals[np.repeat(variants > 1, variants)], np.ones_like(self.count)
+        count[in_full] = self.count[in_full]
+        return Pieces(self.anchor, self.first, count).windows()
+
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive bytes, built by doubling the covered length."""

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ from tricorn.llm.batches import (
     uncovered,
     unpacked,
 )
-from tricorn.llm.columns import document_key, spare_name, whole_text, with_fields
+from tricorn.llm.columns import document_key, spare_name, whole_text, with_fields, with_new_text
 from tricorn.llm.suffix_array import longest_previous_factors, substrings
 from tricorn.plans.scratch import materialize, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
@@ -51,6 +52,7 @@ SHARD_SUFFIXES = Setting("spark.tricorn.llm.shardSuffixes", 1 << 20)
 
 _SHARDS_PER_TASK = 32
 _MOST_PARTS = (1 << 31) - 1
+_RANGES = "array<struct<start: bigint, end: bigint>>"
 
 # A stretch of a document. With a ``piece`` it is yet to be judged, and without one it is repeated.
 _STRETCH = pa.schema(
@@ -81,10 +83,9 @@ def drop_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A character of which only some bytes are repeated stays. So does every row, and a null text.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     text = F.when(F.isnotnull("text"), F.col("kept").cast("string"))
-    cut = _with_cuts(rows, min_bytes, whole_characters=True)
-    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = partial(_with_cuts, min_bytes=min_bytes, whole_characters=True)
+    return with_new_text(docs, cut, text)
 
 
 def _with_cuts(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
@@ -94,15 +95,16 @@ def _with_cuts(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataF
     with temporary_tables() as keep:
         owner = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest").alias(key)
         listed = F.collect_list(F.struct("start", "end")).alias(found)
-        factors = keep(store(_factors(docs, min_bytes).groupBy(owner).agg(listed))).rows
+        factors = _factors(docs, min_bytes).groupBy(owner).agg(listed)
+        repeats = keep(store(factors.withColumn(found, F.arrow_udf(_joined, _RANGES)(found)))).rows
     cuts = per_text(
         lambda texts, stretches: _cut(texts, stretches, whole_characters),
-        "repeats array<struct<start: bigint, end: bigint>>, kept binary",
+        f"repeats {_RANGES}, kept binary",
         whole_text(),
         found,
     )
     keyed = docs.withColumn(key, document_key())
-    return with_fields(lookup(keyed, factors, [key]), cuts).drop(key, found)
+    return with_fields(lookup(keyed, repeats, [key]), cuts).drop(key, found)
 
 
 @dataclass(frozen=True)
@@ -179,11 +181,14 @@ def _hot_anchors(texts: DataFrame, width: int) -> HotKeys:
 
 def _recurring(sightings: DataFrame, hot: HotKeys, layout: _Layout) -> DataFrame:
     """``(block, anchor, parts)`` for anchors that may occur twice, with the shards they need."""
-    usual, frequent = hot.split(sightings, ["anchor"]) if hot else (sightings, sightings.limit(0))
-    counted = usual.withColumn("count", F.sum("count").over(Window.partitionBy("anchor")))
-    parts = F.least(F.ceil(F.col("count") / layout.crowd), F.lit(_MOST_PARTS)).alias("parts")
-    recurring = counted.where("count > 1").select("block", "anchor", parts)
-    return recurring.union(frequent.select("block", "anchor", F.lit(_MOST_PARTS)))
+    counted_together = Window.partitionBy("anchor", F.expr("if(is_hot, block, 0)"))
+    parts = F.when(~F.col("is_hot"), F.ceil(F.col("count") / layout.crowd))
+    return (
+        hot.marked(sightings, ["anchor"], "is_hot")
+        .withColumn("count", F.sum("count").over(counted_together))
+        .where("count > 1 OR is_hot")
+        .select("block", "anchor", F.least(parts, F.lit(_MOST_PARTS)).alias("parts"))
+    )
 
 
 def _in_order(texts: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
@@ -220,38 +225,50 @@ def _judge_block(block: pa.Table, wanted: pa.Table, layout: _Layout) -> pa.Table
     row = pc.index_in(pieces.anchor, wanted["anchor"])
     pieces = pieces[np.asarray(row.is_valid())]
     parts = np.asarray(wanted["parts"].take(row.drop_null()))
-    factors = _own_factors(data, pieces, layout)
-
-    def located(first: np.ndarray, last: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-        text = np.searchsorted(bounds, first, side="right") - 1
-        return _stretches(block, text, first - bounds[text], last - bounds[text], **columns)
-
-    starts, piece = pieces.windows()
-    first_here = factors[starts] == 0
-    repeated = starts[~first_here]
-    found = located(*merged_ranges(repeated, repeated + factors[repeated], bounds))
-
-    starts, piece = starts[first_here], piece[first_here]
-    part = _parts_of(data, starts, parts[piece], width)
-    order = np.argsort(route := piece << 32 | part, kind="stable")
+    first, end = _own_factors(data, pieces, layout)
+    reach = np.append(0, np.maximum.accumulate(end))
+
+    def is_repeated(starts: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+        return reach[np.searchsorted(first, starts, side="right")] >= starts + windows + width - 1
+
+    def located(starts: np.ndarray, ends: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        return _stretches(block, text, starts - bounds[text], ends - bounds[text], **columns)
+
+    def sent(own: np.ndarray, part: np.ndarray, starts: np.ndarray, last: np.ndarray) -> pa.Table:
+        routed = {"anchor": pieces.anchor[own], "part": part, "parts": parts[own]}
+        return located(starts, last + width, piece=substrings(data, starts, last + width), **routed)
+
+    unsettled = np.flatnonzero(~is_repeated(pieces.first, pieces.count))
+    whole, divided = unsettled[parts[unsettled] == 1], unsettled[parts[unsettled] > 1]
+    starts, own = pieces[divided].windows()
+    starts, own = np.stack([starts, divided[own]])[:, ~is_repeated(starts, 1)]
+    part = _parts_of(data, starts, parts[own], width)
+    order = np.argsort(route := own << 32 | part, kind="stable")
     heads = run_starts(route[order])
     head, tail = order[heads], order[np.roll(heads, -1) - 1]
-    first, last, own = starts[head], starts[tail] + width, piece[head]
-    routed = {"anchor": pieces.anchor[own], "part": part[head], "parts": parts[own]}
-    sent = located(first, last, piece=substrings(data, first, last), **routed)
-    return pa.concat_tables([found, sent])
+    return pa.concat_tables(
+        [
+            located(*merged_ranges(first, end, bounds)),
+            sent(whole, 0 * whole, pieces.first[whole], (pieces.first + pieces.count - 1)[whole]),
+            sent(own[head], part[head], starts[head], starts[tail]),
+        ]
+    )
 
 
 def _own_factors(data: np.ndarray, pieces: Pieces, layout: _Layout) -> np.ndarray:
-    """A previous factor for each byte of a block, sought in bounded batches of equal anchors."""
+    """The starts and ends of a block's factors, sought in bounded batches of equal anchors."""
     pieces = pieces[np.argsort(pieces.anchor, kind="stable")]
     sizes = np.diff(run_starts(pieces.anchor), append=len(pieces.anchor))
-    pieces, factors = pieces[np.repeat(sizes > 1, sizes)], np.zeros(len(data), dtype=np.int32)
+    pieces, found = pieces[np.repeat(sizes > 1, sizes)], [np.zeros((2, 0), dtype=np.int64)]
     for batch in runs(pieces.count.cumsum() // layout.shard_suffixes):
-        starts, piece = (some := pieces[batch]).windows()
-        ends = (some.first + some.count + layout.width - 1)[piece]
-        factors[starts] = longest_previous_factors(data, starts, ends, starts, layout.width)
-    return factors
+        some = pieces[batch]
+        starts, piece = some.telling_windows(data, layout.width, places=some.first)
+        ends = some.ends(layout.width)[piece]
+        factors = longest_previous_factors(data, starts, ends, starts, layout.width)
+        found.append(np.stack([starts, starts + factors])[:, factors > 0])
+    factors = np.hstack(found)
+    return factors[:, np.argsort(factors[0])]
 
 
 def _judge_shard(rows: pa.Table, width: int, last: bool) -> pa.Table:
@@ -261,17 +278,19 @@ def _judge_shard(rows: pa.Table, width: int, last: bool) -> pa.Table:
     joined, bounds = unpacked(rows["piece"].combine_chunks())
     data = np.frombuffer(joined, np.uint8)
     anchor, start, part, parts = (np.asarray(rows[n]) for n in ("anchor", "start", "part", "parts"))
-    starts, piece = Pieces(anchor, bounds[:-1], np.diff(bounds) - width + 1).windows()
+    pieces = Pieces(anchor + part, bounds[:-1], np.diff(bounds) - width + 1)
+    places, shift = (_document_ranks(rows) << 32) + start, start - pieces.first
+    starts, piece = pieces.telling_windows(data, width, places)
     dealt_here = _parts_of(data, starts, parts[piece], width) == part[piece]
-    starts, piece, shift = starts[dealt_here], piece[dealt_here], start - bounds[:-1]
+    starts, piece = np.stack([starts, piece])[:, dealt_here | (starts == bounds[piece])]
 
-    places = ((_document_ranks(rows) << 32) + shift)[piece] + starts
+    places = (places - pieces.first)[piece] + starts
     factors = longest_previous_factors(data, starts, bounds[piece + 1], places, width)
     first, end = merged_ranges(starts[factors > 0], (starts + factors)[factors > 0], bounds)
     owner = np.searchsorted(bounds, first, side="right") - 1
     found = _stretches(rows, owner, first + shift[owner], end + shift[owner])
-    going_on = np.unique(piece[(factors == 0) & (parts[piece] > 1) & (not last)])
-    return pa.concat_tables([settled, found, rows.take(going_on)])
+    unsettled = factors[starts == bounds[piece]] < np.diff(bounds)
+    return pa.concat_tables([settled, found, rows.filter(unsettled & (parts > 1) & (not last))])
 
 
 def _parts_of(data: np.ndarray, starts: np.ndarray, parts: np.ndarray, width: int) -> np.ndarray:
@@ -290,19 +309,35 @@ def _stretches(
     return pa.table(filled, _STRETCH.names).cast(_STRETCH)
 
 
-def _cut(texts: pa.Array, stretches: pa.Array, whole_characters: bool) -> pa.RecordBatch:
-    joined, bounds = unpacked(texts)
-    data, flat = np.frombuffer(joined + b"\0", np.uint8), stretches.flatten()
-    base = np.repeat(bounds[:-1], pc.list_value_length(stretches).fill_null(0))
-    first, last = (base + np.asarray(flat.field(name)) for name in ("start", "end"))
+def _joined(stretches: pa.Array) -> pa.Array:
+    """Each document's overlapping stretches as maximal ranges, in order."""
+    bounds = np.arange(len(stretches) + 1) << 32
+    first, last = _flattened(stretches, bounds)
     order = np.argsort(first)
-    first, last = merged_ranges(first[order], last[order], bounds)
+    return _listed(*merged_ranges(first[order], last[order], bounds), bounds)
+
+
+def _cut(texts: pa.Array, repeats: pa.Array, whole_characters: bool) -> pa.RecordBatch:
+    joined, bounds = unpacked(texts)
+    data = np.frombuffer(joined + b"\0", np.uint8)
+    first, last = _flattened(repeats, bounds)
     if whole_characters:
         for _ in range(3):
             first, last = first + (data[first] >> 6 == 2), last - (data[last] >> 6 == 2)
         first, last = first[first < last], last[first < last]
+    removed_before = bounds_of(last - first)[np.searchsorted(first, bounds)]
+    kept = packed(data[uncovered(first, last, len(data))], bounds - removed_before)
+    return pa.record_batch({"repeats": _listed(first, last, bounds), "kept": kept})
+
+
+def _flattened(lists: pa.Array, bounds: np.ndarray) -> list[np.ndarray]:
+    """The starts and ends in each text's list, as places among the texts between ``bounds``."""
+    base = np.repeat(bounds[:-1], pc.list_value_length(lists).fill_null(0))
+    return [base + np.asarray(lists.flatten().field(name)) for name in ("start", "end")]
+
+
+def _listed(first: np.ndarray, last: np.ndarray, bounds: np.ndarray) -> pa.Array:
     listed = np.searchsorted(first, bounds)
     base = np.repeat(bounds[:-1], np.diff(listed))
-    spans = pa.StructArray.from_arrays([first - base, last - base], ["start", "end"])
-    kept = packed(data[uncovered(first, last, len(data))], bounds - bounds_of(last - first)[listed])
-    return pa.record_batch({"repeats": pa.ListArray.from_arrays(listed, spans), "kept": kept})
+    ranges = pa.StructArray.from_arrays([first - base, last - base], ["start", "end"])
+    return pa.ListArray.from_arrays(listed, ranges)
