@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,6 +31,13 @@ def plain_record(kind, block, more=b""):
     return head + block + b"\r\n\r\n"
 
 
+@pytest.fixture(scope="module")
+def pushing(spark):
+    session = spark.newSession()
+    session.conf.set(warc.PLANNER_PUSHDOWN, "true")
+    return session
+
+
 def test_the_query_matches_its_sql_in_any_thread(spark, data_root, tmp_path):
     pages = tmp_path / "pages.parquet"
     sample = f"'{data_root}/sf0.01/pages.parquet'"
@@ -85,49 +94,96 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert tuples(found.select("content_type", "payload")) == [expected] * 3
 
 
-def test_a_body_that_is_cut_off_or_inflates_without_end_stays_as_stored(monkeypatch):
-    def payload(body):
-        block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + body
-        return warc_records.payload_of({"content-type": "application/http"}, block)
+def test_a_body_that_is_cut_off_or_inflates_without_end_is_marked_or_refused(spark, tmp_path):
+    def response(number, coding, body):
+        more = b"WARC-Record-ID: <%d>\r\nContent-Type: application/http\r\n" % number
+        head = b"HTTP/1.1 200 OK\r\nContent-Encoding: %s\r\n\r\n" % coding
+        return plain_record(b"response", head + body, more)
+
+    modest, swelling = gzip.compress(b"x" * 1000), gzip.compress(b"x" * 1001)
+    bodies = [(b"gzip", modest), (b"gzip", modest[:-5]), (b"gzip", swelling), (b"br", b"other")]
+    (tmp_path / "a.warc").write_bytes(b"".join(response(n, *sent) for n, sent in enumerate(bodies)))
+    columns = ["record_id", "payload", "payload_coding"]
+    assert tuples(read_warc(spark, str(tmp_path), columns, max_payload_bytes=1000)) == [
+        ("<0>", b"x" * 1000, None),
+        ("<1>", modest[:-5], "gzip"),
+        ("<2>", swelling, "gzip"),
+        ("<3>", b"other", "br"),
+    ]
+    with pytest.raises(Exception, match="record <2> of .*a.warc inflates beyond 1000 bytes"):
+        read_warc(spark, str(tmp_path), ["payload"], max_payload_bytes=1000).collect()
+
 
-    monkeypatch.setattr(warc_records, "_LARGEST_INFLATED_BODY", 1000)
-    modest, swelling = gzip.compress(b"x" * 900), gzip.compress(b"x" * 90_000)
-    assert payload(modest) == b"x" * 900
-    assert payload(modest[:-5]) == modest[:-5]
-    assert payload(swelling) == swelling
+def test_an_endless_header_line_is_refused(monkeypatch):
+    monkeypatch.setattr(warc_records, "_LONGEST_LINE", 100)
+    with pytest.raises(ValueError, match="header line is longer"):
+        next(warc_records.records(io.BytesIO(plain_record(b"x" * 100, b""))))
 
 
-def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
+def test_unwanted_payloads_are_not_decoded(spark, pushing, tmp_path):
     spoilt = bytearray(compressed_record({"WARC-Type": "resource"}, random.randbytes(90_000), 1))
     spoilt[-100] ^= 1
     good = compressed_record({"WARC-Type": "metadata", "WARC-IP-Address": "10.0.0.1"}, b"fine", 1)
     (tmp_path / "a.warc.gz").write_bytes(spoilt + good)
-    loaded = read_warc(spark, str(tmp_path), ["record_type", "warc_ip_address", "payload"])
-    for wanted in ("record_type <> 'resource'", "warc_ip_address LIKE '10.%'"):
-        assert tuples(loaded.where(wanted).select("payload")) == [(b"fine",)]
-    assert tuples(read_warc(spark, str(tmp_path), ["content_length"])) == [(4,), (90_000,)]
+    path, columns = str(tmp_path), ["payload", "record_type", "warc_ip_address"]
+    for where, stated in {
+        "record_type <> 'resource'": ("record_type", "not =", "resource"),
+        "warc_ip_address LIKE '10.%'": ("warc_ip_address", "starts with", "10."),
+    }.items():
+        assert tuples(read_warc(spark, path, ["payload"], filters=[stated])) == [(b"fine",)]
+        planned = read_warc(pushing, path, columns, where=where)
+        assert tuples(planned.select("payload")) == [(b"fine",)]
+    assert tuples(read_warc(spark, path, ["content_length"])) == [(4,), (90_000,)]
     with pytest.raises(Exception, match="a.warc.gz is damaged"):
-        read_warc(spark, str(tmp_path)).collect()
+        read_warc(spark, path).collect()
+    assert spark.conf.get(warc.PLANNER_PUSHDOWN) == "false"
 
 
-def test_pushed_filters_agree_with_spark(spark, tmp_path):
+def test_pushed_filters_agree_with_spark(pushing, tmp_path):
     uris = [None, "http://a.example/x", "https://b.example/é"]
     rows = [(kind, uri, b"x" * n) for kind in ("request", None) for n, uri in enumerate(uris)]
-    schema = "record_type string, target_uri string, block binary"
-    write_warc(frame(spark, rows, schema), str(tmp_path))
-    columns = ["record_type", "target_uri", "content_length"]
-    loaded = read_warc(spark, str(tmp_path), columns)
-    everything = spark.createDataFrame(loaded.toArrow())
-    for condition in (
-        "record_type IS NULL AND content_length >= 1",
-        "target_uri NOT LIKE 'https%' AND target_uri LIKE '%/x'",
-        "record_type IN ('request', NULL) AND target_uri LIKE '%b.ex%' AND target_uri > 'http:'",
-        "content_length NOT IN (1, 7) AND NOT (record_type <=> 'request')",
-        "content_length < 1 OR record_type = 'request'",
-        "true",
-    ):
+    path, columns = str(tmp_path), ["record_type", "target_uri", "content_length"]
+    write_warc(frame(pushing, rows, "record_type string, target_uri string, block binary"), path)
+    everything = pushing.createDataFrame(read_warc(pushing, path, columns).toArrow())
+    for condition, stated in {
+        "record_type IS NULL AND content_length >= 1": [
+            ("record_type", "null"),
+            ("content_length", ">=", 1),
+        ],
+        "target_uri NOT LIKE 'https%' AND target_uri LIKE '%/x'": [
+            ("target_uri", "not starts with", "https"),
+            ("target_uri", "ends with", "/x"),
+        ],
+        "record_type IN ('request', NULL) AND target_uri LIKE '%b.ex%' AND target_uri > 'http:'": [
+            ("record_type", "in", ["request", None]),
+            ("target_uri", "contains", "b.ex"),
+        ],
+        "content_length NOT IN (1, 7) AND NOT (record_type <=> 'request')": None,
+        "content_length < 1 OR record_type = 'request'": None,
+        "true": None,
+    }.items():
         expected = tuples(everything.where(condition))
-        assert expected and tuples(loaded.where(condition)) == expected, condition
+        assert expected and tuples(read_warc(pushing, path, columns, where=condition)) == expected
+        assert not stated or tuples(read_warc(pushing, path, columns, filters=stated)) == expected
+
+
+@pytest.mark.parametrize("way", ["plain", "where", "format"])
+def test_one_loaded_frame_serves_unions_self_joins_and_later_queries(pushing, tmp_path, way):
+    rows = [("response", f"<{n}>", None, b"") for n in range(7)]
+    rows += [("revisit", f"<{n}>", f"<{n - 7}>", b"") for n in range(7, 10)]
+    rows += [("request", "<10>", None, b"")] * (way != "plain")
+    path, columns = str(tmp_path), ["record_type", "record_id", "refers_to"]
+    write_warc(frame(pushing, rows, " string, ".join([*columns, "block binary"])), path)
+    if way == "format":
+        stated = json.dumps([("record_type", "not =", "request")])
+        loaded = pushing.read.format("warc").load(path, filters=stated).select(*columns)
+    else:
+        where = "record_type <> 'request'" if way == "where" else None
+        loaded = read_warc(pushing, path, columns, where=where)
+    responses, revisits = (loaded.where(f"record_type = '{t}'") for t in ("response", "revisit"))
+    assert tuples(responses.union(revisits)) == any_order(row[:3] for row in rows[:10])
+    assert revisits.join(responses.selectExpr("record_id AS refers_to"), "refers_to").count() == 3
+    assert (revisits.count(), loaded.count()) == (3, 10)
 
 
 def test_files_are_packed_into_partitions_once_each(tmp_path):

@@ -29,8 +29,8 @@ def archive_pages(
     ``response``, and the others are ``revisit`` records that refer to it.
 
     Null html is an empty payload, a null address becomes ``about:blank``, and long pages are stored
-    whole. Rows that tie for the largest id, and rows without id, are all responses. An empty table
-    gives an empty folder.
+    whole. Rows that tie for the largest id, and rows without id, are all responses. Further
+    columns are ignored, whatever their names. An empty table gives an empty folder.
     """
     claim(pages.sparkSession, [folder])
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -69,10 +69,12 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     refers to, whose page is ``refers_to``. They are null if the folder lacks that response.
     """
     page_id, own = F.col("page_id").cast("bigint"), ["page_id", "record_type", "target_uri"]
+
+    def of_type(kind: str, *columns: str) -> DataFrame:
+        return read_warc(spark, folder, [*own, *columns], filters=[("record_type", "=", kind)])
+
     responses = materialize(
-        read_warc(spark, folder, [*own, "record_id", "payload"])
-        .where("record_type = 'response'")
-        .select(
+        of_type("response", "record_id", "payload").select(
             page_id,
             F.length("payload").cast("bigint").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
@@ -82,9 +84,9 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     revisits = materialize(
-        read_warc(spark, folder, [*own, "refers_to"])
-        .where("record_type = 'revisit'")
-        .select(page_id, "record_type", F.col("refers_to").alias("record_id"), "target_uri")
+        of_type("revisit", "refers_to").select(
+            page_id, "record_type", F.col("refers_to").alias("record_id"), "target_uri"
+        )
     )
     originals = materialize(
         responses.join(revisits.select("record_id").distinct(), "record_id")

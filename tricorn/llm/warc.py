@@ -1,9 +1,11 @@
 """Web archives as a Spark data source named ``warc``, for reading and writing.
 
 A row is a record: the ``HEADER_COLUMNS``, all ``headers`` as a map with lower-case names, the
-``payload`` and the ``file``. A schema may name any other header as a string column, with
-underscores for its hyphens. Filters on header columns are pushed down and judged before a record's
-block is read, and a schema without ``payload`` never decodes one.
+``payload``, its ``payload_coding`` and the ``file``. A schema may name any other header as a string
+column, with underscores for its hyphens. A schema without payload columns never decodes a block.
+
+Header predicates are judged before a record's block is read. They belong to one load and never
+change, so a loaded frame can be filtered, joined with itself and reused like any other.
 
 Paths are those that PyArrow opens: a shared ``file://`` folder, ``hdfs://``, ``s3://``, ``gs://``.
 """
@@ -11,23 +13,28 @@ Paths are those that PyArrow opens: a shared ``file://`` folder, ``hdfs://``, ``
 from __future__ import annotations
 
 import io
-import operator
+import json
 import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from gzip import BadGzipFile
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tricorn.llm.header_filters import column_of, filter_of, holds
 from tricorn.llm.warc_records import Headers, compressed_record, payload_of, records
 
+PLANNER_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
+
 # The columns that hold a record header, with the header's name in the standard.
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -45,67 +52,96 @@ COLUMN_TYPES = {
     "content_length": "bigint",
     "headers": "map<string, string>",
     "payload": "binary",
+    "payload_coding": "string",
     "file": "string",
 }
 
-_COMPARISONS = {
-    datasource.EqualTo: operator.eq,
-    datasource.GreaterThan: operator.gt,
-    datasource.GreaterThanOrEqual: operator.ge,
-    datasource.LessThan: operator.lt,
-    datasource.LessThanOrEqual: operator.le,
-    datasource.StringStartsWith: str.startswith,
-    datasource.StringEndsWith: str.endswith,
-    datasource.StringContains: operator.contains,
-    datasource.In: lambda value, options: value in options or (None if None in options else False),
-}
-
+_PAYLOAD_COLUMNS = {"payload", "payload_coding"}
 _BATCH_BYTES = 8 << 20
+_LARGEST_PAYLOAD = 256 << 20
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in the session, and turn on filter pushdown for it."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
-    # Spark looks a Python source up in the thread's active session, and a new thread has none.
-    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    """Make ``format("warc")`` available in the session."""
+    with _active(spark):
+        spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES)
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMN_TYPES),
+    *,
+    filters: Sequence[Sequence] = (),
+    where: Column | str | None = None,
+    max_payload_bytes: int = _LARGEST_PAYLOAD,
 ) -> DataFrame:
-    """The ``columns`` of the records in an archive, or in all archives below a folder.
+    """The ``columns`` of the wanted records in an archive, or in all archives below a folder.
+
+    ``filters`` such as ``("record_type", "=", "response")`` are always judged by the reader, and
+    may name headers that are not among the ``columns``; ``header_filters`` lists the operators.
+    ``where`` is any Spark condition on the ``columns``. If the session has ``PLANNER_PUSHDOWN`` on,
+    the reader judges its header predicates too. Filters on the returned frame run after decoding.
+
+    ``payload_coding`` names the HTTP codings that could not be undone, as for a body that would
+    inflate beyond ``max_payload_bytes``. Without that column, such a body fails the job.
 
     Files may be plain or gzipped; names that start with ``_`` or ``.`` are skipped. A header that a
     record lacks is null. Empty files and folders give no rows, and a damaged file fails the job
     with its name.
-
-    Spark 4.1 keeps only the filters last pushed into a loaded Python source. A query that scans the
-    archives twice, such as a union or a self-join, must therefore call this once for each scan.
     """
+    planned = where is not None and spark.conf.get(PLANNER_PUSHDOWN).lower() == "true"
+    schema = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns)
     register(spark)
-    fields = {name: f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in [*columns, "file"]}
-    reader = spark.read.format("warc").schema(", ".join(fields.values()))
-    loaded = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
-    # This filter drops nothing. It makes every query push its filters, and not inherit the last's.
-    return loaded.where("file IS NOT NULL").select(*columns)
+    with _active(spark):
+        loaded = spark.read.format("warc").schema(schema).load(
+            path,
+            filters=json.dumps(list(filters)),
+            pushFilters=planned,
+            maxPayloadBytes=max_payload_bytes,
+            minPartitions=spark.sparkContext.defaultParallelism,
+        )
+    wanted = loaded if where is None else loaded.where(where)
+    # Spark moves no filter past a non-deterministic one, so every scan is pushed just ``where``.
+    return wanted.where(F.spark_partition_id() >= 0) if planned else wanted
 
 
 def write_warc(rows: DataFrame, folder: str) -> None:
     """Add records to ``folder`` as gzipped archives. They appear once all tasks have succeeded.
 
     ``rows`` has the binary ``block`` of each record and any of the ``HEADER_COLUMNS``, and may have
-    a map of further ``headers``. Null headers are left out, and a null block is empty.
+    a map of further ``headers``. Null headers are left out, a null block is empty, and other
+    columns are ignored.
     """
     register(rows.sparkSession)
-    rows.write.format("warc").mode("append").save(folder)
+    with _active(rows.sparkSession):
+        rows.write.format("warc").mode("append").save(folder)
+
+
+@contextmanager
+def _active(spark: SparkSession) -> Iterator[None]:
+    """Spark looks a Python source up in the thread's active session, so lend it this one."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
 
 
 class WarcDataSource(datasource.DataSource):
     """The source behind ``format("warc")``.
 
-    Reading takes the options ``partitionBytes`` and ``minPartitions``. Writing takes ``fileBytes``,
-    the size at which a task starts its next file, and the gzip ``level``.
+    Reading takes the options ``filters`` (those of ``read_warc``, as JSON), ``maxPayloadBytes``,
+    ``partitionBytes`` and ``minPartitions``. With ``pushFilters`` it also accepts predicates from
+    Spark's planner. Spark 4.1 shares these among all scans of a load, so that option is only for a
+    load whose scans all have the same condition, which ``read_warc`` ensures.
+
+    Writing takes ``fileBytes``, the size at which a task starts a new file, and the gzip ``level``.
     """
 
     @classmethod
@@ -116,8 +152,19 @@ class WarcDataSource(datasource.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        size = int(self.options.get("partitionBytes", 128 << 20))
-        return WarcReader(self._uri(), schema, size, int(self.options.get("minPartitions", 1)))
+        stated = json.loads(self.options.get("filters", "[]"))
+        filters = tuple(filter_of(*condition) for condition in stated)
+        if refused := [condition for condition in filters if not _is_on_headers(condition)]:
+            raise ValueError(f"only headers can be filtered before decoding, unlike in {refused}")
+        planned = self.options.get("pushFilters", "false").lower() == "true"
+        return (_PlannedReader if planned else WarcReader)(
+            self._uri(),
+            schema,
+            int(self.options.get("partitionBytes", 128 << 20)),
+            int(self.options.get("minPartitions", 1)),
+            int(self.options.get("maxPayloadBytes", _LARGEST_PAYLOAD)),
+            filters,
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -138,12 +185,9 @@ class WarcReader(datasource.DataSourceReader):
     schema: StructType
     partition_bytes: int
     min_partitions: int
+    max_payload_bytes: int = _LARGEST_PAYLOAD
     filters: tuple[datasource.Filter, ...] = ()
 
-    def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.filters = tuple(filter(_is_on_headers, filters))
-        return [condition for condition in filters if not _is_on_headers(condition)]
-
     def partitions(self) -> list[datasource.InputPartition]:
         """Files packed into partitions of similar size, the largest first."""
         files = sorted(self._files(), key=lambda file: (-file.size, file.path))
@@ -183,17 +227,35 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict]:
         system, _ = fs.FileSystem.from_uri(self.uri)
+        columns = {*self.schema.names, *map(column_of, self.filters)}
         with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
             try:
                 for headers, block in records(file):
-                    row = _header_row(headers, path, self.schema.names)
-                    if all(_holds(condition, row) for condition in self.filters):
-                        if "payload" in self.schema.names:
-                            row["payload"] = payload_of(headers, block())
+                    row = _header_row(headers, path, columns)
+                    if all(holds(condition, row) for condition in self.filters):
+                        if columns & _PAYLOAD_COLUMNS:
+                            row |= self._payload_row(headers, block(), path)
                         yield row
             except (ValueError, EOFError, BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
+    def _payload_row(self, headers: Headers, block: bytes, path: str) -> dict:
+        payload = payload_of(headers, block, self.max_payload_bytes)
+        if payload.oversized and "payload_coding" not in self.schema.names:
+            raise OverflowError(
+                f"record {headers.get('warc-record-id')} of {path} inflates beyond "
+                f"{self.max_payload_bytes} bytes; allow more, or read payload_coding too"
+            )
+        return {"payload": payload.body, "payload_coding": payload.coding}
+
+
+class _PlannedReader(WarcReader):
+    """Also takes over the header predicates that Spark's planner finds above the scan."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        self.filters += tuple(filter(_is_on_headers, filters))
+        return [condition for condition in filters if not _is_on_headers(condition)]
+
 
 @dataclass
 class _Written(datasource.WriterCommitMessage):
@@ -243,26 +305,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return compressed_record(headers, row["block"] or b"", self.level)
 
 
-def _header_row(headers: Headers, path: str, columns: Sequence[str]) -> dict:
+def _header_row(headers: Headers, path: str, columns: set[str]) -> dict:
     row = {"content_length": int(headers["content-length"]), "headers": headers, "file": path}
-    for column in set(columns) - {*row, "payload"}:
+    for column in columns - row.keys() - _PAYLOAD_COLUMNS:
         row[column] = headers.get(HEADER_COLUMNS.get(column, column.replace("_", "-")).lower())
     return row
 
 
 def _is_on_headers(condition: datasource.Filter) -> bool:
-    if isinstance(condition, datasource.Not):
-        return _is_on_headers(condition.child)
-    known = isinstance(condition, (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull))
-    return known and condition.attribute[0] not in ("headers", "payload")
-
-
-def _holds(condition: datasource.Filter, row: Mapping) -> bool | None:
-    """A filter's value in the three-valued logic of SQL."""
-    if isinstance(condition, datasource.Not):
-        inner = _holds(condition.child, row)
-        return None if inner is None else not inner
-    value = row[condition.attribute[0]]
-    if isinstance(condition, (datasource.IsNull, datasource.IsNotNull)):
-        return (value is None) == isinstance(condition, datasource.IsNull)
-    return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
+    return column_of(condition) not in (None, "headers", *_PAYLOAD_COLUMNS)

@@ -11,7 +11,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 Headers = dict[str, str]
 Record = tuple[Headers, Callable[[], bytes]]
@@ -22,7 +22,15 @@ _SIZED_MEMBER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _MEMBER_HEADER, _MEMBER_TRAILER = len(_SIZED_MEMBER) + 8, 8
 
 _LONGEST_LINE = 1 << 24
-_LARGEST_INFLATED_BODY = 256 << 20
+
+
+class Payload(NamedTuple):
+    """A record's content."""
+
+    body: bytes
+    coding: str | None = None
+    """The codings that the HTTP headers name and that were not undone."""
+    oversized: bool = False
 
 
 def compressed_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -52,26 +60,33 @@ def records(file: BinaryIO) -> Iterator[Record]:
         yield next(_in_a_row(member, verify=member.read))
 
 
-def payload_of(headers: Headers, block: bytes) -> bytes:
+def payload_of(headers: Headers, block: bytes, max_bytes: int) -> Payload:
     """The body of an HTTP block, de-chunked and inflated; any other block as it is.
 
     Crawlers often store a decoded body under the original headers, so a body that does not decode
-    as these say is left alone. So is one that would inflate to over 256 MB, as some servers send to
-    exhaust a crawler's memory.
+    as these say is left alone. So is one that would inflate beyond ``max_bytes``, as some servers
+    send to exhaust a crawler's memory. The result tells of both.
     """
     if not headers.get("content-type", "").lower().startswith("application/http"):
-        return block
+        return Payload(block)
     message = io.BytesIO(block)
     message.readline()
-    http, body = _header_lines(message), message.read()
-    with suppress(ValueError):
-        body = _dechunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
-    with suppress(zlib.error):
-        if http.get("content-encoding", "").lower() in ("gzip", "deflate"):
-            inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-            inflated = inflater.decompress(body, _LARGEST_INFLATED_BODY)
-            body = inflated if inflater.eof else body
-    return body
+    http, body, oversized = _header_lines(message), message.read(), False
+    named = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}"
+    codings = [name for name in named.lower().replace(",", " ").split() if name != "identity"]
+    for coding in codings[::-1]:
+        with suppress(ValueError, zlib.error):
+            if coding == "chunked":
+                body = _dechunked(body)
+                codings.remove(coding)
+            elif coding in ("gzip", "x-gzip", "deflate"):
+                inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
+                inflated = inflater.decompress(body, max_bytes + 1)
+                oversized = len(inflated) > max_bytes
+                if inflater.eof and not oversized:
+                    body = inflated
+                    codings.remove(coding)
+    return Payload(body, ", ".join(codings) or None, oversized)
 
 
 class _Inflating(io.RawIOBase):
@@ -90,7 +105,7 @@ class _Inflating(io.RawIOBase):
 
 
 def _in_a_row(stream: BinaryIO, verify: Callable[[], object] = bytes) -> Iterator[Record]:
-    while line := stream.readline(_LONGEST_LINE):
+    while line := _line(stream):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
@@ -115,7 +130,7 @@ def _in_a_row(stream: BinaryIO, verify: Callable[[], object] = bytes) -> Iterato
 def _header_lines(stream: BinaryIO) -> Headers:
     """Read up to a blank line. Folded lines are joined, and repeated names by commas."""
     headers, name = {}, ""
-    while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):
+    while line := _line(stream).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and headers:
             headers[name] += " " + line.strip(" \t")
             continue
@@ -125,6 +140,12 @@ def _header_lines(stream: BinaryIO) -> Headers:
     return headers
 
 
+def _line(stream: BinaryIO) -> bytes:
+    if len(line := stream.readline(_LONGEST_LINE + 1)) > _LONGEST_LINE:
+        raise ValueError(f"a header line is longer than {_LONGEST_LINE} bytes")
+    return line
+
+
 def _dechunked(body: bytes) -> bytes:
     stream, parts = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
