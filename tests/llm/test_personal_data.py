@@ -6,13 +6,18 @@ Every address, number and name here is made up for the test.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, frame, prose, records
 from tricorn.llm import queries
-from tricorn.llm.personal_data import Disclosure, find_personal_data, sanitise
+from tricorn.llm.personal_data import Disclosure, disclosing_terms, find_personal_data, sanitise
+from tricorn.plans import scratch
 
 # The identifiers as plain greedy patterns.
 PLAIN = {
@@ -43,10 +48,12 @@ def identifiers(row):
     return [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] in PLAIN]
 
 
-def sanitised(spark, rows, disclosure=Disclosure()):
-    result = records(sanitise(frame(spark, [*rows, *ORDINARY]), disclosure))
+def sanitised(spark, rows, disclosure=Disclosure(), everyday=""):
+    """The texts of ``rows``, sanitised among clean ones that also use the ``everyday`` words."""
+    clean = [(doc_id, f"{text} {everyday}") for doc_id, text in ORDINARY]
+    result = records(sanitise(frame(spark, [*rows, *clean]), disclosure))
     texts = {row["doc_id"]: row["text"] for row in result}
-    assert all(texts[doc_id] == text for doc_id, text in ORDINARY)
+    assert all(texts[doc_id] == text for doc_id, text in clean)
     return [texts[doc_id] for doc_id, _ in rows]
 
 
@@ -54,6 +61,7 @@ def test_the_query_matches_plain_patterns_and_spares_clean_documents(spark, data
     folder = data_root / "sf0.01"
     result = queries.personal_data_spans(spark, str(folder))
     rows = {row["doc_id"]: row for row in records(result)}
+    assert sum("term" in row["spans"] for row in rows.values()) >= 10
     for doc_id, text in support.stored(folder, "documents", "doc_id", "text"):
         row, spans = rows.pop(doc_id), plain_spans(text)
         listed = ",".join(":".join(map(str, found)) for found in spans)
@@ -71,7 +79,8 @@ def test_random_and_odd_texts_match_plain_patterns(cramped):
     texts += [*ODD_TEXTS[:-1], "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     texts += ["999.1.2.3.4", "0" * 30 + "1.2.3.4"]
     rows = [*enumerate(texts), (None, "a@b.c"), (1, texts[1])]
-    found = records(find_personal_data(support.with_clashing_columns(frame(cramped, rows))))
+    docs = frame(cramped, rows)
+    found = records(find_personal_data(support.with_clashing_columns(docs, "spans")))
     assert len(found) == len(rows) and support.keeps_clashing_columns(found)
     assert {kind for row in found for kind, _, _ in identifiers(row)} == set(PLAIN)
     for row in found:
@@ -82,7 +91,7 @@ def test_very_long_runs_and_many_mentions_take_linear_time(spark):
     runs = ["x" * 400_000 + " @", "7" * 400_000 + ".", "1 " * 200_000, "+1" + "(" * 400_000]
     many = "".join(f"é user{n}@example.org " for n in range(10_000))
     rows = list(enumerate([*runs, "a@b" + ".c" * 200_000, many]))
-    assert sanitised(spark, rows) == [*runs, "<EMAIL>", "é <EMAIL> " * 10_000]
+    assert sanitised(spark, rows, everyday="é") == [*runs, "<EMAIL>", "é <EMAIL> " * 10_000]
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(cramped):
@@ -105,33 +114,78 @@ def test_a_name_discloses_however_far_it_stands_from_the_identifier(spark):
     assert sanitised(spark, list(enumerate(cases))) == list(cases.values())
 
 
+def plain_disclosure(texts, reach):
+    """The greatest share of an address's information that each plain term reveals."""
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+    n_t = Counter(term for text in texts for term in terms[text])
+    entities, revealed = defaultdict(set), Counter()
+    for address in {word for text in texts for word in text.split() if "@" in word}:
+        entities[tuple(text for text in texts if address in text.split())].add(address)
+    for own, addresses in entities.items():
+        prior, closeness = len(own) / len(texts), defaultdict(Counter)
+        for text in own:
+            for mention in (m for m in re.finditer(r"\S+", text) if m[0] in addresses):
+                opens, closes = mention.span()
+                for word in re.finditer(r"\w+", text):
+                    if opens - reach <= word.start() and word.end() <= closes + reach:
+                        gap = max(opens - word.end(), word.start() - closes, 0)
+                        closeness[word[0]] |= {text: 1 - (gap / reach) ** 2}
+        for term in set().union(*(terms[text] for text in own)):
+            both = [text for text in own if term in terms[text]]
+            chance = (1 - closeness[term].total() / len(set(own))) * prior ** (len(set(both)) - 1)
+            estimate = (1 - chance) * len(both) / n_t[term] + chance * prior
+            revealed |= {term: math.log(estimate / prior) / math.log(1 / prior)}
+    return revealed
+
+
 def test_term_spans_match_the_formula_on_whole_documents(cramped):
     draw, texts = random.Random(1), []
     for _ in range(150):
-        people = draw.sample(range(40), draw.randrange(3))
+        people = draw.sample(range(70), draw.randrange(4))
         names = [f"name{n}" for n in people if draw.random() < 0.8]
         words = [f"word{draw.randrange(900)}" for _ in range(15)]
         addresses = [f"name{n}@{host}.example" for n in people for host in "ab"[: 1 + n % 2]]
-        texts += [" ".join(names + words + addresses)] * draw.choice([1, 1, 1, 3])
-    terms = [set(re.findall(r"\w+", text)) for text in texts]
-    expected = set()
-    for entity in {word for text in texts for word in text.split() if "@" in word}:
-        own = [n for n, text in enumerate(texts) if entity in text.split()]
-        for term in set().union(*(terms[n] for n in own)):
-            both = [texts[n] for n in own if term in terms[n]]
-            limit = len(both) * (len(texts) / len(own)) ** 0.1
-            if len(set(both)) >= 2 and sum(term in held for held in terms) <= limit:
-                expected.add(term)
+        texts += [" ".join(names + words + addresses + words[:2])] * draw.choice([1, 1, 1, 3])
+    expected = {term: share for term, share in plain_disclosure(texts, 60).items() if share >= 0.9}
     assert {term[:4] for term in expected} == {"name", "word"}
-    found = find_personal_data(frame(cramped, enumerate(texts)), Disclosure(threshold=0.9))
-    for row in records(found):
+    docs, disclosure = frame(cramped, enumerate(texts)), Disclosure(threshold=0.9, reach=60)
+    listed = disclosing_terms(docs, disclosure).where("term NOT LIKE '%*'").drop("n_t")
+    assert dict(listed.collect()) == pytest.approx(expected)
+    for row in records(find_personal_data(docs, disclosure)):
         marked = [row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"]
         assert marked == [word for word in row["text"].split() if word in expected]
 
 
-def test_copies_and_single_sightings_are_no_evidence(spark):
-    rows = [(n, "Zorvath has 10.0.0.1") for n in range(5)] + [(5, "Plimsy has 10.0.0.2")]
-    assert sanitised(spark, rows) == ["Zorvath has <IP>"] * 5 + ["Plimsy has <IP>"]
+def test_one_sighting_counts_beside_a_one_off_identifier_and_copies_add_nothing(spark):
+    body = "write to the quarter or see " * 6
+    cases = [
+        ("write to Plimsy or 10.0.0.2", "write to pli* or <IP>"),
+        (f"Vexnor {body}vexnor@example.org", f"<REDACTED> {body}<EMAIL>"),
+        (f"Brixomab {body}10.0.0.3", f"Brixomab {body}<IP>"),
+        *[(f"Zorvath {body}10.0.0.1", f"Zorvath {body}<IP>")] * 5,
+    ]
+    texts, expected = zip(*cases)
+    assert sanitised(spark, list(enumerate(texts)), everyday="plinth") == list(expected)
+
+
+def test_a_directory_of_people_with_pages_of_their_own_is_not_quadratic(spark, monkeypatch):
+    write, sizes = scratch._write, []
+
+    def counting(rows):
+        table, release = write(rows)
+        sizes.append(table.count())
+        return table, release
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    pages = [f"name{n} {'or see ' * 30}user{n}@example.org {'or see ' * 30}" for n in range(1000)]
+    found = disclosing_terms(frame(spark, enumerate([*pages, " ".join(pages)])))
+    assert found.where("term LIKE 'name%'").count() == 1000 and max(sizes) < 20_000
+
+
+def test_sanitising_changes_no_column_but_the_text(spark):
+    docs = support.with_clashing_columns(frame(spark, [(1, "a@b.c")]), "spans")
+    [row] = records(sanitise(docs))
+    assert row == records(docs)[0] | {"text": "<EMAIL>"}
 
 
 def test_protected_phrases_and_overlapping_identifiers(spark):
@@ -159,7 +213,8 @@ def test_numbers_that_run_into_other_digits_are_masked_but_plain_figures_stay(sp
     }
     figures = [" ".join(map(str, range(1950, 2030))), "4111 1111 1111 1112 12", "+" + "7" * 20]
     cases |= dict(zip(figures, figures))
-    assert sanitised(spark, list(enumerate(cases))) == list(cases.values())
+    everyday = "card item call ring more 25 20240"
+    assert sanitised(spark, list(enumerate(cases)), everyday=everyday) == list(cases.values())
 
 
 def test_an_empty_table_has_no_personal_data(spark):

@@ -7,7 +7,17 @@ entity's information content::
 
     log(p(c | t) / p(c)) >= threshold * log(1 / p(c))
 
-The probabilities are shares of all documents. Everything here runs inside the JVM.
+Of ``n`` documents, ``n_c`` mention the entity, ``n_t`` hold the term and ``n_ct`` have both. By the
+plain share ``n_ct / n_t``, every unique word of a text would give its entities away. So that share
+is smoothed towards ``p(c) = n_c / n``, by the chance that the two only met by coincidence::
+
+    p(c | t) = (1 - chance) * n_ct / n_t + chance * p(c)
+    chance = (1 - closeness) * p(c) ** (different texts with both - 1)
+
+``closeness`` is 1 for a term within the mention and falls to 0 with its distance, as in Lv and
+Zhai, "Positional Language Models for Information Retrieval", 2009. It is averaged over the entity's
+texts. So one sighting suffices for a name beside a one-off address, and a name far from it needs a
+second text. Everything here runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -19,17 +29,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tricorn.functions.numbers import total
 from tricorn.llm.columns import (
     document_key,
+    excerpts,
     let,
     matches,
     replace_spans,
     span,
     spare_name,
     whole_text,
+    with_new_text,
 )
 from tricorn.plans.scratch import materialize, store, temporary_tables
 from tricorn.plans.skew import HotKeys, expand, lookup
+from tricorn.plans.summaries import stacked
 
 # The identifiers, in the order in which they are reported. Possessive repeats and the look-behinds
 # change no match; they keep the search linear and off the stack in very long runs of characters.
@@ -52,9 +66,13 @@ _PHONE_BEFORE_DIGITS = (
 )
 
 _TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
+_TERM = f"[{_TERM_CHARACTERS}]+"
 _GENERAL_LETTERS = 3
 _SCREEN_BITS = 1 << 24
 
+# An entity and the figures that travel with it.
+_ENTITY = ("entity", "texts", "n_c", "prior", "rarity")
+
 
 @dataclass(frozen=True)
 class Disclosure:
@@ -62,8 +80,8 @@ class Disclosure:
 
     threshold: float = 0.98
     """The share of an entity's information that a term must reveal. Lower values remove more."""
-    min_support: int = 2
-    """How many different texts must hold both the term and the entity; copies prove nothing."""
+    reach: int = 150
+    """A term within this many characters of a mention has closeness ``1 - (gap / reach) ** 2``."""
     protected: tuple[str, ...] = ()
     """Names or phrases to protect besides the identifiers, matched whole and in any case."""
 
@@ -77,8 +95,9 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     discloses nothing, and is removed otherwise.
 
     Null and empty texts have no spans, and long ones are searched in full. Ids may be null or
-    repeated; a repeated row counts as one more document, but not as support. An entity that every
-    document mentions has no information to disclose. An empty table gives no rows.
+    repeated; a repeated row counts as one more document, but not as a different text. An entity
+    that every document mentions has no information to disclose. An input column named ``spans`` is
+    replaced, and all others pass through. An empty table gives no rows.
     """
     key, terms, known = (spare_name(docs, name) for name in ("_key", "_terms", "_known"))
     text = whole_text()
@@ -93,7 +112,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
         replacement = F.try_element_at(terms, F.lower(term["value"]))
         return span(term["start"], term["end"], kind=F.lit("term"), replacement=replacement)
 
-    found = let(_blanked(text, F.col(known)), lambda rest: matches(rest, f"[{_TERM_CHARACTERS}]+"))
+    found = let(_blanked(text, F.col(known)), lambda rest: matches(rest, _TERM))
     disclosing = F.filter(F.transform(found, judged), lambda term: term["replacement"].isNotNull())
     added = F.when(F.col(terms).isNotNull(), disclosing).otherwise(F.array())
     return (
@@ -105,9 +124,9 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Replace the ``spans`` of ``find_personal_data`` in ``text``. Other texts stay as they are."""
+    """Replace the spans of ``find_personal_data`` in ``text``. No other column changes."""
     rewritten = replace_spans(F.col("text"), F.col("spans"), lambda part: part["replacement"])
-    return find_personal_data(docs, disclosure).withColumn("text", rewritten)
+    return with_new_text(docs, lambda texts: find_personal_data(texts, disclosure), rewritten)
 
 
 def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
@@ -161,87 +180,155 @@ def mentions(text: Column, protected: tuple[str, ...] = ()) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """``(term, n_t)``: each term, plain or generalised, that discloses an entity.
+    """``(term, n_t, revealed)`` for each term, plain or generalised, that discloses an entity.
 
-    Of ``n`` documents, ``n_t`` hold the term, ``n_c`` mention the entity, and ``n_ct`` have both,
-    anywhere in their text. The term discloses if ``n_t <= n_ct * (n / n_c) ** (1 - threshold)``.
+    ``revealed`` is the greatest share of an entity's information that the term gives away.
     """
+    if not (0 < disclosure.threshold <= 1 and disclosure.reach > 0):
+        raise ValueError(f"{disclosure} needs a threshold in (0, 1] and a positive reach")
     text = whole_text()
-    entities = F.array_distinct(mentions(text, disclosure.protected)["entity"])
     mentioning = materialize(
-        docs.select(text.alias("text"), entities.alias("entities"))
-        .where("size(entities) > 0")
-        .groupBy("text", "entities")
+        docs.select(text.alias("text"), mentions(text, disclosure.protected).alias("mentions"))
+        .where("size(mentions) > 0")
+        .groupBy("text", "mentions")
         .agg(F.count("*").alias("copies"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    sightings = materialize(_sightings(mentioning, docs.count(), disclosure))
-    candidates = materialize(_candidates(docs, mentioning, sightings, disclosure.min_support))
+    placed = materialize(_placed_mentions(mentioning, docs.count(), disclosure))
+    sightings = materialize(placed.select("row", "copies", *_ENTITY).distinct())
+    near = materialize(_near_terms(placed, disclosure.reach))
+    held = _held_terms(mentioning, sightings)
+    rare = materialize(_rare_terms(docs, held, near))
+
+    chance = F.expr("(1 - closeness) * pow(prior, shared_texts - 1)")
+    estimate = (1 - chance) * F.col("n_ct") / F.col("n_t") + chance * F.col("prior")
     return (
-        expand(candidates, sightings, ["row"])
-        .where("n_t <= n_c * rarity")
-        .groupBy("entity", "rarity", "term", "n_t")
-        .agg(F.sum("copies").alias("n_ct"), F.count("*").alias("support"))
-        .where((F.col("support") >= disclosure.min_support) & F.expr("n_t <= n_ct * rarity"))
-        .select("term", "n_t")
-        .distinct()
+        _meetings(held, near, rare, sightings)
+        .groupBy("term", "n_t")
+        .agg(F.max(1 - F.log(estimate) / F.log("prior")).alias("revealed"))
+        .where(F.col("revealed") >= disclosure.threshold)
     )
 
 
-def _sightings(mentioning: DataFrame, corpus: int, disclosure: Disclosure) -> DataFrame:
-    """``(entity, row, copies, n_c, rarity)`` for each text of an entity that can be disclosed.
+def _placed_mentions(mentioning: DataFrame, corpus: int, disclosure: Disclosure) -> DataFrame:
+    """Each mention with its entity's figures, and its place in an excerpt of the text around it.
 
-    Entities with the very same texts are disclosed by the same terms, so one stands for them all.
-    That keeps a long address list from pairing each of its addresses with each of its names.
+    Entities with the very same texts are judged as one, named by a digest of these. So a long
+    address list does not pair each of its addresses with each of its names. A term can disclose an
+    entity only if ``n_t <= n_ct * rarity``.
     """
-    seen = mentioning.select("row", "copies", F.explode("entities").alias("entity"))
+
+    def around(mention: Column) -> Column:
+        margin = disclosure.reach + 1
+        return span(F.greatest(mention["start"] - margin, F.lit(0)), mention["end"] + margin)
+
+    contexts = excerpts(F.col("text"), F.transform("mentions", around)).alias("context")
+    seen = mentioning.select("row", "copies", F.inline(F.arrays_zip("mentions", contexts)))
     entities = materialize(
-        seen.groupBy("entity").agg(
-            F.sum("copies").alias("n_c"),
+        mentioning.selectExpr("row", "copies", "explode(array_distinct(mentions.entity)) AS name")
+        .groupBy("name")
+        .agg(
             F.count("*").alias("texts"),
-            F.struct(*[F.bit_xor(F.xxhash64(F.lit(n), "row")) for n in (0, 1)]).alias("digest"),
+            F.sum("copies").alias("n_c"),
+            F.struct(*[F.bit_xor(F.xxhash64(F.lit(n), "row")) for n in (0, 1)]).alias("entity"),
         )
     )
-    standing = materialize(
-        entities.where((F.col("texts") >= disclosure.min_support) & (F.col("n_c") < corpus))
-        .groupBy("n_c", "digest")
-        .agg(F.min("entity").alias("entity"))
-        .withColumn("rarity", F.pow(corpus / F.col("n_c"), 1 - disclosure.threshold))
-        .drop("digest")
+    offset = around(F.col("mentions"))["start"]
+    named = seen.withColumn("name", F.col("mentions.entity"))
+    return (
+        lookup(named, entities, ["name"], HotKeys(entities.select("name", "texts")))
+        .where(F.col("n_c") < corpus)
+        .withColumn("prior", F.col("n_c") / corpus)
+        .withColumn("rarity", F.pow("prior", disclosure.threshold - 1))
+        .withColumn("opens", F.col("mentions.start") - offset)
+        .withColumn("closes", F.col("mentions.end") - offset)
+        .drop("mentions", "name")
     )
-    hot = HotKeys(entities.select("entity", "texts"))
-    return lookup(seen, standing, ["entity"], hot).where("n_c IS NOT NULL")
 
 
-def _candidates(
-    docs: DataFrame, mentioning: DataFrame, sightings: DataFrame, min_support: int
-) -> DataFrame:
-    """``(row, term, n_t)``: the terms of each text that are rare enough for one of its entities.
+def _near_terms(placed: DataFrame, reach: int) -> DataFrame:
+    """Each entity's terms within reach, with their ``closeness`` over all of its texts."""
+    word = F.lower("value")
+    gap = F.expr("greatest(opens - end, start - closes, 0)")
+    return (
+        placed.select("*", F.inline(matches(F.col("context"), _TERM)))
+        .where(f"start >= opens - {reach:d} AND end <= closes + {reach:d}")
+        .withColumn("term", F.explode(F.array(word, _generalised(word))))
+        .groupBy(*_ENTITY, "term", "row")
+        .agg((1 - F.pow(F.min(gap) / reach, 2)).alias("closeness"))
+        .groupBy(*_ENTITY, "term")
+        .agg((F.sum("closeness") / F.col("texts")).alias("closeness"))
+    )
 
-    ``n_ct`` exceeds neither ``n_c`` nor the term's count in the texts of all entities together, so
-    a term that is too common at either bound cannot disclose.
-    """
+
+def _held_terms(mentioning: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The terms of each text, with the number of its entities and the bounds that these set."""
     bounds = sightings.groupBy("row").agg(
-        F.max("rarity").alias("rarity"), F.expr("max(n_c * rarity) AS ceiling")
-    )
-    held = mentioning.join(bounds, "row").select(
-        "row", "copies", "rarity", "ceiling", F.explode(_terms(F.col("text"))).alias("term")
+        F.count("*").alias("entities"),
+        F.max("rarity").alias("rarity"),
+        F.expr("max(n_c * rarity) AS ceiling"),
     )
+    terms = F.explode(_terms(F.col("text"))).alias("term")
+    return mentioning.join(bounds, "row").select(*bounds.columns, "copies", terms)
+
+
+def _rare_terms(docs: DataFrame, held: DataFrame, near: DataFrame) -> DataFrame:
+    """``(term, n_t, crowded)`` for the terms that may disclose, with their text of most entities.
+
+    A term of a single text has to be near a mention. And ``n_ct`` is at most the term's count in
+    the texts of all entities together, which rules out the common ones.
+    """
     limits = materialize(
-        held.groupBy("term")
-        .agg(F.expr("sum(copies) * max(rarity) AS limit"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
+        stacked(held, near.select("term", "closeness"))
+        .groupBy("term")
+        .agg(
+            F.expr("sum(copies) * max(rarity) AS limit"),
+            F.expr("max_by(row, entities) AS crowded"),
+            F.expr("count(row) > 1 OR count(closeness) > 0 AS evident"),
+        )
+        .where("evident")
     )
     everywhere = _screened(docs.select(F.explode(_terms(whole_text())).alias("term")), limits)
     counts = everywhere.groupBy("term").agg(F.count("*").alias("n_t"))
-    rare = materialize(counts.join(limits, "term").where("n_t <= limit").select("term", "n_t"))
-    counted = lookup(_screened(held, rare), rare, ["term"], HotKeys(rare))
-    return counted.where("n_t <= ceiling").select("row", "term", "n_t")
+    counted = counts.join(limits.hint("merge"), "term")
+    return counted.where("n_t <= limit").select("term", "n_t", "crowded")
+
+
+def _meetings(held: DataFrame, near: DataFrame, rare: DataFrame, sightings: DataFrame) -> DataFrame:
+    """``n_ct``, ``shared_texts`` and ``closeness`` of the pairs that are near or share two texts.
+
+    Such a pair shows without the term's most crowded text, which is only consulted afterwards. So
+    the names in a directory are never paired with all the entities in it.
+    """
+    hot = HotKeys(rare.select("term", "n_t"))
+
+    def counted(terms: DataFrame) -> DataFrame:
+        return lookup(_screened(terms, rare), rare, ["term"], hot)
+
+    candidates = counted(held).where("n_t <= ceiling AND row <> crowded")
+    together = expand(materialize(candidates.select("row", *rare.columns)), sightings, ["row"])
+    pairs = materialize(
+        stacked(together, counted(near))
+        .where("n_t <= n_c * rarity")
+        .groupBy(*_ENTITY, *rare.columns)
+        .agg(
+            total("copies").alias("n_ct"),
+            F.count("row").alias("shared_texts"),
+            total("closeness").alias("closeness"),
+        )
+    )
+    last = sightings.selectExpr("row AS crowded", "entity", "copies")
+    return lookup(pairs, last, ["crowded", "entity"]).withColumns(
+        {
+            "n_ct": F.expr("n_ct + zeroifnull(copies)"),
+            "shared_texts": F.expr("shared_texts + nvl2(copies, 1, 0)"),
+        }
+    )
 
 
 def _replacements(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     """``(key, terms)``: for each document with disclosing terms, a map to their replacements."""
-    disclosing = materialize(disclosing_terms(texts, disclosure))
+    disclosing = materialize(disclosing_terms(texts, disclosure).drop("revealed"))
     general = _generalised(F.col("term"))
     words = disclosing.where("term NOT LIKE '%*'").withColumn("general", general)
     unsafe = disclosing.selectExpr("term AS general", "true AS unsafe")
@@ -271,7 +358,7 @@ def _blanked(text: Column, spans: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """The distinct plain terms of a text, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _terms(text: Column) -> Column:
