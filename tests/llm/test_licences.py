@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, frame, prose, records
 from tricorn.llm import queries
-from tricorn.llm.licence_rules import CATEGORIES, CUE_WORDS, LEGAL_WORDS, RULES, SENTENCES, Rule
-from tricorn.llm.licences import scan_licences
+from tricorn.llm.licence_rules import (
+    CATEGORIES,
+    CUE_WORDS,
+    FURTHER_NAMES,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
+from tricorn.llm.licences import NOTICE_GAP, scan_licences
 
 # Shortened sentences of the BSD and MIT licences and of the GNU notice.
 HOLDER = "Copyright (c) 1999 Example Works. All rights reserved."
@@ -40,6 +49,26 @@ GNU = (
     "WARRANTY."
 )
 
+# The headings and closing notices of two whole licence texts, around made-up bodies.
+MOZILLA_TEXT = f"""    MOZILLA PUBLIC LICENSE
+    Version 1.1
+
+    ---------------
+
+1. "License" means this document. {prose(1, 300)}.
+
+``The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"). The Original Code is ________. Portions created by ______ are
+Copyright (C) ______. All Rights Reserved."""
+LESSER_TEXT = f"""    GNU LESSER GENERAL PUBLIC LICENSE
+    Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+It incorporates version 3 of the GNU General Public License. {prose(2, 300)}."""
+
 # One-line statements, with their licence and its category.
 LINES = {
     "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "non-commercial"),
@@ -77,6 +106,28 @@ CASES = {
     "This is not licensed under the MIT License.": ("", "unknown"),
     "Released under mitigating circumstances.": ("", "unknown"),
     "Available under CC BY-SA 3.0! Code: licensed under MIT.": ("CC-BY-SA-3.0,MIT", "copyleft"),
+    f"{HOLDER} Licensed under the MIT License.": ("MIT", "permissive"),
+    f"Licensed under MIT\n{HOLDER}": ("MIT", "permissive"),
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": (
+        "LicenseRef-BSD-style",
+        "permissive",
+    ),
+    f"{HOLDER} {prose(0, 200)}. Its icons are released under the MIT License.": (
+        "LicenseRef-All-Rights-Reserved,MIT",
+        "proprietary",
+    ),
+    f"{HOLDER}\nSPDX-License-Identifier:\n": ("LicenseRef-All-Rights-Reserved", "proprietary"),
+    f"/* SPDX-License-Identifier: MIT AND GPL-3.0-only */\n{HOLDER}": ("MIT,GPL-3.0", "copyleft"),
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": (
+        "Apache-2.0,MIT",
+        "permissive",
+    ),
+    "Released under the GPLv2 or the MIT License.": ("GPL-2.0,MIT", "permissive"),
+    "Released under the MIT and GPL licenses.": ("MIT,GPL-1.0", "copyleft"),
+    MOZILLA_TEXT: ("MPL-1.1", "weak-copyleft"),
+    LESSER_TEXT: ("LGPL-3.0", "weak-copyleft"),
+    "Admission is subject to MIT approval.": ("", "none"),
+    "This pump is reliable, say licentious playwrights in the House of Commons.": ("", "none"),
     f"{prose(0, 100_000)}\nRELEASED UNDER THE UNLICENSE": ("Unlicense", "public-domain"),
 }
 
@@ -94,13 +145,94 @@ def test_the_query_finds_exactly_the_stated_licences(spark, data_root):
 
 def test_notices_and_odd_rows(spark):
     rows = [(None, text) for text in CASES] * 2
-    found = records(scan_licences(support.with_clashing_columns(frame(spark, rows))))
+    found = records(scan_licences(support.with_clashing_columns(frame(spark, rows), "category")))
     assert len(found) == len(rows) and support.keeps_clashing_columns(found)
     for row in found:
         assert (",".join(row["licences"]), row["category"]) == CASES[row["text"]], row["text"]
     assert not records(scan_licences(frame(spark, [])))
 
 
+def plain_notices(text):
+    """The sentence identifiers of each notice in a text without SPDX tags."""
+    notices, gap = [[]], 0
+    for sentence in re.split(r"(?<!\bv)\.\s|[!?]\s|\n(?:[^\w\n]|_)*\n", (text or "").lower()):
+        spelt = re.sub(r"©|\(c\)", " copyright ", sentence).replace("licenc", "licens")
+        plain, ids = " ".join(re.findall(r"[^\W_]+", spelt)), []
+        for known in (SENTENCES, FURTHER_NAMES):
+            if known is SENTENCES or any(name.startswith("under-") for name in ids):
+                found = ((re.search(rf"\b(?:{known[name]})\b", plain), name) for name in known)
+                ids += [name for _, name in sorted((m.start(), name) for m, name in found if m)]
+        spaced = " ".join(sentence.split())
+        if not ids and any(re.search(rf"(?<![^\W_]){re.escape(w)}", spaced) for w in LEGAL_WORDS):
+            ids = ["unknown"]
+        if ids and gap >= NOTICE_GAP:
+            notices.append([])
+        notices[-1] += ids
+        gap = 0 if ids else gap + len(sentence)
+    return notices
+
+
+def plain_licences(ids):
+    """The licences of one notice. A rule puts itself in place of the identifiers that it claims."""
+    for rule in RULES:
+        if rule.yields and any(isinstance(item, Rule) for item in ids):
+            continue
+        for start in range(len(ids)):
+            end = start
+            for step in rule.sentences.split():
+                if ids[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                ids = [*ids[:start], rule, *ids[end:]]
+    named = (item for item in ids if isinstance(item, Rule) or item in FURTHER_NAMES)
+    return [re.sub("^(AND|OR)-|-or-later$", "", getattr(item, "licence", item)) for item in named]
+
+
+def test_shuffled_notices_match_a_plain_sentence_matcher(spark):
+    draw = random.Random(0)
+    parts = [text for text in CASES if text and len(text) < 3000 and "SPDX" not in text]
+    parts += [HOLDER, GRANT, SOURCE, BINARY, AS_IS, prose(3, 20), prose(4, 200)] * 3
+    texts = [draw.choice(" \n").join(draw.choices(parts, k=draw.randrange(7))) for _ in range(300)]
+    for row in records(scan_licences(frame(spark, enumerate(texts)))):
+        notices = plain_notices(row["text"])
+        assert row["sentence_ids"] == sum(notices, []), row["text"]
+        assert row["licences"] == list(dict.fromkeys(sum(map(plain_licences, notices), [])))
+
+
+def test_tags_are_parsed_with_precedence_brackets_and_exceptions(spark):
+    cases = {
+        "mit  or(gpl-2.0+)": ("MIT OR (GPL-2.0+)", "permissive"),
+        "GPL-2.0-only WITH Classpath-exception-2.0": (None, "weak-copyleft"),
+        "GPL-2.0-or-later WITH house-exception AND Zlib": (None, "copyleft"),
+        "Apache-2.0 WITH LLVM-exception": (None, "permissive"),
+        "MIT AND licenseref-house": (None, "unknown"),
+        "licenseref-house OR 0BSD": (None, "permissive"),
+        "MIT BUSL-1.1": (None, "proprietary"),
+        "(" * 2000 + "MIT" + ")" * 2000: (None, "permissive"),
+    }
+    malformed = ["MIT OR", "OR MIT", "(MIT", "MIT)", "()", "MIT WITH", "(MIT) WITH LLVM-exception"]
+    cases |= dict.fromkeys([*malformed, "MIT WITH OR ISC"], (None, "unknown"))
+    draw, names = random.Random(0), {rule.category: rule.licence for rule in RULES[::-1]}
+
+    def expression(depth):
+        """A random expression, and its place among the categories."""
+        if not depth:
+            category = draw.choice(sorted(names))
+            return names[category], CATEGORIES.index(category)
+        sizes = draw.choices([1, 2, 3], k=draw.randint(1, 3))
+        options = [[expression(draw.randrange(depth)) for _ in range(size)] for size in sizes]
+        text = " OR ".join(" AND ".join(text for text, _ in option) for option in options)
+        return f"({text})", min(max(level for _, level in option) for option in options)
+
+    cases |= {text[1:-1]: (None, CATEGORIES[level]) for text, level in map(expression, [3] * 200)}
+    rows = [(tag, f"<!-- SPDX-License-Identifier: {tag}-->\nand more") for tag in cases]
+    for row in records(scan_licences(frame(spark, rows, "tag string, text string"))):
+        spelt, category = cases[row["tag"]]
+        assert (row["expression"], row["category"]) == (spelt or row["tag"], category)
+
+
 def test_own_rules_apply_in_their_order(spark):
     sentences = {"use": "house terms allow use", "pay": "house terms ask a fee"}
     rules = [Rule("Paid", "proprietary", "use pay"), Rule("Free", "permissive", "use")]
@@ -128,5 +260,5 @@ def wordings(pattern):
 
 def test_every_wording_of_a_known_sentence_passes_the_screen():
     for pattern in SENTENCES.values():
-        for wording in wordings(re.sub(r"\(\?<![^()]*\)", "", pattern)):
+        for wording in wordings(re.sub(r"\(\?<?![^()]*\)", "", pattern)):
             assert any(word in wording for word in LEGAL_WORDS + CUE_WORDS), wording

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# From the least to the most restrictive. A document has the last category among its licences.
+# From the least to the most restrictive.
 CATEGORIES = (
     "public-domain",
     "permissive",
@@ -24,16 +24,37 @@ CATEGORIES = (
 # The identifier of a sentence that has one of ``LEGAL_WORDS`` but matches no known sentence.
 UNKNOWN = "unknown"
 
-# Parts of words that mark a sentence as legal, whether it is a known one or not.
+# Beginnings of words that mark a sentence as legal, whether it is a known one or not.
 LEGAL_WORDS = (
-    "licen", "copyright", "©", "(c)", "rights", "permission", "redistribut", "warrant", "liab",
-    "public domain", "commons", "cc0", "cc by", "cc-by", "gpl", "acknowledgement", "acknowledgment",
-    "released under", "distributed under", "published under", "available under",
+    "licenc", "licens", "sublicens", "unlicens", "copyright", "©", "(c)", "rights", "permission",
+    "redistribut", "warranty", "warranties", "liable", "liabilit", "public domain",
+    "creative commons", "cc0", "cc by", "cc-by", "gpl", "agpl", "lgpl", "gfdl", "acknowledgement",
+    "acknowledgment", "released under", "distributed under", "published under", "available under",
 )
 
 # Everyday words that count only within a known sentence, unlike in "subject to change". Each
 # wording of a known sentence has one of these or of ``LEGAL_WORDS``; other sentences are skipped.
-CUE_WORDS = ("subject to", "provided", "advertising", "endorse", "gnu")
+CUE_WORDS = ("subject to", "governed by", "covered by", "provided", "advertising", "endorse", "gnu")
+
+# The SPDX exceptions that let other code be linked without coming under the copyleft.
+LINKING_EXCEPTIONS = (
+    "Autoconf-exception-3.0", "Bison-exception-2.2", "Classpath-exception-2.0",
+    "Font-exception-2.0", "GCC-exception-2.0", "GCC-exception-3.1", "Linux-syscall-note",
+    "LLVM-exception",
+)
+
+# Further SPDX identifiers with their categories. They are recognised in tags, but not in prose.
+TAG_ONLY_LICENCES = {
+    "PDDL-1.0": "public-domain",
+    **dict.fromkeys(
+        ("0BSD", "Apache-1.1", "MIT-0", "NCSA", "PostgreSQL", "PSF-2.0", "Python-2.0", "X11"),
+        "permissive",
+    ),
+    **dict.fromkeys(("Artistic-2.0", "CDDL-1.0", "CDDL-1.1", "MS-RL", "OFL-1.1"), "weak-copyleft"),
+    **dict.fromkeys(("EUPL-1.1", "EUPL-1.2", "ODbL-1.0", "OSL-3.0", "SSPL-1.0"), "copyleft"),
+    "PolyForm-Noncommercial-1.0.0": "non-commercial",
+    **dict.fromkeys(("BUSL-1.1", "Elastic-2.0"), "proprietary"),
+}
 
 
 @dataclass(frozen=True)
@@ -46,14 +67,21 @@ class Rule:
     licence: str
     category: str
     sentences: str
+    yields: bool = False
+    """Whether the rule applies only to a notice that states nothing else."""
 
 
 _VERSION = "(?:license )?(?:version |v ?)?"
 _CC = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
-_GPL = "(?:gnu )?(?:general public license|gpl) ?"
-_LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl) ?"
-_AGPL = "(?:gnu )?(?:affero general public license|agpl) ?"
+_GPL = "(?:general public license|gpl) ?"
+_LGPL = "(?:(?:lesser|library) general public license|lgpl) ?"
+_AGPL = "(?:affero general public license|agpl) ?"
+_GFDL = "(?:free documentation license|gfdl) ?"
+
+# What may follow a short name for it to be a licence, unlike in "under MIT supervision".
+_AS_LICENCE = r"(?=$| (?:licenses?|style|x11|or|and|copyright|see|https?)\b)"
+_UNVERSIONED = r"(?! ?(?:license )?v? ?\d|.{0,60}version \d)"
 
 # The Creative Commons terms: identifier, category and name.
 _COMMONS = (
@@ -65,28 +93,39 @@ _COMMONS = (
     ("CC-BY", "permissive", _CC),
 )
 
-# The GNU licences: identifier, category, name and version.
+# The GNU licences: identifier, category, name, version, and the date in the heading of its text.
 _GNU = (
-    ("AGPL-3.0", "copyleft", _AGPL, "3"),
-    ("LGPL-3.0", "weak-copyleft", _LGPL, "3"),
-    ("LGPL-2.1", "weak-copyleft", _LGPL, "2 1"),
-    ("GPL-3.0", "copyleft", _GPL, "3"),
-    ("GPL-2.0", "copyleft", _GPL, "2"),
+    ("AGPL-3.0", "copyleft", _AGPL, "3", "19 november 2007"),
+    ("LGPL-3.0", "weak-copyleft", _LGPL, "3", "29 june 2007"),
+    ("LGPL-2.1", "weak-copyleft", _LGPL, "2 1", "february 1999"),
+    ("LGPL-2.0", "weak-copyleft", _LGPL, r"2(?! 1\b)", "june 1991"),
+    ("GPL-3.0", "copyleft", _GPL, "3", "29 june 2007"),
+    ("GPL-2.0", "copyleft", _GPL, "2", "june 1991"),
+    ("GPL-1.0", "copyleft", _GPL, "1", "february 1989"),
+    ("GFDL-1.3", "copyleft", _GFDL, "1 3", "3 november 2008"),
+    ("GFDL-1.2", "copyleft", _GFDL, "1 2", "november 2002"),
 )
 
 # The licences that one sentence can grant by name: identifier, category and name.
 _NAMED = (
-    ("MIT", "permissive", "mit"),
-    ("ISC", "permissive", "isc"),
+    ("MIT", "permissive", f"mit{_AS_LICENCE}"),
+    ("ISC", "permissive", f"isc{_AS_LICENCE}"),
+    ("Zlib", "permissive", "zlib (?:libpng )?license"),
     ("Apache-2.0", "permissive", f"apache (?:software )?{_VERSION}2"),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+    ("LicenseRef-BSD-style", "permissive", f"bsd{_AS_LICENCE}"),
     ("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
     ("MPL-2.0", "weak-copyleft", f"(?:mozilla public|mpl) {_VERSION}2"),
+    ("MPL-1.1", "weak-copyleft", f"(?:mozilla public|mpl) {_VERSION}1 1"),
     ("EPL-2.0", "weak-copyleft", f"(?:eclipse public|epl) {_VERSION}2"),
+    ("EPL-1.0", "weak-copyleft", f"(?:eclipse public|epl) {_VERSION}1"),
     ("CC0-1.0", "public-domain", "(?:cc0|creative commons (?:cc0|zero))"),
     ("Unlicense", "public-domain", "unlicense"),
-    *((spdx, kind, f"{name}{_VERSION}{version}") for spdx, kind, name, version in _GNU),
+    *((spdx, kind, f"(?:gnu )?{name}{_VERSION}{number}") for spdx, kind, name, number, _ in _GNU),
+    # A GNU licence that is granted without a version may be taken in any version.
+    ("GPL-1.0-or-later", "copyleft", f"(?:gnu )?{_GPL}{_UNVERSIONED}"),
+    ("LGPL-2.0-or-later", "weak-copyleft", f"(?:gnu )?{_LGPL}{_UNVERSIONED}"),
     *(
         (f"{spdx}-{version}.0", kind, f"{name} {_VERSION}{version}")
         for spdx, kind, name in _COMMONS
@@ -94,10 +133,19 @@ _NAMED = (
     ),
 )
 
+_ARTICLE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 _GRANT = (
-    r"(?:(?<!not |never |longer )\b(?:licensed|released|distributed|published|available) under"
-    "|subject to|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+    "(?<!not )(?<!never )(?<!longer )(?:(?:licensed|released|distributed|published|available"
+    f"|provided) under|subject to|governed by|covered by) {_ARTICLE}"
 )
+_FREE = "modify (?:it|this document) under the terms of the (?:gnu )?"
+
+# What a granting sentence may go on with, as in "under the MIT License or the GPL, version 2".
+FURTHER_NAMES = {
+    f"{joint.upper()}-{spdx}": f"{joint} (?:at your option )?(?:under )?{_ARTICLE}{name}"
+    for joint in ("and", "or")
+    for spdx, _, name in _NAMED
+}
 
 # The telling words of each known sentence, by its identifier.
 SENTENCES = {
@@ -120,17 +168,21 @@ SENTENCES = {
     "gnu-no-warranty": "distributed in the hope that it will be useful but without any warranty",
     "gnu-see": "see the gnu .{0,10}general public license for more details",
     "gnu-copy": "you should have received a copy of the gnu",
-    **{
-        f"free-under-{spdx}": f"modify it under the terms of the {name}.{{0,60}}version {version}"
-        for spdx, _, name, version in _GNU
-    },
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "apache-heading": "apache license version 2 0 january 2004",
+    "mpl-2-heading": "^mozilla public license version 2 0$",
+    "mpl-1-heading": "^mozilla public license version 1 1$",
+    "artistic-heading": "^the artistic license$",
+    "artistic-intent": "the copyright holder maintains some semblance of artistic control",
+    "cc-heading": "^creative commons legal code",
+    "cc0-heading": "cc0 1 0 universal",
+    **{f"heading-{spdx}": f"gnu {name}version {n} {date}" for spdx, _, name, n, date in _GNU},
+    **{f"free-under-{spdx}": f"{_FREE}{name}.{{0,60}}version {n}" for spdx, _, name, n, _ in _GNU},
     **{f"under-{spdx}": _GRANT + name for spdx, _, name in _NAMED},
 }
 
-_HOLDER = "copyright? reserved?"
 _DISCLAIMER = "as-is no-liability?"
-_APACHE_END = "apache-copy apache-as-is apache-see?"
-_BSD = f"{_HOLDER} bsd-grant bsd-source bsd-binary"
+_BSD = "bsd-grant bsd-source bsd-binary"
 _GNU_END = "gnu-no-warranty? gnu-see? gnu-copy?"
 
 # Each rule in turn claims the sentences that it matches, so longer texts come before their parts.
@@ -138,11 +190,17 @@ RULES = (
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement {_DISCLAIMER}"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement {_DISCLAIMER}"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} {_DISCLAIMER}"),
-    Rule("MIT", "permissive", f"{_HOLDER} mit-grant mit-notice {_DISCLAIMER}"),
-    Rule("ISC", "permissive", f"{_HOLDER} isc-grant {_DISCLAIMER}"),
+    Rule("MIT", "permissive", f"mit-grant mit-notice {_DISCLAIMER}"),
+    Rule("ISC", "permissive", f"isc-grant {_DISCLAIMER}"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
-    Rule("Apache-2.0", "permissive", f"{_HOLDER} under-Apache-2.0 {_APACHE_END}"),
-    *(Rule(spdx, kind, f"{_HOLDER} free-under-{spdx} {_GNU_END}") for spdx, kind, _, _ in _GNU),
+    Rule("Apache-2.0", "permissive", "under-Apache-2.0 apache-copy apache-as-is apache-see?"),
+    Rule("Apache-2.0", "permissive", "apache-heading"),
+    Rule("MPL-2.0", "weak-copyleft", "mpl-2-heading"),
+    Rule("MPL-1.1", "weak-copyleft", "mpl-1-heading"),
+    Rule("Artistic-1.0-Perl", "weak-copyleft", "artistic-heading artistic-intent"),
+    Rule("CC0-1.0", "public-domain", "cc-heading cc0-heading"),
+    *(Rule(spdx, kind, f"heading-{spdx} copyright? gnu-verbatim") for spdx, kind, *_ in _GNU),
+    *(Rule(spdx, kind, f"free-under-{spdx} {_GNU_END}") for spdx, kind, *_ in _GNU),
     *(Rule(spdx, kind, f"under-{spdx}") for spdx, kind, _ in _NAMED),
-    Rule("LicenseRef-All-Rights-Reserved", "proprietary", "reserved"),
+    Rule("LicenseRef-All-Rights-Reserved", "proprietary", "reserved", yields=True),
 )

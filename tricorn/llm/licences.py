@@ -2,6 +2,9 @@
 
 After German, Manabe and Inoue, "A Sentence-Matching Method for Automatic License Identification of
 Source Code Files", 2010. The scan is one pass inside the JVM, without a shuffle.
+
+A document becomes a *trace*: ``<id>`` for each legal sentence, and a line break wherever so much
+other text intervenes that a new *notice* begins. Rules rewrite runs of ids to ``[expression]``.
 """
 
 from __future__ import annotations
@@ -14,22 +17,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tricorn.llm import spdx
 from tricorn.llm.columns import let, whole_text, with_fields
 from tricorn.llm.licence_rules import (
     CATEGORIES,
     CUE_WORDS,
+    FURTHER_NAMES,
     LEGAL_WORDS,
     RULES,
     SENTENCES,
+    TAG_ONLY_LICENCES,
     UNKNOWN,
     Rule,
 )
 
+_TAG = "spdx-licen[cs]e-identifier:"
+
 # A sentence ends at a stop before white space, though not in "v. 2", or at a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
 _GAP = r"[^\p{L}\p{N}]+"
 
+# Legal sentences belong to one notice unless this many characters of other sentences part them.
+NOTICE_GAP = 400
+
 
 def scan_licences(
     docs: DataFrame,
@@ -38,51 +49,68 @@ def scan_licences(
     legal_words: Sequence[str] = LEGAL_WORDS,
     cue_words: Sequence[str] = CUE_WORDS,
 ) -> DataFrame:
-    """Add ``sentence_ids``, ``licences`` and ``category`` to each document.
+    """Add ``sentence_ids``, ``licences``, their SPDX ``expression`` and a ``category``.
 
     Sentences with one of the ``legal_words`` are normalised and mapped to the identifiers of the
-    known ``sentences`` in them, or to ``unknown``. The ``rules`` then claim runs of these
-    identifiers, in their order. An unknown sentence breaks a run, so a licence text with an added
-    condition is not mistaken for the original. ``licences`` are distinct and in order of
-    appearance. ``category`` is the most restrictive of theirs; ``unknown`` if there are legal
-    sentences but no rule matched; and ``none`` without any. A sentence that has only ``cue_words``
-    is matched too, but is passed over if it is not known.
+    known ``sentences`` in them, or to ``unknown``. One that has only ``cue_words`` is passed over
+    if it is not known. The ``rules`` then claim runs of these identifiers, in their order. An
+    unknown sentence breaks a run, so a licence text with an added condition is not mistaken for the
+    original. An SPDX tag states its own expression. "All rights reserved" yields to a grant in the
+    same notice, but not to one elsewhere in the text.
+
+    ``licences`` are distinct and in order of appearance. ``category`` is that of the expression in
+    which all statements hold; ``unknown`` if there are legal sentences but no statement; and
+    ``none`` without any.
 
     Each row is judged alone and by its whole text, so ids may be null or repeated. Null and empty
-    texts have the category ``none``. An empty table gives no rows.
+    texts have the category ``none``. Input columns named like the four results are replaced, and
+    all others pass through. An empty table gives no rows.
     """
-
-    def is_legal(sentence: Column) -> Column:
-        def has_word(text: Column) -> Column:
-            return reduce(operator.or_, [text.contains(word) for word in legal_words], F.lit(False))
-
-        return let(F.regexp_replace(sentence, r"\s+", " "), has_word)
+    categories = {**TAG_ONLY_LICENCES, **{rule.licence: rule.category for rule in rules}}
+    legal = "|".join(r"\s+".join(map(re.escape, word.split(" "))) for word in legal_words)
 
     def may_count(text: Column) -> Column:
-        found = [_has_phrase(text, phrase) for phrase in (*legal_words, *cue_words)]
-        return reduce(operator.or_, found, F.lit(False))
-
-    def judged(sentence: Column) -> Column:
-        known = let(_normalised(sentence), lambda plain: _recognised(plain, sentences))
-        unknown = F.when(is_legal(sentence), F.lit([UNKNOWN])).otherwise(F.array())
-        return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
-
-    def identifiers(lowered: Column) -> Column:
-        parts = F.filter(F.split(lowered, _SENTENCE_END), may_count)
-        found = F.flatten(F.transform(parts, judged))
-        return F.when(may_count(lowered), found).otherwise(F.array())
-
-    def summary(ids: Column, licences: Column) -> Column:
-        category = F.when(F.size(ids) == 0, "none")
-        for name in reversed(CATEGORIES):
-            members = sorted({rule.licence for rule in rules if rule.category == name})
-            category = category.when(F.arrays_overlap(licences, F.lit(members or [""])), name)
-        named = ids.alias("sentence_ids"), licences.alias("licences")
-        return F.struct(*named, category.otherwise(UNKNOWN).alias("category"))
-
-    found = let(F.lower(whole_text()), identifiers)
-    result = let(found, lambda ids: let(_claimed(ids, rules), lambda names: summary(ids, names)))
-    return with_fields(docs, result)
+        words = (*legal_words, *cue_words)
+        shortest = [word for word in words if not any(w != word and w in word for w in words)]
+        return reduce(operator.or_, [_has_phrase(text, word) for word in shortest], F.lit(False))
+
+    def traced(sentence: Column) -> Column:
+        stated = spdx.canonical(F.regexp_replace(sentence, _TAG, ""), categories)
+        known = let(_normalised(sentence), lambda plain: _known_in(plain, sentences))
+        is_legal = sentence.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{legal or '(?!)'})")
+        unknown = F.when(is_legal, F.lit(f"<{UNKNOWN}>"))
+        marks = (
+            F.when(~may_count(sentence), None)
+            .when(sentence.rlike(_TAG), F.format_string("<spdx>[%s]", stated))
+            .otherwise(F.coalesce(known, unknown))
+        )
+        filler = F.repeat(F.lit("~"), F.least(F.length(sentence), F.lit(NOTICE_GAP)))
+        return F.coalesce(marks, filler)
+
+    def trace(lowered: Column) -> Column:
+        tags_apart = F.regexp_replace(lowered, rf"{_TAG}[^\n]*", ". $0. ")
+        marks = F.array_join(F.transform(F.split(tags_apart, _SENTENCE_END), traced), "")
+        notices = F.replace(F.regexp_replace(marks, f"~{{{NOTICE_GAP},}}", "\n"), F.lit("~"))
+        return F.when(may_count(lowered), notices).otherwise("")
+
+    def summary(marks: Column) -> Column:
+        def described(stated: Column) -> Column:
+            ids = F.regexp_extract_all(marks, F.lit("<([^>]+)>"), 1)
+            named = F.transform(stated, spdx.licences_in)
+            levels = F.transform(stated, lambda one: spdx.restrictiveness(one, categories))
+            strictest = F.get(F.lit(list(CATEGORIES)), F.array_max(levels))
+            undecided = F.when(marks.contains("<"), UNKNOWN).otherwise("none")
+            return F.struct(
+                ids.alias("sentence_ids"),
+                F.array_distinct(F.flatten(named)).alias("licences"),
+                spdx.all_of(stated).alias("expression"),
+                F.coalesce(strictest, undecided).alias("category"),
+            )
+
+        stated = F.when(marks.contains("<"), _statements(marks, rules)).otherwise(F.array())
+        return let(stated, described)
+
+    return with_fields(docs, let(let(F.lower(whole_text()), trace), summary))
 
 
 def _has_phrase(text: Column, phrase: str) -> Column:
@@ -96,26 +124,43 @@ def _has_phrase(text: Column, phrase: str) -> Column:
 def _normalised(sentence: Column) -> Column:
     sentence = F.regexp_replace(sentence, r"©|\(c\)", " copyright ")
     sentence = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(sentence, _GAP, " ")
+    return F.trim(F.regexp_replace(sentence, _GAP, " "))
+
+
+def _known_in(sentence: Column, sentences: Mapping[str, str]) -> Column:
+    """The marks of the known sentences within one, or null. A grant may name further licences."""
+
+    def completed(marks: Column) -> Column:
+        further = F.when(marks.contains("<under-"), _recognised(sentence, FURTHER_NAMES))
+        return F.when(marks != "", F.concat_ws("", marks, further))
+
+    return let(_recognised(sentence, sentences), completed)
+
+
+def _recognised(sentence: Column, patterns: Mapping[str, str]) -> Column:
+    """A mark for each pattern that the sentence has, in order: headers often lack stops."""
+
+    def mark(at: Column, name: Column) -> Column:
+        return F.when(at > 0, F.struct(at, F.format_string("<%s>", name).alias("mark")))
+
+    places = [F.regexp_instr(sentence, F.lit(rf"\b(?:{known})\b")) for known in patterns.values()]
+    found = F.zip_with(F.array(*places), F.split(F.lit(" ".join(patterns)), " "), mark)
+    return F.array_join(F.sort_array(found)["mark"], "")
 
 
-def _recognised(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """The identifiers of the known sentences within one, in order: headers often lack stops."""
+def _statements(marks: Column, rules: Sequence[Rule]) -> Column:
+    """The distinct expressions that the rules make of a trace."""
+    for rule in sorted(rules, key=operator.attrgetter("yields")):
+        unclaimed_notice = r"(?m)^(?!.*\[[^\]]).*?" if rule.yields else ""
+        marks = F.regexp_replace(marks, unclaimed_notice + _pattern_of(rule), f"[{rule.licence}]")
 
-    def place(name: str, pattern: str) -> Column:
-        at = F.regexp_instr(sentence, F.lit(rf"(?:{pattern})\b"))
-        return F.struct(at.alias("at"), F.lit(name).alias("id"))
+    def joined(statement: Column) -> Column:
+        return F.translate(F.regexp_replace(statement, "<(AND|OR)-", " $1 "), "[]>", "")
 
-    places = F.array(*[place(*known) for known in sentences.items()])
-    return F.sort_array(F.filter(places, lambda found: found["at"] > 0))["id"]
+    statements = F.regexp_extract_all(marks, F.lit(r"\[[^\]]+\](?:<(?:AND|OR)-[^>]+>)*+"), 0)
+    return F.array_distinct(F.transform(statements, joined))
 
 
-def _claimed(ids: Column, rules: Sequence[Rule]) -> Column:
-    """The licences whose rules match. A match turns ``<id>`` marks into one ``[licence]``."""
-    sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    for rule in rules:
-        steps = (step.partition("?") for step in rule.sentences.split())
-        pattern = "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
-        sequence = F.regexp_replace(sequence, pattern, f"[{rule.licence}]")
-    licences = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))
-    return F.when(F.size(ids) > 0, licences).otherwise(F.array())
+def _pattern_of(rule: Rule) -> str:
+    steps = (step.partition("?") for step in rule.sentences.split())
+    return "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)

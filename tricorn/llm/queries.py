@@ -60,11 +60,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences, their most restrictive category, and the sentences behind them."""
+    """Each document's licences, how restrictive they are together, and the sentences found."""
     return scan_licences(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_join("licences", ",").alias("licences"),
         "category",
+        "expression",
         F.array_join("sentence_ids", ",").alias("sentence_ids"),
     )
 
