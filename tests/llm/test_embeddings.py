@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from itertools import chain
 
 import numpy as np
+import pytest
 
 from tests.llm import support
 from tests.llm.support import any_order, frame, least_reachable, records, tuples
 from tricorn.llm import cells, embeddings, queries
 from tricorn.llm.embeddings import GraphSettings, embedding_classes
+from tricorn.llm.exact_links import AUDIT_BLOCK, true_link_counts
 from tricorn.llm.pruned_graph import PrunedGraph
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -43,6 +45,17 @@ def test_the_query_matches_brute_force(spark, data_root):
     assert sorted(tuples(result)) == plain_classes(np.array(vectors))
 
 
+def test_the_query_finds_planted_links_and_reports_its_true_recall(spark, tmp_path):
+    vectors = planted(seed=5, loners=3500, pairs=1500, crowd=20)
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = sorted(tuples(queries.embedding_near_duplicates(spark, str(tmp_path))))
+    shares = {n: result[n][1] / links for n, links, _, _ in plain_classes(vectors) if links}
+    assert max(shares.values()) == 1 and np.mean(list(shares.values())) >= 0.95
+    assert all(row[0] in shares for row in result if row[1])
+    assert result[0][4] == pytest.approx(np.mean([shares[n] for n in shares if n % 20 == 0]))
+
+
 def test_shards_and_a_tiled_crowd_give_no_false_link_and_high_recall(spark):
     vectors = planted(seed=0, loners=700, pairs=300, crowd=500)
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
@@ -81,17 +94,34 @@ def test_a_failed_audit_widens_the_search(spark):
     assert any(len(row["neighbours"]) > weak.degree for row in records(found.graph))
 
 
-def test_the_audit_goes_on_until_it_has_seen_rare_links(spark, monkeypatch):
+def test_the_audit_notices_a_single_missed_link(spark, monkeypatch):
     vectors = planted(seed=4, loners=400, pairs=0, crowd=1)
-    settings, search = GraphSettings(audit_queries=50), embeddings._links
+    settings, search = GraphSettings(audit_every=1), embeddings._search
 
-    def blind_at_first(graph, threshold, used):
-        found = search(graph, threshold, used)
+    def blind_at_first(nodes, threshold, used):
+        found = search(nodes, threshold, used)
         return found.limit(0) if used == settings else found
 
-    monkeypatch.setattr(embeddings, "_links", blind_at_first)
+    monkeypatch.setattr(embeddings, "_search", blind_at_first)
     found = embedding_classes(frame(spark, enumerate(vectors.tolist()), VECTORS), settings=settings)
-    assert sorted(tuples(found.classes)) == plain_classes(vectors) and found.recall == 1
+    assert sorted(tuples(found.classes)) == plain_classes(vectors)
+    assert (found.recall, found.audited) == (1, 2)
+
+
+def test_the_audit_is_exact_and_takes_as_many_jobs_however_rare_links_are(spark):
+    session, jobs = spark.newSession(), []
+    session.conf.set(AUDIT_BLOCK.key, "100")
+    schema = "node bigint, vector array<double>, copies bigint, audited boolean"
+    for pairs in (300, 6):
+        vectors = planted(seed=6, loners=900 - pairs, pairs=pairs, crowd=0)
+        rows = [(n, vector, 3, n % 4 == 0) for n, vector in enumerate(vectors.tolist())]
+        nodes = frame(session, rows, schema)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"audit of {pairs}")
+        found = sorted(tuples(true_link_counts(nodes, 0.95, count=900, queries=225)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"audit of {pairs}")))
+        assert found == [(n, 3 * links) for n, links, _, _ in plain_classes(vectors)[::4] if links]
+    assert 0 < jobs[1] <= jobs[0] <= 3
 
 
 def test_no_recall_is_reported_without_a_link_to_measure(spark, data_root):

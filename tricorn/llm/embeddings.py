@@ -1,17 +1,17 @@
 """Near-duplicate embeddings, found with a robust-pruned graph over overlapping cluster shards.
 
 1. Equal vectors become one node, and each node joins the cells of its nearest centres.
-2. A task builds a graph on each cell, and each node's adjacency lists are united.
+2. A task builds a graph on each cell. Every edge then goes to each cell that holds both its ends,
+   which unites the adjacency lists there without shuffling the vectors again.
 3. In each cell, a range search over the united graph proposes links, which are verified in double
    precision. Only link counts and a spanning forest leave the task, never all pairs of a group.
-4. Blocks of queries are compared with all nodes until enough of them have links. If too many of
-   those links were missed, the search is repeated with more overlap and a wider beam.
+4. A fixed set of queries is compared with all nodes. If too many of their links were missed, the
+   search is repeated with more overlap and a wider beam.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import uniform
-from tricorn.llm.batches import bounds_of
+from tricorn.llm.batches import bounds_of, run_starts
 from tricorn.llm.cells import overlapping_cells
 from tricorn.llm.classes import with_class_leaders
+from tricorn.llm.exact_links import true_link_counts
 from tricorn.llm.pruned_graph import PrunedGraph, padded_lists
-from tricorn.llm.sharing import share
-from tricorn.llm.vectors import by_length, unit_vectors
+from tricorn.llm.vectors import unit_vectors
 from tricorn.operators.components import merged_roots
-from tricorn.plans.scratch import Stored, materialize, store, temporary_tables
+from tricorn.plans.scratch import Stored, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
 from tricorn.plans.summaries import stacked
-from tricorn.plans.tiles import tiled
+from tricorn.plans.tiles import in_tiles, large_groups
 from tricorn.session import SHUFFLE_PARTITIONS
 
 _TILE = ["cell", "low", "high"]
@@ -50,11 +50,9 @@ class GraphSettings:
     degree: int = 16
     beam: int = 16
     alpha: float = 1.2
-    audit_queries: int = 2000
-    """About how many nodes are broadcast and compared with all others at a time."""
+    audit_every: int = 20
+    """The rows whose id is a multiple of this are compared with all. Raise it on large tables."""
     min_recall: float = 0.95
-    audit_linked: int = 200
-    """The audit goes on until it has seen this many nodes with links, or else every node."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +64,9 @@ class EmbeddingClasses:
     graph: DataFrame
     """``(node, vec_id, neighbours)``: the united graph, with the smallest id of each node."""
     recall: float | None
-    """The mean share of an audited node's true links that was found; ``None`` if no nodes link."""
+    """The mean share of an audited node's true links that was found, or ``None``."""
+    audited: int
+    """How many audited nodes have links, and so how much ``recall`` rests on."""
 
 
 def embedding_classes(
@@ -79,152 +79,133 @@ def embedding_classes(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Equal vectors, also in repeated rows, link with
-    each other. A row without id links like any other but names no class. An empty table gives no
-    rows.
+    each other. A row without id links like any other but names no class. Further columns are
+    ignored, whatever their names. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.when(finite & F.exists(vector, lambda x: x != 0), F.col("embedding"))
-    rows = embeddings.select("vec_id", usable.alias("vector"))
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)])
+    rows = embeddings.select("vec_id", usable.alias("vector")).withColumn("digest", digest)
     with temporary_tables() as keep:
         distinct = (
             rows.dropna(subset="vector")
-            .groupBy("vector")
-            .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+            .groupBy("digest")
+            .agg(
+                F.first("vector").alias("vector"),
+                F.min("vec_id").alias("first"),
+                F.count("*").alias("copies"),
+                F.bool_or(F.col("vec_id") % settings.audit_every == 0).alias("audited"),
+            )
             .withColumns({"node": F.monotonically_increasing_id(), "draw": uniform(0, "vector")})
         )
-        nodes = store(distinct)
-        graph, found, recall = _audited_search(nodes, threshold, settings)
-        judged = keep(store(_judged(nodes.rows, found))).rows
-        graph = keep(graph).rows.selectExpr("node", "first AS vec_id", "neighbours")
-    hot = HotKeys(judged.select("vector", "copies"))
-    linkable = lookup(rows.dropna(subset="vector"), judged, ["vector"], hot)
+        nodes = store(distinct, queries=F.count_if("audited"))
+        sizes = nodes.count, nodes.metrics["queries"]
+        truth = store(true_link_counts(nodes.rows, threshold, *sizes))
+        found, recall = _audited_search(nodes.rows, truth.rows, threshold, settings)
+        judged = keep(store(_judged(nodes.rows, keep(found).rows))).rows
+    hot = HotKeys(judged.select("digest", "copies"))
+    linkable = lookup(rows.dropna(subset="vector").drop("vector"), judged, ["digest"], hot)
     classes = stacked(linkable, rows.where("vector IS NULL")).selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
         "nvl(leader, vec_id) AS component_id",
         "vec_id <=> nvl(leader, vec_id) AS kept",
     )
-    return EmbeddingClasses(classes, graph, recall)
+    united = F.expr("array_distinct(flatten(collect_list(neighbours))) AS neighbours")
+    named = judged.selectExpr("node", "first AS vec_id")
+    graph = named.join(found.rows.groupBy("node").agg(united), "node")
+    return EmbeddingClasses(classes, graph, recall, truth.count)
 
 
 def _judged(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """``(vector, copies, n_links, leader)`` for each node."""
+    """``(node, first, digest, copies, leader, n_links)`` for each node."""
     links = found.where("node <> root").selectExpr("node AS u", "root AS v")
-    leaders = with_class_leaders(nodes.select("node", "first"), links)
     return (
-        nodes.join(leaders.drop("first"), "node")
+        with_class_leaders(nodes.select("node", "first", "digest", "copies"), links)
         .join(_link_counts(found), "node", "left")
-        .selectExpr("vector", "copies", "zeroifnull(links) + copies - 1 AS n_links", "leader")
+        .withColumn("n_links", F.expr("zeroifnull(links) + copies - 1"))
+        .drop("links")
     )
 
 
 def _audited_search(
-    nodes: Stored, threshold: float, settings: GraphSettings
-) -> tuple[Stored, DataFrame, float | None]:
-    """The graph, the ``(node, root, links)`` found in each tile, and the audited recall."""
-    truth = materialize(_audit_truth(nodes, threshold, settings))
+    nodes: DataFrame, truth: DataFrame, threshold: float, settings: GraphSettings
+) -> tuple[Stored, float | None]:
+    """The narrowest ``_search`` that finds enough of the true links, and its recall."""
     while True:
-        graph = store(_united_graph(nodes.rows, threshold, settings))
-        found = materialize(_links(graph.rows, threshold, settings))
-        audited = _link_counts(found.join(F.broadcast(truth), "node", "left_semi"))
-        mean = F.expr("avg(zeroifnull(links) / true_links)")
-        recall = truth.join(audited, "node", "left").agg(mean).first()[0]
+        with temporary_tables() as keep:
+            found = keep(store(_search(nodes, threshold, settings)))
+        audited = truth.join(_link_counts(found.rows), "node", "left")
+        recall = audited.agg(F.expr("avg(zeroifnull(links) / true_links)")).first()[0]
         if recall is None or recall >= settings.min_recall:
-            return graph, found, recall
+            return found, recall
         if settings.beam > 4 * settings.shard_size:
             raise RuntimeError(f"recall stays at {recall:.3f}; use larger shards or more overlap")
-        graph.release()
+        found.release()
         settings = replace(settings, overlap=settings.overlap + 2, beam=2 * settings.beam)
 
 
-def _united_graph(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Add each node's ``cells``, and its ``neighbours`` in the graphs built on any of them."""
+def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """``(node, root, links, neighbours)``: what each tile finds, and its part of the graph."""
     # Centres that are at most twice the threshold's angle apart lie in the same crowd.
-    together = math.cos(2 * math.acos(threshold))
+    together, width = math.cos(2 * math.acos(threshold)), 2 * settings.shard_size
+    nodes = nodes.select("node", "vector", "draw", "copies")
     placed = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
-    blocks = _in_tiles(placed.select("node", "vector", "draw", "cells"), settings, "low = high")
-    lists = blocks.applyInArrow(
-        lambda tile: _build(tile, settings), "node bigint, own array<bigint>"
+    members = placed.withColumn("cell", F.explode("cells"))
+    large = large_groups(members, ["cell"], width)
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        # A fixed partition count keeps Spark from merging these small inputs that cause much work.
+        partitions = SHUFFLE_PARTITIONS.get(rows.sparkSession)
+        return in_tiles(rows, large, "draw", width).repartition(partitions, *_TILE).groupBy(*_TILE)
+
+    tiles = grouped(members)
+    lists = tiles.applyInArrow(
+        lambda tile: _build(tile, settings),
+        "cell bigint, node bigint, draw double, own array<bigint>",
     )
-    united = F.expr("array_distinct(flatten(collect_list(own))) AS neighbours")
-    return placed.join(lists.groupBy("node").agg(united), "node")
-
-
-def _links(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    return _in_tiles(graph.drop("first"), settings).applyInArrow(
-        lambda tile: _link_tile(tile, threshold, settings.beam),
-        "node bigint, root bigint, links bigint",
+    return tiles.cogroup(grouped(lists)).applyInArrow(
+        lambda tile, own: _link_tile(tile, own, threshold, settings.beam),
+        "node bigint, root bigint, links bigint, neighbours array<bigint>",
     )
 
 
-def _in_tiles(nodes: DataFrame, settings: GraphSettings, wanted: str = "true") -> GroupedData:
-    members = nodes.withColumn("cell", F.explode("cells"))
-    tiles = tiled(members, ["cell"], "draw", 2 * settings.shard_size).where(wanted)
-    # A fixed partition count keeps Spark from merging these small inputs that cause much work.
-    return tiles.repartition(SHUFFLE_PARTITIONS.get(nodes.sparkSession), *_TILE).groupBy(*_TILE)
-
-
 def _link_counts(found: DataFrame) -> DataFrame:
-    return found.groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def _audit_truth(nodes: Stored, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``(node, true_links)`` for ``audit_linked`` random nodes with links or more, or for all."""
-    blocks = []
-    for skipped in range(0, nodes.count, settings.audit_queries):
-        block = store(_true_link_counts(nodes, threshold, skipped, settings.audit_queries))
-        if block.count:
-            blocks.append(block)
-        if sum(seen.count for seen in blocks) >= settings.audit_linked:
-            break
-    nothing = nodes.rows.selectExpr("node", "0L AS true_links").limit(0)
-    return stacked(nothing, *[block.rows for block in blocks])
-
-
-def _true_link_counts(nodes: Stored, threshold: float, skipped: int, queries: int) -> DataFrame:
-    """``(node, true_links)`` by brute force, for those of about ``queries`` nodes that have any.
-
-    The nodes are taken in the random order of their draws, after about ``skipped`` others.
-    """
-    place = (1 - F.col("draw")) * nodes.count
-    drawn = nodes.rows.where((place > skipped) & (place <= skipped + queries))
-    sample = drawn.select("node", "vector").toArrow()
-    asking = {
-        units.shape[1]: (sample["node"].to_numpy()[rows], units)
-        for rows, units in by_length(sample["vector"])
-    }
-    shared = share(nodes.rows.sparkSession, asking)
-    counted = nodes.rows.mapInArrow(
-        lambda batches: _compare_all(batches, shared.value, threshold), "node bigint, links bigint"
-    )
-    return _link_counts(counted).toDF("node", "true_links")
+    return found.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _build(tile: pa.Table, settings: GraphSettings) -> pa.Table:
-    tile = tile.sort_by("draw")
-    units = unit_vectors(tile["vector"])
+    """Build a block's graph, and list each node's edges for every cell that holds both ends."""
+    tile = tile.filter(pc.equal(tile["low"], tile["high"])).sort_by("draw")
+    if not len(tile):
+        return tile.select(["cell", "node", "draw", "cells"]).rename_columns({"cells": "own"})
+    units, cells = unit_vectors(tile["vector"]), _cells_of(tile)
     graph = PrunedGraph.build(units, settings.degree, settings.beam, settings.alpha)
-    nodes, used = tile["node"].to_numpy(), graph.neighbours < graph.none
-    bounds = bounds_of(used.sum(axis=1)).astype(np.int32)
-    own = pa.ListArray.from_arrays(bounds, nodes[graph.neighbours[used]])
-    return pa.table({"node": nodes, "own": own})
+    far_cells = cells.take(graph.neighbours, axis=0, mode="clip")
+    shared = (cells[:, :, None, None] == far_cells[:, None]).any(axis=3)
+    source, choice, edge = np.nonzero(shared & (graph.neighbours < graph.none)[:, None])
+    heads = run_starts(source * cells.shape[1] + choice)
+    targets = tile["node"].to_numpy()[graph.neighbours[source, edge]]
+    listed = tile.select(["node", "draw"]).take(source[heads])
+    own = pa.ListArray.from_arrays(np.append(heads, len(source)), targets)
+    return listed.add_column(0, "cell", [cells[source, choice][heads]]).append_column("own", own)
 
 
-def _link_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
+def _link_tile(tile: pa.Table, lists: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search the graph of the tile's low block for the nodes of its high block, or for its own."""
     tile = tile.sort_by([("block", "ascending"), ("draw", "ascending")])
     nodes, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    cell, low, high = (tile[name][0].as_py() for name in _TILE)
     indexed, queries = np.count_nonzero(block == low), np.flatnonzero(block == high)
+    sources, targets = _united(lists, tile["node"][:indexed])
     root, links = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
     if indexed:
-        close = _verified(tile, indexed, queries, threshold, beam)
-        cell, listed = tile["cell"][0].as_py(), tile["cells"].combine_chunks()
-        owner = listed.value_parent_indices().to_numpy()
-        cells = padded_lists(owner, listed.flatten().to_numpy(), len(nodes), cell)
+        units, cells = unit_vectors(tile["vector"]), _cells_of(tile)
+        graph = PrunedGraph(units[:indexed], padded_lists(sources, targets, indexed, indexed))
+        close = _verified(graph, units, queries, threshold, beam)
         for row in np.flatnonzero(close.any(axis=1)):
             query, partners = queries[row], np.flatnonzero(close[row])
             # A pair that shares several cells belongs to the first, so that it counts once.
@@ -233,38 +214,42 @@ def _link_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
             links[query] += copies[partners].sum()
             links[partners] += copies[query]
             root = merged_roots(root, np.stack([partners, np.full_like(partners, query)]))
-    return pa.table({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
+    if low < high:
+        sources, targets = sources[:0], targets[:0]
+    bounds = bounds_of(np.bincount(sources, minlength=len(nodes)))
+    found = pa.table({"node": nodes, "root": nodes[root], "links": links})
+    found = found.append_column("neighbours", pa.ListArray.from_arrays(bounds, nodes[targets]))
+    return found.filter((links > 0) | (low == high))
+
+
+def _cells_of(tile: pa.Table) -> np.ndarray:
+    """Each node's cells as a row, padded with the tile's own."""
+    listed = tile["cells"].combine_chunks()
+    owner = listed.value_parent_indices().to_numpy()
+    return padded_lists(owner, listed.flatten().to_numpy(), len(tile), tile["cell"][0].as_py())
+
+
+def _united(lists: pa.Table, nodes: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct edges that ``lists`` have among ``nodes``, as places in these, by source."""
+    own = lists["own"].combine_chunks()
+    ends = lists["node"].take(own.value_parent_indices()), own.flatten()
+    sources, targets = (np.asarray(pc.index_in(end, nodes).fill_null(-1), np.int64) for end in ends)
+    edges = np.sort((sources * len(nodes) + targets)[(sources >= 0) & (targets >= 0)])
+    return np.divmod(edges[run_starts(edges)], len(nodes))
 
 
 def _verified(
-    tile: pa.Table, indexed: int, queries: np.ndarray, threshold: float, beam: int
+    graph: PrunedGraph, units: np.ndarray, queries: np.ndarray, threshold: float, beam: int
 ) -> np.ndarray:
-    """Which of the first ``indexed`` rows each query links to. A pair is marked only once."""
-    units = unit_vectors(tile["vector"])
-    lists = tile["neighbours"][:indexed].combine_chunks()
-    targets = pc.index_in(lists.flatten(), tile["node"][:indexed])
-    sources = lists.value_parent_indices().filter(targets.is_valid()).to_numpy()
-    neighbours = padded_lists(sources, targets.drop_null().to_numpy(), indexed, indexed)
-    graph = PrunedGraph(units[:indexed], np.sort(neighbours))
-
-    among_themselves = queries.size and queries[0] < indexed
+    """Which nodes of the graph each query links to. A pair is marked only once."""
+    among_themselves = queries.size and queries[0] < graph.none
     homes = queries if among_themselves else None
-    close = np.zeros((len(queries), indexed), dtype=bool)
+    close = np.zeros((len(queries), graph.none), dtype=bool)
     proposed = graph.range_search(units[queries], threshold - _SLACK, beam, homes)
     for row, found in enumerate(proposed):
-        close[row, found] = units[found] @ units[queries[row]] >= threshold
-    return np.tril(close | close.T, -1) if among_themselves else close
-
-
-def _compare_all(
-    batches: Iterable[pa.RecordBatch],
-    queries: dict[int, tuple[np.ndarray, np.ndarray]],
-    threshold: float,
-) -> Iterator[pa.RecordBatch]:
-    for block in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
-        nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-        for rows, units in by_length(block["vector"]):
-            asking, vectors = queries.get(units.shape[1], (nodes[:0], units[:0]))
-            close = (vectors @ units.T >= threshold) & (asking[:, None] != nodes[rows])
-            links = close @ copies[rows]
-            yield pa.record_batch({"node": asking, "links": links}).filter(links > 0)
+        if len(found) > among_themselves:
+            found = found[units[found] @ units[queries[row]] >= threshold]
+            close[row, found[found < queries[row]]] = True
+            if among_themselves:
+                close[found[found > row], row] = True
+    return close

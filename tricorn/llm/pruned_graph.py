@@ -87,18 +87,26 @@ class PrunedGraph:
         A greedy search leads into the range. From there, and from the query's own node in
         ``homes``, every node in range is expanded along edges in both directions, however many.
         """
-        joined = np.zeros((self.none + 1, self.none + 1), dtype=bool)
-        sources = np.arange(self.none)[:, None]
-        joined[sources, self.neighbours] = joined[self.neighbours, sources] = True
-        joined = np.packbits(joined[: self.none, : self.none], axis=1)
+        sources, column = np.nonzero(self.neighbours < self.none)
+        ends = np.stack([sources, self.neighbours[sources, column]])
+        joined = np.zeros((self.none, self.none // 8 + 1), dtype=np.uint8)
+        np.bitwise_or.at(joined, (ends, ends[::-1] // 8), (128 >> ends[::-1] % 8).astype(np.uint8))
+        # A query that enters the range only at its own node leaves that by such an edge, or stays.
+        short = self._similarities(self.neighbours, self.vectors[:-1])[sources, column] >= least
+        has_short_edge = np.isin(np.arange(self.none), ends[:, short])
         for start in range(0, len(queries), _BATCH):
             batch = queries[start : start + _BATCH].astype(np.float32)
             paths, similarities = self.greedy_search(batch, beam)
-            for number, query in enumerate(batch):
-                entries = paths[number, similarities[number] >= least]
-                if homes is not None and homes[start + number] not in entries:
-                    entries = np.append(entries, homes[start + number])
-                yield self._expand(query, entries, least, joined)
+            inside, alone = similarities >= least, np.zeros(len(batch), dtype=bool)
+            own = paths[:, :0] if homes is None else homes[start : start + _BATCH, None]
+            if homes is not None:
+                inside &= paths != own
+                alone = ~inside.any(axis=1) & ~has_short_edge[own[:, 0]]
+            for number, entries in enumerate(own):
+                if not alone[number]:
+                    entries = np.append(paths[number, inside[number]], entries)
+                    entries = self._expand(batch[number], entries, least, joined)
+                yield entries
 
     def _expand(
         self, query: np.ndarray, frontier: np.ndarray, least: float, joined: np.ndarray
