@@ -7,14 +7,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, any_order, frame, prose, records, tuples
-from tricorn.llm import attention, queries
+from tricorn.llm import attention, language_model, queries
 from tricorn.llm.attention import AttentionModel, Blocks, OutputTree
 from tricorn.llm.language_model import BROADCAST_WORDS, score_texts
+from tricorn.llm.subwords import Subwords, subword_ids
 
 END = 99
 
@@ -42,7 +44,14 @@ def model():
     return fresh
 
 
-def test_the_query_counts_exactly_and_its_model_nears_the_baseline(spark, data_root):
+def subword_counts(texts):
+    subwords = Subwords()
+    words = pa.array([word.encode() for text in texts for word in support.words_of(text)])
+    ids = subword_ids(subwords.encode(words), subwords.end)[0]
+    return np.append(np.bincount(ids, minlength=subwords.end), len(texts))
+
+
+def test_the_query_counts_exactly_and_its_model_beats_subword_counts(spark, data_root):
     folder = data_root / "sf0.01"
     rows = support.stored(folder, "documents", "doc_id", "text")
     result = tuples(queries.language_model_scores(spark, str(folder)))
@@ -51,6 +60,25 @@ def test_the_query_counts_exactly_and_its_model_nears_the_baseline(spark, data_r
     # The baseline pays nothing for spelling an unknown word, which the subword model has to.
     base, score = (sum(row[column] for row in result if row[1]) for column in (5, 6))
     assert 1.2 * base < score < 0
+    held_out = {row[0]: row[1] for row in result}
+    seen, unseen = (subword_counts([t for n, t in rows if held_out[n] == side]) for side in (0, 1))
+    assert unseen.sum() == sum(row[7] for row in result if row[1])
+    assert score > 0.9 * unseen @ np.log10((seen + 0.1) / (seen + 0.1).sum())
+
+
+def test_scores_depend_on_neither_partitions_nor_batches_nor_row_order(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARE_SUBWORDS", 10_000)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 5000)
+    rows = [(n % 300 or None, prose(n, 80, 400)) for n in range(400)]
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    layouts = frame(spark, rows).coalesce(1), frame(other, rows[::-1]).repartition(8)
+    first, second = (
+        sorted(row["score"] for row in records(score_texts(docs, F.expr("doc_id < 20"))))
+        for docs in layouts
+    )
+    assert first == pytest.approx(second, rel=1e-6)
 
 
 @pytest.mark.parametrize("broadcast", [0, 40])
@@ -95,6 +123,28 @@ def test_next_token_probabilities_add_up_to_one_and_ignore_the_future(model):
     assert probability(5, [1, 2]) == pytest.approx(probability(5, [70, 80, 90]), rel=1e-5)
 
 
+def plain_log_probability(model, text):
+    """One token at a time, in double precision: attend to its window, then walk down the tree."""
+    inputs, total = model._embeddings[[END, *text]].astype(float), 0
+    for at, target in enumerate([*text, END]):
+        window = np.arange(max(0, (at // attention.STRIDE - 1) * attention.STRIDE + 1), at + 1)
+        weights = np.exp(inputs[window] @ (inputs[at] @ model._query) + model._bias[at - window])
+        hidden = np.tanh(inputs[at] + weights / weights.sum() @ inputs[window] @ model._value)
+        hidden[-1], leaf = 1, model.tree.leaf_of[target]
+        for edges, output in zip(model.tree.edges, model._output):
+            if edges[0] <= leaf < edges[-1]:
+                odds = 2 ** (output @ hidden)
+                total += math.log2(odds[np.searchsorted(edges, leaf, "right") - 1] / odds.sum())
+    return total
+
+
+def test_batched_scores_match_a_plain_forward_pass(model):
+    random = np.random.default_rng(4)
+    texts = [random.integers(0, END, length).tolist() for length in (0, 5, 8, 16, 17, 60)]
+    expected = [plain_log_probability(model, text) for text in texts]
+    assert model.log_probabilities(blocks_of(*texts)) == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_score_depends_on_neither_neighbouring_texts_nor_batches(model, monkeypatch):
     random = np.random.default_rng(1)
     texts = [random.integers(0, END, length).tolist() for length in (0, 7, 8, 9, 100, 1, 16)]

@@ -3,7 +3,8 @@
 Both learn from every training document in full. Spark counts the words. The attention model takes
 one pass over all their subwords, in a few phases of growing size: in each, every task trains a
 copy on its share of the documents, and the copies are averaged (Zinkevich, Weimer, Smola and Li,
-"Parallelized Stochastic Gradient Descent", 2010).
+"Parallelized Stochastic Gradient Descent", 2010). A hash of each document fixes its phase, its
+share and its turn, so the model does not depend on how the input is stored or partitioned.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import attrgetter
+from itertools import groupby
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,16 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import total, uniform
 from tricorn.llm.attention import AttentionModel, Blocks, OutputTree
 from tricorn.llm.averaging import VECTOR_ROWS, train_and_average, vector_rows, weighted_sum
-from tricorn.llm.batches import Words, chunks, packed, part_sums, per_text, unpacked
+from tricorn.llm.batches import (
+    CHUNK_BYTES,
+    Words,
+    chunks,
+    packed,
+    part_sums,
+    per_text,
+    runs,
+    unpacked,
+)
 from tricorn.llm.columns import whole_text
 from tricorn.llm.sharing import share
 from tricorn.llm.subwords import Subwords, subword_ids
@@ -41,6 +52,9 @@ _WORD_CHUNK_BYTES = 8 << 20
 # The share of the training documents that has been read at the end of each phase.
 _PHASE_ENDS = (0.02, 0.1, 0.4, 1.0)
 
+# About how many subwords one copy of the model learns from, at most, before it is averaged.
+_SHARE_SUBWORDS = 1 << 22
+
 _ENCODED = "ids binary, words bigint, known bigint, log_counts double, rare array<binary>"
 
 
@@ -52,12 +66,13 @@ def score_texts(
     Tokens are the words of a text with A-Z lowered, then one end. Each row gives ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two
     log10 probabilities of its tokens: ``base_score`` by smoothed word counts, and ``score`` by an
-    attention model of ``width`` dimensions over its ``n_subwords`` subwords. ``score`` depends a
-    little on how the input is partitioned, because that decides what each task trains on.
+    attention model of ``width`` dimensions over its ``n_subwords`` subwords. Up to rounding,
+    neither depends on the order or the partitioning of the rows.
 
     A null or empty text is a lone end, and a long one is scored to its end. Every row is scored and
     counted on its own, so ids may be null or repeated. A null ``held_out`` counts as true. Without
-    training documents the models stay untrained; an empty table gives no rows.
+    training documents the models stay untrained. Further columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     subwords = Subwords(tokenizer_path)
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -103,10 +118,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def train_model(encoded: DataFrame, end: int, width: int) -> AttentionModel:
     """Train on a stored table of subword ``ids``, whose ``draw`` in [0, 1) picks a text's phase."""
     tallies = encoded.select("ids").mapInArrow(lambda rows: _tally_ids(rows, end), VECTOR_ROWS)
-    tree = OutputTree.of(weighted_sum(tallies, end + 1)[0])
+    counts = weighted_sum(tallies, end + 1)[0]
+    tree = OutputTree.of(counts)
     state, seen = AttentionModel(tree, width).state, 0
     for low, high in zip((0, *_PHASE_ENDS), _PHASE_ENDS):
-        texts = encoded.where((F.col("draw") >= low) & (F.col("draw") < high)).select("ids")
+        shares = int(counts.sum() * (high - low) // _SHARE_SUBWORDS) + 1
+        texts = (
+            encoded.where((F.col("draw") >= low) & (F.col("draw") < high))
+            .repartitionById(shares, F.pmod(F.hash("draw"), shares))
+            .sortWithinPartitions("draw", "ids")
+            .select("ids")
+        )
         state, blocks = train_and_average(texts, partial(_learn, tree, width, seen), state)
         seen += blocks
     return AttentionModel(tree, width, state)
@@ -148,7 +170,7 @@ def _encoded(texts: DataFrame, frequent: _FrequentWords) -> DataFrame:
         "held_out",
         "fields.*",
         F.monotonically_increasing_id().alias("row"),
-        uniform(0, "doc_id").alias("draw"),
+        uniform(0, "doc_id", "fields.ids").alias("draw"),
     )
 
 
@@ -214,14 +236,23 @@ def _learn(
 ) -> int:
     """Take one pass over a task's texts, and return the number of their blocks."""
     model, read = AttentionModel(tree, width, state), 0
-    for batch in batches:
-        for part in chunks(batch["ids"]):
-            blocks = _blocks(batch["ids"][part], model)
-            model.learn(blocks, seen + read)
-            read += len(blocks.opens)
+    for _, parts in groupby(_numbered_chunks(batches), itemgetter(0)):
+        blocks = _blocks(pa.concat_arrays([ids for _, ids in parts]), model)
+        model.learn(blocks, seen + read)
+        read += len(blocks.opens)
     return read
 
 
+def _numbered_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Texts with the number of their chunk, which does not depend on where a batch ends."""
+    before = 0
+    for batch in batches:
+        ends = before + np.cumsum(pc.binary_length(batch["ids"]).to_numpy() + 1)
+        for part in runs(numbers := ends // CHUNK_BYTES):
+            yield numbers[part.start], batch["ids"][part]
+            before = ends[part.stop - 1]
+
+
 def _blocks(encoded: pa.Array, model: AttentionModel) -> Blocks:
     end = len(model.tree.leaf_of) - 1
     return Blocks.of(*subword_ids(encoded, end), end)

@@ -21,7 +21,8 @@ _MERGED_TOGETHER = r" ?[^ ]{1,64}"
 class Subwords:
     """A tokenizer from a file of ranks, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
 
-    The ranks travel with the object, so executors do not need the file.
+    The ranks travel with the object, so executors do not need the file. A word of over 64
+    characters is encoded in stretches of that length: all of it, but without merges across them.
     """
 
     def __init__(self, path: str | None = None):
