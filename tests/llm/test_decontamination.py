@@ -97,11 +97,11 @@ def test_odd_rows_match_brute_force_in_any_number_of_blocks(spark, block):
 
 
 def test_cutting_leaves_no_window_and_spares_everything_else(spark):
-    docs = support.with_clashing_columns(frame(spark, DOCUMENTS))
+    docs = support.with_clashing_columns(frame(spark, DOCUMENTS), "items", "spans")
     result = decontaminate(docs, frame(spark, BENCHMARK, ITEMS))
     kept = records(result)
     texts = {row["doc_id"]: row["text"] for row in kept}
-    assert result.columns == docs.columns and support.keeps_clashing_columns(kept)
+    assert result.columns == docs.columns and support.keeps_clashing_columns(kept, "items", "spans")
     assert not any(finding[2] for finding in plain_findings(texts.items(), BENCHMARK))
     assert texts[20] == "😀 é before […] after" and 23 not in texts
     for (doc_id, text), finding in zip(DOCUMENTS, plain_findings(DOCUMENTS, BENCHMARK)):
@@ -113,5 +113,6 @@ def test_empty_tables(spark):
     assert not records(find_contamination(frame(spark, []), frame(spark, BENCHMARK, ITEMS)))
     untouched = decontaminate(frame(spark, DOCUMENTS), frame(spark, [], ITEMS))
     assert tuples(untouched) == any_order(DOCUMENTS)
-    only_null = find_contamination(frame(spark, [(1, None)]), frame(spark, BENCHMARK, ITEMS))
+    docs = frame(spark, [(1, None, "mine")], "doc_id bigint, text string, n_words string")
+    only_null = find_contamination(docs, frame(spark, BENCHMARK, ITEMS))
     assert tuples(only_null) == [(1, None, 0, 0, [], [])]

@@ -96,7 +96,7 @@ def test_shared_documents_go_where_they_spare_repetition(cramped):
 def test_odd_rows(spark):
     never = [(1, None, 5), (2, [], 5), (3, ["a"], None), (4, ["a"], 0), (5, ["empty"], 0)]
     twice = [(None, ["a"], 7), (6, [None], 10**12), (7, ["a"], 3), (7, ["a"], 3)]
-    docs = support.with_clashing_columns(frame(spark, never + twice, MEMBERS))
+    docs = support.with_clashing_columns(frame(spark, never + twice, MEMBERS), "copies", "copy")
     mixture = mixed(docs, [1], budget=5)
     expected = [(row[0], 0) for row in never] + [(row[0], 2) for row in twice]
     assert tuples(mixture.documents.select("doc_id", "copies")) == support.any_order(expected)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import support
@@ -32,6 +35,28 @@ def test_the_query_predicts_held_out_labels(spark, data_root):
         assert np.mean([row["predicted"] == label for row in tested]) >= 0.95
 
 
+def plain_score(weights, text):
+    """The model's probability, from each word's four features in turn."""
+    words, total, before = (text or "").encode().split(), 0, [(0, 0), (0, 0)]
+    for word in words:
+        kinds = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"\d", b"0", re.sub(b"[A-Z]", b"A", word)))
+        digest = xxhash.xxh3_64_intdigest(word)
+        shape = kinds[0] << 9 | kinds[-1] << 1 | (digest == before[0][0])
+        for kind, value in enumerate([digest, shape]):
+            single = value * 0x9E3779B97F4A7C15 % 2**64
+            pair = (before[kind][1] + value + 2**32) * 0x9E3779B97F4A7C15 % 2**64
+            total += float(weights[single >> 46]) + float(weights[pair >> 46])
+            before[kind] = value, single
+    margin = total / max(len(words), 1) + weights[0] + weights[(1 + len(words)).bit_length()]
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_match_a_dot_product_word_by_word(spark):
+    model = fit_quality_model(frame(spark, CORPUS), frame(spark, TRUTH, LABELS))
+    for row in records(model.score(frame(spark, [*CORPUS, *enumerate(ODD_TEXTS)]))):
+        assert row["score"] == pytest.approx(plain_score(model.weights, row["text"]), rel=1e-4)
+
+
 def test_neither_held_out_labels_nor_partitioning_change_the_model(spark):
     docs, labels = frame(spark, CORPUS), frame(spark, TRUTH, "doc_id bigint, quality int")
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 3 = 1, 1 - quality, quality)")
@@ -44,7 +69,7 @@ def test_odd_rows_are_scored_whole_and_odd_labels_are_ignored(cramped):
     late_junk = (300, f"{prose(1, 3000)} {prose(2, 60_000).replace(' ', '$$ ')}")
     rows = [*CORPUS, *enumerate(ODD_TEXTS, 200), late_junk, (None, prose(5, 30)), CORPUS[199]]
     labels = [*TRUTH, *TRUTH[:9], (None, 1), (160, None), (161, 7), (999, 0), (200, 0), (200, 1)]
-    docs = support.with_clashing_columns(frame(cramped, rows))
+    docs = support.with_clashing_columns(frame(cramped, rows), "score", "predicted")
     model = fit_quality_model(docs, frame(cramped, labels, LABELS), max_examples=100)
     scored = records(model.score(docs))
     by_id = {row["doc_id"]: row for row in scored}

@@ -49,7 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Null and empty texts have no words, on either side, and long ones are searched in full. Each row
     is judged alone, so ids may be null or repeated. A repeated item is listed once; one without id
-    hits words but is not listed. An empty benchmark hits nothing.
+    hits words but is not listed. An empty benchmark hits nothing. Input columns named like the four
+    results are replaced, and all others pass through.
     """
     found = spare_name(docs, "_found")
     return with_fields(_searched(docs, benchmark, window, found), F.col(found)).drop(found)
@@ -58,7 +59,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents with ``ELISION`` in place of each span of ``find_contamination``.
 
-    A document that has only benchmark words is dropped. One without any is left as it is.
+    A document that has only benchmark words is dropped. One without any is left as it is. No
+    column but ``text`` changes.
     """
     name = spare_name(docs, "_found")
     found = F.col(name)

@@ -73,7 +73,8 @@ def mix_sources(
 
     Null is a source like any other, but a null or empty array names none. Documents without sources
     or of null or zero size are never taken. Rows of equal id, size and sources are drawn together;
-    a null id is an id. An empty table gives empty results.
+    a null id is an id. Input columns named ``size``, ``copies``, ``taken_for`` or, in the repeated
+    rows, ``copy`` are replaced, and all others pass through. An empty table gives empty results.
     """
     spark = docs.sparkSession
     own = _tape_entry(sources, size, seed)

@@ -47,7 +47,8 @@ def format_preferences(
     A null text is empty and a null role is ``unknown``. Turns are ordered by number, null first,
     with ties broken by role and text; repeated rows count once. Rows without ``conv_id`` belong to
     no conversation and are left out. Equal sides give empty completions, and a missing side an
-    empty prompt. Texts are never cut or escaped. Empty tables give no rows.
+    empty prompt. Texts are never cut or escaped. Further columns are ignored, whatever their names.
+    Empty tables give no rows.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     sizes = turns.groupBy("conv_id").count()

@@ -110,7 +110,8 @@ class QualityModel:
         """Add ``score``, the probability of label 1, and ``predicted``, 1 from a score of 0.5.
 
         Each row is scored alone and by its whole text; null counts as the empty text, which is
-        judged by its length alone.
+        judged by its length alone. Input columns named ``score`` or ``predicted`` are replaced, and
+        all others pass through.
         """
         shared = share(docs.sparkSession, self)
         schema = "score double, predicted int"

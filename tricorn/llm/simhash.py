@@ -50,7 +50,8 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     Null and wordless texts have the fingerprint zero and link like any other; long texts count in
     full. Repeated rows each get their row. A row without id links like any other but names no
-    class, so a class of only such rows is null. An empty table gives no rows.
+    class, so a class of only such rows is null. Further columns are ignored, whatever their names.
+    An empty table gives no rows.
     """
     return _classified(docs, shingle_words, max_distance).select(
         "key.doc_id",
