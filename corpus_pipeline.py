@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from tricorn.llm.columns import whole_text, word_count
 from tricorn.llm.decontamination import decontaminate
 from tricorn.llm.personal_data import sanitise
-from tricorn.llm.queries import quality_model, standard_mixture
+from tricorn.llm.quality import fit_quality_model
+from tricorn.llm.queries import standard_mixture
 from tricorn.llm.simhash import drop_near_duplicates
 from tricorn.llm.tables import read_table
 from tricorn.plans.scratch import store, temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null is judged as empty; without labels all stay."""
-    model = quality_model(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a classifier of all ``labels`` rejects. Null is empty; without labels all stay."""
+    labels = read_table(spark, sf_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(docs, labels)
     return _apply(docs, lambda texts: model.score(texts).where("predicted = 1"))
 
 
@@ -48,8 +50,15 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each ``copy`` that the mix takes. Null is a source; wordless texts go."""
-    return standard_mixture(docs, word_count(whole_text())).repeated().drop("taken_for")
+    """Give a row for each ``copy`` that the mix takes. Null is a source; wordless texts go.
+
+    Columns named ``size``, ``copies`` or ``copy`` are replaced, and all others pass through.
+    """
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    mixed, row = standard_mixture(rows, word_count(whole_text())).repeated(), F.col("row")
+    for name in ("size", "copies", "copy"):
+        row = row.withField(name, F.col(name))
+    return mixed.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
