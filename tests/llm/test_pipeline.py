@@ -54,11 +54,14 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id at all"), (20, "twice over"), (20, "twice over")]
     write_side_tables(spark, tmp_path, [(None, 1), (3, None)], [(None, None)])
-    docs = support.with_clashing_columns(documents(spark, rows))
+    inner_results = ("predicted", "spans", "items", "n_hit", "fingerprint", "taken_for")
+    docs = support.with_clashing_columns(documents(spark, rows), *inner_results, "size", "copy")
     counts = []
     for _, stage in corpus_pipeline.STAGES:
         result = records(stage(spark, docs, str(tmp_path)))
-        assert result and support.keeps_clashing_columns(result)
+        assert result and support.keeps_clashing_columns(result, *inner_results)
+        is_last = stage is corpus_pipeline.STAGES[-1][1]
+        assert support.keeps_clashing_columns(result, "size", "copy") != is_last
         assert all((row["doc_id"], row["text"]) in rows for row in result)
         counts.append(len(result))
     assert counts[:4] == [12, 9, 12, 12]
