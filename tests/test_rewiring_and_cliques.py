@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 
 from tests.brute_force import SmallGraph
 from tests.support import graph_of, rows_of, stored_lines
 from tricorn import Graph
 from tricorn.jobs.derived_graphs import store_rewired
+from tricorn.operators import cliques, rewiring
 from tricorn.operators.cliques import maximal_cliques
 from tricorn.operators.rewiring import rewire
-from tricorn.session import BLOCK_ROWS
 from tricorn.sources.tables import read_table
 
 
@@ -30,30 +32,59 @@ def switched_at_length(graph: SmallGraph, seed: int) -> SmallGraph:
     return SmallGraph(edges)
 
 
-@pytest.mark.parametrize("block_rows", [BLOCK_ROWS.default, 8000])
-def test_rewiring_in_blocks_is_like_one_long_sequential_run(spark, data_root, block_rows):
-    session = spark.newSession()
-    session.conf.set(BLOCK_ROWS.key, str(block_rows))
-    graph = Graph.from_rows(read_table(session, str(data_root / "sf0.01"), "follow_edges"))
-    original, drawn = SmallGraph(rows_of(graph.edges)), SmallGraph(rows_of(rewire(graph).edges))
+@pytest.mark.parametrize("block_edges", [250_000, 1000])
+def test_rewiring_in_blocks_is_like_one_long_sequential_run(spark, data_root, block_edges):
+    graph = Graph.from_rows(read_table(spark, str(data_root / "sf0.01"), "follow_edges"))
+    original = SmallGraph(rows_of(graph.edges))
+    drawn = SmallGraph(rows_of(rewire(graph, block_edges=block_edges).edges))
     plain = [switched_at_length(original, seed) for seed in range(2)]
     assert drawn.degree == original.degree
     for measure in (lambda g: len(g.triangles), lambda g: len(g.edges & original.edges)):
         assert measure(drawn) == pytest.approx(mean(map(measure, plain)), rel=0.07)
 
 
-def test_the_baseline_is_stored_with_both_counts_and_drawn_alike_every_time(spark, tmp_path):
+def test_the_baseline_has_both_counts_and_is_drawn_alike_at_any_settings(spark, cramped, tmp_path):
     edges = [pair for start in range(0, 60, 4) for pair in combinations(range(start, start + 4), 2)]
     rows = rows_of(store_rewired(graph_of(spark, edges), f"{tmp_path}/a"))
     assert stored_lines(tmp_path / "a/edges") == sorted(f"{u}\t{v}\n" for u, v, _, _ in rows)
     counts = rows_of(spark.read.parquet(f"{tmp_path}/a/counts"))
     assert counts == [(60, len(SmallGraph(rows).triangles))] and counts[0][1] < 10
-    flipped = graph_of(spark, [(v, u) for u, v in reversed(edges)])
+    flipped = graph_of(cramped, [(v, u) for u, v in reversed(edges)])
     assert rows_of(store_rewired(flipped, f"{tmp_path}/b")) == rows
 
 
+def test_batches_of_switches_draw_every_graph_equally_often():
+    u, v = zip((0, 1), (0, 2), (0, 3), (1, 2), (3, 4), (4, 5))
+    block = pa.table({"u": u, "v": v, "key_u": u, "key_v": v, "block": [0] * 6})
+    draws = Counter()
+    for number in range(4000):
+        u, v = rewiring._switch_block(block, 1, str(number)).columns
+        block = pa.table([u, v, u, v, block["block"]], block.column_names)
+        draws[frozenset(zip(u.to_pylist(), v.to_pylist()))] += 1
+    degrees = SmallGraph(next(iter(draws))).degree
+    every = combinations(combinations(range(6), 2), 6)
+    graphs = [frozenset(edges) for edges in every if SmallGraph(edges).degree == degrees]
+    assert draws == pytest.approx(dict.fromkeys(graphs, 4000 / len(graphs)), rel=0.35)
+
+
 def test_overlapping_and_very_large_cliques_are_each_listed_once(spark):
     parts = [(u, v) for u, v in combinations(range(18), 2) if u // 3 != v // 3]
     found = maximal_cliques(graph_of(spark, [*parts, *combinations(range(100, 180), 2)]))
     sizes = found.distinct().selectExpr("size(members) AS size").groupBy("size").count()
     assert rows_of(sizes) == [(6, 3**6), (80, 1)] and found.count() == 3**6 + 1
+
+
+def test_a_ring_of_a_thousand_is_searched_from_one_member(spark):
+    ring = Graph(spark.range(999).selectExpr("id AS u", "explode(sequence(id + 1, 999)) AS v"))
+    assert rows_of(maximal_cliques(ring)) == [(list(range(1000)),)]
+    assert rows_of(cliques._starts(ring).select("vertex")) == [(0,)]
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_dense_graphs_match_brute_force_whole_or_in_parts(request, session):
+    draw = random.Random(0)
+    shapes = [(range(40), 0.6), (range(100, 118), 0.9), (range(200, 300), 0.15)]
+    edges = [e for ids, share in shapes for e in combinations(ids, 2) if draw.random() < share]
+    found = maximal_cliques(graph_of(request.getfixturevalue(session), edges))
+    listed = rows_of(found.selectExpr("array_join(members, ',')", "size(members)"))
+    assert listed == sorted(SmallGraph(edges).maximal_cliques())

@@ -3,46 +3,63 @@
 Every clique is found at its lowest-ranked vertex, among that vertex's higher neighbours, of which
 there are at most ``sqrt(2m)`` for ``m`` edges (Eppstein, Löffler and Strash, "Listing All Maximal
 Cliques in Sparse Graphs in Near-optimal Time", 2010). No task ever needs a hub's neighbourhood.
+
+- A vertex is *dominated* if a lower neighbour is joined to all its higher ones. No maximal clique
+  starts there, so of a large ring only one member is searched.
+- The links among a vertex's higher neighbours are shuffled and searched as rows of bits.
+- A large neighbourhood is split into *parts* by the next vertices of its cliques, one for a task.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import closed_fans
-from tricorn.session import SHUFFLE_PARTITIONS
+from tricorn.operators.triangles import among_neighbors, paired_fans
+from tricorn.plans.scratch import materialize
+from tricorn.plans.summaries import stacked
+from tricorn.session import SHUFFLE_PARTITIONS, TILE_WIDTH
 
 # Tasks get this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CLIQUES_PER_BATCH = 10_000
+_BRANCHES_PER_PART = 8
+
+# A clique so far, the candidates that may join it, and the vertices that were tried before.
+_Branch = tuple[int, int, int]
 
 
 def maximal_cliques(graph: Graph) -> DataFrame:
     """``(members)``: each maximal clique of three or more vertices, as an ascending array.
 
-    A clique that no higher vertex extends may still have a lower one that does. With the highest
-    such vertex it is again a clique that is found, so it is ruled out as the tail of another.
+    A clique that no higher vertex extends may still have a lower one that does. It is then the
+    *tail* of another that is found, from that one's next undominated vertex on, and is ruled out.
     """
-    found = (
-        closed_fans(graph)
-        .repartition(SHUFFLE_PARTITIONS.get(graph.spark), "a")
-        .groupBy("a")
-        .agg(F.collect_list(F.array_prepend("thirds", F.col("b"))).alias("fans"))
-        .mapInArrow(_upward_cliques, "clique array<bigint>")
+    starts = materialize(_starts(graph))
+    fans = graph.attach(paired_fans(graph), starts, "a", "b").where("parts_a IS NOT NULL")
+    thirds = among_neighbors("rest", "b").alias("thirds")
+    rows = fans.select("a", "parts_a", "parts_b", "rest", thirds).mapInArrow(
+        lambda batches: map(_as_bits, batches),
+        "vertex bigint, parts bigint, place int, is_start boolean, bits binary",
     )
-    both = "stack(2, clique, false, slice(clique, 2, size(clique)), true) AS (members, is_tail)"
     return (
-        found.selectExpr(both)
-        .where("size(members) >= 3")
+        stacked(graph.adjacency.select("vertex", "above").join(starts, "vertex"), rows)
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .repartition(SHUFFLE_PARTITIONS.get(graph.spark), "vertex", "part")
+        .sortWithinPartitions("vertex", "part", "place")
+        .mapInArrow(_cliques_and_tails, "members array<bigint>, is_tail boolean")
         .groupBy(F.sort_array("members").alias("members"))
         .agg(F.bool_or("is_tail").alias("extends"))
         .where("NOT extends")
@@ -50,34 +67,92 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     )
 
 
-def _upward_cliques(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each vertex ``a``, the cliques that begin with it and that no higher vertex extends."""
-    cliques = (
-        [lowest.as_py(), *others]
-        for batch in batches
-        for lowest, fans in zip(batch["a"], batch["fans"])
-        for others in _cliques_among(fans.as_py())
-    )
-    while part := list(islice(cliques, _CLIQUES_PER_BATCH)):
-        yield pa.record_batch({"clique": pa.array(part, pa.list_(pa.int64()))})
-
-
-def _cliques_among(fans: Sequence[Sequence[int]]) -> Iterator[list[int]]:
-    """Bron-Kerbosch with pivoting, on the edges from the head of each fan to the rest of it."""
-    around: dict[int, set[int]] = {}
-    for head, *rest in fans:
-        around.setdefault(head, set()).update(rest)
-        for vertex in rest:
-            around.setdefault(vertex, set()).add(head)
-    pending = [([], set(around), set())]
+def _starts(graph: Graph) -> DataFrame:
+    """``(vertex, parts)`` for the undominated vertices with two or more higher neighbours."""
+    covered = "size(rest) >= array_size(above_b) AND array_size(array_except(above_b, rest)) = 0"
+    dominated = paired_fans(graph).where(covered).selectExpr("b AS vertex").distinct()
+    parts = f"ceil(size(above) / {TILE_WIDTH.get(graph.spark)}) AS parts"
+    lists = graph.adjacency.where("size(above) > 1").selectExpr("vertex", parts)
+    return lists.join(dominated, "vertex", "left_anti")
+
+
+def _as_bits(fans: pa.RecordBatch) -> pa.RecordBatch:
+    """Each fan's thirds as bits. A neighbour's place is counted from the end of the list."""
+    rest, thirds = fans["rest"], fans["thirds"]
+    ids = pa.concat_arrays([rest.flatten(), thirds.flatten()]).dictionary_encode().indices
+    row = np.concatenate([rest.value_parent_indices(), thirds.value_parent_indices()])
+    sizes = rest.value_lengths().to_numpy()
+    listed, found = np.split(row << 32 | ids.to_numpy(), [sizes.sum()])
+    hits = np.flatnonzero(pc.is_in(listed, pa.array(found)))
+    bounds = np.append(0, np.cumsum(sizes // 8 + 1))
+    bits = np.zeros(8 * bounds[-1], dtype=bool)
+    bits[(8 * bounds[:-1] + sizes.cumsum() - 1)[row[hits]] - hits] = True
+    buffers = map(pa.py_buffer, [bounds.astype(np.int32), np.packbits(bits, bitorder="little")])
+    columns = {"vertex": fans["a"], "parts": fans["parts_a"], "place": sizes}
+    columns["is_start"] = fans["parts_b"].is_valid()
+    columns["bits"] = pa.Array.from_buffers(pa.binary(), len(fans), [None, *buffers])
+    return pa.record_batch(columns).filter(pc.greater(thirds.value_lengths(), 0))
+
+
+def _cliques_and_tails(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    groups = groupby(rows, itemgetter("vertex", "part"))
+    found = (listed for _, (head, *fans) in groups if fans for listed in _search_part(head, fans))
+    while part := list(islice(found, _CLIQUES_PER_BATCH)):
+        members, is_tail = zip(*part)
+        yield pa.record_batch({"members": members, "is_tail": is_tail})
+
+
+def _search_part(head: dict, fans: Sequence[dict]) -> Iterator[tuple[list[int], bool]]:
+    above = head["above"][::-1]
+    starts = sum(fan["is_start"] << fan["place"] for fan in fans)
+    for clique in _cliques_among(_both_ways(fans, len(above)), head["part"], head["parts"]):
+        yield [head["vertex"], *(above[place] for place in _places(clique))], False
+        tail = clique & (1 << (clique & starts).bit_length()) - 1
+        if tail.bit_count() >= 3:
+            yield [above[place] for place in _places(tail)], True
+
+
+def _both_ways(fans: Sequence[dict], size: int) -> list[int]:
+    """For each place, the bits of all places that it is joined to."""
+    matrix = np.zeros((size, size // 8 + 1), dtype=np.uint8)
+    for fan in fans:
+        bits, place = np.frombuffer(fan["bits"], np.uint8), fan["place"]
+        matrix[place, : len(bits)] |= bits
+        matrix[:place, place // 8] |= np.unpackbits(bits, None, place, "little") << place % 8
+    return [int.from_bytes(row.tobytes(), "little") for row in matrix]
+
+
+def _cliques_among(around: Sequence[int], part: int, parts: int) -> Iterator[int]:
+    """One part of the maximal cliques. All parts open the same first branches and share them."""
+    pending = deque([(0, sum(1 << place for place, bits in enumerate(around) if bits), 0)])
+    dealt = parts == 1
     while pending:
-        clique, candidates, tried = pending.pop()
-        if not candidates:
-            if not tried:
-                yield clique
-            continue
-        covered = max((around[vertex] & candidates for vertex in candidates | tried), key=len)
-        for vertex in candidates - covered:
-            pending.append(([*clique, vertex], candidates & around[vertex], tried & around[vertex]))
-            candidates.remove(vertex)
-            tried.add(vertex)
+        if not dealt and len(pending) >= _BRANCHES_PER_PART * parts:
+            pending, dealt = deque(islice(pending, part, None, parts)), True
+        clique, candidates, tried = pending.pop() if dealt else pending.popleft()
+        if candidates:
+            pending.extend(_branches(around, clique, candidates, tried))
+        elif not tried and (dealt or part == 0):
+            yield clique
+
+
+def _branches(around: Sequence[int], clique: int, candidates: int, tried: int) -> Iterator[_Branch]:
+    """A step of Bron-Kerbosch with pivoting. Candidates joined to all others go in at once."""
+    reach = {at: (around[at] & candidates).bit_count() for at in _places(candidates | tried)}
+    size, pivot = candidates.bit_count(), max(reach, key=reach.get)
+    sure = [place for place in _places(candidates) if reach[place] == size - 1]
+    if sure and reach[pivot] < size:
+        for place in sure:
+            clique, tried = clique | 1 << place, tried & around[place]
+        yield clique, candidates & ~clique, tried
+        return
+    for place in _places(candidates & ~around[pivot]):
+        yield clique | 1 << place, candidates & around[place], tried & around[place]
+        candidates, tried = candidates ^ 1 << place, tried | 1 << place
+
+
+def _places(bits: int) -> Iterator[int]:
+    while bits:
+        yield (place := bits.bit_length() - 1)
+        bits ^= 1 << place

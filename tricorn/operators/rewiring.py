@@ -5,15 +5,17 @@ repeated edge. Random switches lead to a uniform draw (Fosdick, Larremore, Nishi
 "Configuring Random Graph Models with Fixed Degree Sequences", 2018).
 
 In each pass, a hash gives every *pair* of vertices to one block. A task switches only among its own
-pairs, so it knows for sure which of them are edges, and no two tasks can create the same one.
+pairs, so it knows for sure which of them are edges, and no two tasks can create the same one. It
+tries a batch of switches at once, and makes those whose old and new pairs nothing else claims. The
+same batch would undo them again, so the draw stays unbiased.
 """
 
 from __future__ import annotations
 
 import math
-import random
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -21,24 +23,19 @@ from pyspark.sql import functions as F
 
 from tricorn.operators.graph import Graph
 from tricorn.plans.scratch import materialize, store
-from tricorn.session import BLOCK_ROWS
 
 # Tasks get this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FEWEST_BLOCKS = 8
-_SWITCHES_PER_EDGE = 4
+_BATCHES_PER_PASS = 16
 
-# An edge takes about this many times the memory of an Arrow row while it is being switched.
-_ROWS_PER_EDGE = 8
 
-
-def rewire(graph: Graph, passes: int = 8, seed: int = 0) -> Graph:
+def rewire(graph: Graph, passes: int = 8, seed: int = 0, block_edges: int = 250_000) -> Graph:
     """A simple graph in which every vertex has its degree in ``graph``, about uniform among all.
 
-    The draw depends on the edges, the seed and ``spark.tricorn.blockRows``, and on nothing else.
+    The draw depends on the edges and the arguments, and on no setting or partitioning.
     """
-    block_edges = max(1, BLOCK_ROWS.get(graph.spark) // _ROWS_PER_EDGE)
     blocks = max(_FEWEST_BLOCKS, math.ceil(graph.edge_count / block_edges))
     # Each of these has a quarter of a block's edges, so there are at most eight for each block.
     hubs = materialize(graph.degrees.where(F.col("degree") > graph.edge_count / blocks / 4))
@@ -60,7 +57,7 @@ def _switched(edges: DataFrame, blocks: int, salt: str) -> DataFrame:
         return f"{draw} + nvl2(degree_{end}, {1 << 62}, 0) AS key_{end}"
 
     return (
-        edges.selectExpr("u", "v", key("u"), key("v"))
+        edges.selectExpr("bigint(u) AS u", "bigint(v) AS v", key("u"), key("v"))
         .withColumn("block", F.expr(f"int(least(key_u, key_v) % {blocks})"))
         .repartitionById(blocks, "block")
         .groupBy("block")
@@ -69,20 +66,32 @@ def _switched(edges: DataFrame, blocks: int, salt: str) -> DataFrame:
 
 
 def _switch_block(block: pa.Table, blocks: int, salt: str) -> pa.Table:
-    rows = block.sort_by([("u", "ascending"), ("v", "ascending")]).to_pydict()
-    own, edges = rows["block"][0], list(zip(rows["u"], rows["v"]))
-    key = dict(zip(rows["u"] + rows["v"], rows["key_u"] + rows["key_v"]))
-    present, draw = set(edges), random.Random(f"{salt} {own}").random
-
-    def free_pair(x: int, y: int) -> tuple[int, int] | None:
-        pair = (x, y) if x < y else (y, x)
-        usable = x != y and min(key[x], key[y]) % blocks == own and pair not in present
-        return pair if usable else None
-
-    for _ in range(_SWITCHES_PER_EDGE * len(edges)):
-        first, second = int(draw() * len(edges)), int(draw() * len(edges))
-        (a, b), (c, d) = edges[first], edges[second][:: 1 if draw() < 0.5 else -1]
-        if (left := free_pair(a, d)) and (right := free_pair(c, b)):
-            present.symmetric_difference_update((edges[first], edges[second], left, right))
-            edges[first], edges[second] = left, right
-    return pa.table([pa.array(ends, pa.int64()) for ends in zip(*edges)], ["u", "v"])
+    block, own = block.sort_by([("u", "ascending"), ("v", "ascending")]), block["block"][0].as_py()
+    ids, ends = np.unique(np.concatenate([block["u"], block["v"]]), return_inverse=True)
+    key, ends = np.empty_like(ids), ends.reshape(2, -1)
+    key[ends] = np.stack([block["key_u"], block["key_v"]])
+    random = np.random.default_rng([own, *salt.encode()])
+
+    def is_ours(pairs: np.ndarray) -> np.ndarray:
+        return (pairs[0] != pairs[1]) & (np.minimum(*key[pairs]) % blocks == own)
+
+    for _ in range(_BATCHES_PER_PASS):
+        # Batches vary in size, because in a dense block only small ones escape conflicts.
+        size = random.integers(len(block) // 2, endpoint=True)
+        first, second = random.permutation(len(block))[: 2 * size].reshape(2, size)
+        (a, b), other = ends[:, first], ends[:, second]
+        c, d = np.where(random.random(size) < 0.5, other, other[::-1])
+        left, right = np.stack([a, d]), np.stack([c, b])
+        tried = is_ours(left) & is_ours(right)
+        old = np.concatenate([first[tried], second[tried]])
+        new = np.hstack([left[:, tried], right[:, tried]])
+        alone = _claimed_once(np.hstack([ends, new]))
+        made = np.tile((alone[old] & alone[len(block) :]).reshape(2, -1).all(axis=0), 2)
+        ends[:, old[made]] = new[:, made]
+    return pa.table({"u": ids[np.minimum(*ends)], "v": ids[np.maximum(*ends)]})
+
+
+def _claimed_once(pairs: np.ndarray) -> np.ndarray:
+    codes = np.minimum(*pairs) << 32 | np.maximum(*pairs)
+    _, pair, claims = np.unique(codes, return_inverse=True, return_counts=True)
+    return claims[pair] == 1
