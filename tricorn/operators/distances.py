@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +16,13 @@ from tricorn.operators.graph import Graph
 from tricorn.plans.ordering import running_total
 from tricorn.plans.scratch import Stored, materialize, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
-from tricorn.plans.summaries import stacked
 
 # The search ends once this share of the pairs seems reached, which leaves ample room above 99%.
 _NEARLY_ALL = 0.9995
 
+# This many hops run as one plan, which shuffles the edges once and stores one state.
+_HOPS_PER_JOB = 4
+
 
 def degrees_of_separation(graph: Graph, sources: int = 1024, seed: int = 0) -> DataFrame:
     """``(hops, pairs_within)`` from one hop on, until nearly all connected pairs are within reach.
@@ -34,15 +37,8 @@ def degrees_of_separation(graph: Graph, sources: int = 1024, seed: int = 0) -> D
     with temporary_tables():
         vertices = _with_partners(graph)
         pairs = vertices.metrics["partners"] // 2
-        state, share = store(_sources(vertices, words, seed)), 0.0
-        for hops in count(1):
-            reached = " + ".join(f"bit_count(new_{word})" for word in words)
-            gain = total(F.expr(f"({reached}) / partners"))
-            previous, state = state, store(_hop(graph, state.rows, words), gain=gain)
-            previous.release()
-            if not state.metrics["gain"]:
-                break
-            share += state.metrics["gain"] / (64 * len(words))
+        gains = _gains(graph, store(_sources(vertices, words, seed)), words)
+        for hops, share in enumerate(accumulate(takewhile(bool, gains)), 1):
             estimate = max(graph.edge_count, min(pairs, round(pairs * share)))
             within.append(graph.edge_count if hops == 1 else estimate)
             if share >= _NEARLY_ALL:
@@ -75,21 +71,45 @@ def _sources(vertices: Stored, words: list[str], seed: int) -> DataFrame:
 
     own = [f"{bits_from('low', n)} ^ {bits_from('high', n)}" for n in range(len(words))]
     seen = lined_up.selectExpr("vertex", "partners", *own).toDF("vertex", "partners", *words)
-    return seen.selectExpr("*", *[f"{word} AS new_{word}" for word in words])
+    return seen.selectExpr("*", f"{_bits_in(words)} AS reached", "reached > 0 AS has_news")
+
+
+def _gains(graph: Graph, state: Stored, words: list[str]) -> Iterator[float]:
+    """The share of all connected pairs that each further hop brings within reach, without end."""
+    loops = graph.degrees.selectExpr("vertex", "vertex AS neighbor")
+    links = materialize(both_directions(graph.edges.select("u", "v")).union(loops))
+    steps = [f"gained_{number}" for number in range(_HOPS_PER_JOB)]
+    while True:
+        rows = state.rows.drop(*steps)
+        for step in steps:
+            rows = _hop(lookup(links, rows, ["vertex"], graph.hubs), words, step)
+        shares = {step: total(F.col(step) / F.col("partners")) for step in steps}
+        previous, state = state, store(rows, **shares)
+        previous.release()
+        yield from (state.metrics[step] / (64 * len(words)) for step in steps)
 
 
-def _hop(graph: Graph, state: DataFrame, words: list[str]) -> DataFrame:
-    """Pass on the bits that each vertex has just got. They merge before they are shuffled."""
-    news = state.selectExpr("vertex", *[f"new_{word} AS {word}" for word in words])
-    frontier = news.where(f"({' | '.join(words)}) <> 0")
-    offers = (
-        graph.attach(both_directions(graph.edges.select("u", "v")), frontier, "neighbor")
-        .dropna()
-        .selectExpr("vertex", *[f"{word}_neighbor AS offered_{word}" for word in words])
+def _hop(offers: DataFrame, words: list[str], gained: str) -> DataFrame:
+    """The next state, from each link with the state of its ``vertex``.
+
+    Only vertices with news pass their bits on, and these merge before they are shuffled. A vertex
+    gets its own state through a link to itself, so a hop reads the one before it just once.
+    """
+    carried = set(offers.columns) - {"vertex", "neighbor", "has_news", *words}
+    merged = [F.expr(f"bit_or({word}) AS {word}") for word in words]
+    own = [F.expr(f"max(if(vertex = neighbor, {name}, 0)) AS {name}") for name in sorted(carried)]
+    return (
+        offers.where("vertex = neighbor OR has_news")
+        .groupBy("neighbor")
+        .agg(*merged, *own)
+        .withColumnRenamed("neighbor", "vertex")
+        .withColumn(gained, F.expr(f"{_bits_in(words)} - reached"))
+        .withColumns({"reached": F.expr(f"reached + {gained}"), "has_news": F.col(gained) > 0})
     )
-    merged = stacked(state.select("vertex", "partners", *words), offers).groupBy("vertex")
-    columns = ["max(partners) AS partners"]
-    for word in words:
-        known, offered = f"max({word})", f"zeroifnull(bit_or(offered_{word}))"
-        columns += [f"{known} | {offered} AS {word}", f"~{known} & {offered} AS new_{word}"]
-    return merged.agg(*map(F.expr, columns))
+
+
+def _bits_in(words: Sequence[str]) -> str:
+    """The set bits as a balanced sum. Spark is very slow to plan a long chain of operators."""
+    if half := len(words) // 2:
+        return f"({_bits_in(words[:half])} + {_bits_in(words[half:])})"
+    return f"bit_count({words[0]})"
