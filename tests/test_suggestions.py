@@ -59,3 +59,11 @@ def test_many_prolific_accounts_in_any_mix_stay_linear(spark, stored_rows, hubs,
     suggested = follow_suggestions(frame(spark, rows), prolific_above=threshold)
     assert rows_of(suggested) == list(brute_force(rows))
     assert max(stored_rows) <= 3 * len(rows)
+
+
+def test_heavily_overlapping_lists_store_no_table_of_circles_by_audiences(spark, stored_rows):
+    rng = random.Random(0)
+    rows = [(hub, c) for hub in range(20) for c in rng.sample(range(1000, 5000), 1100)]
+    rows += [(-fan, hub) for fan in range(1, 301) for hub in rng.sample(range(20), 5)]
+    assert rows_of(follow_suggestions(frame(spark, rows))) == list(brute_force(rows))
+    assert max(stored_rows) <= len(rows)

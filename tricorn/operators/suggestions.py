@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tricorn.operators.edges import directed_edges
+from tricorn.operators.overlaps import shared_items
 from tricorn.plans.ordering import numbered
 from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import HotKeys, expand, lookup
+from tricorn.session import HOT_KEY_ROWS
+
+# A circle's floor is drawn from this many times its depth of each prolific account's audiences.
+_SEED_DEPTHS = 8
 
 
 def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 1000) -> DataFrame:
@@ -20,7 +25,8 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     So paths through *prolific* accounts, which follow more than ``prolific_above`` others, are
     counted between groups. An account's *circle* is the set of prolific accounts that it follows,
     and a candidate's *audience* the set of those that follow it. Candidates of one audience tie, so
-    only the first few are ever listed. The threshold changes the cost, never the result.
+    only the first few are ever listed, and a circle passes over the audiences whose upper bound is
+    below what it is sure to get. The threshold changes the cost, never the result.
     """
     follows = materialize(directed_edges(rows))
     following = materialize(follows.groupBy("src").agg(F.count("*").alias("following")))
@@ -32,22 +38,19 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
 
     circles, circle_vias = _by_prolific_set(steps.dropna(), "account_id", "circle")
     audiences, audience_vias = _by_prolific_set(onward, "candidate_id", "audience")
-    shared = materialize(
-        expand(circle_vias.drop("least"), audience_vias, ["via"])
-        .groupBy("circle", "audience", "least")
-        .agg(F.count("*").alias("shared_paths"))
-    )
     # Only an account itself and its followees can be ruled out. A candidate further down than those
     # plus the limit is beaten unless it has a path of its own, and then it is listed anyway.
     depths = following.selectExpr("src AS account_id", f"following + 1 + {limit} AS wanted")
     needs = materialize(circles.join(depths, "account_id"))
-    leaders = _heads(needs, _circle_rankings(needs, shared, audiences), "circle")
+    best = _best_audiences(needs, circle_vias, audience_vias)
+    leaders = _heads(needs, _circle_rankings(best, audiences), "circle")
 
     own = expand(steps.where("following IS NULL"), second, ["via"], hot)
     paths = own.selectExpr("account_id", "candidate_id", "1 AS paths")
     paths = paths.union(leaders.selectExpr("account_id", "candidate_id", "0 AS paths"))
     candidates = materialize(lookup(_candidates(first, paths), circles, ["account_id"], hot))
-    in_circles = lookup(candidates.dropna(), audiences, ["candidate_id"])
+    in_circles = materialize(lookup(candidates.dropna(), audiences, ["candidate_id"]))
+    shared = materialize(_shared_paths(in_circles, circle_vias, audience_vias))
     completed = lookup(in_circles, shared, ["circle", "audience"]).selectExpr(
         "account_id", "candidate_id", "paths + zeroifnull(shared_paths) AS paths"
     )
@@ -57,24 +60,75 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
 def _by_prolific_set(links: DataFrame, member: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Stored ``(member, name)``, and ``(name, least, via)`` with each set's least member.
 
-    A set of ``via`` accounts is named by a 128-bit hash, so that none is gathered into one row.
+    No set of ``via`` accounts is gathered into one row. It is named by its kind, its ``size``, a
+    128-bit hash and a ``mask``, in which each of its accounts sets one of 64 bits.
     """
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "via"))) for seed in (0, 1)]
-    named = materialize(links.groupBy(member).agg(F.concat_ws("-", *halves).alias(name)))
+    halves = [f"bit_xor(xxhash64('{half}', via)) AS {half}" for half in ("high", "low")]
+    mask = "bit_or(shiftleft(1L, pmod(hash(via), 64))) AS mask"
+    fields = map(F.expr, [f"'{name}' AS kind", "count(*) AS size", *halves, mask])
+    named = materialize(links.groupBy(member).agg(F.struct(*fields).alias(name)))
     examples = named.groupBy(name).agg(F.min(member).alias(member)).join(links, member)
     return named, materialize(examples.select(name, F.col(member).alias("least"), "via"))
 
 
-def _circle_rankings(needs: DataFrame, shared: DataFrame, audiences: DataFrame) -> DataFrame:
-    """``(circle, candidate_id, rank)`` by shared paths, as far down as any account needs."""
+def _best_audiences(
+    needs: DataFrame, circle_vias: DataFrame, audience_vias: DataFrame
+) -> DataFrame:
+    """Each circle's first ``depth`` audiences, with their ``shared_paths`` and their ``place``.
+
+    The largest audiences of its prolific accounts give a circle a floor. A bit that only one of two
+    masks has stands for an account that the sets do not share, which gives each audience a ceiling.
+    It is tested within the join, so that only contenders are counted, shuffled and ranked.
+    """
     depths = materialize(needs.groupBy("circle").agg(F.max("wanted").alias("depth")))
-    places = numbered(shared, [F.desc("shared_paths"), "least"], "place", keys=["circle"])
-    # Each audience further up has a candidate that beats all of this one's.
-    wanted = materialize(
-        lookup(places, depths, ["circle"], HotKeys.of(shared, ["circle"]))
-        .selectExpr("circle", "audience", "shared_paths", "depth - place + 1 AS wanted")
-        .where("wanted > 0")
+    offered = materialize(audience_vias.groupBy("via").count())
+    # The ranking of a circle that meets very many audiences is begun in several slices.
+    slices = F.ceil(F.sum("count") / HOT_KEY_ROWS.get(needs.sparkSession)).alias("slices")
+    loads = lookup(circle_vias, offered, ["via"]).groupBy("circle").agg(slices)
+    circles = materialize(depths.join(loads, "circle"))
+    asking = materialize(lookup(circle_vias.drop("least"), circles, ["circle"]))
+
+    largest = numbered(audience_vias, [F.desc("audience.size"), "least"], "rank", ["via"])
+    seeds = _heads(asking.withColumn("wanted", _SEED_DEPTHS * F.col("depth")), largest, "via")
+    last = _leading(seeds).where("place = depth")
+    floors = materialize(last.selectExpr("circle", "shared_paths AS floor", "least AS floor_id"))
+
+    def ceiling(own: str, other: str) -> str:
+        return f"{own}.size - bit_count({own}.mask & ~{other}.mask)"
+
+    most = f"least({ceiling('circle', 'audience')}, {ceiling('audience', 'circle')})"
+    bounded = materialize(lookup(asking, floors, ["circle"]))
+    met = expand(bounded, audience_vias, ["via"], HotKeys(offered))
+    return _leading(met.where(f"floor IS NULL OR {most} >= floor + int(least > floor_id)"))
+
+
+def _leading(met: DataFrame) -> DataFrame:
+    """Count the rows of each circle and audience, and keep each circle's first ``depth``."""
+    order = [F.desc("shared_paths"), "least"]
+    in_slice = Window.partitionBy("circle", F.expr("pmod(hash(least), slices)")).orderBy(*order)
+    contenders = materialize(
+        met.groupBy("circle", "depth", "slices", "audience", "least")
+        .agg(F.count("*").alias("shared_paths"))
+        .withColumn("place", F.row_number().over(in_slice))
+        .where("place <= depth")
+        .drop("place", "slices")
     )
+    return numbered(contenders, order, "place", keys=["circle"]).where("place <= depth")
+
+
+def _shared_paths(wanted: DataFrame, circle_vias: DataFrame, audience_vias: DataFrame) -> DataFrame:
+    """``(audience, circle, shared_paths)`` for just the pairs of these that are ``wanted``."""
+    sizes = "circle.size AS size_u", "audience.size AS size_v"
+    pairs = materialize(wanted.selectExpr("circle AS u", "audience AS v", *sizes).distinct())
+    vias = circle_vias.union(audience_vias).selectExpr("circle AS vertex", "via")
+    shared = shared_items(pairs, vias, "via", HotKeys.of(vias, ["vertex"]))
+    return shared.groupBy("u", "v").count().toDF("audience", "circle", "shared_paths")
+
+
+def _circle_rankings(best: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(circle, candidate_id, rank)`` by shared paths, as far down as any account needs."""
+    # Each audience further up has a candidate that beats all of this one's.
+    wanted = best.selectExpr("circle", "audience", "shared_paths", "depth - place + 1 AS wanted")
     members = numbered(audiences, ["candidate_id"], "rank", keys=["audience"])
     listed = materialize(_heads(wanted, members, "audience"))
     order = [F.desc("shared_paths"), "candidate_id"]
