@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair, ordered_triple, pair_count, total, uniform
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
-from tricorn.operators.triangles import among_neighbors, corners, fans
+from tricorn.operators.triangles import among_neighbors, corners
 from tricorn.plans.ordering import top
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import HotKeys, lookup, lookup_each
-from tricorn.plans.summaries import stacked
+from tricorn.plans.summaries import side_by_side, stacked
 
 # The largest power of two that is not above the degree. There are at most 63 such bands.
 _DEGREE_BAND = "shiftleft(1L, length(bin(degree)) - 1)"
@@ -26,6 +26,12 @@ _DEGREE_BAND = "shiftleft(1L, length(bin(degree)) - 1)"
 # A tolerance is met if it is this many standard errors wide: a miss in under a million runs.
 _STANDARD_ERRORS = 5
 
+# This many wedges are checked to learn how densely the rest must be.
+_TRIAL_WEDGES = 50_000
+
+# A vertex counts as busy if it is seen this often in such a share of the edge rows.
+_BUSY_SIGHTINGS, _RANKING_SHARE = 3, 1 / 16
+
 
 @dataclass(frozen=True)
 class TriangleSample:
@@ -87,20 +93,29 @@ def sample_triangles(graph: Graph, size: int = 1000, seed: int = 0) -> DataFrame
 def estimate_vertex_triangles(graph: Graph, tolerance: float = 0.2, seed: int = 0) -> DataFrame:
     """``(vertex, degree, estimate)``, with expected summed error under ``tolerance`` of the sum.
 
-    At stride ``s``, ``n`` vertices with ``t`` triangles between them err by at most
-    ``sqrt(n * t * (s - 1))`` in all. A small pilot sample gives ``t`` for each band of degrees, and
-    with it the widest safe stride: the denser the graph, the less of it is searched.
+    If each wedge is checked with probability ``p``, ``n`` vertices with ``t`` triangles between
+    them err by at most ``sqrt(n * t * (1 / p - 1))`` in all. A fixed number of checks bounds ``t``
+    from below, which gives the least safe ``p``: the denser the graph, the less of it is searched.
+    The edge rows are shuffled once, and neither distinct edges nor degrees are stored.
     """
-    graph = graph.without_repeats()
-    pilot = sample_at_least(graph, 2000, seed)
-    counts = _scaled_counts(graph, pilot.rows, pilot.stride)
-    if pilot.stride > 1:
-        bands = counts.groupBy(F.expr(_DEGREE_BAND))
-        spreads = bands.agg(F.expr("sqrt(count(*) * sum(estimate)) AS spread"))
-        error = spreads.agg(F.sum("spread")).first()[0] / (3 * pilot.count * pilot.stride)
-        if (stride := math.floor(1 + (tolerance / error) ** 2)) < pilot.stride:
-            counts = _scaled_counts(graph, _thinned_search(graph, stride, seed), stride)
-    return counts.withColumn("estimate", F.expr("least(estimate, degree / 2 * (degree - 1))"))
+    lists, hubs = _rough_lists(graph.listed, seed)
+    trial = min(1.0, _TRIAL_WEDGES / max(lists.metrics["wedges"], 1))
+    ends = lists.rows.selectExpr("explode(above) AS vertex", "1 AS degree").union(
+        lists.rows.selectExpr("vertex", "size(above)")
+    )
+    hits, vertices = side_by_side(
+        _thinned_search(lists.rows, hubs, trial, ~seed).agg(F.count("*").alias("hits")),
+        ends.agg(F.approx_count_distinct("vertex").alias("vertices")),
+    ).first()
+    fewest = max(0, hits - _STANDARD_ERRORS * math.sqrt(hits)) / trial
+    rate = 1 / (1 + tolerance**2 * 3 * fewest / max(vertices, 1))
+    found = corners(_thinned_search(lists.rows, hubs, rate, seed)).withColumn("hit", F.lit(1))
+    return (
+        stacked(ends, found)
+        .groupBy("vertex")
+        .agg(F.sum("degree").alias("degree"), (F.count("hit") / rate).alias("estimate"))
+        .withColumn("estimate", F.expr("least(estimate, degree / 2 * (degree - 1))"))
+    )
 
 
 def estimate_clustering_by_degree(
@@ -189,19 +204,42 @@ def _higher_neighbors(
     )
 
 
-def _thinned_search(graph: Graph, stride: int, seed: int) -> DataFrame:
-    """Each triangle with probability ``1 / stride``, for strides too short to list the wedges."""
-    start = f"pmod(xxhash64({seed}, a, b), {stride}) AS start"
-    thinned = f"transform(sequence(start, size(rest) - 1, {stride}L), j -> rest[j]) AS rest"
-    drawn = fans(graph).selectExpr("*", start).where("start < size(rest)")
-    found = graph.attach(drawn.selectExpr("a", "b", thinned), graph.adjacency, "b")
-    return found.select("a", "b", F.explode(among_neighbors("rest", "b")).alias("c"))
+def _rough_lists(edges: DataFrame, seed: int) -> tuple[Stored, HotKeys]:
+    """``(vertex, above)`` from edge rows with repeats, and the vertices that are in many lists.
 
-
-def _scaled_counts(graph: Graph, found: DataFrame, stride: int) -> DataFrame:
-    hits = corners(found).withColumn("weight", F.lit(float(stride)))
-    return (
-        stacked(graph.degrees, hits)
+    Any order of the vertices finds each triangle once, and lists stay short if the busy ones come
+    last. A sample of the rows is enough to tell those, and all others are ordered by id.
+    """
+    sample = sample_edges(edges, _RANKING_SHARE, seed).selectExpr("explode(array(u, v)) AS vertex")
+    counted = sample.groupBy("vertex").count().where(F.col("count") >= _BUSY_SIGHTINGS)
+    busy = materialize(counted.select("vertex", (F.col("count") / _RANKING_SHARE).alias("load")))
+    hubs = HotKeys(busy)
+    ranked = "sort_array(collect_set((load, high))).high AS above"
+    lists = (
+        lookup_each(edges, busy, "vertex", ["u", "v"], hot=hubs)
+        .fillna(0)
+        .selectExpr(
+            "if(load_u <= load_v, u, v) AS vertex",
+            "if(load_u <= load_v, v, u) AS high",
+            "greatest(load_u, load_v) AS load",
+        )
+        .repartition("vertex")
         .groupBy("vertex")
-        .agg(F.max("degree").alias("degree"), total("weight").alias("estimate"))
+        .agg(F.expr(ranked))
+    )
+    return store(lists, wedges=total(pair_count("size(above)"))), hubs
+
+
+def _thinned_search(lists: DataFrame, hubs: HotKeys, rate: float, seed: int) -> DataFrame:
+    """Each triangle with probability ``rate``. A fan is thinned evenly before it is shuffled."""
+    picks = f"int(ceil((size(above) - i - 1) * {rate}D - start)) AS picks"
+    place = f"least(i + 1 + int((start + pick) / {rate}D), size(above) - 1)"
+    fans = (
+        lists.selectExpr("vertex AS a", "above", "posexplode(above) AS (i, b)")
+        .withColumn("start", uniform(seed, F.lit("fan"), "a", "b"))
+        .selectExpr("*", picks)
+        .where("picks > 0")
+        .selectExpr("a", "b", f"transform(sequence(0, picks - 1), pick -> above[{place}]) AS rest")
     )
+    found = lookup_each(fans, lists, "vertex", ["b"], hot=hubs)
+    return found.select("a", "b", F.explode(among_neighbors("rest", "b")).alias("c"))

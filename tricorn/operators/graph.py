@@ -58,11 +58,10 @@ class Graph:
         edges = self.edges if "_edges" in vars(self) else self._source
         return Graph(edges.withColumn("label", F.monotonically_increasing_id()), self.scope)
 
-    def without_repeats(self) -> Graph:
-        """The same graph with its distinct edges as its ``listing``. Stored tables are shared."""
-        plain = Graph(self.edges, self.scope)
-        plain._edges, plain._degrees = self._edges, self._degrees
-        return plain
+    @property
+    def listed(self) -> DataFrame:
+        """Rows ``(u, v)`` that hold each edge at least once. Raw rows are not shuffled for this."""
+        return self.edges.select(*self.scope, "u", "v") if self._listed is None else self._listed
 
     @property
     def edges(self) -> DataFrame:
@@ -88,13 +87,10 @@ class Graph:
 
     @cached_property
     def listing(self) -> tuple[DataFrame, DataFrame]:
-        """Rows ``(u, v)`` that hold each edge at least once, and each vertex's ``degree`` in them.
-
-        For a graph made from raw rows these are those rows, which spares shuffling them.
-        """
+        """The ``listed`` rows, and each vertex's ``degree`` in them."""
         if self._listed is None:
-            return self.edges.select(*self.scope, "u", "v"), self.degrees
-        return self._listed, self._count_ends(self._listed).rows
+            return self.listed, self.degrees
+        return self.listed, self._count_ends(self.listed).rows
 
     def attach(self, rows: DataFrame, table: DataFrame, *ends: str) -> DataFrame:
         """Look up a stored per-vertex ``table`` for each of the vertex columns ``ends``.
