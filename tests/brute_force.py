@@ -93,6 +93,21 @@ class SmallGraph:
         members = Counter((*names[t[:2]], vertex) for t in self.triangles for vertex in t)
         return [(*member, triangles) for member, triangles in members.items()]
 
+    def social_circles(self) -> list[tuple]:
+        rows = []
+        for vertex, others in self.around.items():
+            among = SmallGraph((u, v) for u in others for v in self.around[u] & others)
+            names = dict(zip(others, others)) | among.components()
+            sizes = Counter(names.values())
+            rows += [(vertex, other, name, sizes[name]) for other, name in names.items()]
+        return rows
+
+    def closure_rates(self, later: SmallGraph) -> list[tuple]:
+        unjoined = set(combinations(sorted(self.around), 2)) - self.edges
+        common = {(u, v): len(self.around[u] & self.around[v]) for u, v in unjoined}
+        linked = Counter(common[pair] for pair in unjoined & later.edges)
+        return [(k, n, linked[k], linked[k] / n) for k, n in Counter(common.values()).items()]
+
     def structural_clusters(self) -> list[tuple]:
         similar = SmallGraph(
             (u, v)

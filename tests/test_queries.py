@@ -34,6 +34,7 @@ BRUTE_FORCE = {
     "maximal_cliques": SmallGraph.maximal_cliques,
     "component_triangles": SmallGraph.component_sizes,
     "triangle_communities": SmallGraph.triangle_communities,
+    "social_circles": SmallGraph.social_circles,
     "structural_clusters": SmallGraph.structural_clusters,
     "triangle_densest_subgraph": SmallGraph.densest_subgraph,
     "triangle_weighted_rank": lambda graph: graph.triangle_rank().items(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.jobs.derived_graphs import store_backbone
-from tricorn.operators import breakdowns, clustering, motifs, overlaps, suggestions, ties
+from tricorn.operators import breakdowns, closure, clustering, motifs, overlaps, suggestions, ties
 from tricorn.operators.graph import Graph
 from tricorn.plans.scratch import scratch_path
 from tricorn.queries.inputs import FOLLOWER_GRAPH_CTE, follower_graph
@@ -315,6 +315,27 @@ SELECT src AS account_id,
 FROM reached ANTI JOIN follows USING (src, dst) QUALIFY place <= 5"""
 
 
+def triadic_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how often two unlinked accounts link up later, by their number of common neighbours."""
+    follows = read_table(spark, data_dir, "follow_events").where("op = 'follow'")
+    return closure.closure_rates(follower_graph(spark, data_dir), follows)
+
+
+TRIADIC_CLOSURE_RATES_SQL = f"""
+WITH {FOLLOWER_GRAPH_CTE},
+shared AS (
+  SELECT x.neighbor AS u, y.neighbor AS v, count(*) AS n
+  FROM links x JOIN links y ON x.vertex = y.vertex AND x.neighbor < y.neighbor GROUP BY ALL),
+later AS (
+  SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v, true AS linked
+  FROM follow_events WHERE op = 'follow' AND src <> dst),
+pairs AS (SELECT x.vertex AS u, y.vertex AS v FROM degrees x JOIN degrees y ON x.vertex < y.vertex)
+SELECT coalesce(n, 0) AS common_neighbors, count(*) AS open_pairs, count(linked) AS linked_pairs,
+       count(linked) / count(*) AS closure_rate
+FROM pairs ANTI JOIN edges USING (u, v) LEFT JOIN shared USING (u, v) LEFT JOIN later USING (u, v)
+GROUP BY ALL"""
+
+
 def _dated_graph(spark: SparkSession, data_dir: str) -> Graph:
     follows = read_table(spark, data_dir, "follow_edges")
     return Graph.from_rows(follows, label=F.min("followed_at"))
