@@ -12,12 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import edge_text, file_states, frame, rows_of, write_text
+from tricorn.jobs import follow_tables
 from tricorn.jobs.follow_tables import FollowTable, VertexTriangleTable
 from tricorn.operators.changes import daily_counts, touching
-from tricorn.sources import versioned
+from tricorn.sources.batches import BatchTable
 from tricorn.sources.tables import SCHEMAS
-from tricorn.sources.versioned import VersionedTable
-from tricorn.streaming import bursts, growing
+from tricorn.streaming import bounded, bursts, growing
 from tricorn.streaming.bounded import BoundedEstimate
 from tricorn.streaming.bursts import BurstAlerts
 from tricorn.streaming.growing import CountByFile, DailyFollowTriangles, RunningCount
@@ -54,18 +54,19 @@ def deliver(tmp_path, monkeypatch):
 
     With ``crashing``, the job dies after every table write and is restarted until it is done.
     """
-    write = VersionedTable._write
+    write = BatchTable.append
 
-    def write_then_die(*arguments, **options):
-        write(*arguments, **options)
-        raise RuntimeError("simulated crash")
+    def write_then_die(table, batch, rows):
+        if not table.has(batch):
+            write(table, batch, rows)
+            raise RuntimeError("simulated crash")
 
     def run(make_job, batch, *, crashing=False):
         spark, landing = batch.sparkSession, str(tmp_path / "landing")
         batch.write.mode("append").parquet(landing)
         with monkeypatch.context() as patch:
             if crashing:
-                patch.setattr(VersionedTable, "_write", write_then_die)
+                patch.setattr(BatchTable, "append", write_then_die)
             for crashes in count():
                 job = make_job(spark, str(tmp_path / "job"))
                 try:
@@ -224,7 +225,7 @@ def test_the_edges_on_disk_stay_within_the_budget_over_restarts(spark, deliver,
         assert 80 < stored <= 100 and not job.leftovers()
 
     # Another process may not remove this one's last sample, and names it instead.
-    monkeypatch.setattr(versioned, "_written", set())
+    monkeypatch.setattr(bounded, "_written", set())
     run(5)
     job, stored = run(6)
     [leftover] = job.leftovers()
@@ -265,3 +266,21 @@ def test_a_batch_reads_only_the_periods_of_its_events(spark, deliver, monkeypatc
     stored = spy.call_args.args[0]
     assert re.search(r"PartitionFilters: \[[^]]", stored._jdf.queryExecution().toString())
     assert 5 in (smaller_ends := {row.u for row in stored.collect()}) and 1 not in smaller_ends
+
+
+@pytest.mark.parametrize("module", [growing, follow_tables])
+def test_a_small_batch_reads_only_the_buckets_of_its_vertices(spark, deliver, monkeypatch, module):
+    path = [event(n, n, n + 1, 0) for n in range(800)]
+
+    def job(spark, folder):
+        if module is growing:
+            return RunningCount(spark, folder)
+        return LiveVertexTriangles(spark, folder, follows(spark))
+
+    deliver(job, log(spark, *path))
+    monkeypatch.setattr(module, "touching", spy := Mock(wraps=touching))
+    result = rows_of(deliver(job, log(spark, event(800, 5, 7, 0))).result())
+    assert result in ([(801, 1)], [(5, 3, 1), (6, 2, 1), (7, 3, 1)])
+    stored = spy.call_args.args[0]
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", stored._jdf.queryExecution().toString())
+    assert stored.count() < len(path) / 3

@@ -9,7 +9,7 @@ from tricorn.operators.changes import latest_events, touching, vertex_changes
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import vertex_triangles
 from tricorn.plans.scratch import materialize, store, temporary_tables
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.batches import BatchTable, EdgeTable, latest
 
 _PAIR = ["src", "dst"]
 
@@ -23,65 +23,67 @@ class FollowTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "src bigint, dst bigint, live boolean, updated_at timestamp_ntz, event_id bigint"
-        self.table = VersionedTable(spark, folder, schema, _PAIR)
+        self.pairs = EdgeTable(spark, folder, schema, _PAIR)
+
+    @property
+    def last_batch(self) -> int:
+        return self.pairs.table.last_batch
 
     def load(self, follows: DataFrame) -> None:
         """Start from ``(src, dst, followed_at)`` rows. A table that has started stays as it is."""
         pairs = follows.where("src <> dst").groupBy(*_PAIR).agg(F.min("followed_at").alias("since"))
         rows = pairs.selectExpr(*_PAIR, "true AS live", "since AS updated_at", "NULL AS event_id")
-        self.table.replace(0, rows)
+        self.pairs.append(0, rows)
 
     def merge(self, events: DataFrame) -> None:
-        """Apply the events that are newer than what is stored, if any, as one new version."""
-        latest = latest_events(events)
-        decided = self.table.fetch(latest).where("event_id IS NOT NULL")
+        """Apply the events that are newer than what is stored, if any, as one new batch."""
+        arrived = latest_events(events)
+        known = self.pairs.around(events).join(arrived, _PAIR, "left_semi")
+        decided = latest(known.where("event_id IS NOT NULL"), _PAIR)
         stored = decided.selectExpr(*_PAIR, "(updated_at, event_id) AS stored")
         newer = store(
-            latest.join(stored, _PAIR, "left")
+            arrived.join(stored, _PAIR, "left")
             .where("stored IS NULL OR (updated_at, event_id) > stored")
             .drop("stored")
         )
         if newer.count:
-            self.table.merge(self.table.version + 1, newer.rows)
+            self.pairs.append(self.last_batch + 1, newer.rows)
         newer.release()
 
     def live(self) -> DataFrame:
         """``(src, dst, updated_at)`` for every live pair."""
-        return self.table.read().where("live").select(*_PAIR, "updated_at")
+        return latest(self.pairs.read(), _PAIR).where("live").select(*_PAIR, "updated_at")
 
 
 class VertexTriangleTable:
     """Every vertex's degree and triangles, updated only where events change them.
 
     Events are merged into a ``FollowTable`` first, and the counts then follow its stored changes
-    version by version. An update that was stopped halfway is finished by the next one.
+    batch by batch. An update that was stopped halfway is finished by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        counts = "vertex bigint, degree bigint, triangles bigint"
+        counts = "vertex bigint, degree bigint, triangles bigint, gained bigint, lost bigint"
         self._follows = FollowTable(spark, f"{folder}/follows")
-        self._vertices = VersionedTable(
-            spark, f"{folder}/vertices", f"{counts}, gained bigint, lost bigint", ["vertex"]
-        )
-        self._in_triangles = VersionedTable(spark, f"{folder}/in_triangles", counts, ["vertex"])
+        self._vertices = BatchTable(spark, f"{folder}/vertices", counts)
 
     def load(self, follows: DataFrame) -> None:
         """Count the starting graph. A table that has started stays as it is."""
-        if self._in_triangles.version >= 0:
+        if self._vertices.has(0):
             return
         self._follows.load(follows)
-        counts = vertex_triangles(Graph.from_rows(self._follows.live()))
-        self._vertices.replace(0, counts.selectExpr("*", "0 AS gained", "0 AS lost"))
-        self._in_triangles.replace(0, self._vertices.read().where("triangles > 0"))
+        with temporary_tables():
+            counts = vertex_triangles(Graph.from_rows(self._follows.pairs.of(0)))
+            self._vertices.append(0, counts.selectExpr("*", "0 AS gained", "0 AS lost"))
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Merge ``events``, and report the vertices that gained or lost triangles by them."""
         self._catch_up()
-        version = self._vertices.version + 1
+        batch = self._vertices.last_batch + 1
         self._follows.merge(events)
         self._catch_up()
         return (
-            self._vertices.changes(version)
+            self._vertices.of(batch)
             .where("gained + lost > 0")
             .selectExpr(
                 "vertex",
@@ -94,21 +96,20 @@ class VertexTriangleTable:
 
     def in_triangles(self) -> DataFrame:
         """``(vertex, degree, triangles)`` for the vertices that lie in a triangle."""
-        return self._in_triangles.read()
+        counts = latest(self._vertices.read(), ["vertex"])
+        return counts.where("triangles > 0").drop("gained", "lost")
 
     def _catch_up(self) -> None:
-        follows = self._follows.table
-        for version in range(self._in_triangles.version + 1, follows.version + 1):
+        for batch in range(self._vertices.last_batch + 1, self._follows.last_batch + 1):
             with temporary_tables():
-                self._vertices.merge(version, self._recounted(version), delete_where="degree = 0")
-            changed = self._vertices.changes(version)
-            self._in_triangles.merge(version, changed, delete_where="triangles = 0")
-
-    def _recounted(self, version: int) -> DataFrame:
-        changed = self._follows.table.changes(version)
-        earlier = self._follows.table.read(version, lambda rows: touching(rows, changed, _PAIR))
-        moves = materialize(vertex_changes(earlier, changed))
-        stored = self._vertices.fetch(moves, before=version).drop("gained", "lost")
+                self._vertices.append(batch, self._recounted(batch))
+
+    def _recounted(self, batch: int) -> DataFrame:
+        changed = self._follows.pairs.of(batch)
+        nearby = touching(self._follows.pairs.around(changed, before=batch), changed, _PAIR)
+        moves = materialize(vertex_changes(latest(nearby, _PAIR), changed))
+        known = self._vertices.read(before=batch).join(moves, "vertex", "left_semi")
+        stored = latest(known, ["vertex"]).drop("gained", "lost")
         return moves.join(stored, "vertex", "left").withColumns(
             {
                 "degree": F.expr("zeroifnull(degree) + degree_change"),

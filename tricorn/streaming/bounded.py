@@ -13,12 +13,16 @@ from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangle_count
 from tricorn.plans.scratch import materialize
 from tricorn.plans.summaries import stacked
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.batches import BatchTable
+from tricorn.sources.folders import locate
 from tricorn.streaming.job import StreamJob
 
 # An edge reaches level L with probability 2 ** (-L / 16). There are at most 849 levels.
 _LEVELS_PER_HALVING = 16
 
+# The sample folders that this process wrote, which are the only ones it may remove.
+_written: set[str] = set()
+
 
 class BoundedEstimate(StreamJob):
     """Keeps ``(edge_budget, estimate)`` for a stream of ``(src, dst)`` rows.
@@ -35,8 +39,8 @@ class BoundedEstimate(StreamJob):
         self._seed = seed
         # Each budget has one row without an edge, which holds its lowest level.
         samples = "edge_budget bigint, u bigint, v bigint, level bigint, lowest bigint"
-        self._samples = VersionedTable(spark, f"{folder}/samples", samples)
-        self._estimates = VersionedTable(
+        self._samples = BatchTable(spark, f"{folder}/samples", samples)
+        self._estimates = BatchTable(
             spark, f"{folder}/estimates", "edge_budget bigint, estimate bigint"
         )
 
@@ -44,36 +48,43 @@ class BoundedEstimate(StreamJob):
         level = F.floor(-_LEVELS_PER_HALVING * F.log2(1 - uniform(self._seed, "u", "v")))
         return ascending_edges(canonical_edges(stream)).withColumn("level", level)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        if version > self._samples.version:
-            self._samples.replace(version, self._resampled(batch))
-        self._samples.expire(version)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        if not self._samples.has(number):
+            _written.add(self._samples.folder(number))
+            self._samples.append(number, self._resampled(batch))
+        for folder in _written.intersection(self.leftovers()):
+            file_system, location = locate(self.spark, folder)
+            file_system.delete(location, True)
+            _written.remove(folder)
 
         found = triangle_count(Graph(self.samples(), ["edge_budget"]))
         scaled = F.sum("triangles") * F.pow(8.0, F.max("lowest") / _LEVELS_PER_HALVING)
         estimate = F.zeroifnull(F.floor(scaled)).alias("estimate")
         budgets = stacked(self._levels(), found).groupBy("edge_budget")
-        self._estimates.replace(version, budgets.agg(estimate))
+        self._estimates.append(number, budgets.agg(estimate))
 
     def result(self) -> DataFrame:
-        if self._estimates.version >= 0:
-            return self._estimates.read()
+        if (last := self._estimates.last_batch) >= 0:
+            return self._estimates.of(last)
         budgets = self.spark.range(1).select(_per_budget(self._first_levels))
         return budgets.selectExpr("edge_budget", "0L AS estimate")
 
     def samples(self) -> DataFrame:
         """``(edge_budget, u, v, level)``: the edges that each budget remembers."""
-        return self._samples.read().where("lowest IS NULL").drop("lowest")
+        return self._current().where("lowest IS NULL").drop("lowest")
 
     def leftovers(self) -> list[str]:
         """The superseded sample folders of earlier processes, one each. They are safe to delete.
 
         A sample is removed as soon as the next is stored, but only by the process that wrote it.
         """
-        return self._samples.expire(self._samples.version)
+        return [self._samples.folder(batch) for batch in self._samples.batches[:-1]]
+
+    def _current(self) -> DataFrame:
+        return self._samples.of(self._samples.last_batch)
 
     def _levels(self) -> DataFrame:
-        return self._samples.read().select("edge_budget", "lowest").dropna()
+        return self._current().select("edge_budget", "lowest").dropna()
 
     def _resampled(self, batch: DataFrame) -> DataFrame:
         levels = dict(self._levels().collect()) or dict(self._first_levels)

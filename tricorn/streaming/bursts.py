@@ -10,7 +10,7 @@ from tricorn.operators.changes import in_periods_of, timed_follows, touching
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangles
 from tricorn.plans.scratch import materialize
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.batches import BatchTable, latest
 from tricorn.streaming.job import StreamJob
 
 _LINKS = (
@@ -36,19 +36,19 @@ class BurstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 60):
         super().__init__(spark, folder)
         self._span = f"INTERVAL {minutes:d} MINUTES"
-        self._links = VersionedTable(spark, f"{folder}/links", _LINKS, partition="period")
-        self._alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, _TRIPLE)
+        self._links = BatchTable(spark, f"{folder}/links", _LINKS, ["period"])
+        self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = f"(event_at - TIMESTAMP_NTZ '0001-01-01') div {self._span} AS slot"
         return timed_follows(stream).selectExpr(slot, "u", "v", "event_at")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         times = [F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at")]
         period = F.expr(f"int(slot div {_SLOTS_PER_PERIOD}) AS period")
-        self._links.merge(version, batch.groupBy(period, "slot", "u", "v").agg(*times))
+        self._links.append(number, batch.groupBy(period, "slot", "u", "v").agg(*times))
 
-        arrived = self._links.changes(version)
+        arrived = self._links.of(number)
         around = arrived.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").select(period)
         stored = self._links.read().where(in_periods_of(around, "period"))
         nearby = touching(_by_closing_slot(stored), _by_closing_slot(arrived), scope=["slot"])
@@ -60,12 +60,13 @@ class BurstAlerts(StreamJob):
             .agg(F.min(self._closing_time()).alias("closed_at"))
             .where("closed_at IS NOT NULL")
         )
-        known = self._alerts.fetch(bursts, before=version).toDF(*_TRIPLE, "known_at")
+        raised = self._alerts.read(before=number).join(bursts, _TRIPLE, "left_semi")
+        known = latest(raised, _TRIPLE).toDF(*_TRIPLE, "known_at")
         news = bursts.join(known, _TRIPLE, "left").where("known_at IS NULL OR closed_at < known_at")
-        self._alerts.merge(version, news)
+        self._alerts.append(number, news)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return latest(self._alerts.read(), _TRIPLE)
 
     def _closing_time(self) -> Column:
         """The earliest follow in the slot at which every side has one within the span before it."""

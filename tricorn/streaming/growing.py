@@ -19,32 +19,34 @@ from tricorn.operators.triangles import triangles
 from tricorn.plans.ordering import running_total
 from tricorn.plans.scratch import materialize
 from tricorn.plans.summaries import stacked
+from tricorn.sources.batches import BatchTable, EdgeTable
 from tricorn.sources.folders import empty_files
 from tricorn.sources.lines import stream_lines
 from tricorn.sources.tables import SCHEMAS
-from tricorn.sources.versioned import VersionedTable
 from tricorn.streaming.job import StreamJob
 
 
 def add_edges(
-    table: VersionedTable, version: int, arrived: DataFrame, period: str | None = None
+    table: EdgeTable | BatchTable, number: int, arrived: DataFrame, period: str | None = None
 ) -> DataFrame:
     """Store the unseen ones among ``([period,] u, v, origin)`` rows with ``u < v``.
 
     Returns ``([period,] origin, edges, triangles)`` with what each origin added. An edge belongs to
-    the first origin that lists it, and a triangle to the last origin of its new edges. Each value
-    of the ``period`` column is a graph of its own, and only those that arrived are read.
+    the first origin that lists it, and a triangle to the last origin of its new edges. A table that
+    is partitioned by a ``period`` holds a graph for each. Only the periods that arrived are read,
+    or of an ``EdgeTable`` the buckets.
     """
     scope = [period] if period else []
     rows = arrived.select(*scope, "u", "v", "origin")
-    if version > 0:
-        stored = table.read(before=version)
+    if number > 0:
         if period:
-            stored = stored.where(in_periods_of(arrived, period))
+            stored = table.read(before=number).where(in_periods_of(arrived, period))
+        else:
+            stored = table.around(arrived, before=number)
         rows = stacked(rows, touching(stored, arrived, scope=scope))
     label = F.expr("if(count(origin) = count(*), min(origin), NULL) AS label")
     graph = Graph(rows.groupBy(*scope, "u", "v").agg(label), scope)
-    table.merge(version, graph.edges.where("label IS NOT NULL"))
+    table.append(number, graph.edges.where("label IS NOT NULL"))
     additions = stacked(
         graph.edges.selectExpr(*scope, "label AS origin", "1 AS edge"),
         triangles(graph).selectExpr(*scope, "greatest(ab, ac, bc) AS origin", "1 AS triangle"),
@@ -61,20 +63,18 @@ class RunningCount(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = VersionedTable(spark, f"{folder}/edges", "u bigint, v bigint")
-        self._counts = VersionedTable(
-            spark, f"{folder}/counts", "batch bigint, edges bigint, triangles bigint"
-        )
+        self._edges = EdgeTable(spark, f"{folder}/edges", "u bigint, v bigint")
+        self._counts = BatchTable(spark, f"{folder}/counts", "edges bigint, triangles bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ascending_edges(canonical_edges(stream, keep=[F.lit(True).alias("origin")]))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        parts = stacked(self._counts.changes(version - 1), add_edges(self._edges, version, batch))
-        self._counts.merge(version, self._totals(parts).withColumn("batch", F.lit(version)))
+    def apply(self, batch: DataFrame, number: int) -> None:
+        parts = stacked(self._counts.of(number - 1), add_edges(self._edges, number, batch))
+        self._counts.append(number, self._totals(parts))
 
     def result(self) -> DataFrame:
-        return self._totals(self._counts.changes(self._counts.version))
+        return self._totals(self._counts.of(self._counts.last_batch))
 
     def history(self) -> DataFrame:
         """``(batch, edges, triangles)``: the running counts after every batch."""
@@ -96,13 +96,11 @@ class CountByFile(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, *, quarantine: bool = False):
         super().__init__(spark, folder)
         self._quarantine = quarantine
-        self._edges = VersionedTable(spark, f"{folder}/edges", "u bigint, v bigint")
-        self._files = VersionedTable(
-            spark,
-            f"{folder}/files",
-            "batch bigint, file_name string, new_edges bigint, new_triangles bigint",
+        self._edges = EdgeTable(spark, f"{folder}/edges", "u bigint, v bigint")
+        self._files = BatchTable(
+            spark, f"{folder}/files", "file_name string, new_edges bigint, new_triangles bigint"
         )
-        self._empty = VersionedTable(spark, f"{folder}/empty", "batch bigint, file_name string")
+        self._empty = BatchTable(spark, f"{folder}/empty", "file_name string, seen_after bigint")
 
     def update(self, source: str) -> None:
         """Catch up on the folder ``source``. A file of zero bytes has no lines, but is noted."""
@@ -111,29 +109,30 @@ class CountByFile(StreamJob):
             listed = self.spark.createDataFrame(pa.table({"file_name": names}))
             unseen = listed.join(self._empty.read(), "file_name", "left_anti")
             if not unseen.isEmpty():
-                noted = unseen.withColumn("batch", F.lit(self._files.version))
-                self._empty.merge(self._empty.version + 1, noted)
+                noted = unseen.withColumn("seen_after", F.lit(self._files.last_batch))
+                self._empty.append(self._empty.last_batch + 1, noted)
 
     def rejects(self, stream: DataFrame) -> DataFrame | None:
         if not self._quarantine:
             return None
         return bad_lines(classify_edge_lines(stream)).select(*stream.columns)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         lines = batch.withColumn("origin", F.col("file_name"))
         listed = parse_edges(lines, strict=not self._quarantine)
         edges = materialize(ascending_edges(canonical_edges(listed, keep=["origin"])))
         files = (
-            stacked(lines.select("origin"), add_edges(self._edges, version, edges))
+            stacked(lines.select("origin"), add_edges(self._edges, number, edges))
             .groupBy(F.col("origin").alias("file_name"))
             .agg(total("edges").alias("new_edges"), total("triangles").alias("new_triangles"))
         )
-        self._files.merge(version, files.withColumn("batch", F.lit(version)))
+        self._files.append(number, files)
 
     def result(self) -> DataFrame:
         """One row for each file, also if its parts came in several batches."""
         sums = [total(name).alias(name) for name in ("new_edges", "new_triangles")]
-        parts = stacked(self._files.read(), self._empty.read())
+        empty = self._empty.read().selectExpr("file_name", "seen_after AS batch")
+        parts = stacked(self._files.read(), empty)
         files = parts.groupBy("file_name").agg(*sums, F.max("batch").alias("batch"))
         order = ["batch", "file_name"]
         return running_total(files, F.col("new_triangles"), order, "total_triangles").drop("batch")
@@ -149,11 +148,9 @@ class DailyFollowTriangles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24):
         super().__init__(spark, folder)
         self._is_late = f"received_at - event_at > INTERVAL {late_after_hours:d} HOURS"
-        self._edges = VersionedTable(
-            spark, f"{folder}/edges", "day date, u bigint, v bigint", partition="day"
-        )
-        self._late = VersionedTable(spark, f"{folder}/late", SCHEMAS["follow_events"], ["event_id"])
-        self._days = VersionedTable(
+        self._edges = BatchTable(spark, f"{folder}/edges", "day date, u bigint, v bigint", ["day"])
+        self._late = BatchTable(spark, f"{folder}/late", SCHEMAS["follow_events"])
+        self._days = BatchTable(
             spark, f"{folder}/days", "day date, edges bigint, triangles bigint, late_events bigint"
         )
 
@@ -162,21 +159,21 @@ class DailyFollowTriangles(StreamJob):
             "*", "date(event_at) AS day", f"{self._is_late} AS is_late", "true AS origin"
         )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         late = batch.where("is_late").distinct()
-        known = self._late.fetch(late, before=version)
-        self._late.merge(version, late.join(known, "event_id", "left_anti"))
+        known = self._late.read(before=number).join(late, "event_id", "left_semi")
+        self._late.append(number, late.join(known, "event_id", "left_anti"))
         parts = stacked(
-            self._days.read(before=version),
-            add_edges(self._edges, version, batch.where("NOT is_late"), "day"),
-            self._late.changes(version).selectExpr("date(event_at) AS day", "1 AS late_events"),
+            self._days.of(number - 1),
+            add_edges(self._edges, number, batch.where("NOT is_late"), "day"),
+            self._late.of(number).selectExpr("date(event_at) AS day", "1 AS late_events"),
         )
         sums = [total(name).alias(name) for name in ("edges", "triangles", "late_events")]
-        self._days.replace(version, parts.groupBy("day").agg(*sums))
+        self._days.append(number, parts.groupBy("day").agg(*sums))
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return self._days.of(self._days.last_batch)
 
     def late_events(self) -> DataFrame:
         """The follows that came too late, each once."""
-        return self._late.read()
+        return self._late.read().drop("batch")

@@ -14,7 +14,7 @@ class StreamJob(ABC):
     """A stream that keeps its checkpoints and result tables under one ``folder``.
 
     Starting a job again on the same folder continues where it stopped. Spark then repeats an
-    unfinished batch under the same number, which ``apply`` uses as the version of its tables.
+    unfinished batch under the same number, under which ``apply`` stores its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,7 +30,7 @@ class StreamJob(ABC):
         return None
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         """Fold one prepared batch into the stored tables. Doing so twice must change nothing."""
 
     @abstractmethod

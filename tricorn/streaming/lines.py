@@ -18,26 +18,27 @@ from tricorn.operators.parsing import (
     parse_edges,
     parse_keyed_values,
 )
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.batches import BatchTable, latest
 from tricorn.streaming.job import StreamJob
 
 
 class _UpsertJob(StreamJob):
-    """Keeps the output of a streaming aggregation in a keyed table."""
+    """Keeps the output of a streaming aggregation in a table, where a key's latest row counts."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str]):
         super().__init__(spark, folder)
-        self._table = VersionedTable(spark, f"{folder}/table", schema, keys)
+        self._table = BatchTable(spark, f"{folder}/table", schema)
+        self._keys = keys
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        if version > self._table.version:
-            self._table.merge(version, batch)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        if not self._table.has(number):
+            self._table.append(number, batch)
         else:
             # Spark commits its own state only when the batch is computed, stored already or not.
             batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return latest(self._table.read(), self._keys)
 
 
 class EdgeIngest(_UpsertJob):

@@ -19,8 +19,8 @@ class LiveVertexTriangles(StreamJob):
         self._table = VertexTriangleTable(spark, folder)
         self._table.load(follows)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        # The table ignores events it has seen, so a repeated batch needs no version check.
+    def apply(self, batch: DataFrame, number: int) -> None:
+        # The table ignores events it has seen, so a repeated batch needs no check.
         self._table.apply(batch)
 
     def result(self) -> DataFrame:
