@@ -124,6 +124,7 @@ CASES = {
     ),
     "Released under the GPLv2 or the MIT License.": ("GPL-2.0,MIT", "permissive"),
     "Released under the MIT and GPL licenses.": ("MIT,GPL-1.0", "copyleft"),
+    "Other software is covered by the GNU Lesser General Public License instead.": ("", "unknown"),
     MOZILLA_TEXT: ("MPL-1.1", "weak-copyleft"),
     LESSER_TEXT: ("LGPL-3.0", "weak-copyleft"),
     "Admission is subject to MIT approval.": ("", "none"),

@@ -81,7 +81,7 @@ _GFDL = "(?:free documentation license|gfdl) ?"
 
 # What may follow a short name for it to be a licence, unlike in "under MIT supervision".
 _AS_LICENCE = r"(?=$| (?:licenses?|style|x11|or|and|copyright|see|https?)\b)"
-_UNVERSIONED = r"(?! ?(?:license )?v? ?\d|.{0,60}version \d)"
+_UNVERSIONED = r"(?! ?(?:license )?v? ?\d| ?instead|.{0,60}version \d)"
 
 # The Creative Commons terms: identifier, category and name.
 _COMMONS = (
