@@ -190,7 +190,42 @@ def test_files_are_packed_into_partitions_once_each(tmp_path):
     for name, size in enumerate([900, 500, 400, 100, 100, 100]):
         (tmp_path / f"{name}.warc").write_bytes(b"\n" * size)
     planned = warc.WarcReader(str(tmp_path), StructType(), 1000, 1).partitions()
-    assert [[path[-6] for path in part.value] for part in planned] == [["0"], [*"123"], [*"45"]]
+    names = [[split.path[-6] for split in part.value] for part in planned]
+    assert names == [["0"], [*"123"], [*"45"]]
+
+
+def payloads_in_splits(path, split_bytes):
+    schema = StructType().add("payload", "binary")
+    reader = warc.WarcReader(str(path), schema, 1, 1, split_bytes=split_bytes)
+    batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+    return sorted(payload for batch in batches for payload in batch["payload"].to_pylist())
+
+
+@pytest.mark.parametrize("layout", ["plain", "members", "sized", "whole"])
+def test_the_splits_of_a_large_file_hold_each_record_once(spark, tmp_path, layout):
+    draw = random.Random(0)
+    blocks = [draw.randbytes(draw.choice([0, 9, 300])) + b"\x1f\x8b\x08WARC/" for _ in range(40)]
+    plain = [plain_record(b"resource", block) for block in blocks]
+    content = {
+        "plain": plain,
+        "members": map(gzip.compress, plain),
+        "sized": [compressed_record({}, block, 1) for block in blocks],
+        "whole": [gzip.compress(b"".join(plain))],
+    }
+    (path := tmp_path / "large").write_bytes(b"".join(content[layout]))
+    for split_bytes in (1, 77, 1000):
+        assert payloads_in_splits(path, split_bytes) == sorted(blocks)
+    found = read_warc(spark, str(path), ["payload"], split_bytes=500)
+    payloads, tasks = zip(*tuples(found.selectExpr("payload", "spark_partition_id()")))
+    assert sorted(payloads) == sorted(blocks) and (len(set(tasks)) > 1) == (layout != "whole")
+
+
+def test_a_split_inside_an_archived_archive_fails_instead_of_inventing_records(tmp_path):
+    inner = plain_record(b"resource", b"inner") * 20
+    (path := tmp_path / "nested.warc").write_bytes(plain_record(b"resource", inner))
+    assert payloads_in_splits(path, 0) == [inner]
+    with pytest.raises(ValueError, match="cannot be split"):
+        payloads_in_splits(path, 500)
 
 
 def test_only_the_accepted_attempt_of_a_task_becomes_visible(spark, tmp_path):

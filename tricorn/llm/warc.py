@@ -12,7 +12,6 @@ Paths are those that PyArrow opens: a shared ``file://`` folder, ``hdfs://``, ``
 
 from __future__ import annotations
 
-import io
 import json
 import os
 import uuid
@@ -32,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from tricorn.llm.header_filters import column_of, filter_of, holds
 from tricorn.llm.warc_records import Headers, compressed_record, payload_of, records
+from tricorn.llm.warc_splits import Split, opened
 
 PLANNER_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 
@@ -75,6 +75,7 @@ def read_warc(
     filters: Sequence[Sequence] = (),
     where: Column | str | None = None,
     max_payload_bytes: int = _LARGEST_PAYLOAD,
+    split_bytes: int = 0,
 ) -> DataFrame:
     """The ``columns`` of the wanted records in an archive, or in all archives below a folder.
 
@@ -86,6 +87,9 @@ def read_warc(
     ``payload_coding`` names the HTTP codings that could not be undone, as for a body that would
     inflate beyond ``max_payload_bytes``. Without that column, such a body fails the job.
 
+    With ``split_bytes``, larger files are read by several tasks. That fails, rather than give wrong
+    rows, if a split begins inside a payload that is an archive itself.
+
     Files may be plain or gzipped; names that start with ``_`` or ``.`` are skipped. A header that a
     record lacks is null. Empty files and folders give no rows, and a damaged file fails the job
     with its name.
@@ -99,6 +103,7 @@ def read_warc(
             filters=json.dumps(list(filters)),
             pushFilters=planned,
             maxPayloadBytes=max_payload_bytes,
+            splitBytes=split_bytes,
             minPartitions=spark.sparkContext.defaultParallelism,
         )
     wanted = loaded if where is None else loaded.where(where)
@@ -137,9 +142,9 @@ class WarcDataSource(datasource.DataSource):
     """The source behind ``format("warc")``.
 
     Reading takes the options ``filters`` (those of ``read_warc``, as JSON), ``maxPayloadBytes``,
-    ``partitionBytes`` and ``minPartitions``. With ``pushFilters`` it also accepts predicates from
-    Spark's planner. Spark 4.1 shares these among all scans of a load, so that option is only for a
-    load whose scans all have the same condition, which ``read_warc`` ensures.
+    ``splitBytes``, ``partitionBytes`` and ``minPartitions``. With ``pushFilters`` it also accepts
+    predicates from Spark's planner. Spark 4.1 shares these among all scans of a load, so that is
+    only for a load whose scans all have the same condition, which ``read_warc`` ensures.
 
     Writing takes ``fileBytes``, the size at which a task starts a new file, and the gzip ``level``.
     """
@@ -163,6 +168,7 @@ class WarcDataSource(datasource.DataSource):
             int(self.options.get("partitionBytes", 128 << 20)),
             int(self.options.get("minPartitions", 1)),
             int(self.options.get("maxPayloadBytes", _LARGEST_PAYLOAD)),
+            int(self.options.get("splitBytes", 0)),
             filters,
         )
 
@@ -179,32 +185,38 @@ class WarcDataSource(datasource.DataSource):
 
 @dataclass
 class WarcReader(datasource.DataSourceReader):
-    """Reads whole files, because a record's start cannot be told from inside a payload."""
+    """Plans partitions of files, or of their splits, and reads the wanted records."""
 
     uri: str
     schema: StructType
     partition_bytes: int
     min_partitions: int
     max_payload_bytes: int = _LARGEST_PAYLOAD
+    split_bytes: int = 0
     filters: tuple[datasource.Filter, ...] = ()
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Files packed into partitions of similar size, the largest first."""
-        files = sorted(self._files(), key=lambda file: (-file.size, file.path))
-        size = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        """Splits packed into partitions of similar size, the largest first."""
+        splits = [
+            Split(file.path, start, min(start + step, file.size))
+            for file in self._files()
+            if (step := self.split_bytes or file.size)
+            for start in range(0, file.size, step)
+        ]
+        size = min(self.partition_bytes, sum(split.size for split in splits) / self.min_partitions)
         groups, filled = [[]], 0
-        for file in files:
-            if filled and filled + file.size > size:
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if filled and filled + split.size > size:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
-        return [datasource.InputPartition(paths) for paths in groups]
+            groups[-1].append(split)
+            filled += split.size
+        return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for path in partition.value:
-            for row in self._rows(path):
+        for split in partition.value:
+            for row in self._rows(split):
                 rows.append(row)
                 size += 1024 + len(row.get("payload", b""))
                 if size >= _BATCH_BYTES:
@@ -225,19 +237,20 @@ class WarcReader(datasource.DataSourceReader):
             if file.is_file and not any(part[:1] in "._" for part in file.path.split("/")[depth:])
         ]
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, split: Split) -> Iterator[dict]:
         system, _ = fs.FileSystem.from_uri(self.uri)
-        columns = {*self.schema.names, *map(column_of, self.filters)}
-        with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
+        path, columns = split.path, {*self.schema.names, *map(column_of, self.filters)}
+        with system.open_input_file(path) as file:
             try:
-                for headers, block in records(file):
+                for headers, block in records(opened(file, split)):
                     row = _header_row(headers, path, columns)
                     if all(holds(condition, row) for condition in self.filters):
                         if columns & _PAYLOAD_COLUMNS:
                             row |= self._payload_row(headers, block(), path)
                         yield row
             except (ValueError, EOFError, BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{path} is damaged: {error}") from error
+                fault = "is damaged" + " or cannot be split" * (split.size < file.size())
+                raise ValueError(f"{path} {fault}: {error}") from error
 
     def _payload_row(self, headers: Headers, block: bytes, path: str) -> dict:
         payload = payload_of(headers, block, self.max_payload_bytes)
