@@ -294,10 +294,14 @@ def _judge_shard(rows: pa.Table, width: int, last: bool) -> pa.Table:
 
 
 def _parts_of(data: np.ndarray, starts: np.ndarray, parts: np.ndarray, width: int) -> np.ndarray:
-    """To which of its anchor's ``parts`` each window belongs."""
-    if parts.max(initial=1) == 1:
-        return np.zeros(len(starts), dtype=np.int64)
-    return (window_hashes(data, width)[starts] >> 16) % parts
+    """To which of its anchor's ``parts`` each window belongs. The ``starts`` are in order."""
+    dealt, divided = np.zeros(len(starts), dtype=np.int64), parts > 1
+    if divided.any():
+        starts = starts[divided]
+        hashes = window_hashes(data[~uncovered(starts, starts + width, len(data))], width)
+        packed_starts = bounds_of(np.minimum(np.diff(starts), width))
+        dealt[divided] = (hashes[packed_starts] >> 16) % parts[divided]
+    return dealt
 
 
 def _stretches(
