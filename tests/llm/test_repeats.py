@@ -44,12 +44,13 @@ def plain_cuts(rows, width):
 
 def assert_matches_plain(session, rows, width):
     docs = support.with_clashing_columns(frame(session, rows), "repeats", "kept")
-    found, expected = records(find_repeats(docs, width)), plain_cuts(rows, width)
-    assert any_order((row["doc_id"], row["text"]) for row in found) == any_order(rows)
-    assert support.keeps_clashing_columns(found)
-    for row in found:
-        spans = [(span["start"], span["end"]) for span in row["repeats"]]
-        assert (spans, row["kept"]) == expected[row["doc_id"], row["text"]], row["doc_id"]
+    found = find_repeats(docs, width).selectExpr("doc_id", "repeats.start", "repeats.end", "kept")
+    cuts = plain_cuts(rows, width)
+    assert tuples(found) == any_order(
+        (row[0], [start for start, _ in spans], [end for _, end in spans], kept)
+        for row in rows
+        for spans, kept in [cuts[row]]
+    )
 
 
 @pytest.fixture
@@ -67,7 +68,9 @@ def test_the_query_matches_a_plain_set_of_windows(spark, data_root):
         for (doc_id, text), (spans, kept) in plain_cuts(rows, 100).items()
         for sha in [hashlib.sha256(kept)]
     ]
-    assert tuples(queries.repeated_passages(spark, str(folder))) == any_order(expected)
+    result = queries.repeated_passages(spark, str(folder))
+    assert tuples(result) == any_order(expected)
+    assert support.plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
     assert 0 < sum(row[2] > 0 for row in expected) < len(expected) / 2
 
 

@@ -120,12 +120,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 100 bytes that occur earlier, and a digest of the rest."""
-    found = find_repeats(read_table(spark, data_dir, "documents"), min_bytes=100)
-    size = F.octet_length(whole_text()).cast("bigint")
-    return found.select(
+    return find_repeats(read_table(spark, data_dir, "documents"), min_bytes=100).select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.length("kept")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -9,6 +9,7 @@ for every byte, so it is built in shards, among which no such match is possible:
 2. The anchors are counted. A piece whose anchor occurs only once matches nothing and stays behind.
 3. Each block finds the factors among its own pieces, which leaves one copy of a common passage.
 4. The other pieces meet in their anchor's shard, whose suffix array gives their factors.
+5. The factors go back to their blocks and are cut out there, so the texts are shuffled only once.
 
 The windows of a frequent anchor are dealt to several shards by their own hash, and meet in levels,
 a bounded number of blocks at a time. So no task grows with the number of copies of anything.
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,10 @@ from tricorn.llm.batches import (
     uncovered,
     unpacked,
 )
-from tricorn.llm.columns import document_key, spare_name, whole_text, with_fields, with_new_text
+from tricorn.llm.columns import document_key, spare_name, whole_text
 from tricorn.llm.suffix_array import longest_previous_factors, substrings
-from tricorn.plans.scratch import materialize, store, temporary_tables
+from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import HotKeys, lookup
-from tricorn.plans.summaries import stacked
 from tricorn.session import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Setting
 
 # About how many bytes make a block, and how many suffixes a shard sorts if all text is repeated.
@@ -52,7 +51,14 @@ SHARD_SUFFIXES = Setting("spark.tricorn.llm.shardSuffixes", 1 << 20)
 
 _SHARDS_PER_TASK = 32
 _MOST_PARTS = (1 << 31) - 1
-_RANGES = "array<struct<start: bigint, end: bigint>>"
+
+# What a row weighs besides its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 32
+
+_CUTS = (
+    "doc_id bigint, digest bigint, copies int, n_bytes bigint, "
+    "repeats array<struct<start: bigint, end: bigint>>, kept binary"
+)
 
 # A stretch of a document. With a ``piece`` it is yet to be judged, and without one it is repeated.
 _STRETCH = pa.schema(
@@ -65,46 +71,33 @@ _STRETCH = pa.schema(
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """Add ``repeats``, the maximal ``(start, end)`` ranges of repeated bytes, and those ``kept``.
+    """``(doc_id, n_bytes, repeats, kept)`` for each row.
 
-    Texts are UTF-8, and a match never crosses documents. *Earlier* means in a document of smaller
-    id, or further left in the same one. Overlaps count, and all is judged on the input.
+    ``repeats`` are the maximal ``(start, end)`` ranges of repeated bytes, and ``kept`` is the other
+    bytes. Texts are UTF-8, and a match never crosses documents. *Earlier* means in a document of
+    smaller id, or further left in the same one. Overlaps count, and all is judged on the input.
 
-    Null and empty texts keep no bytes, and long ones are searched in full. Null ids come last, and
+    Null and empty texts have no bytes, and long ones are searched in full. Null ids come last, and
     different texts of one id are ordered by their hash. Rows equal in id and text are one document,
-    and get the same result. Input columns named ``repeats`` or ``kept`` are replaced, and all
-    others pass through. An empty table gives no rows.
+    and get the same result. Further columns are ignored, whatever their names. An empty table gives
+    no rows.
     """
-    return _with_cuts(docs, min_bytes, whole_characters=False)
+    each_row = _cuts(docs, min_bytes).selectExpr("*", "explode(sequence(1, copies))")
+    return each_row.select("doc_id", "n_bytes", "repeats", "kept")
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """Cut the ranges of ``find_repeats`` out of ``text``, and change nothing else.
+    """Cut the ranges of ``find_repeats`` out of ``text``, and change no other column.
 
     A character of which only some bytes are repeated stays. So does every row, and a null text.
     """
-    text = F.when(F.isnotnull("text"), F.col("kept").cast("string"))
-    cut = partial(_with_cuts, min_bytes=min_bytes, whole_characters=True)
-    return with_new_text(docs, cut, text)
-
-
-def _with_cuts(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
-    if min_bytes < 1:
-        raise ValueError(f"min_bytes must be at least 1, not {min_bytes}")
     key, found = spare_name(docs, "_key"), spare_name(docs, "_found")
-    with temporary_tables() as keep:
-        owner = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest").alias(key)
-        listed = F.collect_list(F.struct("start", "end")).alias(found)
-        factors = _factors(docs, min_bytes).groupBy(owner).agg(listed)
-        repeats = keep(store(factors.withColumn(found, F.arrow_udf(_joined, _RANGES)(found)))).rows
-    cuts = per_text(
-        lambda texts, stretches: _cut(texts, stretches, whole_characters),
-        f"repeats {_RANGES}, kept binary",
-        whole_text(),
-        found,
-    )
-    keyed = docs.withColumn(key, document_key())
-    return with_fields(lookup(keyed, repeats, [key]), cuts).drop(key, found)
+    owner = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+    cuts = _cuts(docs, min_bytes).where("size(repeats) > 0").dropDuplicates(["doc_id", "digest"])
+    repeats = materialize(cuts.select(owner, "repeats").toDF(key, found))
+    kept = per_text(_cut_characters, "kept binary", whole_text(), found)["kept"].cast("string")
+    marked = lookup(docs.withColumn(key, document_key()), repeats, [key]).withColumn(found, kept)
+    return marked.withColumn("text", F.when(F.isnotnull("text"), F.col(found))).drop(key, found)
 
 
 @dataclass(frozen=True)
@@ -128,32 +121,32 @@ class _Layout:
         return F.pmod(F.xxhash64(*keys), self.blocks)
 
 
-def _factors(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, digest, start, end)``: overlapping stretches that cover the repeated bytes."""
-    text, schema = whole_text(), from_arrow_schema(_STRETCH)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text.cast("binary"))
-    texts = texts.toDF("doc_id", "digest", "text").where(F.length("text") >= width)
+def _cuts(docs: DataFrame, width: int) -> DataFrame:
+    """The result of ``find_repeats``, with each text's ``digest`` and its number of ``copies``."""
+    if width < 1:
+        raise ValueError(f"min_bytes must be at least 1, not {width}")
+    text = whole_text()
+    columns = F.col("doc_id").cast("bigint"), F.xxhash64(text), F.lit(1), text.cast("binary")
+    texts = docs.select(*columns).toDF("doc_id", "digest", "copies", "text")
     shard_suffixes = SHARD_SUFFIXES.get(docs.sparkSession)
-    size = texts.agg(total(F.length("text"))).first()[0]
+    size = texts.agg(total(F.length("text") + _ROW_BYTES)).first()[0]
     layout = _Layout(width, shard_suffixes, size // shard_suffixes + 1)
 
     placed = texts.withColumn("block", layout.place("doc_id", "digest"))
-    thinned = placed.mapInArrow(lambda batches: map(_in_order, batches), placed.schema)
+    thinned = placed.mapInArrow(lambda batches: map(_counted_once, batches), placed.schema)
     blocks = layout.grouped(thinned, "block")
     sightings = blocks.applyInArrow(
         lambda block: _count_anchors(block, width), "block bigint, anchor bigint, count bigint"
     )
     wanted = layout.grouped(_recurring(sightings, _hot_anchors(texts, width), layout), "block")
-    pending = blocks.cogroup(wanted).applyInArrow(
-        lambda block, anchors: _judge_block(block, anchors, layout), schema
+    stretches = blocks.cogroup(wanted).applyInArrow(
+        lambda block, anchors: _judge_block(block, anchors, layout), from_arrow_schema(_STRETCH)
     )
-
-    levels, together = [], 1
-    while not levels or together < layout.blocks:
-        together *= layout.crowd
-        levels.append(materialize(_judge_level(pending, layout, together)))
-        pending = levels[-1].where("piece IS NOT NULL")
-    return stacked(*levels).where("piece IS NULL").select("doc_id", "digest", "start", "end")
+    stretches = _judge_level(stretches, layout, together := layout.crowd)
+    while together < layout.blocks:
+        stretches = _judge_level(stretches, layout, together := together * layout.crowd)
+    factors = stretches.select("block", "doc_id", "digest", "start", "end")
+    return blocks.cogroup(layout.grouped(factors, "block")).applyInArrow(_cut_block, _CUTS)
 
 
 def _judge_level(stretches: DataFrame, layout: _Layout, together: int) -> DataFrame:
@@ -191,7 +184,13 @@ def _recurring(sightings: DataFrame, hot: HotKeys, layout: _Layout) -> DataFrame
     )
 
 
-def _in_order(texts: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+def _counted_once(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Repeated rows as one, so that very many of them do not fill their block."""
+    _, first, copies = np.unique(_document_ranks(texts), return_index=True, return_counts=True)
+    return texts.take(first).set_column(2, "copies", pa.array(copies, pa.int32()))
+
+
+def _in_order(texts: pa.Table) -> pa.Table:
     """Documents from the earliest to the latest, once each."""
     return texts.take(np.unique(_document_ranks(texts), return_index=True)[1])
 
@@ -313,35 +312,36 @@ def _stretches(
     return pa.table(filled, _STRETCH.names).cast(_STRETCH)
 
 
-def _joined(stretches: pa.Array) -> pa.Array:
-    """Each document's overlapping stretches as maximal ranges, in order."""
-    bounds = np.arange(len(stretches) + 1) << 32
-    first, last = _flattened(stretches, bounds)
+def _cut_block(block: pa.Table, factors: pa.Table) -> pa.Table:
+    names = ["doc_id", "digest"]
+    both = pa.concat_tables([block.select(names), factors.select(names)], promote_options="default")
+    row_texts, factor_texts = np.split(_document_ranks(both), [len(block)])
+    joined, bounds = unpacked(_in_order(block)["text"].combine_chunks())
+    first, last = (bounds[factor_texts] + np.asarray(factors[name]) for name in ("start", "end"))
     order = np.argsort(first)
-    return _listed(*merged_ranges(first[order], last[order], bounds), bounds)
+    first, last = merged_ranges(first[order], last[order], bounds)
+
+    listed = np.searchsorted(first, bounds)
+    base = np.repeat(bounds[:-1], np.diff(listed))
+    ranges = pa.StructArray.from_arrays([first - base, last - base], ["start", "end"])
+    cuts = {"n_bytes": np.diff(bounds), "repeats": pa.ListArray.from_arrays(listed, ranges)}
+    cuts["kept"] = _without(np.frombuffer(joined, np.uint8), bounds, first, last)
+    own = {name: block[name] for name in (*names, "copies")}
+    return pa.table(own | {name: values.take(row_texts) for name, values in cuts.items()})
 
 
-def _cut(texts: pa.Array, repeats: pa.Array, whole_characters: bool) -> pa.RecordBatch:
+def _cut_characters(texts: pa.Array, repeats: pa.Array) -> pa.RecordBatch:
     joined, bounds = unpacked(texts)
     data = np.frombuffer(joined + b"\0", np.uint8)
-    first, last = _flattened(repeats, bounds)
-    if whole_characters:
-        for _ in range(3):
-            first, last = first + (data[first] >> 6 == 2), last - (data[last] >> 6 == 2)
-        first, last = first[first < last], last[first < last]
-    removed_before = bounds_of(last - first)[np.searchsorted(first, bounds)]
-    kept = packed(data[uncovered(first, last, len(data))], bounds - removed_before)
-    return pa.record_batch({"repeats": _listed(first, last, bounds), "kept": kept})
-
+    base = np.repeat(bounds[:-1], pc.list_value_length(repeats).fill_null(0))
+    first, last = (base + np.asarray(repeats.flatten().field(name)) for name in ("start", "end"))
+    for _ in range(3):
+        first, last = first + (data[first] >> 6 == 2), last - (data[last] >> 6 == 2)
+    kept = _without(data, bounds, first[first < last], last[first < last])
+    return pa.record_batch({"kept": kept})
 
-def _flattened(lists: pa.Array, bounds: np.ndarray) -> list[np.ndarray]:
-    """The starts and ends in each text's list, as places among the texts between ``bounds``."""
-    base = np.repeat(bounds[:-1], pc.list_value_length(lists).fill_null(0))
-    return [base + np.asarray(lists.flatten().field(name)) for name in ("start", "end")]
 
-
-def _listed(first: np.ndarray, last: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    listed = np.searchsorted(first, bounds)
-    base = np.repeat(bounds[:-1], np.diff(listed))
-    ranges = pa.StructArray.from_arrays([first - base, last - base], ["start", "end"])
-    return pa.ListArray.from_arrays(listed, ranges)
+def _without(data: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The texts between ``bounds`` without some separate ranges, which are in order."""
+    removed_before = bounds_of(last - first)[np.searchsorted(first, bounds)]
+    return packed(data[uncovered(first, last, len(data))], bounds - removed_before)
