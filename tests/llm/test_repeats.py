@@ -95,13 +95,13 @@ def test_common_passages_and_templates_meet_across_levels(small_shards, width):
 
 
 def test_no_shard_grows_with_the_copies_of_a_passage(small_shards, monkeypatch):
-    judge = repeats._judge_shard
+    judge = repeats.judge_shard
 
     def bounded(rows, width, last):
         assert len(rows) - rows["piece"].null_count < 400
         return judge(rows, width, last)
 
-    monkeypatch.setattr(repeats, "_judge_shard", bounded)
+    monkeypatch.setattr(repeats, "judge_shard", bounded)
     rows = [(n, f"{n:04} one line in all of the documents") for n in range(2000)]
     assert_matches_plain(small_shards, rows, 30)
 
