@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tricorn.operators.edges import directed_edges
 from tricorn.operators.overlaps import shared_items
 from tricorn.plans.ordering import numbered
-from tricorn.plans.scratch import materialize
+from tricorn.plans.scratch import materialize, store
 from tricorn.plans.skew import HotKeys, expand, lookup
 from tricorn.session import HOT_KEY_ROWS
 
@@ -33,10 +33,15 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     hot = HotKeys(following)
     prolific = materialize(following.where(F.col("following") > prolific_above))
     first, second = follows.toDF("account_id", "via"), follows.toDF("via", "candidate_id")
-    steps = materialize(lookup(first, prolific.toDF("via", "following"), ["via"]))
-    onward = lookup(second, prolific.toDF("via", "following"), ["via"], hot).dropna()
+    marked = lookup(first, prolific.toDF("via", "following"), ["via"])
+    steps = store(marked, prolific=F.count("following"))
+    own = expand(steps.rows.where("following IS NULL"), second, ["via"], hot)
+    paths = own.selectExpr("account_id", "candidate_id", "1 AS paths")
+    if not steps.metrics["prolific"]:
+        return _best(_candidates(first, paths), limit)
 
-    circles, circle_vias = _by_prolific_set(steps.dropna(), "account_id", "circle")
+    onward = lookup(second, prolific.toDF("via", "following"), ["via"], hot).dropna()
+    circles, circle_vias = _by_prolific_set(steps.rows.dropna(), "account_id", "circle")
     audiences, audience_vias = _by_prolific_set(onward, "candidate_id", "audience")
     # Only an account itself and its followees can be ruled out. A candidate further down than those
     # plus the limit is beaten unless it has a path of its own, and then it is listed anyway.
@@ -45,8 +50,6 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     best = _best_audiences(needs, circle_vias, audience_vias)
     leaders = _heads(needs, _circle_rankings(best, audiences), "circle")
 
-    own = expand(steps.where("following IS NULL"), second, ["via"], hot)
-    paths = own.selectExpr("account_id", "candidate_id", "1 AS paths")
     paths = paths.union(leaders.selectExpr("account_id", "candidate_id", "0 AS paths"))
     candidates = materialize(lookup(_candidates(first, paths), circles, ["account_id"], hot))
     in_circles = materialize(lookup(candidates.dropna(), audiences, ["candidate_id"]))
