@@ -14,3 +14,13 @@ def test_a_query_is_stored_but_never_over_an_existing_folder(spark, data_root, t
     assert spark.read.parquet(f"{tmp_path}/out").count() == documents.count()
     with pytest.raises(FileExistsError):
         main(arguments)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "rows_each"),
+    [("periodic_runs", "documents", 1), ("whitened_embeddings", "embeddings", 16)],
+)
+def test_a_report_covers_its_whole_table(spark, data_root, tmp_path, query, table, rows_each):
+    main([query, str(data_root / "sf0.001"), f"{tmp_path}/out"])
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == rows_each * rows

@@ -14,7 +14,9 @@ QUERIES = (
     queries.quality_scores,
     queries.simhash_near_duplicates,
     queries.embedding_near_duplicates,
+    queries.whitened_embeddings,
     queries.repeated_passages,
+    queries.periodic_runs,
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.licence_scan,

@@ -16,11 +16,13 @@ from tricorn.llm.language_model import score_texts
 from tricorn.llm.licences import scan_licences
 from tricorn.llm.mixing import Mixture, mix_sources
 from tricorn.llm.page_archives import archive_pages, page_inventory
+from tricorn.llm.periodic_runs import periodic_run_report
 from tricorn.llm.personal_data import IDENTIFIERS, find_personal_data
 from tricorn.llm.quality import QualityModel, fit_quality_model
 from tricorn.llm.repeats import find_repeats
 from tricorn.llm.simhash import simhash_classes
 from tricorn.llm.tables import read_table
+from tricorn.llm.whitening import whitening_report
 from tricorn.plans.scratch import materialize, scratch_path
 
 
@@ -129,6 +131,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of twelve or more words, and digests of them and of what is left."""
+    return periodic_run_report(read_table(spark, data_dir, "documents"), min_words=12)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding along its first sixteen whitened components."""
+    return whitening_report(read_table(spark, data_dir, "embeddings"), components=16)
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The classifier for ``labels.quality``, fitted without the held-out third of the labels."""
     training = labels.where(~_in_fold(1, of=3)).select("doc_id", F.col("quality").alias("label"))
