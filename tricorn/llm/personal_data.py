@@ -42,7 +42,7 @@ from tricorn.llm.columns import (
     with_new_text,
 )
 from tricorn.plans.scratch import materialize, store, temporary_tables
-from tricorn.plans.skew import HotKeys, expand, lookup
+from tricorn.plans.skew import HotKeys, expand, lookup, shuffle_method
 from tricorn.plans.summaries import stacked
 
 # The identifiers, in the order in which they are reported. Possessive repeats and the look-behinds
@@ -115,11 +115,15 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     found = let(_blanked(text, F.col(known)), lambda rest: matches(rest, _TERM))
     disclosing = F.filter(F.transform(found, judged), lambda term: term["replacement"].isNotNull())
     added = F.when(F.col(terms).isNotNull(), disclosing).otherwise(F.array())
+    mentioned = mentions(text, disclosure.protected)
+    # Only the few texts that may have such terms are shuffled to meet them.
+    suspect, others = _sorted_out(docs.withColumn(key, document_key()), replacements, key)
     return (
-        docs.withColumns({known: mentions(text, disclosure.protected)})
-        .join(replacements, document_key() == F.col(key), "left")
+        suspect.join(replacements.hint(shuffle_method(replacements)), key, "left")
+        .withColumn(known, mentioned)
         .withColumn("spans", F.concat(F.transform(known, masked), added))
         .drop(key, terms, known)
+        .union(others.withColumn("spans", F.transform(mentioned, masked)).drop(key))
     )
 
 
@@ -371,11 +375,16 @@ def _generalised(term: Column) -> Column:
 
 
 def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``term`` is ``wanted`` and a few more, by a broadcast bitmap of fixed size."""
-    slot = F.pmod(F.xxhash64("term"), _SCREEN_BITS)
-    word, bit = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
-    bitmap = wanted.groupBy(word).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    return _sorted_out(rows, wanted, "term")[0]
+
+
+def _sorted_out(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be ``wanted``, and the rest, by a bitmap of fixed size."""
+    slot, bits = F.pmod(F.xxhash64(column), _SCREEN_BITS), spare_name(rows, "_bits")
+    word, bit, number = F.shiftright(slot, 6), (slot % 64).cast("int"), spare_name(rows, "_word")
+    bitmap = wanted.groupBy(word.alias(number)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias(bits)
     )
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
-    return marked.where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+    marked = rows.join(F.broadcast(bitmap), word == F.col(number), "left")
+    is_set = F.getbit(bits, bit).eqNullSafe(1)
+    return marked.where(is_set).drop(number, bits), marked.where(~is_set).drop(number, bits)
