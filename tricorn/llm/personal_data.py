@@ -200,8 +200,7 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     )
     placed = materialize(_placed_mentions(mentioning, docs.count(), disclosure))
     sightings = materialize(placed.select("row", "copies", *_ENTITY).distinct())
-    near = materialize(_near_terms(placed, disclosure.reach))
-    held = _held_terms(mentioning, sightings)
+    near, held = _near_terms(placed, disclosure.reach), _held_terms(mentioning, sightings)
     rare = materialize(_rare_terms(docs, held, near))
 
     chance = F.expr("(1 - closeness) * pow(prior, shared_texts - 1)")
@@ -251,17 +250,13 @@ def _placed_mentions(mentioning: DataFrame, corpus: int, disclosure: Disclosure)
 
 
 def _near_terms(placed: DataFrame, reach: int) -> DataFrame:
-    """Each entity's terms within reach, with their ``closeness`` over all of its texts."""
-    word = F.lower("value")
-    gap = F.expr("greatest(opens - end, start - closes, 0)")
+    """Each term within reach of each mention, with its ``closeness`` to that mention."""
+    word, gap = F.lower("value"), F.expr("greatest(opens - end, start - closes, 0)")
     return (
         placed.select("*", F.inline(matches(F.col("context"), _TERM)))
         .where(f"start >= opens - {reach:d} AND end <= closes + {reach:d}")
         .withColumn("term", F.explode(F.array(word, _generalised(word))))
-        .groupBy(*_ENTITY, "term", "row")
-        .agg((1 - F.pow(F.min(gap) / reach, 2)).alias("closeness"))
-        .groupBy(*_ENTITY, "term")
-        .agg((F.sum("closeness") / F.col("texts")).alias("closeness"))
+        .select(*_ENTITY, "row", "term", (1 - F.pow(gap / reach, 2)).alias("closeness"))
     )
 
 
@@ -279,8 +274,8 @@ def _held_terms(mentioning: DataFrame, sightings: DataFrame) -> DataFrame:
 def _rare_terms(docs: DataFrame, held: DataFrame, near: DataFrame) -> DataFrame:
     """``(term, n_t, crowded)`` for the terms that may disclose, with their text of most entities.
 
-    A term of a single text has to be near a mention. And ``n_ct`` is at most the term's count in
-    the texts of all entities together, which rules out the common ones.
+    A term of a single text has to be near a mention. And ``n_ct`` exceeds neither ``n_c`` nor the
+    term's count in the texts of all entities together, which rules out the common ones.
     """
     limits = materialize(
         stacked(held, near.select("term", "closeness"))
@@ -289,8 +284,9 @@ def _rare_terms(docs: DataFrame, held: DataFrame, near: DataFrame) -> DataFrame:
             F.expr("sum(copies) * max(rarity) AS limit"),
             F.expr("max_by(row, entities) AS crowded"),
             F.expr("count(row) > 1 OR count(closeness) > 0 AS evident"),
+            F.expr("sum(copies) > max(ceiling) AS common"),
         )
-        .where("evident")
+        .where("evident AND NOT common")
     )
     everywhere = _screened(docs.select(F.explode(_terms(whole_text())).alias("term")), limits)
     counts = everywhere.groupBy("term").agg(F.count("*").alias("n_t"))
@@ -311,13 +307,14 @@ def _meetings(held: DataFrame, near: DataFrame, rare: DataFrame, sightings: Data
 
     candidates = counted(held).where("n_t <= ceiling AND row <> crowded")
     together = expand(materialize(candidates.select("row", *rare.columns)), sightings, ["row"])
+    closest = (F.max("closeness") / F.col("texts")).alias("closeness")
     pairs = materialize(
-        stacked(together, counted(near))
+        stacked(together, counted(near).groupBy(*_ENTITY, *rare.columns, "row").agg(closest))
         .where("n_t <= n_c * rarity")
         .groupBy(*_ENTITY, *rare.columns)
         .agg(
             total("copies").alias("n_ct"),
-            F.count("row").alias("shared_texts"),
+            F.count("copies").alias("shared_texts"),
             total("closeness").alias("closeness"),
         )
     )
