@@ -16,6 +16,9 @@ from tricorn.llm.vectors import nearest_centres, spherical_means
 _BATCH = 256
 _MEDOIDS = 8
 
+# An empty place in a beam: further than any node, and never expanded.
+_NO_ENTRY = np.iinfo(np.int64).max
+
 
 def padded_lists(sources: np.ndarray, targets: np.ndarray, rows: int, none: int) -> np.ndarray:
     """Edges as a matrix with each source's targets in its row."""
@@ -53,31 +56,39 @@ class PrunedGraph:
         return graph
 
     def greedy_search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that a beam search expands for each query, padded, and their similarities."""
+        """The nodes that a beam search expands for each query, padded, and their similarities.
+
+        An entry of a beam is one integer, so that a plain sort orders it: the bits of a positive
+        distance, then the node, then a bit that is set once the node has been expanded.
+        """
         seen = np.zeros((len(queries), self.none + 1), dtype=bool)
         seen[:, self.none] = True
-        rows = np.arange(len(queries))
-        nodes, scores = np.zeros((len(rows), 0), np.int64), np.zeros((len(rows), 0), np.float32)
-        pending, offered = scores, np.tile(self.medoids, (len(rows), 1))
-        path, similarities = [], []
+        rows, best = np.arange(len(queries)), np.full((len(queries), beam), _NO_ENTRY)
+        offered, steps = np.tile(self.medoids, (len(rows), 1)), []
         while rows.size:
-            fresh = self._similarities(offered, queries[rows])
-            fresh[seen[rows[:, None], offered]] = -np.inf
-            seen[rows[:, None], offered] = True
-            nodes, own = np.hstack([nodes, offered]), np.arange(len(rows))
-            scores, pending = np.hstack([scores, fresh]), np.hstack([pending, fresh])
-            best = np.argsort(-scores)[:, :beam] + scores.shape[1] * own[:, None]
-            nodes, scores, pending = nodes.take(best), scores.take(best), pending.take(best)
-
-            choice = (own, pending.argmax(axis=1))
-            going = pending[choice] > -np.inf
-            pending[choice], rows = -np.inf, rows[going]
-            path.append(np.full(len(queries), self.none))
-            similarities.append(np.full(len(queries), -np.inf))
-            path[-1][rows], similarities[-1][rows] = nodes[choice][going], scores[choice][going]
-            nodes, scores, pending = nodes[going], scores[going], pending[going]
-            offered = self.neighbours[path[-1][rows]]
-        return np.column_stack(path), np.column_stack(similarities)
+            distances = 2 - self._similarities(offered, queries).astype(np.float32, copy=False)
+            fresh = distances.view(np.int32).astype(np.int64) << 32 | offered << 1
+            marks = rows[:, None] * seen.shape[1] + offered
+            fresh |= seen.take(marks) * _NO_ENTRY
+            seen.ravel()[marks] = True
+            best = np.sort(np.concatenate([best, fresh], axis=1))[:, :beam]
+
+            choice = np.arange(len(rows)), (best & 1).argmin(axis=1)
+            chosen = best[choice]
+            best[choice] = chosen | 1
+            if not (going := chosen & 1 == 0).all():
+                rows, best, chosen, queries = (own[going] for own in (rows, best, chosen, queries))
+            nodes = (chosen & 0xFFFFFFFF) >> 1
+            steps.append((rows, nodes, chosen))
+            offered = self.neighbours.take(nodes, axis=0)
+
+        path = np.full((len(seen), len(steps)), self.none)
+        similarities = np.full(path.shape, -np.inf)
+        step = np.repeat(np.arange(len(steps)), [len(taken[0]) for taken in steps])
+        rows, nodes, chosen = np.hstack(steps)
+        path[rows, step] = nodes
+        similarities[rows, step] = 2 - (chosen >> 32).astype(np.int32).view(np.float32)
+        return path, similarities
 
     def range_search(
         self, queries: np.ndarray, least: float, beam: int, homes: np.ndarray | None = None
@@ -89,8 +100,9 @@ class PrunedGraph:
         """
         sources, column = np.nonzero(self.neighbours < self.none)
         ends = np.stack([sources, self.neighbours[sources, column]])
-        joined = np.zeros((self.none, self.none // 8 + 1), dtype=np.uint8)
-        np.bitwise_or.at(joined, (ends, ends[::-1] // 8), (128 >> ends[::-1] % 8).astype(np.uint8))
+        joined = np.zeros((self.none, self.none), dtype=bool)
+        joined[ends, ends[::-1]] = True
+        joined = np.packbits(joined, axis=1)
         # A query that enters the range only at its own node leaves that by such an edge, or stays.
         short = self._similarities(self.neighbours, self.vectors[:-1])[sources, column] >= least
         has_short_edge = np.isin(np.arange(self.none), ends[:, short])
@@ -144,7 +156,7 @@ class PrunedGraph:
         """Robust pruning: give each node its nearest candidates that no chosen one stands in for.
 
         A chosen one stands in for a candidate that it is ``alpha`` times nearer to than the node
-        is. A first sweep with the factor 1 keeps ways out of a tight group of copies.
+        is. Those that pass even at the factor 1 go first, which keeps ways out of a tight group.
         """
         lists = self._distinct(nodes, lists)
         lists = lists[:, : max(degree, (lists < self.none).sum(axis=1).max(initial=0))]
@@ -155,16 +167,13 @@ class PrunedGraph:
             distances = 1 - self._similarities(offered, self.vectors[own])
             offered = np.take_along_axis(offered, np.argsort(distances), axis=1)
             distances, vectors = np.sort(distances), self.vectors[offered]
-            between = 1 - vectors @ vectors.swapaxes(1, 2)
-            to_chosen = np.where(offered < self.none, np.inf, -np.inf).astype(np.float32)
-            chosen, room = np.zeros(offered.shape, dtype=bool), np.full(len(own), degree)
-            for factor in (1, alpha**2):
-                for column in range(offered.shape[1]):
-                    free = factor * to_chosen[:, column] > distances[:, column]
-                    rows = np.flatnonzero(free & (room > 0) & ~chosen[:, column])
-                    chosen[rows, column] = True
-                    room[rows] -= 1
-                    to_chosen[rows] = np.minimum(to_chosen[rows], between[rows, column])
-            kept = np.sort(np.where(chosen, offered, self.none))
-            self.neighbours[own] = self.none
-            self.neighbours[own, :degree] = kept[:, :degree]
+            between, rows = vectors @ vectors.swapaxes(1, 2), np.arange(len(own))
+            to_chosen = np.where(offered < self.none, np.float32(np.inf), np.float32(-np.inf))
+            kept = np.full((len(own), self.neighbours.shape[1]), self.none)
+            for turn in range(degree):
+                merit = (to_chosen > distances).view(np.int8) + (alpha**2 * to_chosen > distances)
+                column = merit.argmax(axis=1)
+                kept[:, turn] = np.where(merit[rows, column], offered[rows, column], self.none)
+                np.minimum(to_chosen, 1 - between[rows, column], out=to_chosen)
+                to_chosen[rows, column] = -np.inf
+            self.neighbours[own] = np.sort(kept)

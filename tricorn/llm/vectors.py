@@ -35,7 +35,7 @@ def spherical_means(vectors: np.ndarray, count: int, passes: int = 5) -> np.ndar
     """Up to ``count`` unit centres by Lloyd's algorithm, starting from the first vectors."""
     centres = vectors[:count]
     for _ in range(passes):
-        sums = 1e-3 * centres
-        np.add.at(sums, nearest_centres(vectors, centres, 1)[:, 0], vectors)
+        members = (vectors @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]
+        sums = 1e-3 * centres + members @ vectors
         centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     return centres
