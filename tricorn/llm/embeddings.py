@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ _TILE = ["cell", "low", "high"]
 # The search also expands nodes this far below the threshold, which bridges gaps within the range.
 _SLACK = 0.02
 
+# The links of this many queries are listed at a time, which bounds a task's memory in a crowd.
+_LINKED_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -206,14 +210,16 @@ def _link_tile(tile: pa.Table, lists: pa.Table, threshold: float, beam: int) ->
         units, cells = unit_vectors(tile["vector"]), _cells_of(tile)
         graph = PrunedGraph(units[:indexed], padded_lists(sources, targets, indexed, indexed))
         close = _verified(graph, units, queries, threshold, beam)
-        for row in np.flatnonzero(close.any(axis=1)):
-            query, partners = queries[row], np.flatnonzero(close[row])
-            # A pair that shares several cells belongs to the first, so that it counts once.
-            earlier = cells[query][cells[query] < cell]
-            partners = partners[~(cells[partners, :, None] == earlier).any(axis=(1, 2))]
-            links[query] += copies[partners].sum()
-            links[partners] += copies[query]
-            root = merged_roots(root, np.stack([partners, np.full_like(partners, query)]))
+        rows, partners = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        asking, close = queries[rows], close[rows][:, partners]
+        # A pair that shares several cells belongs to the first, so that it counts once.
+        for own, other in product(cells[asking].T, cells[partners].T):
+            close[own < cell] &= own[own < cell, None] != other
+        for start in range(0, len(asking), _LINKED_AT_ONCE):
+            row, column = np.nonzero(close[start : start + _LINKED_AT_ONCE])
+            ends = np.stack([asking[start + row], partners[column]])
+            np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
+            root = merged_roots(root, ends)
     if low < high:
         sources, targets = sources[:0], targets[:0]
     bounds = bounds_of(np.bincount(sources, minlength=len(nodes)))

@@ -13,11 +13,12 @@ import numpy as np
 from tricorn.llm.batches import owners, run_starts
 from tricorn.llm.vectors import nearest_centres, spherical_means
 
-_BATCH = 256
+_INSERTED_AT_ONCE = 256
+_SEARCHED_AT_ONCE = 768
 _MEDOIDS = 8
 
 # An empty place in a beam: further than any node, and never expanded.
-_NO_ENTRY = np.iinfo(np.int64).max
+_NO_ENTRY = np.int32(np.iinfo(np.int32).max)
 
 
 def padded_lists(sources: np.ndarray, targets: np.ndarray, rows: int, none: int) -> np.ndarray:
@@ -45,7 +46,7 @@ class PrunedGraph:
         graph = cls(vectors, np.full((len(vectors), 2 * degree), len(vectors)))
         start = 0
         while start < len(vectors):
-            nodes = np.arange(start, min(len(vectors), start + min(start // 2 + 4, _BATCH)))
+            nodes = start + np.arange(min(start // 2 + 4, _INSERTED_AT_ONCE, len(vectors) - start))
             path = graph.greedy_search(graph.vectors[nodes], beam)[0]
             graph._prune(nodes, np.hstack([path, graph.neighbours[nodes]]), degree, alpha)
             graph._link_back(nodes, degree, alpha)
@@ -58,36 +59,41 @@ class PrunedGraph:
     def greedy_search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The nodes that a beam search expands for each query, padded, and their similarities.
 
-        An entry of a beam is one integer, so that a plain sort orders it: the bits of a positive
-        distance, then the node, then a bit that is set once the node has been expanded.
+        An entry of a beam is one 32-bit integer, so that a plain sort orders it: the distance in as
+        many steps as there is room for, the node, and a bit that is set once it has been expanded.
         """
+        shift = self.none.bit_length() + 1
+        steps_per_unit = np.float32(2 ** (31 - shift) / 2.5)
         seen = np.zeros((len(queries), self.none + 1), dtype=bool)
         seen[:, self.none] = True
         rows, best = np.arange(len(queries)), np.full((len(queries), beam), _NO_ENTRY)
         offered, steps = np.tile(self.medoids, (len(rows), 1)), []
+        scaled = queries.astype(np.float32) * -steps_per_unit
         while rows.size:
-            distances = 2 - self._similarities(offered, queries).astype(np.float32, copy=False)
-            fresh = distances.view(np.int32).astype(np.int64) << 32 | offered << 1
+            fresh = self._similarities(offered, scaled).astype(np.int32) << shift
+            fresh |= offered.astype(np.int32) << 1
             marks = rows[:, None] * seen.shape[1] + offered
-            fresh |= seen.take(marks) * _NO_ENTRY
+            np.putmask(fresh, seen.take(marks), _NO_ENTRY)
             seen.ravel()[marks] = True
-            best = np.sort(np.concatenate([best, fresh], axis=1))[:, :beam]
+            best = np.concatenate([best, fresh], axis=1)
+            best.sort()
+            best = best[:, :beam]
 
             choice = np.arange(len(rows)), (best & 1).argmin(axis=1)
             chosen = best[choice]
             best[choice] = chosen | 1
             if not (going := chosen & 1 == 0).all():
-                rows, best, chosen, queries = (own[going] for own in (rows, best, chosen, queries))
-            nodes = (chosen & 0xFFFFFFFF) >> 1
+                rows, best, chosen, scaled = (own[going] for own in (rows, best, chosen, scaled))
+            nodes = (chosen & (1 << shift) - 1) >> 1
             steps.append((rows, nodes, chosen))
             offered = self.neighbours.take(nodes, axis=0)
 
         path = np.full((len(seen), len(steps)), self.none)
         similarities = np.full(path.shape, -np.inf)
         step = np.repeat(np.arange(len(steps)), [len(taken[0]) for taken in steps])
-        rows, nodes, chosen = np.hstack(steps)
+        rows, nodes, chosen = map(np.concatenate, zip(*steps))
         path[rows, step] = nodes
-        similarities[rows, step] = 2 - (chosen >> 32).astype(np.int32).view(np.float32)
+        similarities[rows, step] = (1 - (chosen >> shift)) / steps_per_unit
         return path, similarities
 
     def range_search(
@@ -106,11 +112,11 @@ class PrunedGraph:
         # A query that enters the range only at its own node leaves that by such an edge, or stays.
         short = self._similarities(self.neighbours, self.vectors[:-1])[sources, column] >= least
         has_short_edge = np.isin(np.arange(self.none), ends[:, short])
-        for start in range(0, len(queries), _BATCH):
-            batch = queries[start : start + _BATCH].astype(np.float32)
+        for start in range(0, len(queries), _SEARCHED_AT_ONCE):
+            batch = queries[start : start + _SEARCHED_AT_ONCE].astype(np.float32)
             paths, similarities = self.greedy_search(batch, beam)
             inside, alone = similarities >= least, np.zeros(len(batch), dtype=bool)
-            own = paths[:, :0] if homes is None else homes[start : start + _BATCH, None]
+            own = paths[:, :0] if homes is None else homes[start : start + len(batch), None]
             if homes is not None:
                 inside &= paths != own
                 alone = ~inside.any(axis=1) & ~has_short_edge[own[:, 0]]
