@@ -15,6 +15,8 @@ from tricorn.llm import cells, embeddings, queries
 from tricorn.llm.embeddings import GraphSettings, embedding_classes
 from tricorn.llm.exact_links import AUDIT_BLOCK, true_link_counts
 from tricorn.llm.pruned_graph import PrunedGraph
+from tricorn.llm.vectors import unit_vectors, with_packed_vectors
+from tricorn.plans.scratch import materialize
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -74,7 +76,8 @@ def test_cells_are_divided_level_by_level_but_a_crowd_stays_together(spark, monk
     monkeypatch.setattr(cells, "_FAN_OUT", 8)
     vectors = planted(seed=3, loners=2000, pairs=0, crowd=1000)
     rows = [(n, vector, n / len(vectors)) for n, vector in enumerate(vectors.tolist())]
-    nodes = frame(spark, rows, "node bigint, vector array<double>, draw double")
+    schema = "node bigint, vector array<double>, draw double"
+    nodes = materialize(with_packed_vectors(frame(spark, rows, schema)))
     members = defaultdict(set)
     for row in records(cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)):
         for cell in row["cells"]:
@@ -115,7 +118,7 @@ def test_the_audit_is_exact_and_takes_as_many_jobs_however_rare_links_are(spark)
     for pairs in (300, 6):
         vectors = planted(seed=6, loners=900 - pairs, pairs=pairs, crowd=0)
         rows = [(n, vector, 3, n % 4 == 0) for n, vector in enumerate(vectors.tolist())]
-        nodes = frame(session, rows, schema)
+        nodes = materialize(with_packed_vectors(frame(session, rows, schema)))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"audit of {pairs}")
         found = sorted(tuples(true_link_counts(nodes, 0.95, count=900, queries=225)))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
@@ -147,6 +150,23 @@ def test_odd_vectors_and_rows(cramped):
     )
 
 
+@pytest.mark.parametrize(("kind", "size"), [("float", 4), ("double", 8), ("int", 8)])
+def test_packing_keeps_usable_vectors_exactly(spark, kind, size):
+    vectors = [[3.0, 0.0, -4.0], [3.0, -0.0, -4.0], None, [], [0.0], [None, 1.0]]
+    rows = frame(spark, enumerate(vectors), VECTORS)
+    typed = rows.selectExpr("vec_id", f"CAST(embedding AS array<{kind}>) AS vector")
+    found = with_packed_vectors(typed).toArrow().sort_by("vec_id")["vector"]
+    assert found[0] == found[1] and len(found[0].as_py()) == 3 * size + 1
+    assert unit_vectors(found[:2]).tolist() == [[0.6, 0.0, -0.8]] * 2
+    assert found[2:].null_count == 4
+
+
+def test_a_vector_with_a_null_entry_is_no_copy_of_the_one_without_it(spark):
+    rows = frame(spark, enumerate([[1.0], [1.0, None], [None, 1.0], [1.0]]), VECTORS)
+    expected = [(0, 1, 0, True), (1, 0, 1, True), (2, 0, 2, True), (3, 1, 0, False)]
+    assert sorted(tuples(embedding_classes(rows).classes)) == expected
+
+
 def test_an_empty_table_has_no_classes(spark):
     found = embedding_classes(frame(spark, [], VECTORS))
     assert not records(found.classes) and found.recall is None

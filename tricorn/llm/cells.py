@@ -28,9 +28,9 @@ def overlapping_cells(nodes: DataFrame, size: int, overlap: int, together: float
 
     A cell has about ``size`` nodes, and at most twice that unless most of them are so alike that
     their centres have a cosine of ``together``: dividing such a crowd would part its links.
-    ``draw`` is uniform in [0, 1).
+    Vectors are packed, and ``draw`` is uniform in [0, 1).
     """
-    start = F.expr("array((0D AS fit, bigint(size(vector)) AS cell))")
+    start = F.expr("array((0D AS fit, bigint(length(vector)) AS cell))")
     placed, level = nodes.withColumn("choices", start), None
     while True:
         members = placed.select("node", "vector", "draw", F.inline("choices"))
@@ -102,9 +102,13 @@ def _fit_centres(sample: pa.Table, overlap: int, together: float) -> pa.Table:
 def _offers(batch: pa.Table, overlap: int) -> pa.Table:
     """For each vector of a batch that also holds its cell's centres, the nearest of these."""
     asking = batch.filter(batch["node"].is_valid())
-    centres = unit_vectors(batch.filter(batch["node"].is_null()).sort_by("number")["centre"])
+    centres = _centre_matrix(batch.filter(batch["node"].is_null()).sort_by("number"))
     units = unit_vectors(asking["vector"]) if len(asking) else centres[:0]
     numbers = nearest_centres(units, centres, overlap)
     fits = np.take_along_axis(units @ centres.T, numbers, axis=1)
     named = asking.select(["node", "cell"]).take(np.arange(len(units)).repeat(numbers.shape[1]))
     return named.append_column("number", [numbers.ravel()]).append_column("fit", [fits.ravel()])
+
+
+def _centre_matrix(centres: pa.Table) -> np.ndarray:
+    return centres["centre"].combine_chunks().flatten().to_numpy().reshape(len(centres), -1)

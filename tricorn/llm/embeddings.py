@@ -27,11 +27,10 @@ from tricorn.llm.cells import overlapping_cells
 from tricorn.llm.classes import with_class_leaders
 from tricorn.llm.exact_links import true_link_counts
 from tricorn.llm.pruned_graph import PrunedGraph, padded_lists
-from tricorn.llm.vectors import unit_vectors
+from tricorn.llm.vectors import unit_vectors, with_packed_vectors
 from tricorn.operators.components import merged_roots
 from tricorn.plans.scratch import Stored, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
-from tricorn.plans.summaries import stacked
 from tricorn.plans.tiles import in_tiles, large_groups
 from tricorn.session import SHUFFLE_PARTITIONS
 
@@ -88,14 +87,13 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.when(finite & F.exists(vector, lambda x: x != 0), F.col("embedding"))
-    digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)])
-    rows = embeddings.select("vec_id", usable.alias("vector")).withColumn("digest", digest)
+    # Null entries leave a hash as it is, so the length tells such a vector from a usable one.
+    digest = F.struct(*[F.xxhash64(F.lit(seed), F.size("vector"), "vector") for seed in (1, 2)])
+    rows = embeddings.selectExpr("vec_id", "embedding AS vector").withColumn("digest", digest)
     with temporary_tables() as keep:
         distinct = (
-            rows.dropna(subset="vector")
+            with_packed_vectors(rows)
+            .dropna(subset="vector")
             .groupBy("digest")
             .agg(
                 F.first("vector").alias("vector"),
@@ -111,8 +109,7 @@ def embedding_classes(
         found, recall = _audited_search(nodes.rows, truth.rows, threshold, settings)
         judged = keep(store(_judged(nodes.rows, keep(found).rows))).rows
     hot = HotKeys(judged.select("digest", "copies"))
-    linkable = lookup(rows.dropna(subset="vector").drop("vector"), judged, ["digest"], hot)
-    classes = stacked(linkable, rows.where("vector IS NULL")).selectExpr(
+    classes = lookup(rows.drop("vector"), judged, ["digest"], hot).selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
         "nvl(leader, vec_id) AS component_id",

@@ -23,8 +23,9 @@ _COSINES_AT_ONCE = 1 << 19
 def true_link_counts(nodes: DataFrame, threshold: float, count: int, queries: int) -> DataFrame:
     """``(node, true_links)`` for each ``audited`` one of the ``(node, vector, copies)`` that links.
 
-    The ``count`` nodes and the ``queries`` among them are hashed into blocks, and each block of
-    queries meets each block of nodes in a task. A link counts once for each copy of its far end.
+    Vectors are packed. The ``count`` nodes and the ``queries`` among them are hashed into blocks,
+    and each block of queries meets each block of nodes in a task. A link counts once for each copy
+    of its far end.
     """
     block = AUDIT_BLOCK.get(nodes.sparkSession)
     asking, asked = queries // block + 1, count // block + 1

@@ -1,4 +1,8 @@
-"""Unit vectors and their cluster centres, inside a task."""
+"""Packed vectors, and their unit vectors and cluster centres inside a task.
+
+A *packed* vector is the bytes of its entries, followed by one byte that holds an entry's size. Spark
+shuffles, stores and hashes that as one value, where it would visit each entry of an array.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,46 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tricorn.llm.batches import affixed, bounds_of, packed, part_sums, unpacked
+
+
+def with_packed_vectors(rows: DataFrame, column: str = "vector") -> DataFrame:
+    """Pack a column of number arrays without loss, in single precision if that is its type.
+
+    A vector that is null, empty or zero, or has a null or non-finite entry, becomes null.
+    """
+
+    def pack(vectors: pa.Array) -> pa.Array:
+        # Adding zero gives both of its signs the same bytes.
+        entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False) + 0.0
+        bounds = bounds_of(np.asarray(pc.list_value_length(vectors).fill_null(0)))
+        faults, non_zero = part_sums(~np.isfinite(entries), bounds), part_sums(entries != 0, bounds)
+        whole = affixed(packed(entries, bounds * entries.itemsize), after=bytes([entries.itemsize]))
+        return pc.if_else((faults == 0) & (non_zero > 0), whole, None)
+
+    single = rows.select(column).dtypes[0][1] == "array<float>"
+    vectors = F.col(column).cast("array<float>" if single else "array<double>")
+    # Spark would run a deterministic function a second time for a filter on its result.
+    return rows.withColumn(column, F.arrow_udf(pack, "binary").asNondeterministic()(vectors))
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-zero vectors of one length as a matrix of unit rows in double precision."""
-    matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """Packed vectors of one length as a matrix of unit rows in double precision."""
+    joined = unpacked(vectors if isinstance(vectors, pa.Array) else vectors.combine_chunks())[0]
+    entries = np.frombuffer(joined, np.uint8).reshape(len(vectors), -1)[:, :-1].copy()
+    matrix = entries.view(f"f{joined[-1]}").astype(np.float64, copy=False)
+    if joined[-1] == matrix.itemsize:
+        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]
 
 
 def by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each vector length, the rows that have it and their unit vectors."""
-    lengths = np.asarray(pc.list_value_length(vectors))
+    """For each length of packed vectors, the rows that have it and their unit vectors."""
+    lengths = np.asarray(pc.binary_length(vectors))
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         yield rows, unit_vectors(vectors.take(rows))
