@@ -79,7 +79,7 @@ def test_cells_are_divided_level_by_level_but_a_crowd_stays_together(spark, monk
     schema = "node bigint, vector array<double>, draw double"
     nodes = materialize(with_packed_vectors(frame(spark, rows, schema)))
     members = defaultdict(set)
-    for row in records(cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)):
+    for row in records(cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)[0]):
         for cell in row["cells"]:
             members[cell].add(row["node"])
     crowd = {row[0] for row in plain_classes(vectors) if row[1]}
@@ -88,6 +88,19 @@ def test_cells_are_divided_level_by_level_but_a_crowd_stays_together(spark, monk
     assert all(len(cell) <= 200 or len(cell & crowd) > len(cell) / 2 for cell in members.values())
 
 
+def test_broadcast_centres_give_the_same_cells_as_shuffled_ones(spark, cramped):
+    vectors = [*planted(seed=7, loners=300, pairs=0, crowd=0).tolist(), [1.0, 2.0]]
+    rows = [(n, vector, n / len(vectors)) for n, vector in enumerate(vectors)]
+    schema, found, plans = "node bigint, vector array<double>, draw double", [], []
+    for session in (spark, cramped):
+        nodes = materialize(with_packed_vectors(frame(session, rows, schema)))
+        placed, _ = cells.overlapping_cells(nodes, size=100, overlap=2, together=0.8)
+        plans.append(support.plan_of(placed))
+        found.append({row["node"]: sorted(row["cells"]) for row in records(placed)})
+    assert found[0] == found[1] and Counter(map(len, found[0].values())) == {2: 300, 1: 1}
+    assert "Exchange" not in plans[0]
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = planted(seed=1, loners=500, pairs=500, crowd=0)
     weak = GraphSettings(shard_size=100, overlap=1, beam=8)

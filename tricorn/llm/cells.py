@@ -2,20 +2,25 @@
 
 All vectors of one length start in one *cell*. Level by level, a task fits centres on a sample of
 each cell that is too large, and every vector keeps the nearest few among the cells that it is
-offered. So no model of the whole table is ever collected or broadcast, and a few levels serve
-billions of vectors.
+offered. The few centres of the first level go to the vectors if their measured size allows a
+broadcast. All others meet them in a shuffle, so no model of the whole table is ever collected, and
+a few levels serve billions of vectors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.llm.vectors import nearest_centres, spherical_means, unit_vectors
+from tricorn.llm.sharing import share
+from tricorn.llm.vectors import by_length, nearest_centres, spherical_means, unit_vectors
 from tricorn.plans.scratch import materialize, store
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.skew import HotKeys, fits_broadcast, lookup
 from tricorn.plans.summaries import stacked
 
 # A cell is divided into at most this many, fitted on about this many sampled vectors for each.
@@ -23,15 +28,19 @@ _FAN_OUT = 256
 _SAMPLED_PER_CELL = 32
 
 
-def overlapping_cells(nodes: DataFrame, size: int, overlap: int, together: float) -> DataFrame:
+def overlapping_cells(
+    nodes: DataFrame, size: int, overlap: int, together: float
+) -> tuple[DataFrame, DataFrame]:
     """Add up to ``overlap`` ``cells`` to each of the stored ``(node, vector, draw, …)`` rows.
 
     A cell has about ``size`` nodes, and at most twice that unless most of them are so alike that
-    their centres have a cosine of ``together``: dividing such a crowd would part its links.
-    Vectors are packed, and ``draw`` is uniform in [0, 1).
+    their centres have a cosine of ``together``: dividing such a crowd would part its links. The
+    second result is the stored ``(cell, count)`` of these crowds. Vectors are packed, and ``draw``
+    is uniform in [0, 1).
     """
     start = F.expr("array((0D AS fit, bigint(length(vector)) AS cell))")
-    placed, level = nodes.withColumn("choices", start), None
+    placed = undivided = nodes.withColumn("choices", start)
+    level = None
     while True:
         members = placed.select("node", "vector", "draw", F.inline("choices"))
         large = store(members.groupBy("cell").count().where(F.col("count") > 2 * size))
@@ -42,12 +51,15 @@ def overlapping_cells(nodes: DataFrame, size: int, overlap: int, together: float
         centres = store(_centres(counted, size, overlap, together))
         if not centres.count:
             break
+        if placed is undivided and fits_broadcast(centres.rows):
+            placed = _with_first_choices(undivided, centres.rows, overlap)
+            continue
         choices = _choices(members, centres.rows, size, overlap, hot)
         coarser, level = level, store(nodes.join(choices, "node"))
         if coarser:
             coarser.release()
         placed = level.rows
-    return placed.withColumn("cells", F.col("choices.cell")).drop("choices")
+    return placed.withColumn("cells", F.col("choices.cell")).drop("choices"), large.rows
 
 
 def _centres(members: DataFrame, size: int, overlap: int, together: float) -> DataFrame:
@@ -64,6 +76,30 @@ def _centres(members: DataFrame, size: int, overlap: int, together: float) -> Da
     )
 
 
+def _with_first_choices(nodes: DataFrame, centres: DataFrame, overlap: int) -> DataFrame:
+    """Replace the one cell in each node's ``choices`` by its best parts, without a shuffle."""
+    parts = centres.selectExpr("cell", "number", "centre", "xxhash64(cell, number) AS part")
+    shared = share(nodes.sparkSession, parts.toArrow().sort_by("number"))
+
+    def choose(own: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
+        offered = shared.value.filter(pc.equal(shared.value["cell"], own["choices"][0][0]["cell"]))
+        if not len(offered):
+            return own
+        numbers, fits = _nearest(units, _centre_matrix(offered), overlap)
+        fields = [fits.ravel(), offered["part"].to_numpy()[numbers.ravel()]]
+        entries = pa.StructArray.from_arrays(fields, type=own["choices"].type.value_type)
+        bounds = np.arange(len(own) + 1) * numbers.shape[1]
+        choices = pa.ListArray.from_arrays(bounds, entries, own["choices"].type)
+        return pa.record_batch([*own.columns[:-1], choices], schema=own.schema)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, units in by_length(batch["vector"]):
+                yield choose(batch.take(rows), units)
+
+    return nodes.mapInArrow(place, nodes.schema)
+
+
 def _choices(
     members: DataFrame, centres: DataFrame, size: int, overlap: int, hot: HotKeys
 ) -> DataFrame:
@@ -104,11 +140,16 @@ def _offers(batch: pa.Table, overlap: int) -> pa.Table:
     asking = batch.filter(batch["node"].is_valid())
     centres = _centre_matrix(batch.filter(batch["node"].is_null()).sort_by("number"))
     units = unit_vectors(asking["vector"]) if len(asking) else centres[:0]
-    numbers = nearest_centres(units, centres, overlap)
-    fits = np.take_along_axis(units @ centres.T, numbers, axis=1)
+    numbers, fits = _nearest(units, centres, overlap)
     named = asking.select(["node", "cell"]).take(np.arange(len(units)).repeat(numbers.shape[1]))
     return named.append_column("number", [numbers.ravel()]).append_column("fit", [fits.ravel()])
 
 
+def _nearest(units: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each vector's nearest centres, and its cosines with them."""
+    numbers = nearest_centres(units, centres, count)
+    return numbers, np.take_along_axis(units @ centres.T, numbers, axis=1)
+
+
 def _centre_matrix(centres: pa.Table) -> np.ndarray:
     return centres["centre"].combine_chunks().flatten().to_numpy().reshape(len(centres), -1)

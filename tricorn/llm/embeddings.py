@@ -31,7 +31,7 @@ from tricorn.llm.vectors import unit_vectors, with_packed_vectors
 from tricorn.operators.components import merged_roots
 from tricorn.plans.scratch import Stored, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
-from tricorn.plans.tiles import in_tiles, large_groups
+from tricorn.plans.tiles import in_tiles
 from tricorn.session import SHUFFLE_PARTITIONS
 
 _TILE = ["cell", "low", "high"]
@@ -154,9 +154,8 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     # Centres that are at most twice the threshold's angle apart lie in the same crowd.
     together, width = math.cos(2 * math.acos(threshold)), 2 * settings.shard_size
     nodes = nodes.select("node", "vector", "draw", "copies")
-    placed = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
+    placed, large = overlapping_cells(nodes, settings.shard_size, settings.overlap, together)
     members = placed.withColumn("cell", F.explode("cells"))
-    large = large_groups(members, ["cell"], width)
 
     def grouped(rows: DataFrame) -> GroupedData:
         # A fixed partition count keeps Spark from merging these small inputs that cause much work.
