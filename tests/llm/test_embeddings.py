@@ -140,6 +140,14 @@ def test_the_audit_is_exact_and_takes_as_many_jobs_however_rare_links_are(spark)
     assert 0 < jobs[1] <= jobs[0] <= 3
 
 
+def test_the_audit_decides_in_double_precision(spark):
+    cosines = [1.0, 0.95 + 1e-12, 0.95 - 1e-12]
+    rows = [(n, [c, math.sqrt(1 - c * c)], 10**n, n == 0) for n, c in enumerate(cosines)]
+    schema = "node bigint, vector array<double>, copies bigint, audited boolean"
+    nodes = materialize(with_packed_vectors(frame(spark, rows, schema)))
+    assert tuples(true_link_counts(nodes, 0.95, count=3, queries=1)) == [(0, 10)]
+
+
 def test_no_recall_is_reported_without_a_link_to_measure(spark, data_root):
     result = queries.embedding_near_duplicates(spark, str(data_root / "sf0.001"))
     assert dict(result.dtypes)["audited_recall"] == "double"

@@ -6,6 +6,8 @@ depends on the numbers of queries and vectors alone, however rare their links ar
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,8 @@ from tricorn.session import SHUFFLE_PARTITIONS, Setting
 # About how many queries, and how many other vectors, one task compares.
 AUDIT_BLOCK = Setting("spark.tricorn.llm.auditBlock", 1 << 14)
 
-_COSINES_AT_ONCE = 1 << 19
+# Cosines are computed in squares of this side.
+_SQUARE_SIDE = 768
 
 
 def true_link_counts(nodes: DataFrame, threshold: float, count: int, queries: int) -> DataFrame:
@@ -54,16 +57,23 @@ def true_link_counts(nodes: DataFrame, threshold: float, count: int, queries: in
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare in single precision, and again in double wherever rounding could decide a pair."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), dtype=np.int64)
     for rows, units in by_length(tile["vector"]):
-        is_query = copies[rows] == 0
-        queries, others, targets = np.flatnonzero(is_query), rows[~is_query], units[~is_query]
-        step = _COSINES_AT_ONCE // max(len(others), 1) + 1
-        for start in range(0, len(queries), step):
-            asking = queries[start : start + step]
-            close = units[asking] @ targets.T >= threshold
-            query, other = np.divmod(np.flatnonzero(close), len(others))
-            query, other = rows[asking[query]], others[other]
+        queries, others = np.flatnonzero(copies[rows] == 0), np.flatnonzero(copies[rows])
+        rough, error = units.astype(np.float32), (units.shape[1] + 4) * np.finfo(np.float32).eps
+        for asking, asked in product(_in_squares(queries), _in_squares(others)):
+            cosines = (rough[asking] @ rough[asked].T).ravel()
+            near = np.flatnonzero(cosines >= threshold - error)
+            query, other = asking[near // len(asked)], asked[near % len(asked)]
+            close = cosines[near] >= threshold + error
+            if not close.all():
+                close = (units[asking] @ units[asked].T).ravel()[near] >= threshold
+            query, other = rows[query[close]], rows[other[close]]
             np.add.at(links, query, copies[other] * (nodes[query] != nodes[other]))
     return pa.table({"node": nodes, "links": links}).filter(links > 0)
+
+
+def _in_squares(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _SQUARE_SIDE] for start in range(0, len(rows), _SQUARE_SIDE)]
