@@ -21,6 +21,7 @@ from tricorn.plans.counters import observed
 from tricorn.sources.folders import MARKER_OPTION, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _OWN_NAME = f"tricorn-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
@@ -99,6 +100,21 @@ def temporary_tables() -> Iterator[Callable[[Stored], Stored]]:
             release()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let Spark free each query's shuffle files as soon as that query has ended.
+
+    They otherwise stay on the executors' disks until a garbage collection finds them, although a
+    step that ends in a stored table never reads them again. The session's setting is restored.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _write(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """Write ``rows`` to a new folder; return the table and a function that removes that folder."""
     spark = rows.sparkSession
