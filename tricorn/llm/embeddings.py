@@ -29,7 +29,7 @@ from tricorn.llm.exact_links import true_link_counts
 from tricorn.llm.pruned_graph import PrunedGraph, padded_lists
 from tricorn.llm.vectors import unit_vectors, with_packed_vectors
 from tricorn.operators.components import merged_roots
-from tricorn.plans.scratch import Stored, store, temporary_tables
+from tricorn.plans.scratch import Stored, short_lived_shuffles, store, temporary_tables
 from tricorn.plans.skew import HotKeys, lookup
 from tricorn.plans.tiles import in_tiles
 from tricorn.session import SHUFFLE_PARTITIONS
@@ -90,7 +90,7 @@ def embedding_classes(
     # Null entries leave a hash as it is, so the length tells such a vector from a usable one.
     digest = F.struct(*[F.xxhash64(F.lit(seed), F.size("vector"), "vector") for seed in (1, 2)])
     rows = embeddings.selectExpr("vec_id", "embedding AS vector").withColumn("digest", digest)
-    with temporary_tables() as keep:
+    with short_lived_shuffles(rows.sparkSession), temporary_tables() as keep:
         distinct = (
             with_packed_vectors(rows)
             .dropna(subset="vector")
