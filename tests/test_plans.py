@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from tests.support import frame, graph_of, rows_of
 from tricorn.operators.triangles import paired_fans, triangle_count
 from tricorn.plans.ordering import numbered, running_total, top, transitions
-from tricorn.plans.scratch import materialize, shared_folder, store, temporary_tables
+from tricorn.plans.scratch import (
+    SHUFFLE_CLEANUP,
+    materialize,
+    shared_folder,
+    short_lived_shuffles,
+    store,
+    temporary_tables,
+)
 from tricorn.plans.skew import HotKeys, expand, fits_broadcast, lookup
 from tricorn.plans.tiles import tiled_pairs
 from tricorn.session import HOT_KEY_ROWS, TILE_WIDTH
@@ -148,6 +155,16 @@ def test_stored_tables_live_in_the_checkpoint_folder_until_their_block_ends(spar
     assert kept.count() == 3
 
 
+def test_shuffles_are_short_lived_only_within_the_block_even_if_it_fails(spark):
+    session = spark.newSession()
+    with pytest.raises(ZeroDivisionError), short_lived_shuffles(session):
+        assert session.conf.get(SHUFFLE_CLEANUP) == "true"
+        table = materialize(session.range(100).groupBy(F.expr("id % 2 AS odd")).count())
+        raise ZeroDivisionError
+    assert session.conf.get(SHUFFLE_CLEANUP) == "false"
+    assert rows_of(table) == [(0, 50), (1, 50)]
+
+
 def test_storing_a_table_leaves_the_session_fit_for_spark_ml(spark):
     features = array_to_vector(F.array(F.col("id").cast("double"))).alias("features")
     examples = store(spark.newSession().range(8).select(features, F.expr("int(id > 3) AS label")))
