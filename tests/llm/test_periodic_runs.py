@@ -13,7 +13,7 @@ import pytest
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, any_order, frame, prose, records, tuples
 from tricorn.llm.extensions import COVER, MODULUS, CommonExtensions
-from tricorn.llm.periodic_runs import find_periodic_runs, periodic_run_report
+from tricorn.llm.periodic_runs import drop_periodic_runs, find_periodic_runs, periodic_run_report
 
 
 def exact_words(text):
@@ -77,6 +77,20 @@ def test_the_report_describes_the_first_longest_run_without_a_shuffle(spark):
     assert tuples(periodic_run_report(frame(spark, [(1, None)]))) == [plain_report(1, [])]
 
 
+def test_dropping_runs_keeps_the_layout_and_leaves_clean_texts_alone(spark):
+    stuck = "Title\n\n  é ü" + "\té ü" * 8 + "\n  The end.\n"
+    texts = [*ODD_TEXTS, *knotted_texts(), stuck]
+    docs = support.with_clashing_columns(frame(spark, enumerate(texts)), "runs", "kept")
+    found = records(drop_periodic_runs(docs))
+    assert len(found) == len(texts) and support.keeps_clashing_columns(found, "runs", "kept")
+    cut = {texts[row["doc_id"]]: row["text"] for row in found}
+    assert cut[stuck] == "Title\n\n  é ü\n  The end.\n"
+    for text in texts:
+        runs, collapsed = plain_runs(exact_words(text))
+        assert " ".join(exact_words(cut[text])) == collapsed and (runs or cut[text] == text)
+    assert not records(drop_periodic_runs(frame(spark, [])))
+
+
 def test_very_long_runs_take_no_quadratic_time(spark):
     unit = prose(0, 100_000)
     rows = [(1, "la " * 300_000), (2, f"START {unit} {unit} {unit} END")]

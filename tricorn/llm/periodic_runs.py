@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.llm.batches import Words, bounds_of, owners, per_text, ranges, run_starts, uncovered
+from tricorn.llm.batches import (
+    Words,
+    bounds_of,
+    owners,
+    packed,
+    per_text,
+    ranges,
+    run_starts,
+    uncovered,
+)
 from tricorn.llm.columns import whole_text, with_fields
 from tricorn.llm.extensions import CommonExtensions
 
@@ -42,6 +51,18 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     return with_fields(docs, found)
 
 
+def drop_periodic_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
+    """Cut the words that ``find_periodic_runs`` collapses out of ``text``, and keep its layout.
+
+    A word goes with the white space before it, so all other line breaks and indents stay, and a
+    text without runs is unchanged. So are null texts and all other columns. Every row stays.
+    """
+    cut = per_text(
+        lambda texts: _cut(texts, min_words), "kept binary", whole_text(), chunk_bytes=_CHUNK_BYTES
+    )
+    return docs.withColumn("text", F.when(F.isnotnull("text"), cut["kept"].cast("string")))
+
+
 def periodic_run_report(docs: DataFrame, min_words: int = 12) -> DataFrame:
     """A flat row for each document: its number of runs, the longest one, and digests of the rest.
 
@@ -78,6 +99,17 @@ def _search(texts: pa.Array, min_words: int) -> pa.RecordBatch:
     return pa.record_batch({"runs": pa.ListArray.from_arrays(listed, runs), "collapsed": collapsed})
 
 
+def _cut(texts: pa.Array, min_words: int) -> pa.RecordBatch:
+    words = Words.of(texts, lower=False)
+    ids = pc.dictionary_encode(words.values).indices.to_numpy()
+    start, length, period = _runs(ids, words.bounds, min_words)
+    bounds = np.append(words.text_starts, len(words.data))
+    kept = uncovered(words.ends[start + period - 1], words.ends[start + length - 1], bounds[-1])
+    # The separator that follows each text is none of its own.
+    kept[bounds[1:] - 1] = False
+    return pa.record_batch({"kept": packed(words.data[kept], bounds_of(kept)[bounds])})
+
+
 def _runs(ids: np.ndarray, bounds: np.ndarray, min_words: int) -> np.ndarray:
     """The starts, lengths and periods of all runs in the texts between ``bounds``, in order."""
     # A word of its own around each text keeps every extension inside that text.
