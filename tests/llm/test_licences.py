@@ -12,6 +12,7 @@ from tricorn.llm import queries
 from tricorn.llm.licence_rules import (
     CATEGORIES,
     CUE_WORDS,
+    EQUIVALENT_PHRASES,
     FURTHER_NAMES,
     LEGAL_WORDS,
     RULES,
@@ -20,7 +21,7 @@ from tricorn.llm.licence_rules import (
 )
 from tricorn.llm.licences import NOTICE_GAP, scan_licences
 
-# Shortened sentences of the BSD and MIT licences and of the GNU notice.
+# Shortened sentences of the BSD, MIT and ISC licences and of the GNU notice.
 HOLDER = "Copyright (c) 1999 Example Works. All rights reserved."
 GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are "
@@ -42,6 +43,10 @@ MIT = (
     "The above copyright notice and this permission notice shall be included in all copies. "
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 )
+ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted"
+)
 GNU = (
     "This is free software; you can redistribute it and/or modify it under the terms of the GNU "
     "Lesser General Public License as published by the Free Software Foundation; either version "
@@ -130,6 +135,42 @@ CASES = {
     "Admission is subject to MIT approval.": ("", "none"),
     "This pump is reliable, say licentious playwrights in the House of Commons.": ("", "none"),
     f"{prose(0, 100_000)}\nRELEASED UNDER THE UNLICENSE": ("Unlicense", "public-domain"),
+    comment(
+        "Licensed to Example Works under one or more contributor license agreements.",
+        "Example Works licenses this file to You under the Apache License, Version 2.0.",
+    ): ("Apache-2.0", "permissive"),
+    f"{HOLDER} The library is MIT-licensed.": ("MIT", "permissive"),
+    "The library is not MIT licensed.": ("", "unknown"),
+    "MIT licensed the patent to Example Works.": ("", "unknown"),
+    "Licensed under version 3 of the GNU General Public License.": ("GPL-3.0", "copyleft"),
+    "Name: demo\nLicense: MIT\nAuthor: Example Works": ("MIT", "permissive"),
+    '{\n  "license": "GPL-3.0",\n  "name": "demo"\n}': ("GPL-3.0", "copyleft"),
+    "/**\n * @license BSD-3-Clause\n * demo\n */": ("BSD-3-Clause", "permissive"),
+    "Classifier: License :: OSI Approved :: ISC License": ("ISC", "permissive"),
+    "License: class B, with trailer": ("", "unknown"),
+    "Photo: https://creativecommons.org/licenses/by-nc/2.5/": ("CC-BY-NC-2.5", "non-commercial"),
+    "See https://creativecommons.org/publicdomain/zero/1.0/": ("CC0-1.0", "public-domain"),
+    "Available under a Creative Commons Attribution-NoDerivs License.": (
+        "LicenseRef-CC-BY-ND",
+        "no-derivatives",
+    ),
+    MIT.replace("copies.", "copies. The Software shall be used for Good, not Evil."): (
+        "JSON",
+        "unknown",
+    ),
+    f"{MIT} The License does not grant to you the right to Sell the Software.": (
+        "MIT,LicenseRef-Commons-Clause",
+        "non-commercial",
+    ),
+    f"{ISC}. {AS_IS}": ("0BSD", "permissive"),
+    f"{ISC}, provided that this notice appears in all copies. {AS_IS}": ("ISC", "permissive"),
+    "This is free and unencumbered software released into the public domain.": (
+        "Unlicense",
+        "public-domain",
+    ),
+    "The code is placed in the public domain.": ("LicenseRef-Public-Domain", "public-domain"),
+    "Unauthorized copying is strictly prohibited.": ("LicenseRef-No-Copying", "proprietary"),
+    "Smoking is prohibited, said the evil twin.": ("", "none"),
 }
 
 
@@ -156,9 +197,14 @@ def test_notices_and_odd_rows(spark):
 def plain_notices(text):
     """The sentence identifiers of each notice in a text without SPDX tags."""
     notices, gap = [[]], 0
-    for sentence in re.split(r"(?<!\bv)\.\s|[!?]\s|\n(?:[^\w\n]|_)*\n", (text or "").lower()):
+    field = re.compile(r"[\W_]*(@licen[cs]e |licen[cs]e[\"']? *[:=])")
+    lines = (text or "").lower().split("\n")
+    parted = "\n".join(f". {line}. " if field.match(line) else line for line in lines)
+    for sentence in re.split(r"(?<!\bv)\.\s|[!?]\s|\n(?:[^\w\n]|_)*\n", parted):
         spelt = re.sub(r"©|\(c\)", " copyright ", sentence).replace("licenc", "licens")
         plain, ids = " ".join(re.findall(r"[^\W_]+", spelt)), []
+        for wording, equivalent in EQUIVALENT_PHRASES.items():
+            plain = re.sub(wording, equivalent.replace("$", "\\"), plain)
         for known in (SENTENCES, FURTHER_NAMES):
             if known is SENTENCES or any(name.startswith("under-") for name in ids):
                 found = ((re.search(rf"\b(?:{known[name]})\b", plain), name) for name in known)

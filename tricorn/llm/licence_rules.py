@@ -2,7 +2,8 @@
 
 Sentence patterns are regular expressions over *normalised* text: lower case, "license" in its
 American spelling, "(c)" and the copyright sign as "copyright", and single spaces in place of all
-punctuation. "Licence, Version 2.0" thus reads ``license version 2 0``.
+punctuation. "Licence, Version 2.0" thus reads ``license version 2 0``. Last, the
+``EQUIVALENT_PHRASES`` put the many ways of granting a licence into one.
 """
 
 from __future__ import annotations
@@ -30,11 +31,30 @@ LEGAL_WORDS = (
     "redistribut", "warranty", "warranties", "liable", "liabilit", "public domain",
     "creative commons", "cc0", "cc by", "cc-by", "gpl", "agpl", "lgpl", "gfdl", "acknowledgement",
     "acknowledgment", "released under", "distributed under", "published under", "available under",
+    "creativecommons",
 )
 
 # Everyday words that count only within a known sentence, unlike in "subject to change". Each
 # wording of a known sentence has one of these or of ``LEGAL_WORDS``; other sentences are skipped.
-CUE_WORDS = ("subject to", "governed by", "covered by", "provided", "advertising", "endorse", "gnu")
+CUE_WORDS = (
+    "subject to", "governed by", "covered by", "provided", "advertising", "endorse", "gnu", "evil",
+    "prohibited",
+)
+
+# Wordings with what they are rewritten to, in this order. ``$1`` is a pattern's first group.
+EQUIVALENT_PHRASES = {
+    r"\blicenses this (?:\w+ ){1,2}to you under\b": "licensed under",
+    r"\b(licensed|provided) to you under\b": "$1 under",
+    r"\b(?:is|are) ((?:\w+ ){1,6})licensed\b(?! under\b)": "licensed under $1license",
+    r"\bterms and conditions of\b": "terms of",
+    r"\bversion (\d(?: \d)?) of the ((?:\w+ ){1,4}license)\b": "the $2 version $1",
+    # Fields and classifiers of package metadata.
+    r"\blicense osi approved |^license ": "licensed under ",
+    # The addresses of licence deeds.
+    r"\bopensource org licenses ": "licensed under ",
+    r"\bcreativecommons org licenses by\b": "licensed under cc by",
+    r"\bcreativecommons org publicdomain zero\b": "licensed under cc0",
+}
 
 # The SPDX exceptions that let other code be linked without coming under the copyleft.
 LINKING_EXCEPTIONS = (
@@ -46,10 +66,7 @@ LINKING_EXCEPTIONS = (
 # Further SPDX identifiers with their categories. They are recognised in tags, but not in prose.
 TAG_ONLY_LICENCES = {
     "PDDL-1.0": "public-domain",
-    **dict.fromkeys(
-        ("0BSD", "Apache-1.1", "MIT-0", "NCSA", "PostgreSQL", "PSF-2.0", "Python-2.0", "X11"),
-        "permissive",
-    ),
+    **dict.fromkeys(("Apache-1.1", "NCSA", "Python-2.0", "X11"), "permissive"),
     **dict.fromkeys(("Artistic-2.0", "CDDL-1.0", "CDDL-1.1", "MS-RL", "OFL-1.1"), "weak-copyleft"),
     **dict.fromkeys(("EUPL-1.1", "EUPL-1.2", "ODbL-1.0", "OSL-3.0", "SSPL-1.0"), "copyleft"),
     "PolyForm-Noncommercial-1.0.0": "non-commercial",
@@ -80,7 +97,7 @@ _AGPL = "(?:affero general public license|agpl) ?"
 _GFDL = "(?:free documentation license|gfdl) ?"
 
 # What may follow a short name for it to be a licence, unlike in "under MIT supervision".
-_AS_LICENCE = r"(?=$| (?:licenses?|style|x11|or|and|copyright|see|https?)\b)"
+_AS_LICENCE = r"(?=$| (?:licenses?|style|x11|or|and|copyright|see|https?|php|html)\b)"
 _UNVERSIONED = r"(?! ?(?:license )?v? ?\d| ?instead|.{0,60}version \d)"
 
 # The Creative Commons terms: identifier, category and name.
@@ -127,10 +144,11 @@ _NAMED = (
     ("GPL-1.0-or-later", "copyleft", f"(?:gnu )?{_GPL}{_UNVERSIONED}"),
     ("LGPL-2.0-or-later", "weak-copyleft", f"(?:gnu )?{_LGPL}{_UNVERSIONED}"),
     *(
-        (f"{spdx}-{version}.0", kind, f"{name} {_VERSION}{version}")
+        (f"{spdx}-{version}", kind, f"{name} {_VERSION}{number}")
         for spdx, kind, name in _COMMONS
-        for version in (4, 3)
+        for version, number in (("4.0", "4"), ("3.0", "3"), ("2.5", "2 5"), ("2.0", r"2(?! 5\b)"))
     ),
+    *((f"LicenseRef-{cc}", kind, name + _AS_LICENCE + _UNVERSIONED) for cc, kind, name in _COMMONS),
 )
 
 _ARTICLE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
@@ -155,13 +173,24 @@ SENTENCES = {
     "no-liability": "in no event shall .{1,120} be liable",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "copyright notice and this permission notice shall be included in all copies",
+    "mit-unconditional": "permission is hereby granted .{1,600} furnished to do so$",
+    "json-purpose": "the software shall be used for good not evil",
     "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
+    "isc-unconditional": "permission to use copy .{1,80} with or without fee is hereby granted$",
+    "postgres-grant": "permission to use .{1,120} without fee and without a written agreement",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization",
+    "boost-notice": "the copyright notices in the software and this entire statement",
+    "psf-parties": "this license agreement is between the python software foundation",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "unlicense-grant": "free and unencumbered software released into the public domain",
+    "dedication": "(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    "no-selling": "the license does not grant to you the right to sell the software",
+    "no-copying": "unauthori[sz]ed (?:copying|reproduction|distribution) .{0,120}prohibited",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "distributed under the license is distributed on an as is basis",
     "apache-see": "see the license for the specific language governing permissions",
@@ -172,6 +201,8 @@ SENTENCES = {
     "apache-heading": "apache license version 2 0 january 2004",
     "mpl-2-heading": "^mozilla public license version 2 0$",
     "mpl-1-heading": "^mozilla public license version 1 1$",
+    "epl-2-heading": "^eclipse public license v 2 0$",
+    "epl-1-heading": "^eclipse public license v 1 0$",
     "artistic-heading": "^the artistic license$",
     "artistic-intent": "the copyright holder maintains some semblance of artistic control",
     "cc-heading": "^creative commons legal code",
@@ -191,16 +222,28 @@ RULES = (
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement {_DISCLAIMER}"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} {_DISCLAIMER}"),
     Rule("MIT", "permissive", f"mit-grant mit-notice {_DISCLAIMER}"),
+    Rule("MIT-0", "permissive", f"mit-grant mit-unconditional {_DISCLAIMER}"),
+    Rule("JSON", "unknown", f"mit-grant mit-notice json-purpose {_DISCLAIMER}"),
     Rule("ISC", "permissive", f"isc-grant {_DISCLAIMER}"),
-    Rule("Unlicense", "public-domain", "unlicense-grant"),
+    Rule("0BSD", "permissive", f"isc-grant isc-unconditional {_DISCLAIMER}"),
+    Rule("BSL-1.0", "permissive", f"boost-grant boost-notice {_DISCLAIMER}"),
+    Rule("PostgreSQL", "permissive", "postgres-grant"),
+    Rule("Zlib", "permissive", "zlib-grant"),
+    Rule("PSF-2.0", "permissive", "psf-parties"),
+    Rule("Unlicense", "public-domain", "unlicense-grant dedication"),
     Rule("Apache-2.0", "permissive", "under-Apache-2.0 apache-copy apache-as-is apache-see?"),
     Rule("Apache-2.0", "permissive", "apache-heading"),
     Rule("MPL-2.0", "weak-copyleft", "mpl-2-heading"),
     Rule("MPL-1.1", "weak-copyleft", "mpl-1-heading"),
+    Rule("EPL-2.0", "weak-copyleft", "epl-2-heading"),
+    Rule("EPL-1.0", "weak-copyleft", "epl-1-heading"),
     Rule("Artistic-1.0-Perl", "weak-copyleft", "artistic-heading artistic-intent"),
     Rule("CC0-1.0", "public-domain", "cc-heading cc0-heading"),
     *(Rule(spdx, kind, f"heading-{spdx} copyright? gnu-verbatim") for spdx, kind, *_ in _GNU),
     *(Rule(spdx, kind, f"free-under-{spdx} {_GNU_END}") for spdx, kind, *_ in _GNU),
     *(Rule(spdx, kind, f"under-{spdx}") for spdx, kind, _ in _NAMED),
+    Rule("LicenseRef-Public-Domain", "public-domain", "dedication"),
+    Rule("LicenseRef-Commons-Clause", "non-commercial", "no-selling"),
+    Rule("LicenseRef-No-Copying", "proprietary", "no-copying"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "reserved", yields=True),
 )

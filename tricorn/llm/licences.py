@@ -22,6 +22,7 @@ from tricorn.llm.columns import let, whole_text, with_fields
 from tricorn.llm.licence_rules import (
     CATEGORIES,
     CUE_WORDS,
+    EQUIVALENT_PHRASES,
     FURTHER_NAMES,
     LEGAL_WORDS,
     RULES,
@@ -33,6 +34,9 @@ from tricorn.llm.licence_rules import (
 
 _TAG = "spdx-licen[cs]e-identifier:"
 
+# A line of metadata, such as ``License: MIT``, ``"license": "MIT"`` or ``@license MIT``.
+_FIELD = r"(?md)^[^\p{L}\p{N}\n]*+(?:(?<=@)licen[cs]e |licen[cs]e[\x22']? *+[:=])[^\n]*"
+
 # A sentence ends at a stop before white space, though not in "v. 2", or at a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
@@ -55,8 +59,9 @@ def scan_licences(
     known ``sentences`` in them, or to ``unknown``. One that has only ``cue_words`` is passed over
     if it is not known. The ``rules`` then claim runs of these identifiers, in their order. An
     unknown sentence breaks a run, so a licence text with an added condition is not mistaken for the
-    original. An SPDX tag states its own expression. "All rights reserved" yields to a grant in the
-    same notice, but not to one elsewhere in the text.
+    original. An SPDX tag states its own expression, and a licence field or the address of a deed
+    counts as a grant. "All rights reserved" yields to a grant in the same notice, but not to one
+    elsewhere in the text.
 
     ``licences`` are distinct and in order of appearance. ``category`` is that of the expression in
     which all statements hold; ``unknown`` if there are legal sentences but no statement; and
@@ -88,7 +93,7 @@ def scan_licences(
         return F.coalesce(marks, filler)
 
     def trace(lowered: Column) -> Column:
-        tags_apart = F.regexp_replace(lowered, rf"{_TAG}[^\n]*", ". $0. ")
+        tags_apart = F.regexp_replace(lowered, rf"{_TAG}[^\n]*|{_FIELD}", ". $0. ")
         marks = F.array_join(F.transform(F.split(tags_apart, _SENTENCE_END), traced), "")
         notices = F.replace(F.regexp_replace(marks, f"~{{{NOTICE_GAP},}}", "\n"), F.lit("~"))
         return F.when(may_count(lowered), notices).otherwise("")
@@ -124,7 +129,10 @@ def _has_phrase(text: Column, phrase: str) -> Column:
 def _normalised(sentence: Column) -> Column:
     sentence = F.regexp_replace(sentence, r"©|\(c\)", " copyright ")
     sentence = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
-    return F.trim(F.regexp_replace(sentence, _GAP, " "))
+    sentence = F.trim(F.regexp_replace(sentence, _GAP, " "))
+    for wording, equivalent in EQUIVALENT_PHRASES.items():
+        sentence = F.regexp_replace(sentence, wording, equivalent)
+    return sentence
 
 
 def _known_in(sentence: Column, sentences: Mapping[str, str]) -> Column:
