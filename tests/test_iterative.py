@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,7 +16,7 @@ from tricorn.operators.components import connected_components
 from tricorn.operators.peeling import core_numbers, k_truss, truss_decomposition
 from tricorn.operators.sharding import balanced_shards
 from tricorn.plans.scratch import materialize
-from tricorn.session import BLOCK_ROWS
+from tricorn.session import BLOCK_ROWS, HOT_KEY_ROWS
 
 
 def test_a_long_chain_of_removals_ends_in_the_exact_cores(spark):
@@ -44,6 +45,13 @@ def passes(monkeypatch):
     return blocks
 
 
+@pytest.fixture
+def exchanges(monkeypatch):
+    """A spy on the exchanges of levels between blocks, of which a pass has several."""
+    monkeypatch.setattr(peeling, "_exchange", spy := Mock(wraps=peeling._exchange))
+    return spy
+
+
 def scrambled(edges):
     """The same graph under ids that say nothing about which vertices are neighbours."""
     return [(u * 7919 % 10_007, v * 7919 % 10_007) for u, v in edges]
@@ -55,19 +63,23 @@ def with_block_rows(spark, rows):
     return session
 
 
-def test_a_chain_through_many_blocks_costs_passes_by_the_block_and_not_by_the_link(spark, passes):
+def test_a_chain_through_many_blocks_costs_passes_by_the_block_and_not_by_the_link(
+    spark, passes, exchanges
+):
     edges = scrambled([*combinations(range(4), 2), *pairwise(range(3, 5000))])
     levels = dict(rows_of(core_numbers(graph_of(with_block_rows(spark, 620), edges))))
     assert levels == {v * 7919 % 10_007: 3 if v < 4 else 1 for v in range(5000)}
     assert passes[0] >= 16 and len(passes) <= 50
+    assert exchanges.call_count <= 50
 
 
-def test_a_strip_of_triangles_in_many_blocks_takes_few_passes(spark, passes):
+def test_a_strip_of_triangles_in_many_blocks_takes_few_passes(spark, passes, exchanges):
     clique = scrambled(combinations(range(4), 2))
     strip = scrambled((v - step, v) for v in range(4, 3000) for step in (1, 2))
     truss = k_truss(graph_of(with_block_rows(spark, 360), clique + strip), 4)
     assert rows_of(truss) == sorted((*sorted(edge), 2) for edge in clique)
     assert passes[0] >= 16 and len(passes) <= 50
+    assert exchanges.call_count <= 50
 
 
 def test_members_that_stay_and_members_that_fall_may_share_a_split_band(spark, passes):
@@ -80,6 +92,19 @@ def test_members_that_stay_and_members_that_fall_may_share_a_split_band(spark, p
     assert len(passes) <= 6
 
 
+def dense_in_the_middle(vertices):
+    rng = random.Random(0)
+    return [(u, v) for u, v in combinations(range(vertices), 2) if rng.random() < 3 / (u + 3)]
+
+
+def test_triangles_stay_in_their_blocks_while_levels_fall(spark, passes):
+    session, edges = with_block_rows(spark, 1500), dense_in_the_middle(80)
+    session.conf.set(HOT_KEY_ROWS.key, "30")
+    expected = sorted((*edge, k) for edge, k in SmallGraph(edges).trussness().items())
+    assert rows_of(truss_decomposition(graph_of(session, edges))) == expected
+    assert passes[0] > 1 and len(passes) <= 2
+
+
 def test_levels_have_no_upper_limit(spark):
     edges = list(combinations(range(40), 2))
     graph = graph_of(spark, [*edges, (0, 99)])
