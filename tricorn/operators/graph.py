@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.plans.scratch import Stored, materialize, store
-from tricorn.plans.skew import HotKeys, lookup_each
+from tricorn.plans.skew import HotKeys, broadcast_share, fits_broadcast, lookup_each
+
+# Vertices of up to this degree have short lists in whatever order they are ranked.
+_SMALL_DEGREE = 32
 
 
 class Graph:
@@ -104,14 +107,7 @@ class Graph:
 
         Vertices rank by degree and then by id, so edges point towards the hubs.
         """
-        return self.attach(self.edges, self.degrees, "u", "v").selectExpr(
-            *self.scope,
-            "if(degree_u <= degree_v, u, v) AS low",
-            "if(degree_u <= degree_v, v, u) AS high",
-            "least(degree_u, degree_v) AS degree_low",
-            "greatest(degree_u, degree_v) AS degree_high",
-            *(["label"] if self.labelled else []),
-        )
+        return self._oriented_by(self.degrees)
 
     @cached_property
     def adjacency(self) -> DataFrame:
@@ -119,13 +115,16 @@ class Graph:
 
         A vertex with ``k`` neighbours above it has ``k`` neighbours of degree ``k`` or more, so
         among ``m`` edges no list is longer than ``sqrt(2m)``, and those of hubs are the shortest.
-        Vertices of degree 1 are on no cycle and have no row.
+        Vertices of degree 1 are on no cycle and need have no row.
+
+        If that spares shuffling the edges to their degrees, the vertices of the smallest degrees,
+        32 at most, rank below all others and among themselves by id alone.
         """
         fields = ["degree_high", "high", *(["label"] if self.labelled else [])]
         lists = ["ranked.high AS above", *(["ranked.label AS labels"] if self.labelled else [])]
         ranked = (
-            self.oriented()
-            .where("degree_low > 1")
+            self._oriented_by(self._ranking_degrees())
+            .where("degree_low <> 1")
             # Lists do not shrink by partial aggregation, so plain rows are cheaper to shuffle.
             .repartition(*self.scope, "low")
             .groupBy(*self.scope, "low")
@@ -133,6 +132,32 @@ class Graph:
         )
         return materialize(ranked.selectExpr(*self.scope, "low AS vertex", *lists))
 
+    def _oriented_by(self, degrees: DataFrame) -> DataFrame:
+        """Like ``oriented``, with 0 for a vertex that is not in ``degrees``."""
+        ends = self.attach(self.edges, degrees, "u", "v").fillna(0, ["degree_u", "degree_v"])
+        return ends.selectExpr(
+            *self.scope,
+            "if(degree_u <= degree_v, u, v) AS low",
+            "if(degree_u <= degree_v, v, u) AS high",
+            "least(degree_u, degree_v) AS degree_low",
+            "greatest(degree_u, degree_v) AS degree_high",
+            *(["label"] if self.labelled else []),
+        )
+
+    def _ranking_degrees(self) -> DataFrame:
+        """All degrees, or if only that lets them be broadcast, all but the smallest."""
+        share = broadcast_share(self.degrees)
+        if not 0 < share < 1:
+            return self.degrees
+        small = self.degrees.where(F.col("degree") <= _SMALL_DEGREE).groupBy("degree").count()
+        # A part of a table compresses less well than the whole, so some room is left.
+        excess = self.vertex_count * (1 - 0.75 * share)
+        for degree, vertices in sorted(small.collect()):
+            if (excess := excess - vertices) <= 0:
+                larger = materialize(self.degrees.where(F.col("degree") > degree))
+                return larger if fits_broadcast(larger) else self.degrees
+        return self.degrees
+
     @cached_property
     def _edges(self) -> Stored:
         return store(self._source)

@@ -102,6 +102,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_share(table: DataFrame) -> float:
+    """The share of a stored table that could be broadcast; negative if broadcasts are off."""
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold() / max(_stored_bytes(table), 1)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
