@@ -105,6 +105,13 @@ def test_triangles_stay_in_their_blocks_while_levels_fall(spark, passes):
     assert passes[0] > 1 and len(passes) <= 2
 
 
+def test_edges_stay_in_their_blocks_while_levels_fall(spark, passes):
+    session, edges = with_block_rows(spark, 800), dense_in_the_middle(150)
+    session.conf.set(HOT_KEY_ROWS.key, "50")
+    assert dict(rows_of(core_numbers(graph_of(session, edges)))) == SmallGraph(edges).core_numbers()
+    assert passes[0] > 1 and len(passes) <= 2
+
+
 def test_levels_have_no_upper_limit(spark):
     edges = list(combinations(range(40), 2))
     graph = graph_of(spark, [*edges, (0, 99)])
