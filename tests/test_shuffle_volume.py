@@ -87,3 +87,13 @@ def test_edges_are_ranked_without_a_shuffle_if_the_larger_degrees_can_be_broadca
     expected = sorted((*edge, n) for edge, n in SmallGraph(edges).k_truss(4).support.items())
     assert rows_of(peeling.k_truss(graph_of(traffic.session, edges), 4)) == expected
     assert not traffic.rows("degree_u")
+
+
+def test_a_large_batch_of_a_live_stream_is_searched_with_the_whole_graph(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(follow_tables, "touching", spy := Mock(wraps=changes.touching))
+    job = live.LiveVertexTriangles(spark, str(tmp_path), follows(spark, [(1, 2), (2, 3), (8, 9)]))
+    job.apply(events(spark, (3, 1, "follow")), 0)
+    assert rows_of(job.result()) == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]
+    assert not spy.called

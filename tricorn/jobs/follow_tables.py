@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorn.operators.changes import latest_events, touching, vertex_changes
+from tricorn.operators.changes import is_small_change, latest_events, touching, vertex_changes
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import vertex_triangles
 from tricorn.plans.scratch import materialize, store, temporary_tables
@@ -106,8 +106,10 @@ class VertexTriangleTable:
 
     def _recounted(self, batch: int) -> DataFrame:
         changed = self._follows.pairs.of(batch)
-        nearby = touching(self._follows.pairs.around(changed, before=batch), changed, _PAIR)
-        moves = materialize(vertex_changes(latest(nearby, _PAIR), changed))
+        nearby = self._follows.pairs.around(changed, before=batch)
+        if is_small_change(nearby, changed):
+            nearby = touching(nearby.select("batch", *_PAIR, "live"), changed, _PAIR)
+        moves = materialize(vertex_changes(nearby, changed, version="batch"))
         known = self._vertices.read(before=batch).join(moves, "vertex", "left_semi")
         stored = latest(known, ["vertex"]).drop("gained", "lost")
         return moves.join(stored, "vertex", "left").withColumns(

@@ -23,6 +23,9 @@ from tricorn.plans.summaries import stacked
 # Bits of an edge label: the edge is in the graph before a change, and after it.
 _BEFORE, _AFTER = 1, 2
 
+# With fewer stored edges than this for each changed one, much of a graph is near some change.
+_STORED_PER_CHANGE = 32
+
 
 def latest_events(events: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
     """``(src, dst, per…, updated_at, event_id, live)``: each pair's last counting event."""
@@ -42,6 +45,11 @@ def in_periods_of(batch: DataFrame, period: str) -> Column:
     return F.col(period).isin([value for (value,) in batch.select(period).distinct().collect()])
 
 
+def is_small_change(rows: DataFrame, changed: DataFrame) -> bool:
+    """Whether picking out the ``rows`` that are ``touching`` a change beats searching them all."""
+    return changed.count() * _STORED_PER_CHANGE < rows.count()
+
+
 def touching(
     rows: DataFrame, changed: DataFrame, ends: Sequence[str] = ("u", "v"), scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -79,21 +87,24 @@ def touching(
     return marked.where(needed).select(*rows.columns)
 
 
-def vertex_changes(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+def vertex_changes(earlier: DataFrame, changed: DataFrame, version: str | None = None) -> DataFrame:
     """``(vertex, degree_change, gained, lost)`` for the vertices whose edges or triangles change.
 
     Both inputs are ``(src, dst, live)``. ``earlier`` must hold at least the pairs ``touching`` the
     ``changed`` ones. The old and the new graph are searched together, in one pass.
+
+    If ``earlier`` has several rows for a pair, the one with the highest integer ``version`` counts.
     """
+    order = F.col(version) if version else F.lit(0)
+    history = earlier.select("src", "dst", (2 * order + F.col("live").cast("int")).alias("was"))
     states = canonical_edges(
-        stacked(earlier.withColumnRenamed("live", "was"), changed),
-        keep=[F.expr("src < dst AS up"), "was", "live"],
+        stacked(history, changed), keep=[F.expr("src < dst AS up"), "was", "live"]
     )
-    was_up, was_down = "bool_or(was AND up)", "bool_or(was AND NOT up)"
+    was_up, was_down = (f"(pmod(max(was) FILTER (WHERE {on}), 2) = 1)" for on in ("up", "NOT up"))
     now_up = f"nvl(bool_or(live) FILTER (WHERE up), {was_up})"
     now_down = f"nvl(bool_or(live) FILTER (WHERE NOT up), {was_down})"
-    label = f"if(bool_or(was), {_BEFORE}, 0) + if({now_up} OR {now_down}, {_AFTER}, 0) AS label"
-    graph = Graph(states.groupBy("u", "v").agg(F.expr(label)).where("label > 0"))
+    label = f"if({was_up} OR {was_down}, {_BEFORE}, 0) + if({now_up} OR {now_down}, {_AFTER}, 0)"
+    graph = Graph(states.groupBy("u", "v").agg(F.expr(label).alias("label")).where("label > 0"))
 
     ends = graph.edges.selectExpr("explode(array(u, v)) AS vertex", "label", "true AS is_edge")
     hits = corners(triangles(graph)).selectExpr(
