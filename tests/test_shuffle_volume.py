@@ -97,3 +97,9 @@ def test_a_large_batch_of_a_live_stream_is_searched_with_the_whole_graph(
     job.apply(events(spark, (3, 1, "follow")), 0)
     assert rows_of(job.result()) == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]
     assert not spy.called
+
+
+def test_a_task_contracts_many_links_in_several_blocks(spark):
+    star = spark.range(1, 1_100_000, numPartitions=1).selectExpr("0L AS u", "id AS v")
+    groups = components._local_groups(star, 0, components._link_block)
+    assert groups.where("vertex = 0").count() == 3

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tricorn.functions.numbers import ordered_pair
 from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import lookup, lookup_each
-from tricorn.session import BLOCK_ROWS
+from tricorn.session import links_per_block
 
 # Tasks get this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def component_groups(links: DataFrame, depth: int = 0) -> DataFrame:
     """Stored ``(vertex, group)`` with one group per component, named by any of its vertices."""
-    parents, contracted = _contract(links, depth, _link_block)
+    parents, contracted = _contract(links, depth)
     if not contracted.count:
         return parents.selectExpr("vertex", "parent AS group")
     merged = component_groups(contracted.rows, depth + 1).toDF("parent", "group")
@@ -52,7 +52,9 @@ def locality_order(links: DataFrame, depth: int = 0) -> DataFrame:
 
     Each task numbers the vertices of its groups along a walk, and the groups are ordered likewise.
     """
-    parents, contracted = _contract(links, depth, _walk_block)
+    best = [F.min_by(name, "priority").alias(name) for name in ("parent", "place")]
+    parents = materialize(_local_groups(links, depth, _walk_block).groupBy("vertex").agg(*best))
+    contracted = _between_parents(lookup_each(links, parents.drop("place"), "vertex", ["u", "v"]))
     if not contracted.count:
         return parents.selectExpr("vertex", "array(parent, place) AS position")
     outer = locality_order(contracted.rows, depth + 1).toDF("parent", "outer")
@@ -87,11 +89,38 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(pending)
 
 
-def _contract(
+def _contract(links: DataFrame, depth: int) -> tuple[DataFrame, Stored]:
+    """One pass: stored ``(vertex, parent)``, and the links that remain between parents.
+
+    Linking each vertex to its *root* in every block connects the same vertices as the links do.
+    These stars are fewer, and one of their ends meets its parent without another shuffle.
+    """
+    stars = materialize(
+        _local_groups(links, depth, _link_block)
+        .selectExpr("vertex", "parent AS root")
+        # A block lists each vertex once, so plain rows are cheaper to shuffle than aggregates.
+        .repartition("vertex")
+        .groupBy("vertex")
+        .agg(
+            F.expr(f"min_by(root, xxhash64({depth}, root)) AS parent"),
+            F.expr("collect_set(root) FILTER (WHERE root <> vertex) AS roots"),
+        )
+    )
+    parents = stars.select("vertex", "parent")
+    rays = stars.selectExpr("vertex AS u", "parent AS parent_u", "explode(roots) AS v")
+    return parents, _between_parents(lookup_each(rays, parents, "vertex", ["v"]))
+
+
+def _between_parents(links: DataFrame) -> Stored:
+    between = links.where("parent_u <> parent_v").select(*ordered_pair("parent_u", "parent_v"))
+    return store(between.distinct())
+
+
+def _local_groups(
     links: DataFrame, depth: int, kernel: Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
-) -> tuple[DataFrame, Stored]:
-    """One pass: stored ``(vertex, parent, place)``, and the links that remain between parents."""
-    block_rows = BLOCK_ROWS.get(links.sparkSession)
+) -> DataFrame:
+    """``(vertex, parent, priority, place)`` for every block of links that a vertex is in."""
+    block_rows = links_per_block(links.sparkSession)
 
     def group_block(block: pa.Table) -> pa.RecordBatch:
         u, v, hash_u, hash_v = (column.to_numpy() for column in block.columns)
@@ -101,19 +130,11 @@ def _contract(
         root, place = kernel(ends.reshape(2, -1), len(ids))
         return pa.record_batch([ids, ids[root], hashes[root], place], _GROUPED)
 
-    best = [F.min_by(name, "priority").alias(name) for name in ("parent", "place")]
-    parents = materialize(
-        links.selectExpr("bigint(u)", "bigint(v)", f"xxhash64({depth}, u)", f"xxhash64({depth}, v)")
-        .mapInArrow(
-            lambda batches: map(group_block, _blocks(batches, block_rows)),
-            ", ".join(f"{name} bigint" for name in _GROUPED),
-        )
-        .groupBy("vertex")
-        .agg(*best)
+    ends = links.selectExpr("bigint(u) AS u", "bigint(v) AS v")
+    return ends.selectExpr("*", f"xxhash64({depth}, u)", f"xxhash64({depth}, v)").mapInArrow(
+        lambda batches: map(group_block, _blocks(batches, block_rows)),
+        ", ".join(f"{name} bigint" for name in _GROUPED),
     )
-    renamed = lookup_each(links, parents.drop("place"), "vertex", ["u", "v"])
-    between = renamed.where("parent_u <> parent_v").select(*ordered_pair("parent_u", "parent_v"))
-    return parents, store(between.distinct())
 
 
 def _link_block(ends: np.ndarray, vertices: int) -> tuple[np.ndarray, np.ndarray]:
