@@ -103,3 +103,13 @@ def test_a_task_contracts_many_links_in_several_blocks(spark):
     star = spark.range(1, 1_100_000, numPartitions=1).selectExpr("0L AS u", "id AS v")
     groups = components._local_groups(star, 0, components._link_block)
     assert groups.where("vertex = 0").count() == 3
+
+
+def test_sharding_reads_the_triangles_once_for_each_placement(spark, monkeypatch):
+    graph = graph_of(spark, combinations(range(8), 2))
+    monkeypatch.setattr(graph, "attach", lookups := Mock(wraps=graph.attach))
+    monkeypatch.setattr(sharding, "_improved", moves := Mock(wraps=sharding._improved))
+    shards = rows_of(sharding.balanced_shards(graph, shards=2))
+    assert Counter(shard for _, shard in shards) == {0: 4, 1: 4}
+    scans = sum(call.args[2:] == ("a", "b", "c") for call in lookups.call_args_list)
+    assert moves.called and scans == moves.call_count + 1

@@ -44,12 +44,13 @@ def balanced_shards(
         )
     )
     equal_share = math.ceil(graph.vertex_count / shards)
-    whole, gain = _whole(graph, found, placed), math.inf
+    wishes, gain = _wishes(graph, found, placed), math.inf
     while gain > worthwhile:
         room = [math.floor(equal_share * (1 + slack)) - size for size in _sizes(placed, shards)]
-        moved = materialize(_improved(graph, found, placed, room))
-        if (gain := _whole(graph, found, moved) - whole) > 0:
-            placed, whole = moved, whole + gain
+        moved = materialize(_improved(placed, wishes.rows, room))
+        further = _wishes(graph, found, moved)
+        if (gain := further.metrics["whole"] - wishes.metrics["whole"]) > 0:
+            placed, wishes = moved, further
 
     loose = graph.degrees.select("vertex").join(placed, "vertex", "left_anti")
     bounds = list(accumulate(_top_ups(_sizes(placed, shards), graph.vertex_count)))
@@ -97,8 +98,11 @@ def _strongest_groups(ties: DataFrame, volumes: DataFrame) -> DataFrame:
     return connected_components(strongest.toDF("u", "v")).toDF("vertex", "group")
 
 
-def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]) -> DataFrame:
-    """Move vertices to where they complete most triangles, best first, while there is room."""
+def _wishes(graph: Graph, found: DataFrame, placed: DataFrame) -> Stored:
+    """Each vertex's ``target``, where it completes most triangles, and its ``gain`` by moving.
+
+    The same pass over the triangles counts those that are ``whole`` within one shard.
+    """
     pulls = (
         graph.attach(found, placed, "a", "b", "c")
         .selectExpr(
@@ -110,22 +114,20 @@ def _improved(graph: Graph, found: DataFrame, placed: DataFrame, room: list[int]
         .groupBy("vertex", "home", "target")
         .count()
     )
-    wishes = materialize(
-        pulls.groupBy("vertex")
-        .agg(
-            F.expr("max((count, target)).target AS target"),
-            F.expr("max(count) - sum(if(target = home, count, 0)) AS gain"),
-        )
-        .where("gain > 0")
+    wishes = pulls.groupBy("vertex").agg(
+        F.expr("max((count, target)).target AS target"),
+        F.expr("sum(if(target = home, count, 0)) AS at_home"),
+        F.expr("max(count) - at_home AS gain"),
     )
-    queued = numbered(wishes, [F.desc("gain"), "vertex"], "place", keys=["target"])
-    moves = queued.where(F.col("place") <= F.get(F.lit(room), "target"))
-    return placed.join(moves, "vertex", "left").selectExpr("vertex", "nvl(target, shard) AS shard")
+    return store(wishes, whole=F.expr("zeroifnull(sum(at_home)) div 3"))
 
 
-def _whole(graph: Graph, found: DataFrame, placed: DataFrame) -> int:
-    homes = graph.attach(found, placed, "a", "b", "c")
-    return homes.where("shard_a = shard_b AND shard_b = shard_c").count()
+def _improved(placed: DataFrame, wishes: DataFrame, room: list[int]) -> DataFrame:
+    """Move vertices to where they complete most triangles, best first, while there is room."""
+    eager = wishes.where("gain > 0")
+    queued = numbered(eager, [F.desc("gain"), "vertex"], "place", keys=["target"])
+    moves = queued.where(F.col("place") <= F.get(F.lit(room), "target"))
+    return placed.join(moves, "vertex", "left").selectExpr("vertex", "nvl(target, shard) AS shard")
 
 
 def _sizes(placed: DataFrame, shards: int) -> list[int]:
