@@ -113,3 +113,12 @@ def test_sharding_reads_the_triangles_once_for_each_placement(spark, monkeypatch
     assert Counter(shard for _, shard in shards) == {0: 4, 1: 4}
     scans = sum(call.args[2:] == ("a", "b", "c") for call in lookups.call_args_list)
     assert moves.called and scans == moves.call_count + 1
+
+
+def test_a_large_batch_of_new_edges_is_searched_with_the_whole_graph(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "touching", spy := Mock(wraps=changes.touching))
+    job, edges = growing.RunningCount(spark, str(tmp_path)), random_pairs(20, 90)
+    for number, batch in enumerate([edges[:60], edges[50:]]):
+        job.apply(job.prepare(frame(spark, batch)), number)
+    assert rows_of(job.result()) == [(90, len(SmallGraph(edges).triangles))]
+    assert not spy.called

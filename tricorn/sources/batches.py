@@ -19,13 +19,24 @@ class BatchTable:
 
     Rows are only ever added, by one writer at a time, and any Parquet reader can read them. A batch
     counts once Spark has marked its folder as finished, so a stop leaves the earlier ones readable.
+
+    Unless told not to ``rebalance``, a batch is shuffled so that each partition gets few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Sequence[str] = (),
+        *,
+        rebalance: bool = True,
+    ):
         self.path = path
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partition = list(partition)
+        self._rebalance = rebalance
 
     @property
     def batches(self) -> list[int]:
@@ -50,7 +61,7 @@ class BatchTable:
             return
         set_aside(self._spark, self.folder(batch))
         rows = rows.to(self._schema)
-        if self._partition:
+        if self._partition and self._rebalance:
             rows = rows.hint("rebalance", *self._partition)
         writer = rows.write.partitionBy(self._partition).option(MARKER_OPTION, True)
         writer.parquet(self.folder(batch))
@@ -77,7 +88,8 @@ class EdgeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, ends: Sequence[str] = "uv"):
-        self.table = BatchTable(spark, path, f"{schema}, bucket int", ["bucket"])
+        # With so few buckets, a file per task and bucket costs less than shuffling both copies.
+        self.table = BatchTable(spark, path, f"{schema}, bucket int", ["bucket"], rebalance=False)
         self._ends = list(ends)
 
     def append(self, batch: int, edges: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Exact counts for graphs that only gain edges.
 
-A batch is searched together with the few stored edges that can close a triangle on it, and only
-triangles with a new edge are added. So each counts once, in the batch that completes it.
+A small batch is searched together with the few stored edges that can close a triangle on it, and a
+large one with all of them. Only triangles with a new edge are added. So each counts once, in the
+batch that completes it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import total
-from tricorn.operators.changes import in_periods_of, timed_follows, touching
+from tricorn.operators.changes import in_periods_of, is_small_change, timed_follows, touching
 from tricorn.operators.edges import ascending_edges, canonical_edges
 from tricorn.operators.graph import Graph
 from tricorn.operators.parsing import bad_lines, classify_edge_lines, parse_edges
@@ -43,7 +44,10 @@ def add_edges(
             stored = table.read(before=number).where(in_periods_of(arrived, period))
         else:
             stored = table.around(arrived, before=number)
-        rows = stacked(rows, touching(stored, arrived, scope=scope))
+        # Totals say little about periods: a batch may be most of one and a tiny part of others.
+        if period or is_small_change(stored, arrived):
+            stored = touching(stored, arrived, scope=scope)
+        rows = stacked(rows, stored)
     label = F.expr("if(count(origin) = count(*), min(origin), NULL) AS label")
     graph = Graph(rows.groupBy(*scope, "u", "v").agg(label), scope)
     table.append(number, graph.edges.where("label IS NOT NULL"))
