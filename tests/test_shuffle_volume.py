@@ -122,3 +122,11 @@ def test_a_large_batch_of_new_edges_is_searched_with_the_whole_graph(spark, tmp_
         job.apply(job.prepare(frame(spark, batch)), number)
     assert rows_of(job.result()) == [(90, len(SmallGraph(edges).triangles))]
     assert not spy.called
+
+
+def test_ordinary_circles_need_no_search_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(circles, "component_groups", spy := Mock(wraps=circles.component_groups))
+    edges = [(f"n{u}", f"n{v}") for u, v in random_pairs(40, 150)]
+    graph = Graph.from_rows(frame(spark, edges, "src string, dst string"))
+    assert rows_of(circles.social_circles(graph)) == sorted(SmallGraph(edges).social_circles())
+    assert not spy.called

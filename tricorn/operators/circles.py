@@ -1,22 +1,36 @@
 """Social circles: the separate groups, such as family and colleagues, among a vertex's contacts.
 
 A circle is a component of a vertex's neighbourhood without the vertex itself (Epasto, Lattanzi and
-Paes Leme, "Ego-splitting Framework: From Non-Overlapping to Overlapping Clusters", 2017). No
-neighbourhood is gathered. Each edge has two *halves*, one at either end, and a triangle links the
-two halves at each of its corners. The circles of all vertices are the components of those links.
+Paes Leme, "Ego-splitting Framework: From Non-Overlapping to Overlapping Clusters", 2017). Each edge
+has two *halves*, one at either end, and a triangle links the two halves at each of its corners. The
+circles of all vertices are the components of those links.
+
+No link leaves its vertex, so one shuffle by vertex brings whole circles together. Only those of a
+vertex that is too large for one task take a search for components across tasks.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.operators.components import component_groups
+from tricorn.operators.components import component_groups, merged_roots
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import triangles
-from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import HotKeys, lookup
+from tricorn.plans.scratch import materialize, store
+from tricorn.plans.skew import HotKeys, lookup, lookup_each
+from tricorn.plans.summaries import stacked
+from tricorn.session import link_blocks
+
+# Tasks get this module's functions by value, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def social_circles(graph: Graph) -> DataFrame:
@@ -24,12 +38,53 @@ def social_circles(graph: Graph) -> DataFrame:
 
     A circle is named by its smallest member. A neighbour in no triangle with the vertex is alone.
     """
-    graph = graph.with_edge_ids()
-    corners = [_half(*sides) for sides in ("ab", "ac", "ba", "bc", "ca", "cb")]
-    links = materialize(triangles(graph).selectExpr(f"stack(3, {', '.join(corners)}) AS (u, v)"))
-    halves = both_directions(graph.edges).selectExpr(
-        "vertex", "neighbor", "2 * label + int(vertex > neighbor) AS half"
+    found = store(triangles(graph).select("a", "b", "c"))
+    rows = stacked(
+        both_directions(graph.edges.select("u", "v")),
+        found.rows.selectExpr("stack(3, a, b, c, b, a, c, c, a, b) AS (vertex, neighbor, other)"),
     )
+    blocks = link_blocks(graph.spark, 2 * graph.edge_count + 3 * found.count)
+    if not (hot := HotKeys.of(rows, ["vertex"])):
+        return _within_blocks(rows, blocks)
+    ordinary, large = hot.split(rows, ["vertex"])
+    return _within_blocks(ordinary, blocks).unionByName(_across_blocks(large))
+
+
+def _within_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """The circles of halves ``(vertex, neighbor)`` and of links, which also name the ``other``."""
+    ids = dict(rows.dtypes)["vertex"]
+    schema = f"vertex {ids}, neighbor {ids}, circle_id {ids}, circle_size bigint"
+    return (
+        rows.withColumn("block", F.pmod(F.hash("vertex"), blocks))
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _circles_of_block(block), schema)
+    )
+
+
+def _circles_of_block(block: pa.Table) -> pa.Table:
+    columns = block["vertex"], block["neighbor"], pc.coalesce(block["other"], block["neighbor"])
+    ids = pa.concat_arrays([column.combine_chunks() for column in columns])
+    ranks = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64).reshape(3, -1)
+    codes, is_link = ranks[0] << 32 | ranks[1:], block["other"].is_valid().to_numpy()
+    halves = np.flatnonzero(~is_link)
+    halves = halves[np.argsort(codes[0, halves])]
+    ends = np.searchsorted(codes[0, halves], codes[:, is_link])
+    root = merged_roots(np.arange(len(halves)), ends)
+    members = {name: block[name].take(halves) for name in ("vertex", "neighbor")}
+    named = {"circle_id": members["neighbor"].take(root), "circle_size": np.bincount(root)[root]}
+    return pa.table(members | named)
+
+
+def _across_blocks(rows: DataFrame) -> DataFrame:
+    """Like ``_within_blocks``, without gathering any neighbourhood."""
+    halves = materialize(
+        rows.where("other IS NULL").selectExpr(
+            "vertex", "neighbor", "monotonically_increasing_id() AS half"
+        )
+    )
+    linked = lookup_each(rows.dropna(), halves, "neighbor", ["neighbor", "other"], ["vertex"])
+    links = materialize(linked.selectExpr("half_neighbor AS u", "half_other AS v"))
     grouped = halves.join(component_groups(links).toDF("half", "circle"), "half", "left")
     members = materialize(grouped.selectExpr("vertex", "neighbor", "nvl(circle, half) AS circle"))
     circles = materialize(
@@ -41,8 +96,3 @@ def social_circles(graph: Graph) -> DataFrame:
     return named.selectExpr(
         "vertex", "neighbor", "nvl(least, neighbor) AS circle_id", "nvl(size, 1) AS circle_size"
     )
-
-
-def _half(corner: str, other: str) -> str:
-    """The number of the half at a triangle's ``corner`` of its side to the ``other`` corner."""
-    return f"2 * {''.join(sorted(corner + other))} + int({corner} > {other})"
