@@ -130,3 +130,15 @@ def test_ordinary_circles_need_no_search_across_tasks(spark, monkeypatch):
     graph = Graph.from_rows(frame(spark, edges, "src string, dst string"))
     assert rows_of(circles.social_circles(graph)) == sorted(SmallGraph(edges).social_circles())
     assert not spy.called
+
+
+def test_a_large_change_joins_no_stored_pairs_by_shuffle(traffic, tmp_path):
+    session, edges = traffic.session, random_pairs(20, 60)
+    table = follow_tables.VertexTriangleTable(session, str(tmp_path))
+    table.load(follows(session, edges))
+    traffic.shuffles.clear()
+    report = rows_of(table.apply(events(session, *[(*edge, "unfollow") for edge in edges[:10]])))
+    lost = SmallGraph(edges).corners - SmallGraph(edges[10:]).corners
+    assert {row[0]: row[3] for row in report} == lost
+    assert not any(traffic.rows("batch", "src", "dst"))
+    assert sum(traffic.rows("src", "dst")) < len(edges)

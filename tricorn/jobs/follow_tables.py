@@ -9,6 +9,7 @@ from tricorn.operators.changes import is_small_change, latest_events, touching,
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import vertex_triangles
 from tricorn.plans.scratch import materialize, store, temporary_tables
+from tricorn.session import link_blocks
 from tricorn.sources.batches import BatchTable, EdgeTable, latest
 
 _PAIR = ["src", "dst"]
@@ -31,7 +32,14 @@ class FollowTable:
 
     def load(self, follows: DataFrame) -> None:
         """Start from ``(src, dst, followed_at)`` rows. A table that has started stays as it is."""
-        pairs = follows.where("src <> dst").groupBy(*_PAIR).agg(F.min("followed_at").alias("since"))
+        if self.pairs.table.has(0):
+            return
+        pairs = (
+            follows.where("src <> dst")
+            .repartition(link_blocks(follows.sparkSession, follows.count()), *_PAIR)
+            .groupBy(*_PAIR)
+            .agg(F.min("followed_at").alias("since"))
+        )
         rows = pairs.selectExpr(*_PAIR, "true AS live", "since AS updated_at", "NULL AS event_id")
         self.pairs.append(0, rows)
 
