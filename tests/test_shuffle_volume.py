@@ -142,3 +142,10 @@ def test_a_large_change_joins_no_stored_pairs_by_shuffle(traffic, tmp_path):
     assert {row[0]: row[3] for row in report} == lost
     assert not any(traffic.rows("batch", "src", "dst"))
     assert sum(traffic.rows("src", "dst")) < len(edges)
+
+
+def test_rewiring_shuffles_no_keys(traffic):
+    edges = random_pairs(60, 300)
+    drawn = rows_of(rewiring.rewire(graph_of(traffic.session, edges), passes=2).edges)
+    assert SmallGraph(drawn).degree == SmallGraph(edges).degree
+    assert traffic.rows("block") == [len(edges)] * 2 and not traffic.rows("key_u")

@@ -48,15 +48,17 @@ def store_rewired(graph: Graph, output: str, *, seed: int = 0, replace: bool = F
     Returns its edges as ``(u, v, in_original, support)``.
     """
     claim(graph.spark, [output], replace=replace)
-    drawn = store(edge_support(rewire(graph, seed=seed)), sides=total("support"))
+    original = graph.edges.selectExpr("u", "v", "true AS known")
+    # The supports have just been shuffled by edge, so this join moves only the original edges.
+    compared = edge_support(rewire(graph, seed=seed)).join(original, ["u", "v"], "left")
+    rows = compared.selectExpr("u", "v", "known IS NOT NULL AS in_original", "support")
+    drawn = store(rows, sides=total("support"))
     write_edge_list(drawn.rows, f"{output}/edges")
     counts = triangle_count(graph).selectExpr(
         "triangles AS original_triangles", f"{drawn.metrics['sides'] // 3}L AS rewired_triangles"
     )
     write_table(counts, f"{output}/counts")
-    original = graph.edges.selectExpr("u", "v", "true AS known")
-    compared = drawn.rows.join(original, ["u", "v"], "left")
-    return compared.selectExpr("u", "v", "known IS NOT NULL AS in_original", "support")
+    return drawn.rows
 
 
 def store_edge_sample(

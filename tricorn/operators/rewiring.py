@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FEWEST_BLOCKS = 8
 _BATCHES_PER_PASS = 16
 
+# This many passes run as one plan, before a stored result cuts the lineage.
+_PASSES_PER_JOB = 8
+
 
 def rewire(graph: Graph, passes: int = 8, seed: int = 0, block_edges: int = 250_000) -> Graph:
     """A simple graph in which every vertex has its degree in ``graph``, about uniform among all.
@@ -41,11 +44,12 @@ def rewire(graph: Graph, passes: int = 8, seed: int = 0, block_edges: int = 250_
     hubs = materialize(graph.degrees.where(F.col("degree") > graph.edge_count / blocks / 4))
     edges, previous = graph.edges.select("u", "v"), None
     for number in range(passes):
-        marked = graph.attach(edges, hubs, "u", "v")
-        switched = store(_switched(marked, blocks, f"{seed} {number}"))
-        if previous:
-            previous.release()
-        edges, previous = switched.rows, switched
+        if number and number % _PASSES_PER_JOB == 0:
+            switched = store(edges)
+            if previous:
+                previous.release()
+            edges, previous = switched.rows, switched
+        edges = _switched(graph.attach(edges, hubs, "u", "v"), blocks, f"{seed} {number}")
     return Graph(edges)
 
 
@@ -53,13 +57,18 @@ def _switched(edges: DataFrame, blocks: int, salt: str) -> DataFrame:
     """One pass. A pair goes to the block of its end with the lower key; hubs have high keys."""
 
     def key(end: str) -> str:
-        draw = f"shiftrightunsigned(xxhash64('{salt}', {end}), 2)"
-        return f"{draw} + nvl2(degree_{end}, {1 << 62}, 0) AS key_{end}"
+        return f"shiftrightunsigned(xxhash64('{salt}', {end}), 2) + if(hub_{end}, {1 << 62}, 0)"
 
+    lower = f"least({key('u')}, {key('v')})"
     return (
-        edges.selectExpr("bigint(u) AS u", "bigint(v) AS v", key("u"), key("v"))
-        .withColumn("block", F.expr(f"int(least(key_u, key_v) % {blocks})"))
+        edges.selectExpr("u", "v", "degree_u IS NOT NULL AS hub_u", "degree_v IS NOT NULL AS hub_v")
+        # Edges that go with the same end compress better in a row.
+        .sortWithinPartitions(F.expr(lower))
+        .withColumn("block", F.expr(f"int({lower} % {blocks})"))
         .repartitionById(blocks, "block")
+        # Keys do not compress and would double the shuffle, so they are computed again after it.
+        .selectExpr("bigint(u)", "bigint(v)", key("u"), key("v"), "block")
+        .toDF("u", "v", "key_u", "key_v", "block")
         .groupBy("block")
         .applyInArrow(lambda block: _switch_block(block, blocks, salt), "u bigint, v bigint")
     )
