@@ -149,3 +149,11 @@ def test_rewiring_shuffles_no_keys(traffic):
     drawn = rows_of(rewiring.rewire(graph_of(traffic.session, edges), passes=2).edges)
     assert SmallGraph(drawn).degree == SmallGraph(edges).degree
     assert traffic.rows("block") == [len(edges)] * 2 and not traffic.rows("key_u")
+
+
+def test_the_clique_search_shuffles_no_fans(traffic):
+    edges = random_pairs(25, 120)
+    found = traffic.watched(cliques.maximal_cliques(graph_of(traffic.session, edges)))
+    listed = rows_of(found.selectExpr("array_join(members, ',')", "size(members)"))
+    assert listed == sorted(SmallGraph(edges).maximal_cliques())
+    assert not traffic.rows("rest")

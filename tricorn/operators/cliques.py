@@ -48,14 +48,18 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     *tail* of another that is found, from that one's next undominated vertex on, and is ruled out.
     """
     starts = materialize(_starts(graph))
-    fans = graph.attach(paired_fans(graph), starts, "a", "b").where("parts_a IS NOT NULL")
+    lists = materialize(graph.adjacency.join(starts, "vertex"))
     thirds = among_neighbors("rest", "b").alias("thirds")
-    rows = fans.select("a", "parts_a", "parts_b", "rest", thirds).mapInArrow(
+    fans = paired_fans(graph, lists).select("a", "b", "parts", "rest", thirds)
+    bits = fans.mapInArrow(
         lambda batches: map(_as_bits, batches),
-        "vertex bigint, parts bigint, place int, is_start boolean, bits binary",
+        "vertex bigint, b bigint, parts bigint, place int, bits binary",
+    )
+    rows = graph.attach(bits, starts, "b").selectExpr(
+        "vertex", "parts", "place", "parts_b IS NOT NULL AS is_start", "bits"
     )
     return (
-        stacked(graph.adjacency.select("vertex", "above").join(starts, "vertex"), rows)
+        stacked(lists.select("vertex", "above", "parts"), rows)
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         .repartition(SHUFFLE_PARTITIONS.get(graph.spark), "vertex", "part")
         .sortWithinPartitions("vertex", "part", "place")
@@ -88,8 +92,7 @@ def _as_bits(fans: pa.RecordBatch) -> pa.RecordBatch:
     bits = np.zeros(8 * bounds[-1], dtype=bool)
     bits[(8 * bounds[:-1] + sizes.cumsum() - 1)[row[hits]] - hits] = True
     buffers = map(pa.py_buffer, [bounds.astype(np.int32), np.packbits(bits, bitorder="little")])
-    columns = {"vertex": fans["a"], "parts": fans["parts_a"], "place": sizes}
-    columns["is_start"] = fans["parts_b"].is_valid()
+    columns = {"vertex": fans["a"], "b": fans["b"], "parts": fans["parts"], "place": sizes}
     columns["bits"] = pa.Array.from_buffers(pa.binary(), len(fans), [None, *buffers])
     return pa.record_batch(columns).filter(pc.greater(thirds.value_lengths(), 0))
 

@@ -32,27 +32,31 @@ def fans(graph: Graph) -> DataFrame:
     return _fans_of(graph.adjacency, graph.scope)
 
 
-def paired_fans(graph: Graph) -> DataFrame:
+def paired_fans(graph: Graph, chosen: DataFrame | None = None) -> DataFrame:
     """The ``fans``, each with the list of its ``b`` as ``above_b`` and its labels as ``labels_b``.
 
     Lists that are too many to broadcast are cut into fans only after the shuffle. A list travels
     once to each bucket that holds any of its vertices, so the shuffle has at most one id for each
     edge and partition, however many wedges there are. Fans whose ``b`` has no list may be missing.
+
+    With ``chosen`` rows of the adjacency, only their fans are made, and keep any further columns.
     """
     lists, scope = graph.adjacency, graph.scope
+    chosen = lists if chosen is None else chosen
+    kept = [*scope, *(name for name in chosen.columns if name not in lists.columns)]
     if fits_broadcast(lists):
-        return graph.attach(fans(graph), lists, "b")
+        return graph.attach(_fans_of(chosen, kept), lists, "b")
     buckets = Buckets(graph.degrees)
     arrays = ["above", "labels"] if graph.labelled else ["above"]
 
     start = F.array_position("buckets", F.col("bucket")).cast("int")
     bundles = (
-        lists.withColumn("buckets", F.transform(F.expr(_HEADS), lambda b: buckets.of(*scope, b)))
+        chosen.withColumn("buckets", F.transform(F.expr(_HEADS), lambda b: buckets.of(*scope, b)))
         .withColumn("bucket", F.explode(F.array_distinct("buckets")))
         .withColumns({name: F.slice(name, start, F.size(name)) for name in arrays})
         .drop("buckets")
     )
-    asking = _fans_of(buckets.deal(bundles, ["vertex"]), [*scope, "bucket", "task"])
+    asking = _fans_of(buckets.deal(bundles, ["vertex"]), [*kept, "bucket", "task"])
     held = buckets.copy(lists.withColumn("bucket", buckets.of(*scope, "vertex"))).selectExpr(
         *scope, "task", "vertex AS b", *[f"{name} AS {name}_b" for name in arrays]
     )
