@@ -157,3 +157,9 @@ def test_the_clique_search_shuffles_no_fans(traffic):
     listed = rows_of(found.selectExpr("array_join(members, ',')", "size(members)"))
     assert listed == sorted(SmallGraph(edges).maximal_cliques())
     assert not traffic.rows("rest")
+
+
+def test_suggestions_shuffle_lists_and_not_paths(traffic):
+    pairs = random_pairs(300, 3000)
+    traffic.watched(suggestions.follow_suggestions(frame(traffic.session, pairs)))
+    assert max(traffic.rows()) <= len(pairs)

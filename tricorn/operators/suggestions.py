@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tricorn.functions.numbers import total
 from tricorn.operators.edges import directed_edges
 from tricorn.operators.overlaps import shared_items
 from tricorn.plans.ordering import numbered
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import Stored, materialize, store
 from tricorn.plans.skew import HotKeys, expand, lookup
-from tricorn.session import HOT_KEY_ROWS
+from tricorn.session import HOT_KEY_ROWS, partitions_for
 
 # A circle's floor is drawn from this many times its depth of each prolific account's audiences.
 _SEED_DEPTHS = 8
@@ -27,20 +28,63 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     and a candidate's *audience* the set of those that follow it. Candidates of one audience tie, so
     only the first few are ever listed, and a circle passes over the audiences whose upper bound is
     below what it is sure to get. The threshold changes the cost, never the result.
+
+    An account that neither is prolific nor follows one has few paths, and is done in one shuffle.
     """
     follows = materialize(directed_edges(rows))
     following = materialize(follows.groupBy("src").agg(F.count("*").alias("following")))
-    hot = HotKeys(following)
+    hot, popular = HotKeys(following), HotKeys.of(follows, ["dst"])
     prolific = materialize(following.where(F.col("following") > prolific_above))
-    first, second = follows.toDF("account_id", "via"), follows.toDF("via", "candidate_id")
-    marked = lookup(first, prolific.toDF("via", "following"), ["via"])
-    steps = store(marked, prolific=F.count("following"))
+    prolific, second = prolific.toDF("via", "following"), follows.toDF("via", "candidate_id")
+    first = lookup(follows.toDF("account_id", "via"), prolific, ["via"], popular)
+    onward = lookup(second, prolific, ["via"], hot)
+
+    wide = first.dropna().select("account_id").union(prolific.select("via")).distinct()
+    first = lookup(first, materialize(wide.withColumn("wide", F.lit(True))), ["account_id"], hot)
+    plain = _listed_candidates(first.where("wide IS NULL"), onward, popular)
+    steps = store(first.where("wide").drop("wide"), prolific=F.count("following"))
+    if not steps.count:
+        return _best(plain, limit)
     own = expand(steps.rows.where("following IS NULL"), second, ["via"], hot)
+    others = _grouped_candidates(steps, own, onward.dropna(), following, hot, limit)
+    return _best(plain, limit).unionByName(_best(others, limit))
+
+
+def _listed_candidates(first: DataFrame, onward: DataFrame, popular: HotKeys) -> DataFrame:
+    """Candidates from the followees' lists, which travel whole and are taken apart on arrival."""
+    lists = store(
+        onward.where("following IS NULL")
+        .repartition("via")
+        .groupBy("via")
+        .agg(F.collect_list("candidate_id").alias("onward")),
+        expected_paths=total(F.expr("bigint(size(onward)) * size(onward)")),
+    )
+    partitions = partitions_for(first.sparkSession, lists.metrics["expected_paths"])
+    reached = "posexplode(concat(array(via), nvl(onward, array()))) AS (step, candidate_id)"
+    return (
+        lookup(first.select("account_id", "via"), lists.rows, ["via"], popular)
+        .repartition(partitions, "account_id")
+        .selectExpr("account_id", reached)
+        .where("account_id <> candidate_id")
+        .groupBy("account_id", "candidate_id")
+        .agg(F.count("*").alias("paths"), F.expr("min(step) = 0 AS followed"))
+        .where("NOT followed")
+        .drop("followed")
+    )
+
+
+def _grouped_candidates(
+    steps: Stored, own: DataFrame, onward: DataFrame, following: DataFrame, hot: HotKeys, limit: int
+) -> DataFrame:
+    """The candidates that may place, for the accounts whose follows are ``steps``.
+
+    ``own`` has their paths through ordinary accounts, and ``onward`` the follows of prolific ones.
+    """
+    first = steps.rows.select("account_id", "via")
     paths = own.selectExpr("account_id", "candidate_id", "1 AS paths")
     if not steps.metrics["prolific"]:
-        return _best(_candidates(first, paths), limit)
+        return _candidates(first, paths)
 
-    onward = lookup(second, prolific.toDF("via", "following"), ["via"], hot).dropna()
     circles, circle_vias = _by_prolific_set(steps.rows.dropna(), "account_id", "circle")
     audiences, audience_vias = _by_prolific_set(onward, "candidate_id", "audience")
     # Only an account itself and its followees can be ruled out. A candidate further down than those
@@ -57,7 +101,7 @@ def follow_suggestions(rows: DataFrame, limit: int = 5, prolific_above: int = 10
     completed = lookup(in_circles, shared, ["circle", "audience"]).selectExpr(
         "account_id", "candidate_id", "paths + zeroifnull(shared_paths) AS paths"
     )
-    return _best(completed.unionByName(candidates.where("circle IS NULL").drop("circle")), limit)
+    return completed.unionByName(candidates.where("circle IS NULL").drop("circle"))
 
 
 def _by_prolific_set(links: DataFrame, member: str, name: str) -> tuple[DataFrame, DataFrame]:

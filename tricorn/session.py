@@ -74,3 +74,8 @@ def link_blocks(spark: SparkSession, links: int) -> int:
     """How many blocks to deal ``links`` into: smaller ones, within reason, if cores would idle."""
     full = links / links_per_block(spark)
     return max(1, math.ceil(full), min(spark.sparkContext.defaultParallelism, int(4 * full)))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A partition count for tasks that hold ``rows`` between them, however few they are sent."""
+    return max(SHUFFLE_PARTITIONS.get(spark), link_blocks(spark, rows))
