@@ -163,3 +163,11 @@ def test_suggestions_shuffle_lists_and_not_paths(traffic):
     pairs = random_pairs(300, 3000)
     traffic.watched(suggestions.follow_suggestions(frame(traffic.session, pairs)))
     assert max(traffic.rows()) <= len(pairs)
+
+
+def test_triangles_outside_the_densest_set_are_shuffled_once(traffic):
+    lone = [pair for low in range(10, 310, 3) for pair in combinations(range(low, low + 3), 2)]
+    exact = SmallGraph(edges := [*combinations(range(6), 2), *lone])
+    found = communities.densest_subgraph(graph_of(traffic.session, edges))
+    assert_same_rows(rows_of(found), exact.densest_subgraph())
+    assert sum(traffic.rows("a", "b", "c")) < 2 * len(exact.triangles)

@@ -133,8 +133,11 @@ def densest_subgraph(graph: Graph, factor: Fraction = Fraction(33, 10)) -> DataF
         density = Fraction(found.count, counts.count)
         if density > best_density:
             best, best_density = counts.rows, density
-        members = counts.rows.where(F.col("triangles") > math.floor(factor * density))
-        inside = graph.attach(found.rows, members, "a", "b", "c").dropna()
-        previous, found = found, store(inside.select("a", "b", "c"))
+        members = materialize(counts.rows.where(F.col("triangles") > math.floor(factor * density)))
+        inside = found.rows
+        # The lowest corner is the likeliest to have gone, so few triangles reach the other joins.
+        for corner in "abc":
+            inside = graph.attach(inside, members, corner).dropna().select("a", "b", "c")
+        previous, found = found, store(inside)
         previous.release()
     return best.withColumn("density", F.lit(float(best_density)))
