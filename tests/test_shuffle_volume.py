@@ -171,3 +171,10 @@ def test_triangles_outside_the_densest_set_are_shuffled_once(traffic):
     found = communities.densest_subgraph(graph_of(traffic.session, edges))
     assert_same_rows(rows_of(found), exact.densest_subgraph())
     assert sum(traffic.rows("a", "b", "c")) < 2 * len(exact.triangles)
+
+
+def test_links_that_a_task_has_contracted_are_not_shuffled(traffic):
+    edges = list(combinations(range(40), 2))
+    found = communities.triangle_communities(graph_of(traffic.session, edges))
+    assert rows_of(found) == [(0, 1, vertex, math.comb(39, 2)) for vertex in range(40)]
+    assert max(traffic.rows()) < math.comb(40, 3) / 2

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import total
-from tricorn.operators.components import connected_components
+from tricorn.operators.components import component_groups, connected_components
 from tricorn.operators.edges import both_directions
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import corners, edge_support, triangles, vertex_triangles
@@ -40,7 +40,7 @@ def triangle_communities(graph: Graph) -> DataFrame:
     """
     graph = graph.with_edge_ids()
     found = materialize(triangles(graph).select("ab", "ac", "bc"))
-    components = connected_components(found.selectExpr("ab AS u", "explode(array(ac, bc)) AS v"))
+    components = component_groups(found.selectExpr("ab AS u", "explode(array(ac, bc)) AS v"))
     support = found.selectExpr("explode(array(ab, ac, bc)) AS label").groupBy("label").count()
     edges = materialize(
         graph.edges.join(components.toDF("label", "community"), "label").join(support, "label")
