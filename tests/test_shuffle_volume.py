@@ -178,3 +178,10 @@ def test_links_that_a_task_has_contracted_are_not_shuffled(traffic):
     found = communities.triangle_communities(graph_of(traffic.session, edges))
     assert rows_of(found) == [(0, 1, vertex, math.comb(39, 2)) for vertex in range(40)]
     assert max(traffic.rows()) < math.comb(40, 3) / 2
+
+
+def test_the_days_of_an_edge_come_together_in_one_shuffle(traffic):
+    start = follows(traffic.session, [*combinations(range(4), 2), (1, 0)])
+    log = events(traffic.session, (0, 1, "unfollow"), (2, 3, "unfollow"))
+    assert [row[1:] for row in rows_of(changes.daily_counts(start, log))] == [(5, 2)]
+    assert traffic.rows("u", "v", "day") == [9]

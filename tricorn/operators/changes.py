@@ -19,6 +19,7 @@ from tricorn.operators.triangles import corners, triangles
 from tricorn.plans.scratch import materialize
 from tricorn.plans.skew import lookup, lookup_each
 from tricorn.plans.summaries import stacked
+from tricorn.session import partitions_for
 
 # Bits of an edge label: the edge is in the graph before a change, and after it.
 _BEFORE, _AFTER = 1, 2
@@ -159,12 +160,15 @@ def _lifetimes(states: DataFrame) -> DataFrame:
     """Turn ``(src, dst, day, live)`` into edges labelled with their ``(since, until)`` spans."""
     in_time = Window.partitionBy("u", "v").orderBy("day")
     up, down = (F.last(side, ignorenulls=True).over(in_time) for side in ("up", "down"))
+    edges = canonical_edges(states, keep=[F.expr("src < dst AS rising"), "day", "live"])
     return (
-        ascending_edges(canonical_edges(states, keep=["src", "day", "live"]))
+        ascending_edges(edges)
+        # Few rows merge, so aggregating before the shuffle would hold a whole file split in memory.
+        .repartition(partitions_for(states.sparkSession, states.count()), "u", "v")
         .groupBy("u", "v", "day")
         .agg(
-            F.expr("bool_or(live) FILTER (WHERE src = u) AS up"),
-            F.expr("bool_or(live) FILTER (WHERE src = v) AS down"),
+            F.expr("bool_or(live) FILTER (WHERE rising) AS up"),
+            F.expr("bool_or(live) FILTER (WHERE NOT rising) AS down"),
         )
         .withColumn("joined", (up | down).eqNullSafe(True))
         .withColumn("was_joined", F.lag("joined", default=False).over(in_time))
