@@ -185,3 +185,10 @@ def test_the_days_of_an_edge_come_together_in_one_shuffle(traffic):
     log = events(traffic.session, (0, 1, "unfollow"), (2, 3, "unfollow"))
     assert [row[1:] for row in rows_of(changes.daily_counts(start, log))] == [(5, 2)]
     assert traffic.rows("u", "v", "day") == [9]
+
+
+def test_edges_that_one_end_rules_out_as_similar_are_not_shuffled_to_the_other(traffic):
+    edges = [*random_pairs(100, 600), *combinations(range(200, 205), 2)]
+    found = communities.structural_clusters(graph_of(traffic.session, edges))
+    assert_same_rows(rows_of(found), SmallGraph(edges).structural_clusters())
+    assert sum(traffic.rows("support", "degree_u")) < 0.6 * len(edges)

@@ -67,19 +67,20 @@ def structural_clusters(
     a cluster named by its smallest core. A *border* takes the smallest cluster of the cores it is
     similar to. Of the rest, a *bridge* touches several clusters and an *outlier* does not.
     """
-    # Squaring both sides keeps the comparison in integers.
-    alike = f"""{similarity.denominator**2} * (shared * shared)
-                >= {similarity.numerator**2} * (size_u * size_v)"""
+
+    def alike(size_u: str, size_v: str) -> str:
+        # Squaring both sides keeps the comparison in integers.
+        shared, u, v = (f"cast({n} AS decimal(15))" for n in ("support + 2", size_u, size_v))
+        return f"""{similarity.denominator**2} * ({shared} * {shared})
+                   >= {similarity.numerator**2} * ({u} * {v})"""
+
+    # The other neighbourhood holds at least what is shared, which rules out most edges at one end.
+    hopeful = graph.attach(edge_support(graph), graph.degrees, "u").where(
+        alike("degree_u + 1", "support + 2")
+    )
     similar = materialize(
-        graph.attach(edge_support(graph), graph.degrees, "u", "v")
-        .selectExpr(
-            "u",
-            "v",
-            "cast(support + 2 AS decimal(15)) AS shared",
-            "cast(degree_u + 1 AS decimal(15)) AS size_u",
-            "cast(degree_v + 1 AS decimal(15)) AS size_v",
-        )
-        .where(alike)
+        graph.attach(hopeful, graph.degrees, "v")
+        .where(alike("degree_u + 1", "degree_v + 1"))
         .select("u", "v")
     )
     cores = materialize(
@@ -91,10 +92,10 @@ def structural_clusters(
 
     def clusters_around(edges: DataFrame, members: DataFrame) -> DataFrame:
         seen = graph.attach(both_directions(edges), members.select("vertex", "cluster"), "neighbor")
-        return seen.selectExpr("vertex", "cluster_neighbor AS nearby")
+        return seen.selectExpr("vertex", "cluster_neighbor AS nearby").dropna()
 
     members = materialize(
-        stacked(clusters, clusters_around(similar, clusters).dropna())
+        stacked(clusters, clusters_around(similar, clusters))
         .groupBy("vertex")
         .agg(
             F.expr("coalesce(min(cluster), min(nearby)) AS cluster"),
@@ -106,7 +107,7 @@ def structural_clusters(
                    WHEN min(nearby) < max(nearby) THEN 'bridge'
                    ELSE 'outlier' END"""
     return (
-        stacked(members, clusters_around(graph.edges, members))
+        stacked(graph.degrees.select("vertex"), members, clusters_around(graph.edges, members))
         .groupBy("vertex")
         .agg(F.expr(role).alias("role"), F.min("cluster").alias("cluster_id"))
     )
