@@ -192,3 +192,12 @@ def test_edges_that_one_end_rules_out_as_similar_are_not_shuffled_to_the_other(t
     found = communities.structural_clusters(graph_of(traffic.session, edges))
     assert_same_rows(rows_of(found), SmallGraph(edges).structural_clusters())
     assert sum(traffic.rows("support", "degree_u")) < 0.6 * len(edges)
+
+
+def test_four_cycles_shuffle_lists_and_not_paths(traffic):
+    edges = random_pairs(200, 2000)
+    around = [{u + v - end for u, v in edges if end in (u, v)} for end in range(200)]
+    rings = sum(math.comb(len(x & y), 2) for x, y in combinations(around, 2)) // 2
+    found = traffic.watched(motifs.four_cycles(graph_of(traffic.session, edges)))
+    assert rows_of(found) == [(rings,)]
+    assert max(traffic.rows()) <= 2 * len(edges)

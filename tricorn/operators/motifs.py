@@ -10,6 +10,7 @@ from tricorn.operators.edges import SOLE_FOLLOWER
 from tricorn.operators.graph import Graph
 from tricorn.operators.triangles import among_neighbors, closed_fans, fans, triangles
 from tricorn.plans.summaries import tally
+from tricorn.session import partitions_for
 
 # The closed triads in the usual notation, which counts mutual, one-way and absent pairs and then
 # tells cyclic (C), transitive (T), down (D) and up (U) apart.
@@ -57,17 +58,25 @@ def four_cycles(graph: Graph) -> DataFrame:
     A ring is two paths from its highest-ranked vertex to the opposite one. Only paths that end at
     their highest vertex are formed, which bounds them like the triangle search (Chiba and
     Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985), and they are counted per pair
-    of ends rather than paired up.
+    of ends rather than paired up. They travel to their start as lists, except that those of a hub,
+    which are many but have few different ends, are counted first.
     """
-    down_then_up = fans(graph).selectExpr("b AS start", "rest AS summits")
+    down_then_up = fans(graph).selectExpr("b AS start", "rest AS summits", "1L AS paths")
+    if graph.hubs:
+        ordinary, crowded = graph.hubs.split(down_then_up, ["start"])
+        counted = _per_summit(crowded).selectExpr("start", "array(summit) AS summits", "paths")
+        down_then_up = ordinary.unionByName(counted)
     steps = graph.adjacency.selectExpr("vertex AS start", "explode(above) AS via")
     up_then_up = graph.attach(steps, graph.adjacency, "via").selectExpr(
-        "start", "above_via AS summits"
-    )
-    return (
-        down_then_up.unionByName(up_then_up)
-        .selectExpr("start", "explode(summits) AS summit")
-        .groupBy("start", "summit")
-        .agg(F.count("*").alias("paths"))
-        .agg(total(pair_count("paths")).alias("four_cycles"))
+        "start", "above_via AS summits", "1L AS paths"
     )
+    # A fixed partition count keeps Spark from merging these small inputs with large outputs.
+    [expected] = graph.adjacency.agg(total(F.expr("bigint(size(above)) * size(above)"))).first()
+    partitions = partitions_for(graph.spark, expected)
+    paths = _per_summit(down_then_up.unionByName(up_then_up).repartition(partitions, "start"))
+    return paths.agg(total(pair_count("paths")).alias("four_cycles"))
+
+
+def _per_summit(lists: DataFrame) -> DataFrame:
+    ends = lists.selectExpr("start", "explode(summits) AS summit", "paths")
+    return ends.groupBy("start", "summit").agg(F.sum("paths").alias("paths"))
