@@ -6,21 +6,29 @@ exact over all pairs of vertices, though nearly all pairs are never listed:
 1. All pairs are tallied by their common *hubs* alone, from the sizes of classes of alike vertices.
 2. The pairs of which there is more to say are listed, and moved to their true row: those with
    another common neighbour, those that are joined, and those that link up.
+
+Those pairs are listed only within the task that counts them. Every vertex has a *colour*, and every
+two colours make a *tile*, which is sent the vertices of its colours in each neighbourhood. An end
+of an edge thus travels at most once for each colour, however many wedges it is in.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count, total
+from tricorn.operators import closure_tiles
+from tricorn.operators.closure_tiles import JOINED, LINKED, LISTS, MOVES
 from tricorn.operators.edges import ascending_edges, both_directions, canonical_edges
 from tricorn.operators.graph import Graph
-from tricorn.plans.scratch import materialize
+from tricorn.plans.scratch import materialize, store
 from tricorn.plans.summaries import one_row, stacked
 from tricorn.plans.tiles import tiled_pairs
+from tricorn.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, link_blocks
 
 
 def closure_rates(graph: Graph, later: DataFrame, hub_above: int | None = None) -> DataFrame:
@@ -36,32 +44,21 @@ def closure_rates(graph: Graph, later: DataFrame, hub_above: int | None = None)
     if hub_above is None:
         hub_above = math.isqrt(2 * graph.edge_count)
     edges = graph.edges.select("u", "v")
-    hubs = materialize(graph.degrees.where(F.col("degree") > hub_above))
-    links = graph.attach(both_directions(edges), hubs, "neighbor")
-    ranked = "collect_list((degree_neighbor, neighbor)) FILTER (WHERE degree_neighbor IS NOT NULL)"
-    own_hubs = F.expr(f"sort_array({ranked}).neighbor AS hubs")
-    lists = materialize(links.groupBy("vertex").agg(own_hubs))
-
-    def with_hubs(pairs: DataFrame, mark: str) -> DataFrame:
-        known = graph.attach(pairs, lists, "u", "v").dropna()
-        return known.select("u", "v", _in_common("hubs_u", "hubs_v"), F.lit(1).alias(mark))
-
-    spokes = graph.attach(links.where("degree_neighbor IS NULL"), lists, "vertex")
-    members = materialize(spokes.selectExpr("neighbor", "(vertex, hubs_vertex AS hubs) AS member"))
-    wedges = tiled_pairs(members, "neighbor", "member").select(
-        F.expr("u.vertex AS u"),
-        F.expr("v.vertex AS v"),
-        _in_common("u.hubs", "v.hubs"),
-        F.lit(1).alias("wedge"),
+    is_hub = F.col("degree") > hub_above
+    links = graph.attach(both_directions(edges), _numbered(graph.degrees.where(is_hub)), "neighbor")
+    to_hubs = links.dropna().selectExpr("vertex", "(degree_neighbor, number_neighbor) AS link")
+    own_hubs = F.expr("sort_array(collect_list(link)).number_neighbor AS hubs")
+    lists = _numbered(
+        stacked(to_hubs, graph.degrees).groupBy("vertex").agg(own_hubs, F.max(is_hub).alias("hub"))
     )
-    linking = with_hubs(ascending_edges(canonical_edges(later)).distinct(), "linked")
-    moves = (
-        stacked(wedges, with_hubs(edges, "joined"), linking)
-        .groupBy("u", "v", "shared")
-        .agg(*[F.count(mark).alias(mark) for mark in ("wedge", "joined", "linked")])
-        .selectExpr("stack(2, shared, -1L, 0L, shared + wedge, 1 - joined, (1 - joined) * linked)")
-        .toDF("common_neighbors", "pairs", "linked")
+
+    linking = store(ascending_edges(canonical_edges(later)).distinct())
+    marked = stacked(
+        edges.withColumn("mark", F.lit(JOINED)), linking.rows.withColumn("mark", F.lit(LINKED))
     )
+    [wedges] = graph.degrees.where(~is_hub).agg(total(pair_count("degree"))).first()
+    known = graph.attach(marked, lists, "u", "v").dropna()
+    moves = _moves(known, graph.edge_count + linking.count, wedges)
     return (
         stacked(_by_common_hubs(lists, graph.vertex_count), moves)
         .groupBy("common_neighbors")
@@ -71,6 +68,44 @@ def closure_rates(graph: Graph, later: DataFrame, hub_above: int | None = None)
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a ``number`` for each that is unique and small, though some go unused."""
+    placed = rows.withColumn("number", F.monotonically_increasing_id())
+    stored = store(placed, last=F.max(F.shiftright("number", 33)))
+    partitions = (stored.metrics["last"] or 0) + 1
+    number = F.col("number") % 2**33 * partitions + F.shiftright("number", 33)
+    return stored.rows.withColumn("number", number)
+
+
+def _moves(marked: DataFrame, count: int, wedges: int) -> DataFrame:
+    """``(common_neighbors, pairs, linked)`` rows that move the listed pairs to their true rows.
+
+    ``marked`` has at most ``count`` edges and new links, with what is known of both their ends.
+    """
+    spark = marked.sparkSession
+    tile_pairs, listed = 2 * BLOCK_ROWS.get(spark), count + wedges
+    tiles = max(listed / tile_pairs, min(SHUFFLE_PARTITIONS.get(spark), link_blocks(spark, listed)))
+    colours, blocks = math.ceil((math.sqrt(8 * tiles + 1) - 1) / 2), link_blocks(spark, 2 * count)
+    ends = marked.selectExpr(
+        f"""stack(2, number_u, number_v, hubs_v, mark = {JOINED} AND NOT hub_u, mark, hubs_u,
+                     number_v, number_u, hubs_u, mark = {JOINED} AND NOT hub_v, 0, NULL)
+            AS (centre, member, hubs, spoke, mark, centre_hubs)"""
+    )
+    block = F.expr(f"int(pmod(xxhash64(centre, if(spoke, 0, member)), {blocks}))")
+    cut_up = partial(closure_tiles.cut_up, colours=colours)
+    count_pairs = partial(closure_tiles.count_pairs, at_once=tile_pairs)
+    return (
+        ends.where("spoke OR mark > 0")
+        .withColumn("block", block)
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda rows: cut_up(rows), LISTS)
+        .repartitionById(math.comb(colours + 1, 2), "tile")
+        .groupBy("tile")
+        .applyInArrow(lambda lists: count_pairs(lists), MOVES)
+    )
+
+
 def _by_common_hubs(lists: DataFrame, vertices: int) -> DataFrame:
     """``(common_neighbors, pairs)`` rows that add up to the pairs with each number of common hubs.
 
