@@ -8,21 +8,28 @@ Counting and Listing All Triangles in Large Graphs", 2005).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.functions.numbers import ordered_pair, ordered_triple, total
+from tricorn.functions.numbers import ordered_pair, ordered_triple, pair_count, total
 from tricorn.operators.edges import ascending_edges, distinct_edges
 from tricorn.operators.graph import Graph
 from tricorn.plans.buckets import Buckets
 from tricorn.plans.scratch import materialize
-from tricorn.plans.skew import fits_broadcast, lookup, shuffle_method
+from tricorn.plans.skew import fits_broadcast, lookup, shuffle_method, stored_bytes
+from tricorn.session import SHUFFLE_PARTITIONS
 
 # The last vertex of a list has nothing beyond it, so it heads no fan.
 _HEADS = "slice(above, 1, size(above) - 1)"
 
+# Long lists go to few buckets, each of which holds at most about this many ids and stored bytes.
+_FEWEST_BUCKETS = 12
+_BUCKET_IDS = 16_000_000
+_BUCKET_BYTES = 96 << 20
+
 
 def fans(graph: Graph) -> DataFrame:
     """``(scope…, a, b, rest)``: each edge from ``a`` up to ``b``, with ``a``'s list beyond ``b``.
@@ -37,7 +44,7 @@ def paired_fans(graph: Graph, chosen: DataFrame | None = None) -> DataFrame:
 
     Lists that are too many to broadcast are cut into fans only after the shuffle. A list travels
     once to each bucket that holds any of its vertices, so the shuffle has at most one id for each
-    edge and partition, however many wedges there are. Fans whose ``b`` has no list may be missing.
+    edge and bucket, however many wedges there are. Fans whose ``b`` has no list may be missing.
 
     With ``chosen`` rows of the adjacency, only their fans are made, and keep any further columns.
     """
@@ -46,7 +53,10 @@ def paired_fans(graph: Graph, chosen: DataFrame | None = None) -> DataFrame:
     kept = [*scope, *(name for name in chosen.columns if name not in lists.columns)]
     if fits_broadcast(lists):
         return graph.attach(_fans_of(chosen, kept), lists, "b")
-    buckets = Buckets(graph.degrees)
+    few = _few_buckets(lists)
+    buckets = Buckets(graph.degrees, few or SHUFFLE_PARTITIONS.get(graph.spark))
+    wide = F.col("above").cast(lists.schema["above"].dataType)
+    narrow = F.col("above").cast("array<int>") if few and _has_short_ids(graph) else wide
     arrays = ["above", "labels"] if graph.labelled else ["above"]
 
     start = F.array_position("buckets", F.col("bucket")).cast("int")
@@ -56,13 +66,14 @@ def paired_fans(graph: Graph, chosen: DataFrame | None = None) -> DataFrame:
         .withColumns({name: F.slice(name, start, F.size(name)) for name in arrays})
         .drop("buckets")
     )
-    asking = _fans_of(buckets.deal(bundles, ["vertex"]), [*kept, "bucket", "task"])
+    dealt = buckets.deal(bundles.withColumn("above", narrow), ["vertex"]).withColumn("above", wide)
+    asking = _fans_of(dealt, [*kept, "bucket", "task"])
     held = buckets.copy(lists.withColumn("bucket", buckets.of(*scope, "vertex"))).selectExpr(
         *scope, "task", "vertex AS b", *[f"{name} AS {name}_b" for name in arrays]
     )
     return (
         asking.where(buckets.of(*scope, "b") == F.col("bucket"))
-        .join(held.hint(shuffle_method(lists)), [*scope, "task", "b"])
+        .join(held.hint("shuffle_hash" if few else shuffle_method(lists)), [*scope, "task", "b"])
         .drop("bucket", "task")
     )
 
@@ -178,6 +189,25 @@ def count_triangles(
     return size.withColumn("triangles", F.col("triangles") + loop_wedges(edges).count())
 
 
+def _few_buckets(lists: DataFrame) -> int | None:
+    """As few buckets as cores and memory allow, if the lists are long enough to gain by that.
+
+    With more buckets than a list has vertices, it is sent once for nearly each of them.
+    """
+    spark, sizes = lists.sparkSession, lists.selectExpr("bigint(size(above)) AS size")
+    ids, wedges = sizes.agg(total("size"), total(pair_count("size"))).first()
+    needed = math.ceil(max(ids / _BUCKET_IDS, stored_bytes(lists) / _BUCKET_BYTES))
+    few = max(needed, _FEWEST_BUCKETS, spark.sparkContext.defaultParallelism)
+    return few if few <= SHUFFLE_PARTITIONS.get(spark) and wedges > few * ids else None
+
+
+def _has_short_ids(graph: Graph) -> bool:
+    """Whether the ids are 64-bit integers that all fit into 32 bits."""
+    if dict(graph.degrees.dtypes)["vertex"] != "bigint":
+        return False
+    return graph.degrees.where("try_cast(vertex AS int) IS NULL").isEmpty()
+
+
 def _fans_of(lists: DataFrame, kept: Sequence[str]) -> DataFrame:
     columns = ["vertex AS a", "b", "slice(above, i + 2, size(above)) AS rest"]
     if "labels" in lists.columns:

@@ -13,20 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.session import SHUFFLE_PARTITIONS
-
 
 class Buckets:
-    """A bucket of keys for each shuffle partition, with a task for each fair share of the load.
+    """``count`` buckets of keys, with a task for each fair share of the load.
 
     ``sizes`` has the key columns and then each key's load. A bucket with a hot key is thus spread
     over many tasks, and there are at most twice as many tasks as buckets. Only a row for each
     bucket is collected and broadcast.
     """
 
-    def __init__(self, sizes: DataFrame):
+    def __init__(self, sizes: DataFrame, count: int):
         spark = sizes.sparkSession
-        self._count = SHUFFLE_PARTITIONS.get(spark)
+        self._count = count
         *keys, size = sizes.columns
         totals = sizes.groupBy(self.of(*keys).alias("bucket")).sum(size).toArrow()
         loads = totals[1].to_numpy()

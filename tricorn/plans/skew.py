@@ -99,12 +99,12 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_share(table: DataFrame) -> float:
     """The share of a stored table that could be broadcast; negative if broadcasts are off."""
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold() / max(_stored_bytes(table), 1)
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold() / max(stored_bytes(table), 1)
 
 
 def lookup(
@@ -148,7 +148,7 @@ def expand(
     """Inner-join two stored tables in which a key may be hot on either side, or on both."""
     columns = [*on, *[name for name in left.columns + right.columns if name not in on]]
     sides = [(left, HotKeys.of(left, on)), (right, _hot_keys(right, on, right_hot))]
-    (small, small_hot), (large, large_hot) = sorted(sides, key=lambda side: _stored_bytes(side[0]))
+    (small, small_hot), (large, large_hot) = sorted(sides, key=lambda side: stored_bytes(side[0]))
     if fits_broadcast(small):
         return large.join(F.broadcast(small), list(on)).select(*columns)
     method = shuffle_method(small)
@@ -163,7 +163,7 @@ def shuffle_method(table: DataFrame) -> str:
     Left to itself, Spark might broadcast the other side instead, because it takes exploded rows to
     be as small as the arrays they came from.
     """
-    partition_bytes = _stored_bytes(table) // SHUFFLE_PARTITIONS.get(table.sparkSession)
+    partition_bytes = stored_bytes(table) // SHUFFLE_PARTITIONS.get(table.sparkSession)
     return "shuffle_hash" if partition_bytes <= _HASHED_PARTITION_BYTES else "merge"
 
 
@@ -171,6 +171,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None) -> Ho
     return HotKeys.of(rows, keys) if known is None else known
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table's files. For one that is still a join, far too high a bound."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
