@@ -1,20 +1,37 @@
-"""Influence that flows only along ties backed by triangles."""
+"""Influence that flows only along ties backed by triangles.
+
+The ties are shuffled into *blocks* once and stored there, and each vertex has a *home* that adds up
+its score. An iteration moves one number each way between a vertex's home and every block that has
+a tie of it. Strongly tied vertices form a *group* whose ties share a block, so most vertices are in
+few blocks, and a hub is in each at most once (Gonzalez et al., "PowerGraph", 2012).
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorn.operators.edges import both_directions
+from tricorn.functions.numbers import total
+from tricorn.operators import ranking_blocks
 from tricorn.operators.graph import Graph
+from tricorn.operators.ranking_blocks import ARRAYS
 from tricorn.operators.triangles import supported_edges
-from tricorn.plans.scratch import materialize, store
+from tricorn.plans.scratch import bucket_keys, bucketed, materialize, store
+from tricorn.session import link_blocks, links_per_block
 
-# Iterations within one job share the shuffle of the links; a stored result then cuts the lineage.
+# After this many iterations a stored result cuts the lineage.
 _ITERATIONS_PER_JOB = 5
 
-# About how many links of a vertex share one row.
-_PAGE_SIZE = 1024
+# How often the walks that gather vertices into groups double in length, from a single step.
+_DOUBLINGS = 3
+
+# A group of vertices that would fill more than this share of a block is split.
+_GROUP_SHARE = 1 / 8
 
 
 def triangle_weighted_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,36 +39,88 @@ def triangle_weighted_rank(graph: Graph, iterations: int = 20, damping: float =
 
     Only vertices in a triangle are ranked, so none is a dead end and the scores add up to 1.
     """
-    links = both_directions(materialize(supported_edges(graph)))
-    state = store(
-        links.groupBy("vertex").agg(F.sum("support").alias("strength"), F.count("*").alias("links"))
-    )
-    # With the links packed into pages, an iteration joins a row per vertex rather than per edge.
-    pages = materialize(
-        graph.attach(links, state.rows, "vertex")
-        .selectExpr(
-            "vertex",
-            f"pmod(xxhash64(neighbor), ceil(links_vertex / {_PAGE_SIZE})) AS page",
-            "(neighbor, support / strength_vertex AS share) AS link",
-        )
-        .repartition("vertex", "page")
-        .groupBy("vertex", "page")
-        .agg(F.collect_list("link").alias("links"))
-        .selectExpr("vertex", "links.neighbor AS neighbors", "links.share AS shares")
-    )
-    even_share = 1 / max(state.count, 1)
-    scores = state.rows.select("vertex", F.lit(even_share).alias("score"))
-    new_score = ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")
+    count = link_blocks(graph.spark, graph.edge_count)
+    ties = supported_edges(graph, by_rank=True).repartition(count, "u")
+    ties = bucketed(ties, "u", count, ordered=True)
+    keys, id_type = bucket_keys(graph.spark, count), ties.schema["u"].dataType.simpleString()
+    blocks, homes = _laid_out(_placed(graph, ties, count), keys, id_type)
+    [vertices] = homes.agg(total(F.size("ids"))).first()
+
+    constants = {"even_share": 1 / max(vertices, 1), "damping": damping}
+    offer = partial(ranking_blocks.offer, keys=keys, **constants)
+    spread = partial(ranking_blocks.spread, keys=keys)
+    state, gifts = None, graph.spark.createDataFrame([], ARRAYS).limit(0)
     for iteration in range(1, iterations + 1):
-        scores = (
-            graph.attach(pages, scores, "vertex")
-            .selectExpr("score_vertex", "shares", "posexplode(neighbors) AS (i, neighbor)")
-            .selectExpr("neighbor AS vertex", "score_vertex * shares[i] AS gift")
-            .groupBy("vertex")
-            .agg(new_score)
-        )
+        gifts = _delivered(blocks, _delivered(homes.drop("ids"), gifts, offer), spread)
         if iteration % _ITERATIONS_PER_JOB == 0:
-            previous, state = state, store(scores)
-            previous.release()
-            scores = state.rows
-    return scores
+            previous, state = state, store(gifts)
+            if previous:
+                previous.release()
+            gifts = state.rows
+    scores = partial(ranking_blocks.scores, **constants)
+    return _delivered(homes, gifts, scores, f"vertex {id_type}, score double")
+
+
+def _placed(graph: Graph, ties: DataFrame, blocks: int) -> DataFrame:
+    """Add a ``block`` to each tie: that of the group of its lower-ranked end ``u``."""
+    if blocks == 1:
+        return ties.withColumn("block", F.lit(0))
+    leaders = _leaders(graph, ties).toDF("u", "leader").hint("shuffle_hash")
+    members = ties.groupBy("u").count().join(leaders, "u", "left")
+    members = members.withColumn("leader", F.coalesce("leader", "u"))
+    members = bucketed(members, "u", blocks)
+    most = math.ceil(_GROUP_SHARE * links_per_block(graph.spark))
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("count") / most).alias("pieces"))
+    # There are only a few such groups for each block.
+    large = F.broadcast(sizes.where("pieces > 1"))
+    block = f"int(pmod(xxhash64(leader, pmod(xxhash64(u), pieces)), {blocks})) AS block"
+    places = members.join(large, "leader", "left").selectExpr("u", block)
+    return ties.join(places.hint("shuffle_hash"), "u")
+
+
+def _leaders(graph: Graph, ties: DataFrame) -> DataFrame:
+    """Stored ``(vertex, leader)``: where a walk ends that always takes the strongest tie upwards.
+
+    A tie to a hub says nothing of where a vertex belongs, so no walk takes it.
+    """
+    hubs = graph.degrees.where(F.col("degree") > math.isqrt(2 * graph.edge_count))
+    steps = ties.join(F.broadcast(hubs.selectExpr("vertex AS v")), "v", "left_anti")
+    walks = steps.groupBy("u").agg(F.expr("max((support, v)).v")).toDF("vertex", "leader")
+    for _ in range(_DOUBLINGS):
+        onward = walks.toDF("leader", "further").hint("merge")
+        longer = walks.join(onward, "leader", "left")
+        walks = materialize(longer.selectExpr("vertex", "coalesce(further, leader) AS leader"))
+    return walks
+
+
+def _laid_out(placed: DataFrame, keys: list[int], id_type: str) -> tuple[DataFrame, DataFrame]:
+    """The fixed arrays of the blocks and of the homes, both stored in a bucket for each key."""
+    count, schema = len(keys), f"{ARRAYS}, ids array<{id_type}>"
+    lay_out_block = partial(ranking_blocks.lay_out_block, keys=keys)
+    lay_out_home = partial(ranking_blocks.lay_out_home, keys=keys)
+    blocks = (
+        placed.repartitionById(count, "block")
+        .withColumns({f"home_{end}": F.pmod(F.xxhash64(end), count) for end in ("u", "v")})
+        .groupBy("block")
+        .applyInArrow(lambda ties: lay_out_block(ties), f"{schema}, stored_at int")
+    )
+    blocks = bucketed(blocks, "stored_at", count)
+    homes = (
+        blocks.where("part >= 0")
+        .repartition(count, "key")
+        .groupBy("key")
+        .applyInArrow(lambda messages: lay_out_home(messages), schema)
+    )
+    fixed = blocks.where("part < 0").selectExpr("stored_at AS key", "part", "data")
+    return fixed, bucketed(homes, "key", count)
+
+
+def _delivered(
+    stored: DataFrame,
+    messages: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str = ARRAYS,
+) -> DataFrame:
+    """Apply ``step`` to each bucket of ``stored`` and its messages. Only these are shuffled."""
+    by_key = stored.groupBy("key").cogroup(messages.groupBy("key"))
+    return by_key.applyInArrow(lambda fixed, news: step(fixed, news), schema)

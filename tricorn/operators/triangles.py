@@ -116,10 +116,10 @@ def corners(found: DataFrame) -> DataFrame:
     return found.selectExpr("explode(array(a, b, c)) AS vertex", "* EXCEPT (a, b, c)")
 
 
-def sides(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Three rows per triangle: its edges, as ``(scope…, u, v)``."""
+def sides(found: DataFrame, scope: Sequence[str] = (), *, by_rank: bool = False) -> DataFrame:
+    """Three rows per triangle: its edges, as ``(scope…, u, v)`` in order of id or of rank."""
     ends = found.selectExpr(*scope, "stack(3, a, b, a, c, b, c) AS (x, y)")
-    return ends.select(*scope, *ordered_pair("x", "y"))
+    return ends.toDF(*scope, "u", "v") if by_rank else ends.select(*scope, *ordered_pair("x", "y"))
 
 
 def triangle_count(graph: Graph) -> DataFrame:
@@ -148,9 +148,12 @@ def vertex_triangles(graph: Graph) -> DataFrame:
     )
 
 
-def supported_edges(graph: Graph) -> DataFrame:
-    """``(scope…, u, v, support)`` for the edges in a triangle: how many triangles hold each."""
-    found = sides(triangles(graph), graph.scope)
+def supported_edges(graph: Graph, *, by_rank: bool = False) -> DataFrame:
+    """``(scope…, u, v, support)`` for the edges in a triangle: how many triangles hold each.
+
+    With ``by_rank``, ``u`` is the lower-ranked end, so no ``u`` has more than ``sqrt(2m)`` rows.
+    """
+    found = sides(triangles(graph), graph.scope, by_rank=by_rank)
     return found.groupBy(*graph.scope, "u", "v").agg(F.count("*").alias("support"))
 
 

@@ -77,15 +77,18 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     return Stored(table, seen.get, release)
 
 
-def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+def bucketed(rows: DataFrame, key: str, buckets: int, *, ordered: bool = False) -> DataFrame:
     """Like ``materialize``, but joining or grouping the table by ``key`` does not shuffle it.
 
     Each task writes a file for every bucket that it has rows of. Spark only buckets named tables,
-    so the table is in the catalog for as long as it takes to open it.
+    so the table is in the catalog for as long as it takes to open it. With ``ordered`` each file is
+    sorted by the key, which makes it smaller if keys repeat.
     """
     spark, name = rows.sparkSession, f"tricorn_{uuid.uuid4().hex}"
     file_system, location = locate(spark, _new_folder(spark)[0])
     writer = rows.write.option(MARKER_OPTION, False).bucketBy(buckets, key)
+    if ordered:
+        writer = writer.sortBy(key)
     try:
         writer.saveAsTable(name, "parquet", path=file_system.makeQualified(location).toString())
         return spark.table(name)
