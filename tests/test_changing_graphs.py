@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import edge_text, file_states, frame, rows_of, write_text
 from tricorn.jobs import follow_tables
 from tricorn.jobs.follow_tables import FollowTable, VertexTriangleTable
-from tricorn.operators.changes import daily_counts, touching
+from tricorn.operators.changes import daily_counts, is_small_change, touching
 from tricorn.sources.batches import BatchTable
 from tricorn.sources.tables import SCHEMAS
 from tricorn.streaming import bounded, bursts, growing
@@ -284,3 +284,25 @@ def test_a_small_batch_reads_only_the_buckets_of_its_vertices(spark, deliver, mo
     stored = spy.call_args.args[0]
     assert re.search(r"PartitionFilters: \[[^]]*bucket", stored._jdf.queryExecution().toString())
     assert stored.count() < len(path) / 3
+
+
+def test_choosing_the_search_counts_the_pairs_of_one_bucket(spark, tmp_path, monkeypatch):
+    table = VertexTriangleTable(spark, str(tmp_path))
+    table.load(follows(spark, *[(n, n + 1) for n in range(800)]))
+    monkeypatch.setattr(follow_tables, "is_small_change", spy := Mock(wraps=is_small_change))
+    report = table.apply(log(spark, *[event(n, n, n + 2, 0) for n in range(0, 600, 3)]))
+    assert rows_of(report) == [(n, 0, 1, 0, 1) for n in range(600)]
+    stored, changed = spy.call_args.args
+    assert 0 < stored.count() < 800 / 4 and not is_small_change(stored, changed)
+
+
+def test_null_repeated_and_empty_rows_leave_the_live_counts_right(cramped, tmp_path):
+    odd = [(None, 1), (2, None), (3, 3)]
+    start = follows(cramped, (1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (8, 9), *odd)
+    job = LiveVertexTriangles(cramped, str(tmp_path), start)
+    ignored = [event(n, *pair, 0) for n, pair in enumerate(odd)]
+    ignored += [event(3, 1, 4, 0, None), (4, 1, 4, "follow", None, NOON)]
+    counting = [event(5, 4, 2, 0), event(6, 1, 2, 0, "unfollow"), event(7, 8, 9, 0, "unfollow")]
+    for number, batch in enumerate([[], ignored, [*ignored, *counting, *counting]]):
+        job.apply(log(cramped, *batch), number)
+    assert rows_of(job.result()) == [(1, 2, 1), (2, 3, 2), (3, 3, 2), (4, 2, 1)]

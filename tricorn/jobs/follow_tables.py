@@ -113,9 +113,12 @@ class VertexTriangleTable:
                 self._vertices.append(batch, self._recounted(batch))
 
     def _recounted(self, batch: int) -> DataFrame:
-        changed = self._follows.pairs.of(batch)
-        nearby = self._follows.pairs.around(changed, before=batch)
-        if is_small_change(nearby, changed):
+        pairs = self._follows.pairs
+        changed, buckets = pairs.of(batch), pairs.buckets_of(batch)
+        nearby = pairs.within(buckets, before=batch)
+        # Both searches give the same counts, so a bucket of middling change may choose for all.
+        typical = pairs.within(buckets[len(buckets) // 2 :][:1])
+        if is_small_change(typical.where(f"batch < {batch}"), typical.where(f"batch = {batch}")):
             nearby = touching(nearby.select("batch", *_PAIR, "live"), changed, _PAIR)
         moves = materialize(vertex_changes(nearby, changed, version="batch"))
         known = self._vertices.read(before=batch).join(moves, "vertex", "left_semi")

@@ -108,6 +108,15 @@ class EdgeTable:
         wanted = [bucket for (bucket,) in edges.select(self._each_bucket()).distinct().collect()]
         return self._once(self.table.read(before), wanted)
 
+    def within(self, buckets: Sequence[int], before: int | None = None) -> DataFrame:
+        """The rows with an end in one of ``buckets``, once."""
+        return self._once(self.table.read(before), buckets)
+
+    def buckets_of(self, batch: int) -> list[int]:
+        """The buckets that a batch added to, in rising order of their new rows."""
+        sizes = self.table.of(batch).groupBy("bucket").count().collect()
+        return [bucket for bucket, _ in sorted(sizes, key=lambda size: size[::-1])]
+
     def _once(self, rows: DataFrame, buckets: Sequence[int]) -> DataFrame:
         """The rows in ``buckets``, from the bucket of their first end if that is among these."""
         own, first, wanted = F.col("bucket"), _bucket_of(self._ends[0]), list(buckets)
