@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 from statistics import mean
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -88,3 +89,20 @@ def test_dense_graphs_match_brute_force_whole_or_in_parts(request, session):
     found = maximal_cliques(graph_of(request.getfixturevalue(session), edges))
     listed = rows_of(found.selectExpr("array_join(members, ',')", "size(members)"))
     assert listed == sorted(SmallGraph(edges).maximal_cliques())
+
+
+def test_small_neighbourhoods_are_paired_only_once(spark, monkeypatch):
+    monkeypatch.setattr(cliques, "paired_fans", spy := Mock(wraps=cliques.paired_fans))
+    found = maximal_cliques(graph_of(spark, [*combinations(range(7), 2), (6, 7), (5, 7)]))
+    assert rows_of(found) == [(list(range(7)),), ([5, 6, 7],)]
+    assert spy.call_count == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_null_and_repeated_edges_change_no_clique(request, session):
+    spark, odd = request.getfixturevalue(session), [(None, 1), (2, None), (None, None), (3, 3)]
+    rings = [range(8), range(5, 11), range(20, 24), range(22, 25)]
+    edges = [pair for ring in rings for pair in combinations(ring, 2)]
+    found = maximal_cliques(graph_of(spark, [*edges, *odd, *[(v, u) for u, v in edges[::2]]]))
+    assert rows_of(found) == [(list(ring),) for ring in rings]
+    assert rows_of(maximal_cliques(graph_of(spark, odd))) == []

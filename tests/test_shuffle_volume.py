@@ -159,6 +159,12 @@ def test_the_clique_search_shuffles_no_fans(traffic):
     assert not traffic.rows("rest")
 
 
+def test_a_small_ring_gives_one_candidate_clique(traffic):
+    found = cliques.maximal_cliques(graph_of(traffic.session, combinations(range(20), 2)))
+    assert rows_of(traffic.watched(found)) == [(list(range(20)),)]
+    assert traffic.rows("_groupingexpression") == [1]
+
+
 def test_suggestions_shuffle_lists_and_not_paths(traffic):
     pairs = random_pairs(300, 3000)
     traffic.watched(suggestions.follow_suggestions(frame(traffic.session, pairs)))

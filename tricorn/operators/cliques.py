maximal_cliques: pair the neighbour lists once

Symptom: All neighbour lists were scanned, shuffled and paired twice, the first time only to find the vertices at which no clique can start.
Evidence: On 3.65 million follows, that first pass and the joins on its result took 18 of 38 stages and 195 of 585 shuffled MB.
Fix: Spot such vertices during the one pairing and let them report no cliques. The separate pass remains for lists longer than a tile, so a large ring is still searched from one member; each member of a smaller ring is now searched.
Effect: at 1 GB of input CPU 1368 -> 1224 s, shuffle 6.35 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.39 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7060 -> 5580 s, shuffle 43.96 -> 32.18 GB, spill 14.22 -> 9.02 GB, read 20.02 -> 14.10 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 1309 -> 1476 MB; with hot keys, at 1 GB of input CPU 1476 -> 740 s, shuffle 5.12 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.00 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,10 +4,11 @@ Every clique is found at its lowest-ranked vertex, among that vertex's higher ne
 there are at most ``sqrt(2m)`` for ``m`` edges (Eppstein, Löffler and Strash, "Listing All Maximal
 Cliques in Sparse Graphs in Near-optimal Time", 2010). No task ever needs a hub's neighbourhood.
 
-- A vertex is *dominated* if a lower neighbour is joined to all its higher ones. No maximal clique
-  starts there, so of a large ring only one member is searched.
 - The links among a vertex's higher neighbours are shuffled and searched as rows of bits.
 - A large neighbourhood is split into *parts* by the next vertices of its cliques, one for a task.
+- A vertex is *dominated* if a lower neighbour *covers* it, being joined to all its higher ones. No
+  maximal clique starts there. What large neighbourhoods cover is dropped in a pass of its own, so
+  of a large ring only one member is searched. Small ones tell what they cover on their way.
 """
 
 from __future__ import annotations
@@ -45,19 +46,17 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     """``(members)``: each maximal clique of three or more vertices, as an ascending array.
 
     A clique that no higher vertex extends may still have a lower one that does. It is then the
-    *tail* of another that is found, from that one's next undominated vertex on, and is ruled out.
+    *tail* of another that is found, from that one's next vertex on that is not known to be
+    dominated, and is ruled out. A dominated vertex that is searched gives only such tails.
     """
-    starts = materialize(_starts(graph))
-    lists = materialize(graph.adjacency.join(starts, "vertex"))
-    thirds = among_neighbors("rest", "b").alias("thirds")
-    fans = paired_fans(graph, lists).select("a", "b", "parts", "rest", thirds)
-    bits = fans.mapInArrow(
-        lambda batches: map(_as_bits, batches),
-        "vertex bigint, b bigint, parts bigint, place int, bits binary",
-    )
-    rows = graph.attach(bits, starts, "b").selectExpr(
-        "vertex", "parts", "place", "parts_b IS NOT NULL AS is_start", "bits"
-    )
+    lists = _neighborhoods(graph)
+    if lists.where("parts > 1").count():
+        lists = materialize(_starts(graph))
+        links = graph.attach(_links(graph, lists), lists.select("vertex", "parts"), "b")
+        is_start = F.isnotnull("parts_b") & ~F.col("covers")
+    else:
+        links, is_start = _links(graph, lists), ~F.col("covers")
+    rows = links.select("vertex", "parts", "place", is_start.alias("is_start"), "bits")
     return (
         stacked(lists.select("vertex", "above", "parts"), rows)
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
@@ -71,15 +70,41 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     )
 
 
+def _neighborhoods(graph: Graph) -> DataFrame:
+    """``(vertex, above, parts)`` for the vertices with two or more higher neighbours."""
+    parts = f"ceil(size(above) / {TILE_WIDTH.get(graph.spark)}) AS parts"
+    return graph.adjacency.where("size(above) > 1").selectExpr("*", parts)
+
+
 def _starts(graph: Graph) -> DataFrame:
-    """``(vertex, parts)`` for the undominated vertices with two or more higher neighbours."""
+    """The ``_neighborhoods`` of the undominated vertices."""
+    lists = _neighborhoods(graph)
     covered = "size(rest) >= array_size(above_b) AND array_size(array_except(above_b, rest)) = 0"
-    dominated = paired_fans(graph).where(covered).selectExpr("b AS vertex").distinct()
-    parts = f"ceil(size(above) / {TILE_WIDTH.get(graph.spark)}) AS parts"
-    lists = graph.adjacency.where("size(above) > 1").selectExpr("vertex", parts)
+    fans = paired_fans(graph, lists.where("parts > 1").drop("parts"))
+    dominated = fans.where(covered).selectExpr("b AS vertex").distinct()
     return lists.join(dominated, "vertex", "left_anti")
 
 
+def _links(graph: Graph, lists: DataFrame) -> DataFrame:
+    """For each ``b`` of a list, the later vertices of that list that it is joined to.
+
+    A covered ``b`` also gets a row without bits under its own name.
+    """
+    fans = paired_fans(graph, lists).withColumn("thirds", among_neighbors("rest", "b"))
+    covers = "nvl(size(thirds) > 1 AND size(thirds) = size(above_b), false) AS covers"
+    return fans.selectExpr("a", "b", "parts", "rest", "thirds", covers).mapInArrow(
+        lambda batches: (rows for fans in batches for rows in _with_covered(_as_bits(fans))),
+        "vertex bigint, b bigint, parts bigint, place int, bits binary, covers boolean",
+    )
+
+
+def _with_covered(links: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Each covered vertex is named once a batch, as a hub may be covered by all its followers."""
+    covered = pc.unique(links["b"].filter(links["covers"])).to_pylist()
+    notices = [{"vertex": b, "b": b, "parts": 1, "place": -1, "covers": True} for b in covered]
+    return links, pa.RecordBatch.from_pylist(notices, links.schema)
+
+
 def _as_bits(fans: pa.RecordBatch) -> pa.RecordBatch:
     """Each fan's thirds as bits. A neighbour's place is counted from the end of the list."""
     rest, thirds = fans["rest"], fans["thirds"]
@@ -94,6 +119,7 @@ def _as_bits(fans: pa.RecordBatch) -> pa.RecordBatch:
     buffers = map(pa.py_buffer, [bounds.astype(np.int32), np.packbits(bits, bitorder="little")])
     columns = {"vertex": fans["a"], "b": fans["b"], "parts": fans["parts"], "place": sizes}
     columns["bits"] = pa.Array.from_buffers(pa.binary(), len(fans), [None, *buffers])
+    columns["covers"] = fans["covers"]
     return pa.record_batch(columns).filter(pc.greater(thirds.value_lengths(), 0))
 
 
@@ -106,11 +132,14 @@ def _cliques_and_tails(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"members": members, "is_tail": is_tail})
 
 
-def _search_part(head: dict, fans: Sequence[dict]) -> Iterator[tuple[list[int], bool]]:
-    above = head["above"][::-1]
+def _search_part(head: dict, rows: Sequence[dict]) -> Iterator[tuple[list[int], bool]]:
+    if not (fans := [row for row in rows if row["bits"] is not None]):
+        return
+    above, dominated = head["above"][::-1], len(fans) < len(rows)
     starts = sum(fan["is_start"] << fan["place"] for fan in fans)
     for clique in _cliques_among(_both_ways(fans, len(above)), head["part"], head["parts"]):
-        yield [head["vertex"], *(above[place] for place in _places(clique))], False
+        if not dominated:
+            yield [head["vertex"], *(above[place] for place in _places(clique))], False
         tail = clique & (1 << (clique & starts).bit_length()) - 1
         if tail.bit_count() >= 3:
             yield [above[place] for place in _places(tail)], True
