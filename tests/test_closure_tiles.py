@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tests.brute_force import SmallGraph
 from tests.support import assert_same_rows, frame, graph_of, rows_of
 from tests.test_shuffle_volume import Traffic, random_pairs
@@ -28,3 +30,27 @@ def test_a_pair_may_have_more_common_neighbours_than_a_task_unpacks_at_once(spar
     later = frame(session, [("z", "x"), ("n1", "n2"), ("y", "x")], texts)
     found = rows_of(closure_rates(Graph.from_rows(frame(session, edges, texts)), later))
     assert [row[:3] for row in found] == [(3, math.comb(400, 2), 1), (400, 2, 1)]
+
+
+def test_an_id_is_not_shuffled_on_once_it_has_a_number(spark):
+    traffic, pairs = Traffic(spark), random_pairs(30, 120)
+    traffic.watched(closure_rates(graph_of(traffic.session, pairs), frame(traffic.session, [])))
+    assert traffic.rows("v", "number_u") and not traffic.rows("u", "v", "number_u")
+
+
+def test_an_edge_at_a_hub_reaches_the_blocks_as_one_row_whichever_end_is_the_hub(spark):
+    traffic, edges = Traffic(spark), [(hub, leaf) for hub in (-1, 0, 99) for leaf in range(1, 41)]
+    found = closure_rates(graph_of(traffic.session, edges), frame(traffic.session, []))
+    assert rows_of(traffic.watched(found)) == [(3, math.comb(40, 2), 0, 0.0), (40, 3, 0, 0.0)]
+    assert traffic.rows("centre", "block") == [len(edges) + 40]
+
+
+@pytest.mark.parametrize("hub_above", [0, 6, 100])
+def test_null_repeated_and_unknown_ends_change_no_rate(cramped, hub_above):
+    pairs = random_pairs(40, 160)
+    edges, later = pairs[:130], pairs[110:]
+    odd = [(None, 1), (2, None), (None, None), (3, 3)]
+    graph = graph_of(cramped, [*edges, *odd, *[(v, u) for u, v in edges[::2]]])
+    follows = frame(cramped, [*later, *later[::3], *odd, (-5, 1), (1, 500), (500, 501)])
+    expected = SmallGraph(edges).closure_rates(SmallGraph(later))
+    assert_same_rows(rows_of(closure_rates(graph, follows, hub_above)), expected)

@@ -47,7 +47,7 @@ def closure_rates(graph: Graph, later: DataFrame, hub_above: int | None = None)
     is_hub = F.col("degree") > hub_above
     links = graph.attach(both_directions(edges), _numbered(graph.degrees.where(is_hub)), "neighbor")
     to_hubs = links.dropna().selectExpr("vertex", "(degree_neighbor, number_neighbor) AS link")
-    own_hubs = F.expr("sort_array(collect_list(link)).number_neighbor AS hubs")
+    own_hubs = F.expr("nullif(sort_array(collect_list(link)).number_neighbor, array()) AS hubs")
     lists = _numbered(
         stacked(to_hubs, graph.degrees).groupBy("vertex").agg(own_hubs, F.max(is_hub).alias("hub"))
     )
@@ -57,8 +57,8 @@ def closure_rates(graph: Graph, later: DataFrame, hub_above: int | None = None)
         edges.withColumn("mark", F.lit(JOINED)), linking.rows.withColumn("mark", F.lit(LINKED))
     )
     [wedges] = graph.degrees.where(~is_hub).agg(total(pair_count("degree"))).first()
-    known = graph.attach(marked, lists, "u", "v").dropna()
-    moves = _moves(known, graph.edge_count + linking.count, wedges)
+    known = graph.attach(marked, lists, "u", "v").dropna(subset=["number_u", "number_v"])
+    moves = _moves(known, lists, graph.edge_count + linking.count, wedges)
     return (
         stacked(_by_common_hubs(lists, graph.vertex_count), moves)
         .groupBy("common_neighbors")
@@ -77,27 +77,35 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return stored.rows.withColumn("number", number)
 
 
-def _moves(marked: DataFrame, count: int, wedges: int) -> DataFrame:
+def _moves(marked: DataFrame, lists: DataFrame, count: int, wedges: int) -> DataFrame:
     """``(common_neighbors, pairs, linked)`` rows that move the listed pairs to their true rows.
 
-    ``marked`` has at most ``count`` edges and new links, with what is known of both their ends.
+    ``marked`` has at most ``count`` edges and new links, with what ``lists`` says of their ends.
+    An edge is marked on a *spoke*, its row in the neighbourhood of a centre that is no hub. A
+    centre's spokes all go to one block, so its own hubs are sent there once and not with each.
     """
     spark = marked.sparkSession
     tile_pairs, listed = 2 * BLOCK_ROWS.get(spark), count + wedges
     tiles = max(listed / tile_pairs, min(SHUFFLE_PARTITIONS.get(spark), link_blocks(spark, listed)))
     colours, blocks = math.ceil((math.sqrt(8 * tiles + 1) - 1) / 2), link_blocks(spark, 2 * count)
-    ends = marked.selectExpr(
-        f"""stack(2, number_u, number_v, hubs_v, mark = {JOINED} AND NOT hub_u, mark, hubs_u,
-                     number_v, number_u, hubs_u, mark = {JOINED} AND NOT hub_v, 0, NULL)
-            AS (centre, member, hubs, spoke, mark, centre_hubs)"""
+    spokes = [f"mark = {JOINED} AND NOT hub_{end} AS at_{end}" for end in "uv"]
+    ends = marked.selectExpr("*", *spokes).selectExpr(
+        """stack(2, number_u, number_v, hubs_v, at_u, if(at_v, 0, mark), if(at_u, NULL, hubs_u),
+                    number_v, number_u, hubs_u, at_v, if(at_v, mark, 0), NULL)
+           AS (centre, member, hubs, spoke, mark, centre_hubs)"""
     )
-    block = F.expr(f"int(pmod(xxhash64(centre, if(spoke, 0, member)), {blocks}))")
+    centres = lists.where("hubs IS NOT NULL AND NOT hub").selectExpr(
+        "number AS centre", "false AS spoke", "0 AS mark", "hubs AS centre_hubs"
+    )
+    block = F.expr(f"int(pmod(xxhash64(centre, if(spoke, NULL, member)), {blocks}))")
     cut_up = partial(closure_tiles.cut_up, colours=colours)
     count_pairs = partial(closure_tiles.count_pairs, at_once=tile_pairs)
     return (
-        ends.where("spoke OR mark > 0")
+        stacked(ends.where("spoke OR mark > 0"), centres)
         .withColumn("block", block)
         .repartitionById(blocks, "block")
+        # A null list is smaller in the shuffle, but long runs of them are slow to write to Arrow.
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("hubs", "centre_hubs")})
         .groupBy("block")
         .applyInArrow(lambda rows: cut_up(rows), LISTS)
         .repartitionById(math.comb(colours + 1, 2), "tile")

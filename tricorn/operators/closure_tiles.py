@@ -34,15 +34,19 @@ _LISTS = pa.schema({"tile": pa.int32(), "size": pa.int64()} | dict.fromkeys(_ARR
 def cut_up(ends: pa.Table, colours: int) -> pa.Table:
     """A row for each tile, with its part of those lists of a block that have a pair in it.
 
-    A vertex is sent as its *code*, which is unique within its colour, and with its hubs.
+    A vertex is sent as its *code*, which is unique within its colour, and with its hubs. Those of
+    a centre stand in at least one of its rows, unless it has none.
     """
     spokes, marked = ends.filter(ends["spoke"]), ends.filter(pc.greater(ends["mark"], 0))
     around, centres = pd.factorize(spokes["centre"].to_numpy())
     owner = np.concatenate([around, np.tile(len(centres) + np.arange(len(marked)), 2)])
     marks = np.concatenate([np.full(len(centres), _AROUND), marked["mark"].to_numpy()])
     numbers = _chained(spokes["member"], marked["member"], marked["centre"]).to_numpy()
-    hub_lists = _chained(spokes["hubs"], marked["hubs"], marked["centre_hubs"])
-    hubs, hub_counts = hub_lists.flatten().to_numpy(), hub_lists.value_lengths().to_numpy()
+    told = ends.filter(pc.greater(pc.list_value_length(ends["centre_hubs"]), 0))
+    centre_hubs = told["centre_hubs"].take(pc.index_in(marked["centre"], told["centre"]))
+    hub_lists = _chained(spokes["hubs"], marked["hubs"], centre_hubs)
+    hubs = hub_lists.flatten().to_numpy()
+    hub_counts = hub_lists.value_lengths().fill_null(0).to_numpy()
     hub_starts = hub_counts.cumsum() - hub_counts
 
     codes = numbers // colours
